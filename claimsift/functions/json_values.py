@@ -1,0 +1,99 @@
+"""Reading JSON that can't be trusted, on top of Spark's VARIANT type.
+
+``from_json`` converts between types, accepts text after the closing brace and gives up on a whole list
+over one odd item. Here a document is either valid or not, and a value of the wrong type is just missing.
+"""
+
+from pyspark.sql import SparkSession
+
+from claimsift.functions.sql import record
+
+_TEXT_BEFORE_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of repeated keys count. Spark offers this only as a setting of the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_object(text: str) -> str:
+    """The VARIANT of a text that is exactly one strict JSON object, else null.
+
+    The parser stops after the first value and ignores what follows. So the text is parsed inside an
+    envelope, and counts only if the parser gets as far as the seal behind it: the text's own hash, which
+    the text can't contain.
+    """
+    envelope = f"""try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"""
+    intact = f"{integer(member('parsed', '[1]'))} = xxhash64({text})"
+    opened = f"get(transform(array({envelope}), parsed -> IF({intact}, {member('parsed', '[0]')}, NULL)), 0)"
+    return rf"IF({text} RLIKE r'\A[ \t\r\n]*+\{{', {opened}, NULL)"
+
+
+def nan_as_null(text: str) -> str:
+    """JSON text with each bare NaN, which Python writers emit, turned into null."""
+    return f"IF(contains({text}, 'NaN'), regexp_replace({text}, r'{_TEXT_BEFORE_BARE_NAN}', '$1null'), {text})"
+
+
+def member(value: str, path: str) -> str:
+    """The value at a dotted path or ``[index]``. SQL null if absent; a JSON null is still a value."""
+    return f"try_variant_get({value}, '${'' if path.startswith('[') else '.'}{path}')"
+
+
+def string(value: str) -> str:
+    return f"IF(schema_of_variant({value}) = 'STRING', try_cast({value} AS STRING), NULL)"
+
+
+def integer(value: str) -> str:
+    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS BIGINT), NULL)"
+
+
+def number(value: str) -> str:
+    return f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS DOUBLE))"
+
+
+def string_or_digits(value: str) -> str:
+    """A string as it is, an integer as its digits. Integers beyond 64 bits are parsed as long decimals."""
+    wanted = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z"
+    return f"IF(schema_of_variant({value}) RLIKE r'{wanted}', try_cast({value} AS STRING), NULL)"
+
+
+def items(value: str) -> str:
+    """The items of a list; none if the value is anything else."""
+    return f"coalesce(try_cast({value} AS ARRAY<VARIANT>), array())"
+
+
+def entries(value: str) -> str:
+    """The members of an object as a map, else null."""
+    return f"try_cast({value} AS MAP<STRING, VARIANT>)"
+
+
+def is_object(value: str) -> str:
+    return f"try_cast({value} AS STRUCT<probe: VARIANT>) IS NOT NULL"
+
+
+def has_keys(value: str) -> str:
+    return f"coalesce(array_size(map_keys({entries(value)})) > 0, false)"
+
+
+def strings(value: str) -> str:
+    """The strings of a list, in order; other items are left out."""
+    return f"array_compact(transform({items(value)}, text_item -> {string('text_item')}))"
+
+
+def counts(value: str) -> str:
+    """An object of counts as a map."""
+    return f"transform_values({entries(value)}, (count_key, count_value) -> {integer('count_value')})"
+
+
+def conform(value: str, layout) -> str:
+    """Convert a value to a declared layout.
+
+    A layout is one of this module's readers, a dict of layouts (an object, read as a struct) or a list of
+    one layout (a list, whose items keep their positions).
+    """
+    if isinstance(layout, dict):
+        fields = {key: conform(member(value, key), field) for key, field in layout.items()}
+        return f"IF({is_object(value)}, {record(**fields)}, NULL)"
+    if isinstance(layout, list):
+        return f"transform({items(value)}, item -> {conform('item', layout[0])})"
+    return layout(value)
