@@ -1,0 +1,30 @@
+"""What the jobs return, stated independently in plain DuckDB SQL over the input tables. The tests compare the two.
+
+``<job>.sql`` states the job of that name, and ``steps/`` holds what several statements share. A first line
+``-- uses: a, b`` makes other statements or steps available as common table expressions.
+"""
+
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent
+_USES = "-- uses:"
+
+
+def statements() -> dict[str, str]:
+    """Every job's statement, complete with all that it uses."""
+    return {path.stem: statement(path.stem) for path in sorted(_FOLDER.glob("*.sql"))}
+
+
+def statement(name: str) -> str:
+    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_dependencies(name).items())
+    return f"WITH {parts}\nSELECT * FROM {name}"
+
+
+def _with_dependencies(name: str) -> dict[str, str]:
+    text = next(_FOLDER.rglob(f"{name}.sql")).read_text(encoding="utf-8")
+    first_line = text.partition("\n")[0]
+    parts = {}
+    if first_line.startswith(_USES):
+        for used in first_line.removeprefix(_USES).split(","):
+            parts |= _with_dependencies(used.strip())
+    return parts | {name: text}
