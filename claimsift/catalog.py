@@ -53,6 +53,7 @@ JOB_GROUPS = {
         drift.monitor_batch_drift,
         drift.append_drift_history,
         drift.drift_verdicts,
+        drift.drift_notices,
         drift.drift_bin_counts,
         drift.drift_holdout_check,
         drift.drift_by_department,
@@ -81,6 +82,7 @@ JOB_GROUPS = {
     ),
     "Evaluation and registry": (
         evaluation.apply_billing_rules,
+        evaluation.prediction_summary,
         evaluation.score_thresholds,
         evaluation.assign_tiers,
         evaluation.tier_profiles,
@@ -97,6 +99,7 @@ JOB_GROUPS = {
         triage.attach_identities,
         triage.critical_cases,
         triage.rule_hits_by_tier,
+        triage.run_anomaly_summary,
         triage.tier_summaries,
         triage.report_context_text,
         triage.top_flagged_physicians,
@@ -110,6 +113,7 @@ JOB_GROUPS = {
         reports.saved_report_cases,
         reports.report_decision_status,
         reports.report_model_health,
+        reports.export_documents,
     ),
     "Decisions": (
         decisions.case_briefs,

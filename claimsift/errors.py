@@ -2,7 +2,7 @@
 
 
 class InvalidInputError(ValueError):
-    """The input as a whole can't be processed: it is empty, or lacks columns."""
+    """The job can't start: its input is empty or lacks columns, or a setting is out of range."""
 
 
 class NotFoundError(FileNotFoundError):

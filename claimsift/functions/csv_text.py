@@ -48,7 +48,8 @@ def split_fields(csv_record: str) -> str:
 
 
 def null_if_marker(field: str) -> str:
-    return f"IF({is_in(field, NULL_MARKERS)}, NULL, {field})"
+    is_short = f"octet_length({field}) <= {max(map(len, NULL_MARKERS))}"
+    return f"IF({is_short} AND {is_in(field, NULL_MARKERS)}, NULL, {field})"
 
 
 def _fields_with_quotes(csv_record: str) -> str:

@@ -13,7 +13,8 @@ def is_finite(number: str) -> str:
 
 
 def finite(number: str) -> str:
-    return f"IF({is_finite(number)}, double({number}), NULL)"
+    """The number, or null. Modulo infinity, finite numbers stay and others become NaN, in a single evaluation."""
+    return f"nanvl(double({number}) % double('inf'), NULL)"
 
 
 def parse_number(text: str) -> str:

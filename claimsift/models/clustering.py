@@ -5,7 +5,7 @@ some two thousand times. Here every start first settles on a small weighted stan
 all starts take their remaining steps on all rows together, in a few shared passes.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from claimsift.errors import InvalidInputError
 from claimsift.functions.sql import choose, listed, literal, named, with_columns, with_every_key
-from claimsift.models.kernels import as_points
+from claimsift.models.blocks import PointBlocks
 from claimsift.models.kernels.centroids import (
     DISTANCES,
     FEATURE_SUMS,
@@ -24,7 +24,6 @@ from claimsift.models.kernels.centroids import (
     fit_weighted,
 )
 from claimsift.models.settings import TrainingSettings
-from claimsift.operators.sampling import lot
 from claimsift.schema import CHARGE
 
 CORESET_SIZE = 8192
@@ -68,14 +67,14 @@ class Clustering:
         return Clustering(self.centroids[self.sizes > 0], self.totals[self.sizes > 0])
 
 
-def squared_distance(features: Sequence[str], point: Sequence[float]) -> str:
-    return " + ".join(f"pow(coalesce({name}, 0) - {literal(float(value))}, 2)" for name, value in zip(features, point))
-
-
 def with_nearest_cluster(rows: DataFrame, centroids: Centroids, features: Sequence[str]) -> DataFrame:
     """Add the cluster_id of the nearest centroid, ties to the smallest id, and the Euclidean distance to it."""
+
+    def squared_distance(centroid: Sequence[float]) -> str:
+        return " + ".join(f"pow(coalesce({name}, 0) - {literal(value)}, 2)" for name, value in zip(features, centroid))
+
     columns = {cluster_id: f"to_centroid_{number}" for number, cluster_id in enumerate(sorted(centroids))}
-    measured = with_columns(rows, **{name: squared_distance(features, centroids[key]) for key, name in columns.items()})
+    measured = with_columns(rows, **{name: squared_distance(centroids[key]) for key, name in columns.items()})
     measured = with_columns(measured, smallest=f"least({listed(columns.values())}, double('inf'))")
     branches = " ".join(f"WHEN {name} = smallest THEN {cluster_id}L" for cluster_id, name in columns.items())
     assigned = with_columns(measured, cluster_id=f"CASE {branches} END", distance="sqrt(smallest)")
@@ -102,16 +101,16 @@ def compare_sizes(assigned: DataFrame, training_rows: Mapping[int, int], min_siz
     )
 
 
-def fit_clusterings(rows: DataFrame, ks: Sequence[int], settings: TrainingSettings) -> dict[int, Clustering]:
-    """For each k, the start with the lowest inertia on all of the stored feature ``rows``, by ascending charge."""
-    charge_no = settings.features.index(CHARGE)
-    unfinished = _settled_starts(rows, ks, settings)
+def fit_clusterings(blocks: PointBlocks, ks: Sequence[int], settings: TrainingSettings) -> dict[int, Clustering]:
+    """For each k, the start with the lowest inertia on all rows, with its clusters by ascending charge."""
+    charge_no = blocks.features.index(CHARGE)
+    unfinished = _settled_starts(blocks, ks, settings)
     best: dict[int, Clustering] = {}
     for passes_left in reversed(range(MAX_PASSES)):
         ordered = [(k, _in_order(centroids, charge_no)) for k, centroids in unfinished]
         distinct = {(k, centroids.tobytes()): centroids for k, centroids in ordered}
         unfinished = []
-        for (k, _), clustering in zip(distinct, measure(rows, list(distinct.values()), settings.features)):
+        for (k, _), clustering in zip(distinct, measure(blocks, list(distinct.values()))):
             means, inertia = clustering.means.round(CENTROID_DECIMALS), clustering.inertias.sum()
             gain = clustering.sizes @ ((means - clustering.centroids) ** 2).sum(axis=1)
             if gain > TOLERANCE * inertia and passes_left:
@@ -123,49 +122,35 @@ def fit_clusterings(rows: DataFrame, ks: Sequence[int], settings: TrainingSettin
     return dict(sorted(best.items()))
 
 
-def refine(rows: DataFrame, centroids: np.ndarray, features: Sequence[str], iterations: int) -> Clustering:
+def refine(blocks: PointBlocks, centroids: np.ndarray, iterations: int) -> Clustering:
     """Move each centroid to the mean of its rows, ``iterations`` times or until nothing moves."""
-    (clustering,) = measure(rows, [centroids], features)
+    (clustering,) = measure(blocks, [centroids])
     for _ in range(iterations):
         if np.array_equal(clustering.means, clustering.centroids):
             break
-        (clustering,) = measure(rows, [clustering.means], features)
+        (clustering,) = measure(blocks, [clustering.means])
     return clustering
 
 
-def measure(rows: DataFrame, candidates: Sequence[np.ndarray], features: Sequence[str]) -> list[Clustering]:
+def measure(blocks: PointBlocks, candidates: Sequence[np.ndarray]) -> list[Clustering]:
     """Assign all rows under each set of centroids, in one pass for all sets."""
 
-    def totals_of(batch: pa.RecordBatch) -> np.ndarray:
-        points = as_points(batch.columns)
+    def totals_of(_lots: np.ndarray, points: np.ndarray) -> np.ndarray:
         return np.concatenate([cluster_totals(centroids, points) for centroids in candidates])
 
     ends = np.cumsum([len(centroids) for centroids in candidates])
-    totals = sum_over_batches(rows.selectExpr(*features), totals_of, (ends[-1], FEATURE_SUMS.start + len(features)))
+    totals = blocks.total(totals_of, (ends[-1], FEATURE_SUMS.start + len(blocks.features)))
     return [Clustering(*pair) for pair in zip(candidates, np.split(totals, ends[:-1]))]
 
 
-def sum_over_batches(rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape) -> np.ndarray:
-    """Add up an array of fixed ``shape`` over all Arrow batches: within each task, then by a shuffle on its cells."""
-
-    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(summand, batches), np.zeros(shape))
-        yield pa.record_batch({"cell": np.arange(total.size), "amount": total.reshape(-1)})
-
-    sums = rows.mapInArrow(task_total, "cell bigint, amount double").groupBy("cell").sum("amount").toArrow()
-    total = np.zeros(shape)
-    total.flat[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
-    return total
-
-
 def _in_order(centroids: np.ndarray, feature_no: int) -> np.ndarray:
     centroids = centroids.round(CENTROID_DECIMALS)
     return centroids[np.lexsort([*centroids.T, centroids[:, feature_no]])]
 
 
-def _settled_starts(rows: DataFrame, ks: Sequence[int], settings: TrainingSettings) -> list:
+def _settled_starts(blocks: PointBlocks, ks: Sequence[int], settings: TrainingSettings) -> list:
     """(k, centroids) for every start, fitted to the coreset in parallel tasks."""
-    points, weights = _coreset(rows, settings)
+    points, weights = _coreset(blocks)
     starts = [(k, [settings.seed, k, start_no]) for start_no in range(settings.n_starts) for k in ks]
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,30 +159,27 @@ def _settled_starts(rows: DataFrame, ks: Sequence[int], settings: TrainingSettin
             centroids = fit_weighted(points, weights, k, np.random.default_rng(seed))
             yield pa.record_batch({"id": [number], "centroids": [centroids.tolist()]})
 
-    spark = rows.sparkSession
-    numbers = spark.range(0, len(starts), 1, min(len(starts), spark.sparkContext.defaultParallelism))
+    n_tasks = min(len(starts), blocks.spark.sparkContext.defaultParallelism)
+    numbers = blocks.spark.range(len(starts), numPartitions=n_tasks)
     settled = numbers.mapInArrow(settle, "id bigint, centroids array<array<double>>").collect()
     return [(starts[number][0], np.array(centroids)) for number, centroids in sorted(settled)]
 
 
-def _coreset(rows: DataFrame, settings: TrainingSettings) -> tuple[np.ndarray, np.ndarray]:
+def _coreset(blocks: PointBlocks) -> tuple[np.ndarray, np.ndarray]:
     """About CORESET_SIZE weighted points with the data's inertia under any centroids (Bachem et al., 2018).
 
     Rows far from the mean are likelier to be drawn. A uniform sample would miss the few huge charges that
     decide where centroids belong.
     """
-    values = [f"coalesce({feature}, 0)" for feature in settings.features]
-    n_rows, mean, variance = rows.agg(
-        *named(
-            n_rows="count(*)",
-            mean=f"array({listed(f'avg({value})' for value in values)})",
-            variance=" + ".join(f"var_pop({value})" for value in values),
-        )
-    ).first()
+    (from_origin,) = measure(blocks, [np.zeros((1, len(blocks.features)))])
+    (n_rows,), (squared_lengths,), mean = from_origin.sizes, from_origin.inertias, from_origin.means.T
     if not n_rows:
         raise InvalidInputError("There are no rows to train on")
-    farness = f"coalesce(try_divide({squared_distance(settings.features, mean)}, {literal(variance)}), 0)"
-    chance = f"least(1, {literal(CORESET_SIZE / 2 / n_rows)} * (1 + {farness}))"
-    drawn = with_columns(rows, chance=chance, lot=lot(settings.seed, "'coreset'")).where("lot < chance")
-    coreset = drawn.selectExpr("lot", "round(1 / chance, 6) AS weight", *settings.features).toArrow().sort_by("lot")
-    return as_points(coreset.columns[2:]), coreset["weight"].to_numpy()
+    # The margin keeps rounding from understating the spread, which would let the draw grow without bound.
+    spread = squared_lengths * (1 + 1e-9) - n_rows * (mean**2).sum() or 1.0
+
+    def chances(points: np.ndarray) -> np.ndarray:
+        return np.minimum(CORESET_SIZE / 2 * (1 / n_rows + ((points - mean) ** 2).sum(axis=0) / spread), 1)
+
+    _, drawn = blocks.draw(lambda lots, points: lots < chances(points))
+    return drawn, (1 / chances(drawn)).round(6)

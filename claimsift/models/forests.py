@@ -110,7 +110,7 @@ def grow_forests(rows: DataFrame, populations: Mapping[int, int], settings: Trai
         nodes = pa.concat_tables(map(pa.table, grow_trees(points, populations[forest_id], n_trees, rng)))
         return nodes.append_column("cluster_id", pa.repeat(forest_id, nodes.num_rows))
 
-    candidates = with_columns(rows, lot=lot(seed, "'forest'")).selectExpr(
+    candidates = with_columns(rows, lot=lot(seed)).selectExpr(
         f"explode(array({GLOBAL_FOREST_ID}L, cluster_id)) AS forest_id", "lot", "record_id", *features
     )
     pools = candidates.where(f"lot < {lot_cutoff('forest_id', populations, n_trees * MAX_SAMPLE_SIZE)}")

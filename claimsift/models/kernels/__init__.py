@@ -5,8 +5,10 @@ it must not import anything else from the package.
 """
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -15,3 +17,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def as_points(columns) -> np.ndarray:
     """Arrow columns as a matrix with a row per feature and a column per record. Null counts as 0."""
     return np.array([column.fill_null(0).to_numpy() for column in columns], dtype=np.float64)
+
+
+def pack_block(matrix: np.ndarray) -> pa.RecordBatch:
+    height, width = matrix.shape
+    compressed = pa.compress(matrix.tobytes(), asbytes=True)
+    return pa.record_batch({"height": [height], "width": [width], "compressed": [compressed]})
+
+
+def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for height, width, compressed in zip(*batch.columns):
+            shape = height.as_py(), width.as_py()
+            yield np.frombuffer(pa.decompress(compressed.as_buffer(), 8 * shape[0] * shape[1])).reshape(shape)

@@ -2,44 +2,54 @@
 
 import numpy as np
 
-from claimsift.models.kernels.centroids import memberships, squared_distances
+from claimsift.models.kernels.centroids import memberships
 
-# Rows take turns among this many sets of stand-ins, so that the errors of the sets cancel in the mean.
+# Rows take turns among this many panels of stand-ins, so that the errors of the panels cancel in the mean.
 N_PANELS = 16
 
 
-class Panels:
-    """The stand-ins for the clusters of one clustering.
+class StandIns:
+    """The panels of one cluster, picked at even steps along the widest feature of a sample of it.
 
-    They are picked at even steps along a cluster sample's widest feature. A far outlier adds nearly the same
-    to the distance from any row as to the distance from the centroid, whose exact mean is known; so adding
-    what the stand-ins lack of that mean makes up for outliers that they missed or overweight.
+    A far outlier adds nearly the same to the distance from any row as to the distance from the centroid, whose
+    exact mean is known. Adding what a panel lacks of that mean makes up for outliers that it missed or overweights.
     """
 
-    def __init__(self, centroids, sizes, mean_distances, samples: list[np.ndarray], panel_size: int):
-        self.centroids, self.sizes = centroids, sizes
-        self._stand_ins = np.zeros((N_PANELS, len(centroids), panel_size, centroids.shape[1]))
-        self._weights = np.zeros((len(centroids), 1, panel_size))
-        self._corrections = np.zeros((N_PANELS, len(centroids), 1))
-        for cluster, sample in enumerate(samples):
-            in_order = sample.T[np.argsort(sample[sample.var(axis=1).argmax()], kind="stable")]
-            n = min(panel_size, len(in_order))
-            steps = np.arange(n) + (np.arange(N_PANELS)[:, np.newaxis] + 0.5) / N_PANELS
-            picked = in_order[(steps * len(in_order) / n).astype(int)]
-            self._stand_ins[:, cluster, :n], self._weights[cluster, 0, :n] = picked, 1 / n
-            from_centroid = np.linalg.norm(picked - centroids[cluster], axis=2).mean(axis=1)
-            self._corrections[:, cluster, 0] = mean_distances[cluster] - from_centroid
-
-    def silhouette_sums(self, points: np.ndarray, panel_no: int) -> np.ndarray:
-        """Per cluster, the sum of the silhouettes of those points that belong to it."""
-        n_clusters, panel_size, n_features = self._stand_ins.shape[1:]
-        distances = squared_distances(self._stand_ins[panel_no].reshape(-1, n_features), points)
-        distances = np.sqrt(distances, out=distances).reshape(n_clusters, panel_size, -1)
-        to_cluster = np.maximum((self._weights @ distances)[:, 0] + self._corrections[panel_no], 0)
-        is_member = memberships(self.centroids, points)[0]
-        own_size = self.sizes @ is_member
-        within = (to_cluster * is_member).sum(axis=0) * own_size / np.maximum(own_size - 1, 1)
-        between = np.where(is_member, np.inf, to_cluster).min(axis=0)
-        wider = np.maximum(within, between)
-        is_defined = (own_size > 1) & (wider > 0)
-        return is_member @ np.divide(between - within, wider, out=np.zeros_like(wider), where=is_defined)
+    def __init__(self, centroid: np.ndarray, size: int, mean_distance: float, sample: np.ndarray, panel_size: int):
+        self.centroid, self.size = centroid, size
+        in_order = sample.T[np.argsort(sample[sample.var(axis=1).argmax()], kind="stable")]
+        panel_size = min(panel_size, len(in_order))
+        steps = np.arange(panel_size) + (np.arange(N_PANELS)[:, np.newaxis] + 0.5) / N_PANELS
+        offsets = in_order[(steps * len(in_order) / panel_size).astype(int)] - centroid
+        squared = (offsets**2).sum(axis=2, keepdims=True)
+        self._panels = np.concatenate([-2 * offsets, np.ones_like(squared), squared], axis=2, dtype=np.float32)
+        self._corrections = mean_distance - np.sqrt(squared).mean(axis=(1, 2))
+
+    def mean_distances(self, points: np.ndarray, turn_starts: np.ndarray) -> np.ndarray:
+        """From each point to the cluster's rows. Measured from the centroid, single precision is ample."""
+        offsets = points - self.centroid[:, np.newaxis]
+        terms = np.vstack([offsets, np.einsum("ij,ij->j", offsets, offsets), np.ones(points.shape[1])], dtype=np.float32)
+        means = []
+        for panel, correction, own_terms in zip(self._panels, self._corrections, np.split(terms, turn_starts, axis=1)):
+            squared = panel @ own_terms
+            means.append(np.sqrt(np.abs(squared, out=squared), out=squared).sum(axis=0) / len(panel) + correction)
+        return np.maximum(np.concatenate(means), 0)
+
+
+def in_turns(lots: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The points sorted by the panel that the last bits of their lot give them, and where each later panel starts."""
+    turns = (lots * 2**53).astype(np.int64) % N_PANELS
+    order = np.argsort(turns)
+    return points.take(order, axis=1), np.searchsorted(turns[order], np.arange(1, N_PANELS))
+
+
+def silhouette_sums(clusters: list[StandIns], points: np.ndarray, turn_starts: np.ndarray) -> np.ndarray:
+    """Per cluster, the sum of the silhouettes of those points that belong to it. A lone row has 0."""
+    to_cluster = np.array([cluster.mean_distances(points, turn_starts) for cluster in clusters])
+    is_member = memberships(np.array([cluster.centroid for cluster in clusters]), points)[0]
+    own_size = np.array([float(cluster.size) for cluster in clusters]) @ is_member
+    within = (to_cluster * is_member).sum(axis=0) * own_size / np.maximum(own_size - 1, 1)
+    between = np.where(is_member, np.inf, to_cluster).min(axis=0)
+    wider = np.maximum(within, between)
+    is_defined = (own_size > 1) & (wider > 0)
+    return is_member @ np.divide(between - within, wider, out=np.zeros_like(wider), where=is_defined)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsift.errors import NotFoundError
 from claimsift.functions.sql import choose, literal
 from claimsift.models.clustering import with_nearest_cluster
-from claimsift.models.forests import Forests
+from claimsift.models.forests import Forests, global_labels, without_clusters
 from claimsift.operators.features import CORE_FEATURES, FEATURES, Encoder, split_encodable
 from claimsift.operators.rules import RULE_INPUTS, apply_rules
-from claimsift.operators.tiers import with_tiers
+from claimsift.operators.tiers import with_score_flags, with_tier
 from claimsift.parallel import concurrently
 from claimsift.sources.filesystem import Location
 from claimsift.sources.outputs import VersionedFolder
@@ -23,7 +23,7 @@ CLUSTERS_TABLE = "model_clusters.parquet"
 NODES_TABLE = "model_nodes.parquet"
 FREQUENCIES_TABLE = "model_frequencies.parquet"
 
-BATCH_PEERS = ("batch_date", "cluster_id")
+TIERING_COLUMNS = ("record_id", "batch_date", "cluster_id", "score_a", "score_b", "flag_a", "flag_b", *RULE_INPUTS)
 
 
 class Cluster(NamedTuple):
@@ -100,16 +100,12 @@ class AnomalyModel:
             offsets={entry.cluster_id: entry.score_offset for entry in self.entries},
         )
 
-    def preload(self, *parts: str) -> AnomalyModel:
-        """Load the named parts side by side rather than one after another."""
-        concurrently(self.spark, *(partial(getattr, self, part) for part in parts))
-        return self
-
     def unscorable(self, records: DataFrame) -> DataFrame:
         """The billing rows that the other methods leave out, with the ``reasons``."""
         return split_encodable(records, self.features)[1]
 
     def encode(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        self._load_together("entries", "encoder")
         scorable = split_encodable(records, self.features)[0]
         return self.encoder.encode(scorable, keep, with_rule_inputs(self.features))
 
@@ -117,20 +113,29 @@ class AnomalyModel:
         return with_nearest_cluster(self.encode(records, keep), self.centroids, self.features)
 
     def score(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Each scorable row's cluster and forest scores, and what the rules need. No row depends on another."""
-        return self.forests.score(self.assign(records, keep)).selectExpr(
-            "record_id", *keep, "age", *RULE_INPUTS, "cluster_id", "score_a", "score_b", "used_fallback"
-        )
-
-    def tier(self, scores: DataFrame) -> DataFrame:
-        """Add rules, flags and tier to whole batches of scores. They are read twice, so store them first."""
+        """Each scorable row's features, cluster, forest scores, flag_a and flag_b. No row depends on another."""
+        self._load_together("forests", "encoder")
         by_cluster = choose("cluster_id", {cluster.cluster_id: cluster.flag_threshold for cluster in self.clusters})
-        return with_tiers(apply_rules(scores, BATCH_PEERS), by_cluster, literal(self.global_entry.flag_threshold))
+        scored = self.forests.score(self.assign(records, keep).drop("distance"))
+        return with_score_flags(scored, by_cluster, literal(self.global_entry.flag_threshold))
+
+    def score_globally(self, records: DataFrame) -> DataFrame:
+        """Each scorable row's score_b and label, from the global forest alone."""
+        self._load_together("forests", "encoder")
+        return global_labels(self.forests.score(without_clusters(self.encode(records))))
+
+    def _load_together(self, *parts: str) -> None:
+        concurrently(self.spark, *(partial(getattr, self, part) for part in parts))
 
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet((self.folder / table).path)
 
 
+def tier_batches(scores: DataFrame) -> DataFrame:
+    """Add rules and tier to the TIERING_COLUMNS of whole batches. They are read twice, so store them first."""
+    return with_tier(apply_rules(scores, ["batch_date", "cluster_id"]))
+
+
 def with_rule_inputs(features: Sequence[str]) -> list[str]:
     """The rules read the claim status also where the forests don't."""
     return list(dict.fromkeys([*features, *RULE_INPUTS]))

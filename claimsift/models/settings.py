@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from claimsift.errors import InvalidInputError
 from claimsift.operators.features import CORE_FEATURES, FEATURES
 from claimsift.operators.tiers import DEFAULT_PERCENTILE
 
@@ -22,11 +23,11 @@ class TrainingSettings:
 
     def __post_init__(self):
         if min(self.n_trees, self.n_starts, self.min_cluster_size) < 1 or self.seed < 0:
-            raise ValueError("n_trees, n_starts and min_cluster_size must be positive, and seed not negative")
+            raise InvalidInputError("n_trees, n_starts and min_cluster_size must be positive, and seed not negative")
         if not 0 < self.contamination <= 0.5:
-            raise ValueError("contamination must be above 0 and at most 0.5")
+            raise InvalidInputError("contamination must be above 0 and at most 0.5")
         if not 2 <= self.min_k <= self.max_k:
-            raise ValueError("min_k must be at least 2 and at most max_k")
+            raise InvalidInputError("min_k must be at least 2 and at most max_k")
 
     @property
     def features(self) -> tuple[str, ...]:

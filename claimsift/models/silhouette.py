@@ -5,17 +5,14 @@ row still gets its own silhouette, but its mean distance to a cluster is measure
 cluster. The work is linear in the rows, and clusters no larger than a panel are measured exactly.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from claimsift.models.clustering import Clustering, sum_over_batches
-from claimsift.models.kernels import as_points
+from claimsift.models.blocks import PointBlocks
+from claimsift.models.clustering import Clustering
 from claimsift.models.kernels.centroids import memberships
-from claimsift.models.kernels.panels import N_PANELS, Panels
-from claimsift.operators.sampling import lot
+from claimsift.models.kernels.panels import StandIns, in_turns, silhouette_sums
 
 SAMPLE_PER_CLUSTER = 4096
 
@@ -23,32 +20,25 @@ SAMPLE_PER_CLUSTER = 4096
 SMALL_PANEL, LARGE_PANEL = 32, 256
 
 
-def cluster_silhouettes(
-    rows: DataFrame, clusterings: Sequence[Clustering], features: Sequence[str], seed: int, panel_size: int
-) -> list[np.ndarray | None]:
-    """For each clustering of ``rows``, the mean silhouette of each cluster; None if it has but one.
+def cluster_silhouettes(blocks: PointBlocks, clusterings: Sequence[Clustering], panel_size: int) -> list:
+    """For each clustering, the mean silhouette of each of its clusters; None if it has but one.
 
     The clusterings must have no empty clusters. All of them share the same two passes.
     """
     measurable = [clustering for clustering in clusterings if len(clustering.sizes) > 1]
     if not measurable:
         return [None] * len(clusterings)
-    all_panels = [
-        Panels(clustering.centroids, clustering.sizes, clustering.mean_distances, samples, panel_size)
-        for clustering, samples in zip(measurable, _cluster_samples(rows, measurable, features, seed))
+    stand_ins = [
+        [StandIns(*cluster, panel_size) for cluster in zip(found.centroids, found.sizes, found.mean_distances, samples)]
+        for found, samples in zip(measurable, _cluster_samples(blocks, measurable))
     ]
-    ends = np.cumsum([len(clustering.sizes) for clustering in measurable])
-
-    def sums_of(batch: pa.RecordBatch) -> np.ndarray:
-        turns, points = batch["panel_no"].to_numpy(), as_points(batch.columns[1:])
-        sums = np.zeros(ends[-1])
-        for panel_no in np.unique(turns):
-            own_points = points.compress(turns == panel_no, axis=1)
-            sums += np.concatenate([panels.silhouette_sums(own_points, panel_no) for panels in all_panels])
-        return sums
-
-    taking_turns = rows.selectExpr(f"""int({lot(seed, "'panel'")} * {N_PANELS}) AS panel_no""", *features)
-    sums = iter(np.split(sum_over_batches(taking_turns, sums_of, ends[-1]), ends[:-1]))
+
+    def sums_of(lots: np.ndarray, points: np.ndarray) -> np.ndarray:
+        points, turn_starts = in_turns(lots, points)
+        return np.concatenate([silhouette_sums(clusters, points, turn_starts) for clusters in stand_ins])
+
+    ends = np.cumsum([len(clusters) for clusters in stand_ins])
+    sums = iter(np.split(blocks.total(sums_of, ends[-1]), ends[:-1]))
     return [next(sums) / clustering.sizes if len(clustering.sizes) > 1 else None for clustering in clusterings]
 
 
@@ -57,19 +47,12 @@ def overall_silhouette(clustering: Clustering, per_cluster: np.ndarray | None) -
     return 0.0 if per_cluster is None else round(float(np.average(per_cluster, weights=clustering.sizes)), 6)
 
 
-def _cluster_samples(rows: DataFrame, clusterings: Sequence[Clustering], features: Sequence[str], seed: int) -> list:
+def _cluster_samples(blocks: PointBlocks, clusterings: Sequence[Clustering]) -> list[list[np.ndarray]]:
     """Per clustering and cluster, a uniform sample of about SAMPLE_PER_CLUSTER points, or all if there are fewer."""
     plans = [(clustering.centroids, SAMPLE_PER_CLUSTER / clustering.sizes) for clustering in clusterings]
 
-    def selections(table) -> list[np.ndarray]:
-        lots, points = table["lot"].to_numpy(), as_points(table.columns[1:])
+    def selections(lots: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
         return [memberships(centroids, points)[0] & (lots < chances[:, np.newaxis]) for centroids, chances in plans]
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(np.concatenate(selections(batch)).any(axis=0))
-
-    with_lots = rows.selectExpr(f"""{lot(seed, "'stand-ins'")} AS lot""", *features)
-    drawn = with_lots.mapInArrow(draw, with_lots.schema).toArrow().sort_by("lot")
-    points = as_points(drawn.columns[1:])
-    return [[points[:, in_cluster] for in_cluster in selection] for selection in selections(drawn)]
+    lots, points = blocks.draw(lambda *block: np.concatenate(selections(*block)).any(axis=0))
+    return [[points[:, in_cluster] for in_cluster in selection] for selection in selections(lots, points)]

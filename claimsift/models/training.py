@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from claimsift.errors import InvalidInputError
 from claimsift.functions.sql import listed, named, small_table
+from claimsift.models.blocks import PointBlocks
 from claimsift.models.clustering import CENTROID_DECIMALS, Centroids, Clustering, fit_clusterings
 from claimsift.models.forests import GLOBAL_FOREST_ID, Forests, grow_forests
 from claimsift.models.kernels.trees import MAX_SAMPLE_SIZE
@@ -16,7 +17,7 @@ from claimsift.models.model import CLUSTER_SCHEMA, CLUSTERS_TABLE, FREQUENCIES_T
 from claimsift.models.settings import TrainingSettings
 from claimsift.models.silhouette import SMALL_PANEL, cluster_silhouettes, overall_silhouette
 from claimsift.operators.tiers import Thresholds
-from claimsift.parallel import concurrently
+from claimsift.parallel import concurrently, spread
 from claimsift.scratch import materialize
 from claimsift.sources.outputs import VersionedFolder
 
@@ -38,8 +39,9 @@ class Training:
 
 def rank_cluster_counts(rows: DataFrame, settings: TrainingSettings) -> list[ClusterChoice]:
     """A clustering for every k of the settings: the best silhouette first, ties to the smaller k."""
-    fitted = fit_clusterings(rows, range(settings.min_k, settings.max_k + 1), settings)
-    silhouettes = cluster_silhouettes(rows, list(fitted.values()), settings.features, settings.seed, SMALL_PANEL)
+    with PointBlocks(rows, settings.features, settings.seed) as blocks:
+        fitted = fit_clusterings(blocks, range(settings.min_k, settings.max_k + 1), settings)
+        silhouettes = cluster_silhouettes(blocks, list(fitted.values()), SMALL_PANEL)
     choices = [
         ClusterChoice(k, clustering, overall_silhouette(clustering, per_cluster))
         for (k, clustering), per_cluster in zip(fitted.items(), silhouettes)
@@ -69,7 +71,7 @@ def train_forests(
         lambda: materialize(frequencies.select("column_name", "category", "freq"), folder / FREQUENCIES_TABLE),
     )
     forests = Forests.load(nodes, sample_sizes, settings.features)
-    raw = materialize(forests.with_raw_scores(rows))
+    raw = materialize(forests.with_raw_scores(spread(rows)))
     forests = forests.calibrated(raw, settings.contamination)
     scores = forests.less_offsets(raw)
     thresholds = Thresholds.fit(scores, settings.percentile)

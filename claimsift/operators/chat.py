@@ -8,20 +8,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-import pyarrow as pa
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.sql import named
+from claimsift.functions.sql import named, with_columns
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_ATTEMPTS = 3
 
-_ANSWER_SCHEMA = pa.schema(
-    [("run_id", pa.string()), ("reply_text", pa.string()), ("attempts", pa.int32()), ("error", pa.string())]
-)
+_ANSWER_SCHEMA = "run_id string, prompt_chars int, reply_text string, attempts int, error string"
 
 
 class ChatModel(Protocol):
@@ -66,33 +64,39 @@ def request_replies(
     At most ``parallel_requests`` are under way at once. Every action on the result asks again, so write it once.
     """
 
-    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        error = None
         for batch in batches:
-            answers = [_ask(model, prompt, pause_seconds) for prompt in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(answers, _ANSWER_SCHEMA)
-
+            answers = []
+            for prompt in batch.itertuples():
+                # While the model is down, pausing for every prompt would only hold the job up.
+                reply, attempts, error = _ask(model, prompt, 0 if error else pause_seconds)
+                answers.append((prompt.run_id, prompt.prompt_chars, reply, attempts, error))
+            yield pd.DataFrame(answers)
+
+    requests = prompts.selectExpr("run_id", "system_prompt", "user_prompt", "length(user_prompt) AS prompt_chars")
     if model is None:
-        answers = prompts.select("run_id", *named(reply_text="''", attempts="0", error="'no model is configured'"))
+        answers = with_columns(requests, reply_text="''", attempts="0", error="'no model is configured'")
     else:
-        requests = prompts.select("run_id", "system_prompt", "user_prompt").repartition(parallel_requests, "run_id")
-        answers = requests.mapInArrow(ask_all, "run_id string, reply_text string, attempts int, error string")
+        answers = requests.repartition(parallel_requests, "run_id").mapInPandas(ask_all, _ANSWER_SCHEMA)
     return answers.select(
         *named(reply_id="shiftrightunsigned(xxhash64(run_id, localtimestamp()), 1)"),
         "run_id",
         *named(replied_at="localtimestamp()"),
         F.lit(model.name if model else "none").alias("model_name"),
         "reply_text",
+        "prompt_chars",
         "attempts",
         "error",
     )
 
 
-def _ask(model: ChatModel, prompt: dict, pause_seconds: float) -> dict:
+def _ask(model: ChatModel, prompt, pause_seconds: float) -> tuple[str, int, str | None]:
+    """The reply, the attempts that it took, and the last error if all of them failed."""
     for attempt in range(1, MAX_ATTEMPTS + 1):
-        outcome = {"run_id": prompt["run_id"], "attempts": attempt}
+        time.sleep(pause_seconds * (attempt - 1))
         try:
-            return {**outcome, "reply_text": model.answer(prompt["system_prompt"], prompt["user_prompt"])}
+            return model.answer(prompt.system_prompt, prompt.user_prompt), attempt, None
         except Exception as error:
-            if attempt == MAX_ATTEMPTS:
-                return {**outcome, "reply_text": "", "error": repr(error)}
-            time.sleep(pause_seconds * attempt)
+            last_error = repr(error)
+    return "", MAX_ATTEMPTS, last_error

@@ -13,6 +13,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from claimsift.functions import text
 from claimsift.functions.parsing import as_number
 from claimsift.functions.sql import choose, is_in, listed, literal, named, names_where, with_columns
 from claimsift.operators import sketches
@@ -177,6 +178,25 @@ def batch_verdicts(scores: DataFrame) -> DataFrame:
     )
 
 
+def batch_notices(scores: DataFrame) -> DataFrame:
+    """One row per batch_date of ``Baseline.check``, with its results as text, the most drifted column first."""
+    line = text.fill(
+        "{column_name}: {verdict} (JSD {jsd}, PSI {psi})",
+        verdict="CASE WHEN jsd_score IS NULL THEN 'no values' WHEN drifted THEN severity || ' drift' ELSE 'stable' END",
+        jsd=text.decimal("jsd_score"),
+        psi=text.decimal("psi_score"),
+    )
+    heading = text.fill(
+        "Batch of {batch_date}: {drifted} of {columns} columns drifted ({rows} rows against {baseline} in training)",
+        drifted="count_if(drifted)",
+        columns="count(*)",
+        rows="max(batch_rows)",
+        baseline="max(reference_rows)",
+    )
+    lines = f"sort_array(collect_list(struct(coalesce(-jsd_score, 1) AS rank, {line} AS line))).line"
+    return scores.groupBy("batch_date").agg(*named(overall_drift="bool_or(drifted)", notice=text.lines(heading, lines)))
+
+
 def holdout_drift(rows: DataFrame, baseline_share: Fraction = Fraction(4, 5)) -> DataFrame:
     """Compare the last rows by record_id with the first ones. Only the dividing id is found; nothing is sorted."""
     ids = OrderStatistics.of_columns(rows, ["record_id"])

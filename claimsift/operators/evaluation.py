@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.sql import named, with_columns, with_every_key
 from claimsift.operators.tiers import Thresholds, scores_by_track, tier_counts
 from claimsift.parallel import concurrently
-from claimsift.schema import CHARGE, PAYMENT, RULES, TIERS
+from claimsift.schema import CHARGE, PAYMENT, RULES, TIERS, TRACK_SCORES
 
 # A track separates well if its mean score in tier 3 exceeds that in tier 0 by more than this.
 GOOD_SCORE_GAP = 0.05
@@ -36,6 +36,14 @@ REPORT_RULE_KEYS = {
 _TRACK_PAIRS = list(combinations("abc", 2))
 
 
+def prediction_ranges(ruled: DataFrame) -> DataFrame:
+    """One row, before any threshold is set: the clusters, the range of each score, and the hits of each rule."""
+    ranges = {f"{end}_{score}": f"{end}({score})" for score in TRACK_SCORES.values() for end in ("min", "max")}
+    hits = {f"{rule}_hits": f"count_if({rule} = 1)" for rule in RULES}
+    sizes = {"n_rows": "count(*)", "n_clusters": "count(DISTINCT cluster_id)"}
+    return ruled.agg(*named(**sizes, **ranges, **hits, flag_c_rows="count_if(flag_c = 1)"))
+
+
 def overall_figures(tiered: DataFrame, thresholds: Thresholds) -> DataFrame:
     """One row: tier sizes, how often each pair of tracks agrees, and which rules make up tier 3."""
     threshold_a, threshold_b = thresholds.as_sql()

@@ -9,9 +9,9 @@ from math import sqrt
 from claimsift.functions.sql import choose
 
 
-def lot(seed: int, purpose: str) -> str:
-    """A number from [0, 1) for each record, independent between seeds and between values of ``purpose``."""
-    return f"(shiftrightunsigned(xxhash64(record_id, {purpose}, {seed}L), 11) / {2**53})"
+def lot(seed: int, group: str = "0") -> str:
+    """A number from [0, 1) for each record, independent between seeds and between values of ``group``."""
+    return f"(shiftrightunsigned(xxhash64(record_id, {group}, {seed}L), 11) / {2**53})"
 
 
 def lot_cutoff(group: str, group_sizes: Mapping, wanted: int) -> str:

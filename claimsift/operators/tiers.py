@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from claimsift.errors import InvalidInputError
 from claimsift.functions.sql import flag, literal, named, one_row_each, record, with_columns
 from claimsift.operators import sketches
 from claimsift.operators.quantiles import OrderStatistics, exact_fraction
@@ -33,7 +34,7 @@ class Thresholds(NamedTuple):
     @classmethod
     def fit_several(cls, scored: DataFrame, percentiles: Sequence[float]) -> list[Thresholds]:
         if not all(0 <= percentile <= 100 for percentile in percentiles):
-            raise ValueError(f"Percentiles lie between 0 and 100, got {list(percentiles)}")
+            raise InvalidInputError(f"Percentiles lie between 0 and 100, got {list(percentiles)}")
         scores = OrderStatistics.of_columns(scored, TRACK_SCORES.values())
         found = scores.quantiles([exact_fraction(percentile) / 100 for percentile in percentiles])
         per_track = (found.get(score, [None] * len(percentiles)) for score in TRACK_SCORES.values())
@@ -42,10 +43,17 @@ class Thresholds(NamedTuple):
     def as_sql(self) -> tuple[str, str]:
         return f"double({literal(self.threshold_a)})", f"double({literal(self.threshold_b)})"
 
+    def tier(self, ruled: DataFrame) -> DataFrame:
+        """Add flag_a, flag_b and tier to rows with scores and flag_c."""
+        return with_tier(with_score_flags(ruled, *self.as_sql()))
 
-def with_tiers(ruled: DataFrame, threshold_a: str, threshold_b: str) -> DataFrame:
-    """Add flag_a, flag_b and tier to rows with scores and flag_c. The thresholds are SQL expressions."""
-    flagged = with_columns(ruled, flag_a=flag(f"score_a >= {threshold_a}"), flag_b=flag(f"score_b >= {threshold_b}"))
+
+def with_score_flags(scored: DataFrame, threshold_a: str, threshold_b: str) -> DataFrame:
+    """Add flag_a and flag_b. The thresholds are SQL expressions, and a score equal to one is flagged."""
+    return with_columns(scored, flag_a=flag(f"score_a >= {threshold_a}"), flag_b=flag(f"score_b >= {threshold_b}"))
+
+
+def with_tier(flagged: DataFrame) -> DataFrame:
     return with_columns(flagged, tier=" + ".join(FLAGS))
 
 
@@ -56,7 +64,7 @@ def tier_predictions(predictions: DataFrame, percentile: float = DEFAULT_PERCENT
         lambda: apply_rules(predictions, RUN_PEERS),
         lambda: Thresholds.fit(predictions, percentile),
     )
-    return with_tiers(ruled, *thresholds.as_sql()), thresholds
+    return thresholds.tier(ruled), thresholds
 
 
 def tier_counts(tier: str = "tier") -> dict[str, str]:

@@ -19,16 +19,19 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
         return [future.result() for future in futures]
 
 
-def spread(scan: DataFrame, *range_columns: str, bytes_per_core: int = 4 * MEGABYTE) -> DataFrame:
-    """Repartition a scan whose files are too small to give every core a share of costly per-row work.
+def spread(scan: DataFrame, *range_columns: str, bytes_per_core: int = 2 * MEGABYTE) -> DataFrame:
+    """Repartition a scan that is too small to give every core a share of costly per-row work.
 
-    Inputs of more than ``bytes_per_core`` per core, or with a file per core, are never shuffled.
+    Rows are dealt out by their first column, or in ranges of ``range_columns``. Inputs with a file per core, or
+    with ``bytes_per_core``, are never shuffled.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if not files or len(files) >= cores:
+    if files := scan.inputFiles():
+        sizes = (Location(spark, unquote(file)).size() for file in files)
+        is_large = len(files) >= cores or sum(sizes) >= cores * bytes_per_core
+    else:
+        is_large = scan.rdd.getNumPartitions() >= cores
+    if is_large:
         return scan
-    if sum(Location(spark, unquote(file)).size() for file in files) >= cores * bytes_per_core:
-        return scan
-    return scan.repartitionByRange(cores, *range_columns) if range_columns else scan.repartition(cores)
+    return scan.repartitionByRange(cores, *range_columns) if range_columns else scan.repartition(cores, scan.columns[0])

@@ -61,6 +61,12 @@ def drift_verdicts(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return drift.batch_verdicts(baseline.check(read_batches(spark, data_dir), ["batch_date"]))
 
 
+def drift_notices(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Write each daily batch's drift results as a short text for the operator on duty."""
+    baseline = ensure_baseline(data_dir, Outputs(spark, output_dir))
+    return drift.batch_notices(baseline.check(read_batches(spark, data_dir), ["batch_date"]))
+
+
 def drift_bin_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Show where a numeric column moved: baseline and batch counts in each of the baseline's decile bins."""
     return drift.bin_comparison(read_batches(spark, data_dir), ensure_baseline(data_dir, Outputs(spark, output_dir)))

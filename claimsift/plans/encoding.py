@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsift.models.model import AnomalyModel
 from claimsift.operators import features, validation
 from claimsift.operators.cleaning import fill_with_table_modes
-from claimsift.parallel import concurrently, spread
+from claimsift.parallel import concurrently
 from claimsift.plans.ingestion import valid_rows
 from claimsift.schema import FREE_TEXT_COLUMNS
 from claimsift.scratch import materialize
@@ -70,7 +70,7 @@ def features_of_extract(spark: SparkSession, data_dir: str, outputs: Outputs, na
     """Validate the export once, keeping only the columns that encoding reads, and encode it."""
     extract = read_table(spark, data_dir, "billing_extract")
     needed = dict.fromkeys(["record_id", *features.source_columns(names), *FREE_TEXT_COLUMNS])
-    valid = materialize(valid_rows(validation.check_rows(spread(extract))).selectExpr(*needed))
+    valid = materialize(valid_rows(validation.check_rows(extract)).selectExpr(*needed))
     return encode_for_training(fill_with_table_modes(valid), outputs, names)
 
 

@@ -11,8 +11,8 @@ from claimsift.models.model import AnomalyModel, with_rule_inputs
 from claimsift.models.settings import DEFAULT_SETTINGS, TrainingSettings
 from claimsift.operators import briefs, drift
 from claimsift.operators.run_summaries import run_id_of
-from claimsift.operators.tiers import Thresholds, tier_counts, with_tiers
-from claimsift.parallel import concurrently, spread
+from claimsift.operators.tiers import Thresholds, tier_counts
+from claimsift.parallel import concurrently
 from claimsift.plans import decisions, encoding, evaluation, ingestion, reports, scoring, training
 from claimsift.plans.drift import check_and_log, load_baseline, save_baseline
 from claimsift.sources.filesystem import Location
@@ -74,7 +74,7 @@ class FullRun:
         extract = read_table(self.spark, self.data_dir, "billing_extract")
         concurrently(
             self.spark,
-            lambda: ingestion.clean_extract(spread(extract), self.outputs),
+            lambda: ingestion.clean_extract(extract, self.outputs),
             lambda: save_baseline(extract, self.outputs),
             lambda: evaluation.ensure_registry(self.data_dir, self.outputs),
         )
@@ -91,8 +91,7 @@ class FullRun:
         model = self._model()
         saved = (model.clusters[0].flag_threshold, model.global_entry.flag_threshold)
         thresholds = Thresholds(*saved, self.settings.percentile)
-        tiered = with_tiers(self._saved("predictions"), *thresholds.as_sql())
-        evaluation.save_evaluation(tiered, thresholds, self.outputs)
+        evaluation.save_evaluation(thresholds.tier(self._saved("predictions")), thresholds, self.outputs)
 
     def register(self) -> None:
         metrics = self._saved("evaluation_report").first().report_json

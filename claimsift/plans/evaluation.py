@@ -24,6 +24,11 @@ def apply_billing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return ruled.select("record_id", "charge_z_score", *RULES, "flag_c")
 
 
+def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a first look at saved predictions: their clusters, their score ranges and the hits of each rule."""
+    return evaluation.prediction_ranges(apply_rules(read_table(spark, data_dir, "past_predictions"), tiers.RUN_PEERS))
+
+
 def score_thresholds(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, percentile: float = DEFAULT_PERCENTILE
 ) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions.sql import listed, with_columns
-from claimsift.models.model import AnomalyModel
+from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
 from claimsift.operators import daily_reports, registry, report_history, run_summaries
 from claimsift.operators.cleaning import fill_with_group_modes
 from claimsift.operators.lookups import Lookup
-from claimsift.plans.scoring import tier_batches
+from claimsift.parallel import concurrently, spread
+from claimsift.plans.scoring import quarantine
 from claimsift.schema import IDENTITY_COLUMNS
+from claimsift.scratch import materialize
 from claimsift.sources.billing_csv import read_batch_csv
 from claimsift.sources.folders import read_folder
 from claimsift.sources.outputs import Outputs
@@ -76,23 +78,43 @@ def report_model_health(spark: SparkSession, data_dir: str, *, folder: str | Non
     return registry.rates_against_training(reports, read_table(spark, data_dir, "model_registry"))
 
 
+def export_documents(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, table: str = "report_files"
+) -> DataFrame:
+    """Write the documents of report_files or decision_files out as plain files, and list where they went."""
+    files = read_table(spark, data_dir, table)
+    outputs = Outputs(spark, output_dir)
+    exported = outputs.table("exported_files").overwrite(files.select("file_name", "file_text"))
+    return exported.selectExpr("file_name", "input_file_name() AS path").distinct()
+
+
 def saved_reports(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
     return read_folder(spark, folder) if folder else read_documents(spark, data_dir, "report_files")
 
 
 def tier_for_reports(records: DataFrame, model: AnomalyModel, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
-    """Score rows with their gaps filled. The raw fields ride along as ``identity``, so no join has to restore them."""
+    """The tiered rows of whole batches, scored with their gaps filled, and the rows that were quarantined.
+
+    The raw fields ride along as ``identity``, so no join has to restore them. They are stored only for the few
+    rows that can still reach tier 3.
+    """
 
-    def fill_gaps(rows: DataFrame) -> DataFrame:
-        return fill_with_group_modes(with_columns(rows, identity=f"struct({listed(IDENTITY_COLUMNS)})"), ["batch_date"])
+    def tier_filled() -> DataFrame:
+        raw = with_columns(records, identity=f"struct({listed(IDENTITY_COLUMNS)})")
+        filled = spread(fill_with_group_modes(raw, ["batch_date"]), "batch_date", "record_id")
+        scores = model.score(filled, ["batch_date", "department", "identity"])
+        details = ["age", "department", "IF(flag_a + flag_b = 2, identity, NULL) AS identity"]
+        return tier_batches(materialize(scores.selectExpr(*TIERING_COLUMNS, *details)))
 
-    return tier_batches(records, model, outputs, fill_gaps, ["identity"])
+    tiered, unscorable = concurrently(outputs.spark, tier_filled, lambda: quarantine(records, model, outputs))
+    return tiered, unscorable
 
 
 def write_reports(tiered: DataFrame, unscorable: DataFrame, source_name: str, outputs: Outputs) -> DataFrame:
     """Save the reports on the results of ``tier_for_reports``, and return their headline figures."""
-    scored = tiered.selectExpr("*", "identity.*", "batch_date AS run_date")
+    scored = tiered.withColumnRenamed("batch_date", "run_date")
     every_row = scored.unionByName(unscorable.selectExpr("batch_date AS run_date"), allowMissingColumns=True)
     runs = Lookup.of(run_summaries.summarize_runs(every_row).withColumn("source_name", F.lit(source_name)))
-    outputs.table("report_files").replace(daily_reports.report_documents(runs, scored.where("tier = 3")), ["run_date"])
+    cases = scored.where("tier = 3").drop("department").selectExpr("*", "identity.*")
+    outputs.table("report_files").replace(daily_reports.report_documents(runs, cases), ["run_date"])
     return run_summaries.headline_figures(runs.entries).withColumnRenamed("run_date", "batch_date")

@@ -10,9 +10,10 @@ from datetime import date
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.functions.sql import named, small_table
-from claimsift.models import clustering, forests, silhouette
-from claimsift.models.model import AnomalyModel
+from claimsift.functions.sql import small_table
+from claimsift.models import clustering, silhouette
+from claimsift.models.blocks import PointBlocks
+from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
 from claimsift.models.settings import DEFAULT_SETTINGS
 from claimsift.operators import drift
 from claimsift.operators.lookups import Lookup
@@ -42,31 +43,36 @@ def score_daily_batches(
     records = read_batches(spark, data_dir, batch_date)
     model = AnomalyModel.open(spark, model_dir or data_dir)
     outputs = Outputs(spark, output_dir)
-    (tiered, _), drift_scores = concurrently(
+
+    def tier_records() -> DataFrame:
+        scores = model.score(spread(records, "batch_date", "record_id"), ["batch_date"])
+        return tier_batches(materialize(scores.selectExpr(*TIERING_COLUMNS)))
+
+    tiered, drift_scores, _ = concurrently(
         spark,
-        lambda: tier_batches(records, model, outputs),
+        tier_records,
         lambda: check_and_log(records, ensure_baseline(data_dir, outputs), outputs),
+        lambda: quarantine(records, model, outputs),
     )
     return save_scored_rows(tiered, drift_scores, outputs)
 
 
 def score_global_forest(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Score every daily row with the global forest, and label it -1 (anomalous) or 1 (normal)."""
-    model = AnomalyModel.open(spark, model_dir or data_dir).preload("encoder", "forests")
-    encoded = model.encode(spread(read_batches(spark, data_dir)))
-    return forests.global_labels(model.forests.score(forests.without_clusters(encoded)))
+    model = AnomalyModel.open(spark, model_dir or data_dir)
+    return model.score_globally(spread(read_batches(spark, data_dir)))
 
 
 def score_cluster_forests(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Score every daily row with its own cluster's forest, or with the global one if the cluster has none."""
-    model = AnomalyModel.open(spark, model_dir or data_dir).preload("encoder", "forests")
+    model = AnomalyModel.open(spark, model_dir or data_dir)
     scores = model.score(spread(read_batches(spark, data_dir)))
     return scores.select("record_id", "cluster_id", "score_a", "score_b", "used_fallback")
 
 
 def assign_clusters(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Give every daily row its nearest peer cluster and the distance to that cluster's centroid."""
-    model = AnomalyModel.open(spark, model_dir or data_dir).preload("encoder", "entries")
+    model = AnomalyModel.open(spark, model_dir or data_dir)
     return model.assign(read_batches(spark, data_dir)).select("record_id", "cluster_id", "distance")
 
 
@@ -78,7 +84,7 @@ def cluster_sizes(
     min_cluster_size: int = DEFAULT_SETTINGS.min_cluster_size,
 ) -> DataFrame:
     """Compare each cluster's size in training and now, and show which are too small for a forest of their own."""
-    model = AnomalyModel.open(spark, model_dir or data_dir).preload("encoder", "entries")
+    model = AnomalyModel.open(spark, model_dir or data_dir)
     training_rows = {cluster.cluster_id: cluster.training_rows for cluster in model.clusters}
     return clustering.compare_sizes(model.assign(read_batches(spark, data_dir)), training_rows, min_cluster_size)
 
@@ -87,32 +93,18 @@ def approx_cluster_silhouette(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, seed: int = DEFAULT_SETTINGS.seed
 ) -> DataFrame:
     """Estimate for each deployed cluster how well it still stands apart in the daily rows, from -1 to 1."""
-    model = AnomalyModel.open(spark, model_dir or data_dir).preload("encoder", "entries")
-    encoded = materialize(model.encode(spread(read_batches(spark, data_dir))))
-    (measured,) = clustering.measure(encoded, [np.array(list(model.centroids.values()))], model.features)
+    model = AnomalyModel.open(spark, model_dir or data_dir)
+    with PointBlocks(model.encode(read_batches(spark, data_dir)), model.features, seed) as blocks:
+        (measured,) = clustering.measure(blocks, [np.array(list(model.centroids.values()))])
+        occupied = measured.without_empty_clusters()
+        (means,) = silhouette.cluster_silhouettes(blocks, [occupied], silhouette.LARGE_PANEL)
     cluster_ids = [cluster_id for cluster_id, size in zip(model.centroids, measured.sizes) if size]
-    occupied = measured.without_empty_clusters()
-    (means,) = silhouette.cluster_silhouettes(encoded, [occupied], model.features, seed, silhouette.LARGE_PANEL)
     rows = zip(cluster_ids, occupied.sizes, [None] if means is None else means.round(6))
     return small_table(spark, rows, "cluster_id bigint, n_rows bigint, silhouette double")
 
 
-def tier_batches(
-    records: DataFrame, model: AnomalyModel, outputs: Outputs, prepare=None, keep=()
-) -> tuple[DataFrame, DataFrame]:
-    """The tiered rows of whole batches, and the rows that were saved as unscorable_rows instead."""
-
-    def tiered() -> DataFrame:
-        ordered = spread(records, "batch_date", "record_id")
-        rows, _ = concurrently(
-            outputs.spark, lambda: prepare(ordered) if prepare else ordered, lambda: model.preload("encoder", "forests")
-        )
-        return model.tier(materialize(model.score(rows, ["batch_date", *keep])))
-
-    def quarantined() -> DataFrame:
-        return outputs.table("unscorable_rows").replace(model.unscorable(records), ["batch_date"], records)
-
-    return tuple(concurrently(outputs.spark, tiered, quarantined))
+def quarantine(records: DataFrame, model: AnomalyModel, outputs: Outputs) -> DataFrame:
+    return outputs.table("unscorable_rows").replace(model.unscorable(records), ["batch_date"], records)
 
 
 def save_scored_rows(tiered: DataFrame, drift_scores: DataFrame, outputs: Outputs) -> DataFrame:

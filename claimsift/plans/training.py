@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.functions.sql import small_table
 from claimsift.models import clustering, forests
-from claimsift.models.model import AnomalyModel, with_rule_inputs
+from claimsift.models.blocks import PointBlocks
+from claimsift.models.model import AnomalyModel, tier_batches, with_rule_inputs
 from claimsift.models.settings import DEFAULT_SETTINGS, TrainingSettings
 from claimsift.models.training import Training, rank_cluster_counts, train_forests
 from claimsift.operators.features import FEATURES
 from claimsift.operators.rules import apply_rules
-from claimsift.operators.tiers import with_tiers
 from claimsift.parallel import spread
 from claimsift.plans.encoding import TrainingFeatures, features_of_extract
 from claimsift.schema import RULES
@@ -55,7 +55,8 @@ def fit_kmeans_clusters(
     """Group the training rows into ``k`` peer clusters, numbered by ascending charge, and save the centroids."""
     outputs = Outputs(spark, output_dir)
     rows = features_of_extract(spark, data_dir, outputs, settings.features).rows
-    best = clustering.fit_clusterings(rows, [k], settings)[k]
+    with PointBlocks(rows, settings.features, settings.seed) as blocks:
+        best = clustering.fit_clusterings(blocks, [k], settings)[k]
     clusters = zip(range(k), best.centroids.tolist(), best.sizes, best.inertias)
     schema = "cluster_id bigint, centroid array<double>, n_rows bigint, inertia double"
     return outputs.table("centroids").overwrite(small_table(spark, clusters, schema))
@@ -79,10 +80,10 @@ def refine_centroids(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, iterations: int = 10
 ) -> DataFrame:
     """Adapt the deployed centroids to the daily batches by further k-means steps, keeping the cluster ids."""
-    model = AnomalyModel.open(spark, model_dir or data_dir).preload("encoder", "entries")
-    encoded = materialize(model.encode(spread(read_batches(spark, data_dir))))
+    model = AnomalyModel.open(spark, model_dir or data_dir)
     start = np.array(list(model.centroids.values()))
-    refined = clustering.refine(encoded, start, model.features, iterations)
+    with PointBlocks(model.encode(read_batches(spark, data_dir)), model.features) as blocks:
+        refined = clustering.refine(blocks, start, iterations)
     moved = np.linalg.norm(refined.centroids - start, axis=1)
     rows = zip(model.centroids, refined.centroids.tolist(), refined.sizes, moved)
     return small_table(spark, rows, "cluster_id bigint, centroid array<double>, n_rows bigint, moved double")
@@ -100,7 +101,7 @@ def fit_cluster_forests(
 
     The result is saved as a complete model under ``candidate_models``; the deployed one stays as it is.
     """
-    model = AnomalyModel.open(spark, model_dir or data_dir).preload("encoder", "entries")
+    model = AnomalyModel.open(spark, model_dir or data_dir)
     assigned = materialize(model.assign(spread(read_batches(spark, data_dir))).drop("distance"))
     scores = _train_candidate(assigned, model, settings, Outputs(spark, output_dir)).scores
     return scores.select("record_id", "cluster_id", "used_fallback", "score_a", "score_b")
@@ -118,12 +119,11 @@ def retrain_and_compare_tiers(
 
     The candidate is saved with its thresholds under ``candidate_models``; the deployed model stays as it is.
     """
-    model = AnomalyModel.open(spark, model_dir or data_dir).preload("encoder", "forests")
-    assigned = model.assign(spread(read_batches(spark, data_dir)), ["batch_date"]).drop("distance")
-    deployed = model.tier(materialize(model.forests.score(assigned)))
+    model = AnomalyModel.open(spark, model_dir or data_dir)
+    deployed = tier_batches(materialize(model.score(spread(read_batches(spark, data_dir)), ["batch_date"])))
     rows = deployed.selectExpr("record_id", "tier AS old_tier", "flag_c", "cluster_id", *model.features)
     candidate = _train_candidate(rows, model, settings, Outputs(spark, output_dir))
-    return with_tiers(candidate.scores, *candidate.thresholds.as_sql()).selectExpr(
+    return candidate.thresholds.tier(candidate.scores).selectExpr(
         "record_id", "old_tier", "flag_c", "score_a", "score_b", "flag_a", "flag_b", "tier AS new_tier"
     )
 

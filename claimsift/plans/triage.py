@@ -29,6 +29,11 @@ def rule_hits_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.rule_ranking(tiered_predictions(spark, data_dir))
 
 
+def run_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each archived run the headline figures of a daily report: tier sizes, rates, track and rule hits."""
+    return run_summaries.headline_figures(_summarized_runs(spark, data_dir)).drop("unscored_rows")
+
+
 def tier_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each run's flagged tiers: averages, leading departments and rules, and the spread over clusters."""
     return run_summaries.flagged_tiers(_summarized_runs(spark, data_dir))

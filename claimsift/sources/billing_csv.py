@@ -50,10 +50,9 @@ def file_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> Da
     small = _records(files.where(f"{size} <= {large_file_bytes}"))
     large = _records(files.where(f"{size} > {large_file_bytes}")).repartition(cores, "file_name", "row_no")
     fields = with_columns(small.unionByName(large), fields=csv_text.split_fields("csv_record"))
-    values = {
-        column: csv_text.null_if_marker(f"get(fields, positions[{number}])")
-        for number, column in enumerate(BILLING_COLUMNS)
-    }
+    picked = "transform(positions, position -> get(fields, position))"
+    fields = with_columns(fields, texts=f"transform({picked}, field -> {csv_text.null_if_marker('field')})")
+    values = {column: f"get(texts, {number})" for number, column in enumerate(BILLING_COLUMNS)}
     return fields.select("file_name", "status", "missing_columns", "row_no", *named(**values))
 
 

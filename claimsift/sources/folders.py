@@ -1,9 +1,12 @@
 """Real folders of files, seen as file tables: one row of file_name, modified_at and file_text per file."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from claimsift.errors import NotFoundError
-from claimsift.functions.sql import named
+from claimsift.functions.sql import listed, named, small_table
 from claimsift.sources.filesystem import Location
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -13,29 +16,32 @@ def read_folder(spark: SparkSession, path) -> DataFrame:
     """The files of a folder, or one file. Each must be under 2 GB, the most that fits a cell."""
     if not Location(spark, path).exists():
         raise NotFoundError(f"{path} does not exist")
-    return _as_file_table(spark.read.format("binaryFile").load(str(path)))
+    files = _as_file_table(spark.read.format("binaryFile").load(str(path)))
+    # Spark lists a file of zero bytes but reads no row from it.
+    names = ([unquote(file.rpartition("/")[2])] for file in files.inputFiles())
+    empty = small_table(spark, names, "file_name string").join(files, "file_name", "left_anti")
+    return files.unionByName(empty.selectExpr("*", "'' AS file_text", "0L AS file_size"), allowMissingColumns=True)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that, unlike Spark's default, also takes files that are over a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def stream_folder(spark: SparkSession, path, files_per_batch: int | None = None) -> DataFrame:
     """The files of a folder, each one once, as they arrive."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return _as_file_table(reader.load(str(path)))
 
 
 def as_documents(rows: DataFrame, keys: list[str], texts: dict[str, str]) -> DataFrame:
     """A file table with one file per row and entry of ``texts``, which maps name to text, both as SQL."""
-    files = ", ".join(f"{name}, {text}" for name, text in texts.items())
+    files = listed(f"{name}, {text}" for name, text in texts.items())
     documents = rows.selectExpr(*keys, f"stack({len(texts)}, {files}) AS (file_name, file_text)")
     return documents.selectExpr(*keys, "file_name", "localtimestamp() AS modified_at", "file_text")
 
 
-def export_files(files: DataFrame, path) -> None:
-    """Write a file table to a new folder, each text as a plain file under ``file_name=<its name>/``."""
-    files.select("file_name", "file_text").write.partitionBy("file_name").text(str(path))
-
-
 def _as_file_table(files: DataFrame) -> DataFrame:
     return files.select(
         *named(

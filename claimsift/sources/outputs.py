@@ -40,6 +40,7 @@ FORMAT_OPTIONS = {
 TABLE_LAYOUTS = {
     "drift_log": {"file_format": "csv"},
     "evaluation_report": {"file_format": "text"},
+    "exported_files": {"file_format": "text", "partition_by": ["file_name"]},
     "scored_rows": {"partition_by": ["batch_date"]},
     "rows_by_tier": {"partition_by": ["tier"]},
 }

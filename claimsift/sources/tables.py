@@ -9,6 +9,7 @@ from claimsift.functions.sql import listed
 from claimsift.parallel import MEGABYTE, spread
 from claimsift.schema import BILLING_COLUMNS, CHARGE, IDENTITY_COLUMNS, PAYMENT, require_columns
 from claimsift.sources.filesystem import Location
+from claimsift.sources.folders import file_stream
 from claimsift.sources.outputs import Outputs
 
 _LOADED_TYPES = {"patient_id": "bigint", "physician_id": "bigint", "age": "int", CHARGE: "double", PAYMENT: "double"}
@@ -24,6 +25,7 @@ TABLE_COLUMNS = {
     "billing_extract": {"record_id": "bigint", **dict.fromkeys(BILLING_COLUMNS, "string")},
     "billing_files": _FILE_TABLE,
     "report_files": _FILE_TABLE,
+    "decision_files": _FILE_TABLE,
     "model_registry": {
         "entry_id": "bigint",
         "model_version": "string",
@@ -110,9 +112,7 @@ def read_documents(spark: SparkSession, data_dir, name: str, *, optional: bool =
 
 def stream_table(spark: SparkSession, data_dir, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow ``<name>.parquet``: a folder that receives files, or a single file."""
-    reader = spark.readStream.schema(table_schema(name))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(table_schema(name))
     folder = Location(spark, data_dir)
     table = folder / f"{name}.parquet"
     if not table.exists():

@@ -8,11 +8,11 @@ current result once it has caught up, or keeps running if ``every`` gives an int
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.functions.sql import listed, named, with_columns
-from claimsift.models.model import AnomalyModel
+from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
 from claimsift.operators import claims, drift
 from claimsift.operators.file_intake import take_in
 from claimsift.operators.rules import hourly_rule_hits
-from claimsift.parallel import concurrently
+from claimsift.parallel import concurrently, spread
 from claimsift.plans.drift import SCORE_COLUMNS, ensure_baseline
 from claimsift.schema import CLAIM_KEY, FLAGS
 from claimsift.sources.billing_csv import file_lines
@@ -40,7 +40,7 @@ def stream_ingest_files(
     outputs = Outputs(spark, output_dir)
 
     def save(files: DataFrame, label: str) -> None:
-        intake = take_in(file_lines(files))
+        intake = take_in(file_lines(spread(files)))
         concurrently(
             files.sparkSession,
             lambda: outputs.table("ingested_rows").append(intake.clean_rows(), label),
@@ -71,13 +71,13 @@ def stream_score_batches(
     rule 1 judges by, so the tiers of every batch that got rows are worked out again from those scores.
     """
     outputs = Outputs(spark, output_dir)
-    model = AnomalyModel.open(spark, model_dir or data_dir).preload("encoder", "forests")
+    model = AnomalyModel.open(spark, model_dir or data_dir)
     scores, flagged = outputs.table("streamed_scores"), outputs.table("flagged_rows")
 
     def update_flagged(records: DataFrame, label: str) -> None:
-        in_touched_batch = _on_same_days(scores.append(model.score(records, ["batch_date"]), label), "batch_date")
-        touched = scores.read().where(in_touched_batch)
-        rows = model.tier(touched).where("tier > 0")
+        new = scores.append(model.score(spread(records), ["batch_date"]).selectExpr(*TIERING_COLUMNS), label)
+        touched = scores.read().where(_on_same_days(new, "batch_date"))
+        rows = tier_batches(touched).where("tier > 0")
         columns = ["record_id", "batch_date", "cluster_id", "score_a", "score_b", *FLAGS, "tier"]
         flagged.replace(rows.selectExpr(*columns), ["batch_date"], touched)
 

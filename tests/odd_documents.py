@@ -21,7 +21,7 @@ def _reversed_columns(line: str) -> str:
 
 _CSV_TEXTS = {
     "plain.csv": csv_file(csv_line(), csv_line()),
-    "Windows.CSV": "﻿" + csv_file(csv_line(), "", csv_line(visit_reason='"one\r\n\r\ntwo"'), line_end="\r\n"),
+    "Windows.CSV": "\ufeff" + csv_file(csv_line(), "", csv_line(visit_reason='"one\r\n\r\ntwo"'), line_end="\r\n"),
     "no line end+.csv": csv_file(csv_line(discharge_date='"2-2-2026"')).rstrip("\n"),
     "reordered.csv": csv_file(_reversed_columns(csv_line()), header=_reversed_columns(",".join(HEADER))),
     "quoted_header.csv": "\n" + csv_file(csv_line(), header=",".join(f'"{name}"' for name in HEADER)),
@@ -124,7 +124,7 @@ _REPLY_TEXTS = [
     ("other", '{"note": "a fence ```{}``` inside"}'),
     ("other", '```{"risk_level": "LOW"}'),
     ("other", " \t{}\r\n"),
-    ("other", " {}"),
+    ("other", "\u00a0{}"),
     ("other", "{} {}"),
     ("other", "{'risk_level': 'LOW'}"),
     ("other", '{"risk_level": "LOW",}'),

@@ -9,7 +9,7 @@ from tests.support import VALID_VISIT, daily_row, extract_row
 NAN, INFINITY = float("nan"), float("inf")
 
 _DATES = [None, "", "1-2-2026", "05-02-2026", "29-02-2026", "29-2-2024", "1-1-0000", "5-10-1582", "2026-02-01", "1-2-2026\n"]
-_TEXTS = [None, "", "a", "A", "a ", "é", "é", "￿", "\U0001fa7a", 'it\'s "odd",\n\\', "${x}", "Follow-up"]
+_TEXTS = [None, "", "a", "A", "a ", "\u00e9", "e\u0301", "\uffff", "\U0001fa7a", 'it\'s "odd",\n\\', "${x}", "Follow-up"]
 _ODD_TEXT_VALUES = {
     **{name: [None, "", allowed[0].upper(), allowed[0] + " ", *allowed * 3] for name, allowed in ALLOWED_VALUES.items()},
     **dict.fromkeys(["diagnosis", "visit_reason", "payer_name", "insurance_id"], _TEXTS),

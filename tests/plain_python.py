@@ -57,7 +57,7 @@ def failed_checks(row):
 
 def csv_records(text):
     """The file's records, or None if a quote is never closed and so swallows the added last line."""
-    records = [record for record in csv.reader(io.StringIO(text.removeprefix("﻿") + "\nlast line", "")) if record]
+    records = [record for record in csv.reader(io.StringIO(text.removeprefix("\ufeff") + "\nlast line", "")) if record]
     return records[:-1] if records[-1] == ["last line"] else None
 
 
