@@ -1,7 +1,10 @@
+from contextlib import contextmanager
+
 import pytest
 
 from claimsift.session import build_session
-from tests.support import sample_data
+from claimsift.sources.outputs import Outputs, VersionedFolder
+from tests.support import rows_of, sample_data
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +33,28 @@ def data() -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stop_before_saving(monkeypatch):
+    """A context in which a job must fail, having written the named table without committing it."""
+    commit = VersionedFolder.commit
+
+    @contextmanager
+    def stopping(table: str):
+        def commit_or_stop(self, *args, **kwargs):
+            if self.location.path.endswith(f"/{table}"):
+                raise OSError("stopped by the test")
+            commit(self, *args, **kwargs)
+
+        with monkeypatch.context() as patches, pytest.raises(Exception, match="stopped by the test"):
+            patches.setattr(VersionedFolder, "commit", commit_or_stop)
+            yield
+
+    return stopping
+
+
+@pytest.fixture
+def saved(spark, output_dir):
+    """Reads the current rows of a table in ``output_dir``."""
+    return lambda table: rows_of(Outputs(spark, output_dir).table(table).read())

@@ -82,6 +82,16 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_folder(folder: Path, files: list[dict]) -> str:
+    """Make real files of the rows of a file table."""
+    folder.mkdir(exist_ok=True)
+    for file in files:
+        path = folder / file["file_name"]
+        path.write_bytes(file["file_text"].encode())
+        os.utime(path, (file["modified_at"].timestamp(),) * 2)
+    return str(folder)
+
+
 def duckdb_tables(data_dir) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in (*TABLE_COLUMNS, *MODEL_TABLES):
