@@ -20,11 +20,10 @@ def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:
 
 
 def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly columns that later filters must not compute again.
+    """Add costly columns that later filters and lambdas must not compute again.
 
-    Catalyst pushes a filter below a projection by copying the projected expressions into it, once per
-    mention. It never pushes one below the generator that yields the column, so the values are passed
-    through a generator of one row.
+    Catalyst copies a projected expression into a filter once per mention, and into a lambda, where it then runs
+    once per item. It does neither with the output of a generator, so the values pass through one of a single row.
     """
     kept = [f"`{name}`" for name in rows.columns if name not in expressions]
     return with_columns(rows, **expressions).selectExpr(*kept, f"inline(array(struct({listed(expressions)})))")

@@ -15,7 +15,7 @@ from claimsift.models.forests import Forests, global_labels, without_clusters
 from claimsift.operators.features import CORE_FEATURES, FEATURES, Encoder, split_encodable
 from claimsift.operators.rules import RULE_INPUTS, apply_rules
 from claimsift.operators.tiers import with_score_flags, with_tier
-from claimsift.parallel import concurrently
+from claimsift.parallel import concurrently, spread
 from claimsift.sources.filesystem import Location
 from claimsift.sources.outputs import VersionedFolder
 
@@ -116,13 +116,13 @@ class AnomalyModel:
         """Each scorable row's features, cluster, forest scores, flag_a and flag_b. No row depends on another."""
         self._load_together("forests", "encoder")
         by_cluster = choose("cluster_id", {cluster.cluster_id: cluster.flag_threshold for cluster in self.clusters})
-        scored = self.forests.score(self.assign(records, keep).drop("distance"))
+        scored = self.forests.score(self.assign(spread(records), keep).drop("distance"))
         return with_score_flags(scored, by_cluster, literal(self.global_entry.flag_threshold))
 
     def score_globally(self, records: DataFrame) -> DataFrame:
         """Each scorable row's score_b and label, from the global forest alone."""
         self._load_together("forests", "encoder")
-        return global_labels(self.forests.score(without_clusters(self.encode(records))))
+        return global_labels(self.forests.score(without_clusters(self.encode(spread(records)))))
 
     def _load_together(self, *parts: str) -> None:
         concurrently(self.spark, *(partial(getattr, self, part) for part in parts))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimsift.functions import text
 from claimsift.functions.sql import literal, named, names_where, with_columns
 from claimsift.operators.registry import latest_entry, with_metrics
-from claimsift.sources.reports import CASE_LAYOUT, REPORT_LAYOUT
+from claimsift.sources.reports import CASE_LAYOUT, OVERVIEW_LAYOUT, TIER_2_LAYOUT, TRACKS_LAYOUT, report_parts
 
 SYSTEM_PROMPT = """\
 You decide, for a clinic's billing compliance team, what to do about one day's flagged billing rows.
@@ -37,6 +37,9 @@ DECISION_REQUEST = "Decide on the situation above, and answer with the JSON obje
 _NOT_SHOWN = ("priority", "flags", "appointment_id", "visit_reason", "visit_date", "physician_id")
 CASE_FIELDS = tuple(field for field in CASE_LAYOUT if field not in _NOT_SHOWN)
 
+_SHOWN_KEYS = ("run_date", "batch_info", "anomaly_summary", "track_breakdown", "rule_breakdown", "tier_2_summary")
+BRIEFED_PARTS = report_parts(*_SHOWN_KEYS, case_fields=CASE_FIELDS)
+
 
 def case_figures(case: str) -> dict[str, str]:
     """The formatted amounts, payment ratio and rules of a case struct. A missing amount counts as 0."""
@@ -86,8 +89,8 @@ def with_briefs(reports: DataFrame, tier_sizes: Mapping[str, int | None]) -> Dat
     health = ["MODEL HEALTH", *(f"Training rows in {tier}: {size or 0}" for tier, size in sorted(tier_sizes.items()))]
     sections = {
         "header": _header(),
-        "overview": text.only_if(_has_keys("anomaly_summary"), _overview()),
-        "evidence": text.only_if(f"{_has_keys('track_breakdown')} OR {_has_keys('rule_breakdown')}", _evidence()),
+        "overview": text.only_if("anomaly_summary IS NOT NULL", _overview()),
+        "evidence": text.only_if("track_breakdown IS NOT NULL OR rule_breakdown IS NOT NULL", _evidence()),
         "tier3_cases": _critical_cases(),
         "tier2_patterns": text.only_if("tier_2_summary.count > 0", _tier_2_patterns()),
     }
@@ -120,12 +123,8 @@ def measured_briefs(prompt_rows: DataFrame) -> DataFrame:
     return briefs.select("run_id", "sections", "n_cases", "brief", *lengths)
 
 
-def _has_keys(section: str) -> str:
-    return f"array_contains(sections_with_keys, '{section}')"
-
-
-def _fields_of(section: str) -> dict[str, str]:
-    return {key: f"{section}.{key}" for key in REPORT_LAYOUT[section]}
+def _fields_of(section: str, layout: Mapping) -> dict[str, str]:
+    return {key: f"{section}.{key}" for key in layout}
 
 
 def _header() -> str:
@@ -143,7 +142,7 @@ def _overview() -> str:
         "Tier 0, normal: {tier_0_normal}\n"
         "Percent flagged: {overall_anomaly_rate_pct}\n"
         "Percent in tiers 2 and 3: {high_priority_rate_pct}",
-        **_fields_of("anomaly_summary"),
+        **_fields_of("anomaly_summary", OVERVIEW_LAYOUT),
     )
 
 
@@ -153,10 +152,10 @@ def _evidence() -> str:
         "Flagged by track B, the global forest: {track_B_fired}\n"
         "Flagged by track C, the billing rules: {track_C_fired}\n"
         "Flagged by three tracks: {all_three_fired}; by two: {two_tracks_fired}; by one: {one_track_fired}",
-        **_fields_of("track_breakdown"),
+        **_fields_of("track_breakdown", TRACKS_LAYOUT),
     )
     rules = f"transform(map_entries(rule_breakdown), rule -> {text.fill('Hits of {rule.key}: {rule.value}')})"
-    return text.lines(literal("EVIDENCE"), text.only_if(_has_keys("track_breakdown"), tracks), rules)
+    return text.lines(literal("EVIDENCE"), text.only_if("track_breakdown IS NOT NULL", tracks), rules)
 
 
 def _critical_cases() -> str:
@@ -166,7 +165,7 @@ def _critical_cases() -> str:
 
 
 def _tier_2_patterns() -> str:
-    fields = _fields_of("tier_2_summary")
+    fields = _fields_of("tier_2_summary", TIER_2_LAYOUT)
     cluster_entry = text.fill("{cluster.value} in cluster {cluster.key}")
     return text.fill(
         "TIER 2 PATTERNS\n"

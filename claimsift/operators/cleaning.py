@@ -43,9 +43,13 @@ def fill_with_table_modes(rows: DataFrame) -> DataFrame:
     return rows.fillna({column: mode for column, mode in modes if mode is not None})
 
 
-def fill_with_group_modes(rows: DataFrame, keys: Sequence[str], salt_by: str = "record_id") -> DataFrame:
-    """Fill null free-text fields with their own group's most frequent value; ``n_filled`` counts them."""
-    with_modes = Lookup.of(most_frequent(rows, keys)).attach(rows, keys, salt_by=salt_by)
+def fill_with_group_modes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fill null free-text fields with their own group's most frequent value."""
+    return fill_from_modes(Lookup.of(most_frequent(rows, keys)).attach(rows, keys))
+
+
+def fill_from_modes(with_modes: DataFrame) -> DataFrame:
+    """Fill rows that have been joined to ``most_frequent``. ``n_filled`` counts each row's filled fields."""
     filled = with_columns(
         with_modes,
         **{column: f"coalesce({column}, mode_{column})" for column in FREE_TEXT_COLUMNS},

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from claimsift.functions import json_values
-from claimsift.functions.json_values import conform, is_object, items, member, string, string_or_digits
-from claimsift.functions.sql import is_in, listed, literal, named, record, with_columns
+from claimsift.functions.sql import choose, is_in, listed, literal, named, record, with_columns
 from claimsift.operators.lookups import Lookup
 from claimsift.operators.ordering import latest_per
+from claimsift.sources.strict_json import ANY_VALUE, STRING, STRING_OR_DIGITS, with_json_fields
 
 RISK_LEVELS = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 FEEDBACK_KINDS = ("observations", "threshold_recommendations", "data_quality_flags")
@@ -45,24 +44,23 @@ _CANDIDATES = {
     "braces": r"regexp_extract(reply_text, r'(?s)\A[^{]*+(\{.*\})', 1)",
 }
 
+_REPLY_LAYOUT = {
+    "risk_level": STRING,
+    **dict.fromkeys(DEFAULT_TEXTS, STRING),
+    "immediate_actions": [dict.fromkeys(["priority", *DEFAULT_ACTION], ANY_VALUE)],
+    **{f"{kind}_directives": [dict.fromkeys(fields, STRING_OR_DIGITS)] for kind, fields in DIRECTIVE_FIELDS.items()},
+    "pipeline_feedback": {"model_health": STRING, **dict.fromkeys(FEEDBACK_KINDS, [STRING])},
+}
 
-def with_reply_objects(replies: DataFrame) -> DataFrame:
-    """Add the first strict JSON object of each reply as ``reply`` and json_text, and the method that found it.
 
-    A candidate is cut out and parsed only where all earlier ones failed.
-    """
-    json_values.allow_repeated_keys(replies.sparkSession)
-    found = with_columns(replies, reply="CAST(NULL AS VARIANT)", method="'none'", json_text="string(NULL)")
-    for method, candidate in _CANDIDATES.items():
-        found = with_columns(found, candidate=rf"IF(reply IS NULL, btrim({candidate}, ' \t\r\n'), NULL)")
-        found = with_columns(found, attempt=json_values.parse_object("candidate"))
-        found = with_columns(
-            found,
-            reply="coalesce(reply, attempt)",
-            method=f"IF(attempt IS NULL, method, '{method}')",
-            json_text="IF(attempt IS NULL, json_text, candidate)",
-        )
-    return found.drop("candidate", "attempt")
+def reply_objects(replies: DataFrame) -> DataFrame:
+    """Per distinct reply, the text of its first strict JSON object and the method that found it."""
+    found = _with_reply_fields(replies, {})
+    picked = named(
+        method=choose("candidate_no", dict(enumerate(_CANDIDATES)), "none"),
+        json_text=f"get(array({listed(_CANDIDATES)}), candidate_no)",
+    )
+    return found.select("reply_id", "run_id", *picked).dropDuplicates(["reply_id"])
 
 
 def with_decisions(replies: DataFrame) -> DataFrame:
@@ -71,31 +69,17 @@ def with_decisions(replies: DataFrame) -> DataFrame:
     Actions are completed and sorted by priority. Directives and feedback notes keep their positions, with
     null in the place of an item of the wrong type.
     """
-    found = with_columns(
-        with_reply_objects(replies),
-        stated_risk=f"upper({string(member('reply', 'risk_level'))})",
-        feedback=member("reply", "pipeline_feedback"),
-    )
-    texts = {
-        name: f"coalesce(nullif({string(member('reply', name))}, ''), {literal(default)})"
-        for name, default in DEFAULT_TEXTS.items()
-    }
-    directives = {
-        f"{kind}_directives": conform(member("reply", f"{kind}_directives"), [dict.fromkeys(fields, string_or_digits)])
-        for kind, fields in DIRECTIVE_FIELDS.items()
-    }
-    fallback_action = record(priority="1", item_no="1", **{name: literal(text) for name, text in FALLBACK_ACTION.items()})
-    stated_health = f"coalesce({string(member('feedback', 'model_health'))}, '{DEFAULT_MODEL_HEALTH}')"
+    found = with_columns(_with_reply_fields(replies, _REPLY_LAYOUT), is_fallback="candidate_no IS NULL")
+    fallback = record(priority="1", item_no="1", **{name: literal(text) for name, text in FALLBACK_ACTION.items()})
+    default_health = f"IF(is_fallback, '{FALLBACK_MODEL_HEALTH}', '{DEFAULT_MODEL_HEALTH}')"
     return with_columns(
         found,
-        is_fallback="reply IS NULL",
-        risk_level=f"IF({is_in('stated_risk', RISK_LEVELS)}, stated_risk, '{DEFAULT_RISK_LEVEL}')",
-        **texts,
-        immediate_actions=f"IF(reply IS NULL, array({fallback_action}), {_sorted_actions()})",
-        **directives,
-        model_health=f"IF(reply IS NULL, '{FALLBACK_MODEL_HEALTH}', {stated_health})",
-        **{kind: conform(member("feedback", kind), [string]) for kind in FEEDBACK_KINDS},
-    ).drop("reply", "method", "json_text", "stated_risk", "feedback")
+        risk_level=f"IF({is_in('upper(risk_level)', RISK_LEVELS)}, upper(risk_level), '{DEFAULT_RISK_LEVEL}')",
+        **{name: f"IF({name} != '', {name}, {literal(text)})" for name, text in DEFAULT_TEXTS.items()},
+        immediate_actions=f"IF(is_fallback, array({fallback}), {_sorted_actions()})",
+        model_health=f"coalesce(pipeline_feedback.model_health, {default_health})",
+        **{kind: f"coalesce(pipeline_feedback.{kind}, array())" for kind in FEEDBACK_KINDS},
+    ).drop(*_CANDIDATES, "candidate_no", "pipeline_feedback")
 
 
 def distinct_decisions(replies: DataFrame) -> DataFrame:
@@ -178,25 +162,18 @@ def case_coverage(cases: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def _with_reply_fields(replies: DataFrame, layout: dict) -> DataFrame:
+    trimmed = with_columns(replies, **{method: rf"btrim({text}, ' \t\r\n')" for method, text in _CANDIDATES.items()})
+    return with_json_fields(trimmed, ["direct", "fenced", "nullif(braces, direct)"], layout)
+
+
 def _sorted_actions() -> str:
     """Each action starts with its priority and position, so sorting the structs is a stable sort by priority."""
-    stated = member("item", "priority")
-    readable = rf"""CASE schema_of_variant({stated})
-        WHEN 'BOOLEAN' THEN false
-        WHEN 'STRING' THEN string({stated}) RLIKE r'\A\d++\z'
-        ELSE true END"""
-    priority = f"coalesce(IF({readable}, try_cast({stated} AS INT), NULL), {UNREADABLE_PRIORITY})"
-    action = record(
-        priority=f"IF({stated} IS NULL, position + 1, {priority})",
-        item_no="position + 1",
-        **{
-            name: f"IF({member('item', name)} IS NULL, {literal(default)}, {string_or_digits(member('item', name))})"
-            for name, default in DEFAULT_ACTION.items()
-        },
-    )
-    stated_actions = items(member("reply", "immediate_actions"))
-    actions = f"transform({stated_actions}, (item, position) -> IF({is_object('item')}, {action}, NULL))"
-    return f"sort_array(array_compact({actions}))"
+    digits = r"try_cast(regexp_extract(item.priority.text, r'\A\d++\z', 0) AS INT)"
+    stated_priority = f"coalesce(try_cast(item.priority.number AS INT), {digits}, {UNREADABLE_PRIORITY})"
+    texts = {name: f"IF(item.{name} IS NULL, {literal(text)}, item.{name}.text)" for name, text in DEFAULT_ACTION.items()}
+    action = record(priority=f"IF(item.priority IS NULL, at + 1, {stated_priority})", item_no="at + 1", **texts)
+    return f"sort_array(array_compact(transform(immediate_actions, (item, at) -> IF(item IS NULL, NULL, {action}))))"
 
 
 def _list_items(decisions: DataFrame, lists: dict[str, str]) -> DataFrame:

@@ -11,11 +11,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from claimsift.functions import text
 from claimsift.functions.parsing import as_number
-from claimsift.functions.sql import choose, is_in, listed, literal, named, names_where, with_columns
+from claimsift.functions.sql import choose, is_in, listed, literal, named, names_where, record, with_columns
 from claimsift.operators import sketches
 from claimsift.operators.lookups import Lookup
 from claimsift.operators.profiling import value_counts
@@ -40,6 +40,8 @@ PSI_LIMITS = (0.10, 0.20)
 IS_NUMERIC = is_in("column_name", MEASURE_COLUMNS)
 COLUMN_TYPE = f"IF({IS_NUMERIC}, 'numeric', 'categorical')"
 
+_BIN_LIST = "sort_array(collect_list(struct(in_baseline, in_batch, n_bins)) FILTER (WHERE has_value))"
+
 
 @dataclass(frozen=True)
 class Baseline:
@@ -110,39 +112,25 @@ def compare_counts(batch: DataFrame, baseline: DataFrame, keys: Sequence[str]) -
     """
     column = [*(key for key in keys if key in baseline.columns), "column_name"]
     baseline = baseline.withColumnRenamed("n_rows", "in_baseline")
-    has_value = named(has_value="bin IS NOT NULL")
-    baseline_shapes = (
-        baseline.groupBy(*column, *has_value, "in_baseline")
-        .agg(*named(bins="count(*)"))
-        .groupBy(*column)
-        .agg(
-            *named(
-                reference_rows="sum(bins * in_baseline)",
-                baseline_total="sum(bins * in_baseline) FILTER (WHERE has_value)",
-                baseline_bins="sum(IF(has_value, bins, 0))",
-                baseline_shape="sort_array(collect_list(struct(in_baseline, bins)) FILTER (WHERE has_value))",
-            )
+    matched = batch.withColumnRenamed("n_rows", "in_batch").join(baseline, [*column, "bin"], "left")
+    baseline_side = _bins_by_counts(with_columns(baseline, in_batch="0L"), column).agg(
+        *named(
+            reference_rows="sum(n_bins * in_baseline)",
+            baseline_total="sum(n_bins * in_baseline) FILTER (WHERE has_value)",
+            known_categories="sum(n_bins) FILTER (WHERE has_value)",
+            baseline_bins=_BIN_LIST,
         )
     )
-    batch_shapes = (
-        batch.join(baseline, [*column, "bin"], "left")
-        .groupBy(*keys, "column_name", *has_value, *named(in_baseline="coalesce(in_baseline, 0)", in_batch="n_rows"))
-        .agg(*named(bins="count(*)"))
-        .groupBy(*keys, "column_name")
-        .agg(
-            *named(
-                batch_rows="sum(bins * in_batch)",
-                batch_total="sum(bins * in_batch) FILTER (WHERE has_value)",
-                new_categories="sum(IF(has_value AND in_baseline = 0, bins, 0))",
-                batch_shape="sort_array(collect_list(struct(in_baseline, in_batch, bins)) FILTER (WHERE has_value))",
-            )
+    batch_side = _bins_by_counts(matched.fillna({"in_baseline": 0}), [*keys, "column_name"]).agg(
+        *named(
+            batch_rows="sum(n_bins * in_batch)",
+            batch_total="sum(n_bins * in_batch) FILTER (WHERE has_value)",
+            new_categories="sum(IF(has_value AND in_baseline = 0, n_bins, 0))",
+            batch_bins=_BIN_LIST,
         )
     )
-    shapes = with_columns(
-        batch_shapes.join(baseline_shapes, column, "left"),
-        n_categories=f"IF({IS_NUMERIC}, {N_BINS}, coalesce(baseline_bins, 0) + new_categories)",
-    )
-    sums = with_columns(shapes, divergence=_sum_over_bins(_divergence_term), psi=_sum_over_bins(_psi_term))
+    n_categories = f"IF({IS_NUMERIC}, {N_BINS}, coalesce(known_categories, 0) + new_categories)"
+    sums = _with_sums_over_bins(with_columns(batch_side.join(baseline_side, column, "left"), n_categories=n_categories))
     # Rounding can leave a sum just below zero.
     jsd, psi = "sqrt(IF(divergence < 0, 0, divergence))", "IF(psi < 0, 0, psi)"
     return sums.select(
@@ -305,31 +293,38 @@ def _binned(numbers: DataFrame, edges: Mapping[str, str]) -> DataFrame:
     return with_columns(numbers, **{column: _bin_of(column, edges[column]) for column in edges})
 
 
-def _share(count: str, total: str) -> str:
-    return f"(({count} + {EPSILON}D) / ({total} + {EPSILON}D * n_categories))"
-
+def _bins_by_counts(bins: DataFrame, group: Sequence[str]) -> GroupedData:
+    alike = bins.groupBy(*group, *named(has_value="bin IS NOT NULL"), "in_baseline", "in_batch")
+    return alike.agg(*named(n_bins="count(*)")).groupBy(*group)
 
-def _divergence_term(in_baseline: str, in_batch: str) -> str:
-    p, q = _share(in_baseline, "baseline_total"), _share(in_batch, "batch_total")
-    return f"({p} * log2(2 * {p} / ({p} + {q})) + {q} * log2(2 * {q} / ({p} + {q}))) / 2"
 
+def _with_sums_over_bins(sides: DataFrame) -> DataFrame:
+    """Add the Jensen-Shannon ``divergence`` and ``psi``.
 
-def _psi_term(in_baseline: str, in_batch: str) -> str:
-    """For categories it is the batch's shares that are smoothed, not its counts."""
-    p = _share(in_baseline, "baseline_total")
-    q = f"IF({IS_NUMERIC}, {_share(in_batch, 'batch_total')}, {_share(f'{in_batch} / batch_total', '1')})"
-    return f"({q} - {p}) * ln({q} / {p})"
-
+    All bins are first counted as empty in the batch. Those in which it has rows are then taken out again, by a
+    negative n_bins, and put in with their true counts.
+    """
 
-def _sum_over_bins(term) -> str:
-    """Sum as if the batch were empty in every bin, then correct that for the bins in which it has rows."""
-    return f"""
-        aggregate(baseline_shape, 0D, (total, s) -> total + s.bins * {term("s.in_baseline", "0")})
-        + (n_categories - baseline_bins) * {term("0", "0")}
-        + aggregate(batch_shape, 0D, (total, s) ->
-            total + s.bins * ({term("s.in_baseline", "s.in_batch")} - {term("s.in_baseline", "0")}))"""
+    def share(count: str, total: str) -> str:
+        return f"({count} + {EPSILON}D) / ({total} + {EPSILON}D * n_categories)"
+
+    unknown = record(in_baseline="0L", in_batch="0L", n_bins="n_categories - known_categories")
+    taken_out = record(in_baseline="b.in_baseline", in_batch="0L", n_bins="-b.n_bins")
+    bins = f"concat(baseline_bins, array({unknown}), transform(batch_bins, b -> {taken_out}), batch_bins)"
+    q = share("b.in_batch", "batch_total")
+    # For the PSI of categories it is the batch's shares that are smoothed, not its counts.
+    psi_q = f"IF({IS_NUMERIC}, {q}, {share('b.in_batch / batch_total', '1')})"
+    shares = record(p=share("b.in_baseline", "baseline_total"), q=q, psi_q=psi_q, n_bins="b.n_bins")
+    terms = {
+        "divergence": "(b.p * log2(2 * b.p / (b.p + b.q)) + b.q * log2(2 * b.q / (b.p + b.q))) / 2",
+        "psi": "(b.psi_q - b.p) * ln(b.psi_q / b.p)",
+    }
+    return with_columns(
+        with_columns(sides, shares=f"transform({bins}, b -> {shares})"),
+        **{name: f"aggregate(shares, 0D, (total, b) -> total + b.n_bins * {term})" for name, term in terms.items()},
+    )
 
 
 def _severity(score: str, limits: tuple[float, float]) -> str:
     moderate, significant = limits
-    return f"CASE WHEN {score} >= {significant} THEN 'significant' WHEN {score} >= {moderate} THEN 'moderate' ELSE 'none' END"
+    return f"IF({score} >= {significant}, 'significant', IF({score} >= {moderate}, 'moderate', 'none'))"

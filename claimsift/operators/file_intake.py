@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from claimsift.functions.sql import named
-from claimsift.operators.cleaning import fill_with_group_modes, typed_rows
+from claimsift.operators.cleaning import fill_from_modes, most_frequent, typed_rows
 from claimsift.operators.lookups import Lookup
 from claimsift.operators.validation import check_names, check_rows, invalid_rows
 from claimsift.schema import BILLING_COLUMNS
@@ -16,24 +16,20 @@ ROW_KEY = ("file_name", "row_no")
 
 @dataclass(frozen=True)
 class FileIntake:
-    """The checked lines of some files, and a verdict on each file."""
+    """The checked lines of some files, and a ledger with each file's outcome, rows loaded and issues."""
 
     lines: DataFrame
-    verdicts: Lookup
-
-    @property
-    def ledger(self) -> DataFrame:
-        """One row per file: its outcome, what was loaded and all of its issues."""
-        return self.verdicts.entries
+    ledger: DataFrame
 
     def failing_rows(self) -> DataFrame:
         return invalid_rows(self.lines, ROW_KEY)
 
     def clean_rows(self) -> DataFrame:
         """The typed rows of the accepted files, with gaps filled from the same file."""
-        accepted_files = self.verdicts.part(lambda ledger: ledger.where("outcome = 'accepted'").select("file_name"))
-        rows = accepted_files.attach(self.lines, ["file_name"], "inner", salt_by="row_no")
-        return fill_with_group_modes(rows, ["file_name"], salt_by="row_no").selectExpr(*ROW_KEY, *BILLING_COLUMNS)
+        accepted = self.ledger.where("outcome = 'accepted'").select("file_name")
+        file_modes = Lookup.of(accepted.join(most_frequent(self.lines, ["file_name"]), "file_name", "left"))
+        rows = file_modes.attach(self.lines, ["file_name"], "inner", salt_by="row_no")
+        return fill_from_modes(rows).selectExpr(*ROW_KEY, *BILLING_COLUMNS)
 
 
 def take_in(file_lines: DataFrame) -> FileIntake:
@@ -52,4 +48,4 @@ def take_in(file_lines: DataFrame) -> FileIntake:
             missing_columns="coalesce(missing_columns, array())",
         ),
     )
-    return FileIntake(lines, Lookup.of(ledger))
+    return FileIntake(lines, materialize(ledger))

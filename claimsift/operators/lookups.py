@@ -35,8 +35,9 @@ class Lookup:
         return cls(stored, location.size() <= BROADCAST_BYTES)
 
     def part(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
-        """A lookup of some of the rows and columns, which needs no measuring of its own."""
-        return replace(self, entries=narrow(self.entries))
+        """A lookup of some of the rows and columns. Only part of a large lookup has to be measured again."""
+        entries = narrow(self.entries)
+        return replace(self, entries=entries) if self.is_small else Lookup.of(entries)
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "left", salt_by: str = "record_id") -> DataFrame:
         """Add the entries' columns to ``rows``. Null keys match each other.

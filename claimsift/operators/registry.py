@@ -5,9 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions import json_values
-from claimsift.functions.json_values import integer, member, number
 from claimsift.functions.sql import named, with_columns
+from claimsift.sources.strict_json import INTEGER, NUMBER, map_of, with_json_fields
+
+_METRICS_LAYOUT = {
+    "total_records": INTEGER,
+    "thresholds": {"threshold_A": NUMBER, "threshold_B": NUMBER},
+    "tier_distribution": map_of({"count": INTEGER, "pct": NUMBER}),
+}
 
 
 def version_name(trained_at: datetime) -> str:
@@ -44,17 +49,14 @@ def entry_for_version(registry: DataFrame, model_version: str) -> DataFrame:
 
 def with_metrics(registry: DataFrame) -> DataFrame:
     """Add the main figures of each entry's metrics; each is null if absent, wrongly typed or unreadable."""
-    json_values.allow_repeated_keys(registry.sparkSession)
     return with_columns(
-        with_columns(registry, parsed=json_values.parse_object("metrics")),
-        total_records=integer(member("parsed", "total_records")),
-        threshold_a=number(member("parsed", "thresholds.threshold_A")),
-        threshold_b=number(member("parsed", "thresholds.threshold_B")),
-        tier_3=integer(member("parsed", "tier_distribution.tier_3_investigate.count")),
-        training_rate_pct=f"100 - {number(member('parsed', 'tier_distribution.tier_0_normal.pct'))}",
-        tier_sizes=f"""transform_values({json_values.entries(member("parsed", "tier_distribution"))},
-            (name, tier) -> coalesce({integer(member("tier", "count"))}, {integer("tier")}))""",
-    ).drop("parsed")
+        with_json_fields(registry, ["metrics"], _METRICS_LAYOUT),
+        threshold_a="thresholds.threshold_A",
+        threshold_b="thresholds.threshold_B",
+        tier_3="tier_distribution['tier_3_investigate'].count",
+        training_rate_pct="100 - tier_distribution['tier_0_normal'].pct",
+        tier_sizes="transform_values(tier_distribution, (name, tier) -> tier.count)",
+    ).drop("candidate_no", "thresholds", "tier_distribution")
 
 
 def list_versions(registry: DataFrame) -> DataFrame:

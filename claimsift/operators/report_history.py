@@ -1,12 +1,16 @@
 """Tables made from the folder of saved reports: past runs, their cases, and which runs await a decision."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.sql import named
 from claimsift.operators.ordering import number_rows
 from claimsift.scratch import materialize
-from claimsift.sources.reports import CASE_LAYOUT, TIER_KEYS, current_reports, read_reports
+from claimsift.sources.reports import TIER_KEYS, current_reports, read_reports, report_parts
+
+_HEADLINES = report_parts("run_date", "batch_info", "anomaly_summary")
 
 # Where a report keeps each figure of the run list.
 _RUN_FIGURES = {
@@ -39,14 +43,14 @@ _CASE_COLUMNS = {
 
 def past_runs(files: DataFrame) -> DataFrame:
     """The reports that have all headline figures, numbered from the greatest file name, which is the newest."""
-    figures = read_reports(files).select("file_name", *named(**_RUN_FIGURES))
+    figures = read_reports(files, _HEADLINES).select("file_name", *named(**_RUN_FIGURES))
     numbered = number_rows(materialize(figures).dropna(), [], [F.desc("file_name")], "list_no")
     return numbered.select("file_name", "list_no", *_RUN_FIGURES)
 
 
 def newest_report(files: DataFrame) -> DataFrame:
     """The readable report that was saved last, if there is any. Summaries don't count."""
-    reports = read_reports(files.where("NOT contains(file_name, '_summary')"))
+    reports = read_reports(files.where("NOT contains(file_name, '_summary')"), _HEADLINES)
     figures = {name: _RUN_FIGURES[name] for name in ("run_id", "source_name", "total_records", "tier_3")}
     newest_first = [F.desc("modified_at"), F.desc("file_name")]
     return reports.select("file_name", "modified_at", *named(**figures)).orderBy(*newest_first).limit(1)
@@ -54,16 +58,16 @@ def newest_report(files: DataFrame) -> DataFrame:
 
 def decision_status(files: DataFrame, replies: DataFrame) -> DataFrame:
     """Per reported run, whether any reply has been logged for it."""
-    runs = read_reports(files).groupBy("run_id").agg(*named(n_reports="count(*)", reported_at="min(modified_at)"))
+    reports = read_reports(files, report_parts())
+    runs = reports.groupBy("run_id").agg(*named(n_reports="count(*)", reported_at="min(modified_at)"))
     answers = replies.groupBy("run_id").agg(*named(n="count(DISTINCT reply_id)", last_replied_at="max(replied_at)"))
-    return runs.join(answers, "run_id", "left").select(
-        "run_id", "n_reports", "reported_at", *named(n_replies="coalesce(n, 0)", decided="n IS NOT NULL"), "last_replied_at"
-    )
+    status = named(n_replies="coalesce(n, 0)", decided="n IS NOT NULL")
+    return runs.join(answers, "run_id", "left").select(*runs.columns, *status, "last_replied_at")
 
 
-def reported_cases(files: DataFrame, fields=tuple(CASE_LAYOUT)) -> DataFrame:
+def reported_cases(files: DataFrame, fields: Iterable[str]) -> DataFrame:
     """run_id, case_no and the struct ``entry`` with the given ``fields``, for every case of each run's report."""
-    reports = current_reports(read_reports(files, fields))
+    reports = current_reports(read_reports(files, report_parts(case_fields=fields)))
     entries = reports.selectExpr("run_id", "posexplode(tier_3_cases) AS (position, entry)")
     return entries.where("entry IS NOT NULL").selectExpr("run_id", "position + 1 AS case_no", "entry")
 

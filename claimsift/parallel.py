@@ -2,12 +2,11 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.sources.filesystem import Location
+from claimsift.sources.filesystem import Location, input_files
 
 MEGABYTE = 1 << 20
 
@@ -19,19 +18,17 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
         return [future.result() for future in futures]
 
 
-def spread(scan: DataFrame, *range_columns: str, bytes_per_core: int = 2 * MEGABYTE) -> DataFrame:
+def spread(scan: DataFrame, bytes_per_core: int = 2 * MEGABYTE) -> DataFrame:
     """Repartition a scan that is too small to give every core a share of costly per-row work.
 
-    Rows are dealt out by their first column, or in ranges of ``range_columns``. Inputs with a file per core, or
-    with ``bytes_per_core``, are never shuffled.
+    Rows are dealt out by their first column, which should be their key. Inputs that have a file or
+    ``bytes_per_core`` for every core are never shuffled.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if files := scan.inputFiles():
-        sizes = (Location(spark, unquote(file)).size() for file in files)
+    if files := input_files(scan):
+        sizes = (Location(spark, file).size() for file in files)
         is_large = len(files) >= cores or sum(sizes) >= cores * bytes_per_core
     else:
-        is_large = scan.rdd.getNumPartitions() >= cores
-    if is_large:
-        return scan
-    return scan.repartitionByRange(cores, *range_columns) if range_columns else scan.repartition(cores, scan.columns[0])
+        is_large = scan.isStreaming or scan.rdd.getNumPartitions() >= cores
+    return scan if is_large else scan.repartition(cores, scan.columns[0])

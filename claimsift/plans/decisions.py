@@ -53,8 +53,7 @@ def request_model_decisions(
 
 def extract_reply_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the JSON object from each free-text reply, and record how it was found."""
-    found = decisions.with_reply_objects(read_documents(spark, data_dir, "decision_replies"))
-    return found.select("reply_id", "run_id", "method", "json_text").dropDuplicates(["reply_id"])
+    return decisions.reply_objects(read_documents(spark, data_dir, "decision_replies"))
 
 
 def normalize_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +111,7 @@ def request_and_log(
 
 
 def decide_reports(files: DataFrame, replies: DataFrame, tier_sizes: Mapping, outputs: Outputs) -> DataFrame:
-    briefed = materialize(decision_reports.briefed_reports(parse_report_files(files, briefs.CASE_FIELDS), tier_sizes))
+    briefed = materialize(decision_reports.briefed_reports(parse_report_files(files, briefs.BRIEFED_PARTS), tier_sizes))
 
     def save_decisions() -> DataFrame:
         runs = current_reports(briefed.where("run_id IS NOT NULL"))
@@ -133,7 +132,7 @@ def _training_tier_sizes(spark: SparkSession, data_dir: str) -> Mapping:
 
 
 def _prompts(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
-    reports = current_reports(read_reports(saved_reports(spark, data_dir, folder), briefs.CASE_FIELDS))
+    reports = current_reports(read_reports(saved_reports(spark, data_dir, folder), briefs.BRIEFED_PARTS))
     return briefs.prompts(briefs.with_briefs(reports, _training_tier_sizes(spark, data_dir)))
 
 

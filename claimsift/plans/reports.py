@@ -14,14 +14,14 @@ from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
 from claimsift.operators import daily_reports, registry, report_history, run_summaries
 from claimsift.operators.cleaning import fill_with_group_modes
 from claimsift.operators.lookups import Lookup
-from claimsift.parallel import concurrently, spread
+from claimsift.parallel import concurrently
 from claimsift.plans.scoring import quarantine
 from claimsift.schema import IDENTITY_COLUMNS
 from claimsift.scratch import materialize
 from claimsift.sources.billing_csv import read_batch_csv
 from claimsift.sources.folders import read_folder
 from claimsift.sources.outputs import Outputs
-from claimsift.sources.reports import current_reports, read_reports
+from claimsift.sources.reports import current_reports, read_reports, report_parts
 from claimsift.sources.tables import read_batches, read_documents, read_table
 
 
@@ -74,7 +74,7 @@ def report_decision_status(spark: SparkSession, data_dir: str, *, folder: str |
 
 def report_model_health(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Compare each run's anomaly rate with the training rate of the model version in force at the time."""
-    reports = current_reports(read_reports(saved_reports(spark, data_dir, folder)))
+    reports = current_reports(read_reports(saved_reports(spark, data_dir, folder), report_parts("anomaly_summary")))
     return registry.rates_against_training(reports, read_table(spark, data_dir, "model_registry"))
 
 
@@ -101,8 +101,7 @@ def tier_for_reports(records: DataFrame, model: AnomalyModel, outputs: Outputs)
 
     def tier_filled() -> DataFrame:
         raw = with_columns(records, identity=f"struct({listed(IDENTITY_COLUMNS)})")
-        filled = spread(fill_with_group_modes(raw, ["batch_date"]), "batch_date", "record_id")
-        scores = model.score(filled, ["batch_date", "department", "identity"])
+        scores = model.score(fill_with_group_modes(raw, ["batch_date"]), ["batch_date", "department", "identity"])
         details = ["age", "department", "IF(flag_a + flag_b = 2, identity, NULL) AS identity"]
         return tier_batches(materialize(scores.selectExpr(*TIERING_COLUMNS, *details)))
 

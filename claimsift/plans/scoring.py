@@ -17,7 +17,7 @@ from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
 from claimsift.models.settings import DEFAULT_SETTINGS
 from claimsift.operators import drift
 from claimsift.operators.lookups import Lookup
-from claimsift.parallel import concurrently, spread
+from claimsift.parallel import concurrently
 from claimsift.plans.drift import check_and_log, ensure_baseline
 from claimsift.schema import FLAGS, RULES
 from claimsift.scratch import materialize
@@ -45,7 +45,7 @@ def score_daily_batches(
     outputs = Outputs(spark, output_dir)
 
     def tier_records() -> DataFrame:
-        scores = model.score(spread(records, "batch_date", "record_id"), ["batch_date"])
+        scores = model.score(records, ["batch_date"])
         return tier_batches(materialize(scores.selectExpr(*TIERING_COLUMNS)))
 
     tiered, drift_scores, _ = concurrently(
@@ -60,13 +60,13 @@ def score_daily_batches(
 def score_global_forest(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Score every daily row with the global forest, and label it -1 (anomalous) or 1 (normal)."""
     model = AnomalyModel.open(spark, model_dir or data_dir)
-    return model.score_globally(spread(read_batches(spark, data_dir)))
+    return model.score_globally(read_batches(spark, data_dir))
 
 
 def score_cluster_forests(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Score every daily row with its own cluster's forest, or with the global one if the cluster has none."""
     model = AnomalyModel.open(spark, model_dir or data_dir)
-    scores = model.score(spread(read_batches(spark, data_dir)))
+    scores = model.score(read_batches(spark, data_dir))
     return scores.select("record_id", "cluster_id", "score_a", "score_b", "used_fallback")
 
 
@@ -113,4 +113,5 @@ def save_scored_rows(tiered: DataFrame, drift_scores: DataFrame, outputs: Output
         log.warning("%d batches have drifted from the training data; their scores may be unreliable", n_drifted)
     scores = ["cluster_id", "score_a", "score_b", "charge_z_score", *RULES, *FLAGS, "tier"]
     scored = verdicts.attach(tiered, ["batch_date"]).selectExpr("record_id", "batch_date", *scores, "batch_drifted")
-    return outputs.table("scored_rows").replace(scored, ["batch_date"], verdicts.entries)
+    # Without this every task would write a small file for every batch. Rebalancing splits a hot batch.
+    return outputs.table("scored_rows").replace(scored.hint("rebalance", "batch_date"), ["batch_date"], verdicts.entries)

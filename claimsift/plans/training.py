@@ -120,7 +120,7 @@ def retrain_and_compare_tiers(
     The candidate is saved with its thresholds under ``candidate_models``; the deployed model stays as it is.
     """
     model = AnomalyModel.open(spark, model_dir or data_dir)
-    deployed = tier_batches(materialize(model.score(spread(read_batches(spark, data_dir)), ["batch_date"])))
+    deployed = tier_batches(materialize(model.score(read_batches(spark, data_dir), ["batch_date"])))
     rows = deployed.selectExpr("record_id", "tier AS old_tier", "flag_c", "cluster_id", *model.features)
     candidate = _train_candidate(rows, model, settings, Outputs(spark, output_dir))
     return candidate.thresholds.tier(candidate.scores).selectExpr(

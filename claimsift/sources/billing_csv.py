@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions import csv_text
 from claimsift.functions.parsing import parse_id, parse_number
-from claimsift.functions.sql import listed, literal, named, with_columns
+from claimsift.functions.sql import computed_once, listed, literal, named, with_columns
 from claimsift.parallel import MEGABYTE
 from claimsift.schema import BILLING_COLUMNS, FILE_SPELLING, ID_COLUMNS, MEASURE_COLUMNS, require_columns
 from claimsift.scratch import materialize
@@ -49,9 +49,8 @@ def file_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> Da
     cores = files.sparkSession.sparkContext.defaultParallelism
     small = _records(files.where(f"{size} <= {large_file_bytes}"))
     large = _records(files.where(f"{size} > {large_file_bytes}")).repartition(cores, "file_name", "row_no")
-    fields = with_columns(small.unionByName(large), fields=csv_text.split_fields("csv_record"))
-    picked = "transform(positions, position -> get(fields, position))"
-    fields = with_columns(fields, texts=f"transform({picked}, field -> {csv_text.null_if_marker('field')})")
+    fields = computed_once(small.unionByName(large), fields=csv_text.split_fields("csv_record"))
+    fields = with_columns(fields, texts=f"transform(positions, at -> {csv_text.null_if_marker('get(fields, at)')})")
     values = {column: f"get(texts, {number})" for number, column in enumerate(BILLING_COLUMNS)}
     return fields.select("file_name", "status", "missing_columns", "row_no", *named(**values))
 

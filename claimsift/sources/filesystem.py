@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -23,7 +24,7 @@ class Location:
 
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _java(self.spark, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -39,7 +40,9 @@ class Location:
         """The folder's entries in order; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        entries = self._file_system.listStatus(self._hadoop_path)
+        paths = _java(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        return sorted(path.rpartition("/")[2] for path in _as_texts(self.spark, paths))
 
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
@@ -69,3 +72,18 @@ class Location:
         self._file_system.mkdirs(folder._hadoop_path)
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The paths that a DataFrame reads."""
+    return list(map(unquote, _as_texts(scan.sparkSession, scan._jdf.inputFiles())))
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
+def _as_texts(spark: SparkSession, java_array) -> list[str]:
+    """In one call. Iterating, as ``DataFrame.inputFiles`` does, takes minutes for a table of a million files."""
+    joined = _java(spark, "scala.Predef").genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []

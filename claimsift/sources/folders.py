@@ -1,13 +1,11 @@
 """Real folders of files, seen as file tables: one row of file_name, modified_at and file_text per file."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from claimsift.errors import NotFoundError
 from claimsift.functions.sql import listed, named, small_table
-from claimsift.sources.filesystem import Location
+from claimsift.sources.filesystem import Location, input_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -18,7 +16,7 @@ def read_folder(spark: SparkSession, path) -> DataFrame:
         raise NotFoundError(f"{path} does not exist")
     files = _as_file_table(spark.read.format("binaryFile").load(str(path)))
     # Spark lists a file of zero bytes but reads no row from it.
-    names = ([unquote(file.rpartition("/")[2])] for file in files.inputFiles())
+    names = ([file.rpartition("/")[2]] for file in input_files(files))
     empty = small_table(spark, names, "file_name string").join(files, "file_name", "left_anti")
     return files.unionByName(empty.selectExpr("*", "'' AS file_text", "0L AS file_size"), allowMissingColumns=True)
 

@@ -123,19 +123,23 @@ class OutputTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        commits = self.commits()
-        if not commits:
+        live = self._live_commits()
+        if not live:
             raise NotFoundError(f"Nothing has been saved in {self.location}")
-        start = max((commit.version for commit in commits if commit.mode == "overwrite"), default=0)
-        live = [commit for commit in commits if commit.version >= start]
         schema = StructType.fromJson(json.loads(self._notes.read_note(live[-1].note_name)))
         rows = self._scan([commit.version for commit in live], schema)
         replacements = [commit.version for commit in live if commit.mode == "replace"]
         return (self._without_replaced(rows, replacements) if replacements else rows).drop("version")
 
-    def compact(self) -> DataFrame:
-        """Fold the table into one version. Reads get cheaper, and earlier versions are no longer needed."""
-        return self.overwrite(self.read())
+    def compact(self, above_versions: int = 1) -> None:
+        """Fold a table of many versions into one. Reads get cheaper, and the earlier folders are no longer needed."""
+        if len(self._live_commits()) > above_versions:
+            self.overwrite(self.read())
+
+    def _live_commits(self) -> list[Commit]:
+        commits = self.commits()
+        start = max((commit.version for commit in commits if commit.mode == "overwrite"), default=0)
+        return [commit for commit in commits if commit.version >= start]
 
     def _write(self, rows: DataFrame) -> int:
         version = self.next_version()

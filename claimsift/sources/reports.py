@@ -1,12 +1,12 @@
 """Saved daily reports, read against their declared layout. Files that aren't reports are skipped."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
 
-from claimsift.functions import json_values
-from claimsift.functions.json_values import conform, counts, integer, member, number, string, strings
-from claimsift.functions.sql import computed_once, named, names_where, with_columns
 from claimsift.operators.ordering import latest_per
 from claimsift.schema import ID_COLUMNS, IDENTITY_COLUMNS
+from claimsift.sources.strict_json import INTEGER, NUMBER, STRING, STRINGS, map_of, unless_empty, with_json_fields
 
 # The key under which anomaly_summary counts each tier.
 TIER_KEYS = {
@@ -16,79 +16,72 @@ TIER_KEYS = {
     0: "tier_0_normal",
 }
 
-# The JSON layout of a critical case and of a daily report.
+# The JSON layout of a daily report and its parts.
+OVERVIEW_LAYOUT = {
+    **dict.fromkeys(TIER_KEYS.values(), INTEGER),
+    "overall_anomaly_rate_pct": NUMBER,
+    "high_priority_rate_pct": NUMBER,
+}
+TRACKS_LAYOUT = {
+    "track_A_fired": INTEGER,
+    "track_B_fired": INTEGER,
+    "track_C_fired": INTEGER,
+    "all_three_fired": INTEGER,
+    "two_tracks_fired": INTEGER,
+    "one_track_fired": INTEGER,
+}
 CASE_LAYOUT = {
-    "record_index": integer,
-    "priority": string,
-    "score_A": number,
-    "score_B": number,
-    "charge_z_score": number,
-    "cluster": integer,
-    "charge_amount_USD": number,
-    "payment_amount_USD": number,
-    "age": integer,
-    "flags": {"track_A": integer, "track_B": integer, "track_C": integer},
-    "rules_triggered": strings,
-    **{column: integer if column in ID_COLUMNS else string for column in IDENTITY_COLUMNS},
+    "record_index": INTEGER,
+    "priority": STRING,
+    "score_A": NUMBER,
+    "score_B": NUMBER,
+    "charge_z_score": NUMBER,
+    "cluster": INTEGER,
+    "charge_amount_USD": NUMBER,
+    "payment_amount_USD": NUMBER,
+    "age": INTEGER,
+    "flags": {"track_A": INTEGER, "track_B": INTEGER, "track_C": INTEGER},
+    "rules_triggered": STRINGS,
+    **{column: INTEGER if column in ID_COLUMNS else STRING for column in IDENTITY_COLUMNS},
+}
+TIER_1_LAYOUT = {"count": INTEGER, "avg_score_A": NUMBER, "avg_score_B": NUMBER, "top_departments": STRINGS}
+TIER_2_LAYOUT = {
+    **TIER_1_LAYOUT,
+    "avg_charge_USD": NUMBER,
+    "avg_payment_USD": NUMBER,
+    "cluster_distribution": map_of(INTEGER),
+    "top_rules": STRINGS,
 }
 REPORT_LAYOUT = {
-    "run_id": string,
-    "run_date": string,
-    "batch_info": {"total_records": integer, "source": string},
-    "anomaly_summary": {
-        **dict.fromkeys(TIER_KEYS.values(), integer),
-        "overall_anomaly_rate_pct": number,
-        "high_priority_rate_pct": number,
-    },
-    "track_breakdown": {
-        "track_A_fired": integer,
-        "track_B_fired": integer,
-        "track_C_fired": integer,
-        "all_three_fired": integer,
-        "two_tracks_fired": integer,
-        "one_track_fired": integer,
-    },
-    "rule_breakdown": counts,
+    "run_id": STRING,
+    "run_date": STRING,
+    "batch_info": {"total_records": INTEGER, "source": STRING},
+    "anomaly_summary": unless_empty(OVERVIEW_LAYOUT),
+    "track_breakdown": unless_empty(TRACKS_LAYOUT),
+    "rule_breakdown": unless_empty(map_of(INTEGER)),
     "tier_3_cases": [CASE_LAYOUT],
-    "tier_2_summary": {
-        "count": integer,
-        "avg_charge_USD": number,
-        "avg_payment_USD": number,
-        "avg_score_A": number,
-        "avg_score_B": number,
-        "top_departments": strings,
-        "cluster_distribution": counts,
-        "top_rules": strings,
-    },
-    "tier_1_summary": {"count": integer, "avg_score_A": number, "avg_score_B": number, "top_departments": strings},
-    "llm_context": string,
+    "tier_2_summary": TIER_2_LAYOUT,
+    "tier_1_summary": TIER_1_LAYOUT,
+    "llm_context": STRING,
 }
 
 
-def parse_report_files(files: DataFrame, case_fields=tuple(CASE_LAYOUT)) -> DataFrame:
-    """One row per .json file with a column per report key; run_id is null if the file is no report.
+def report_parts(*keys: str, case_fields: Iterable[str] = ()) -> dict:
+    """The layout of only run_id, the given ``keys`` and the given fields of the cases. Reading less is faster."""
+    layout = {key: REPORT_LAYOUT[key] for key in ("run_id", *keys)}
+    case = {field: CASE_LAYOUT[field] for field in case_fields}
+    return {**layout, "tier_3_cases": [case]} if case else layout
+
 
-    Null and wrongly typed values are missing. ``sections_with_keys`` tells an empty section from one whose
-    keys are all unknown. Spark prunes the columns that a job doesn't use, but not the fields inside a list,
-    so ``case_fields`` names those to read of each critical case.
-    """
-    json_values.allow_repeated_keys(files.sparkSession)
-    texts = files.where("endswith(file_name, '.json')").select(
-        "file_name", "modified_at", *named(json_text=json_values.nan_as_null("file_text"))
-    )
-    parsed = computed_once(texts, report=json_values.parse_object("json_text"))
-    layout = {**REPORT_LAYOUT, "tier_3_cases": [{field: CASE_LAYOUT[field] for field in case_fields}]}
-    sections = ("anomaly_summary", "track_breakdown", "rule_breakdown")
-    return with_columns(
-        parsed,
-        **{key: conform(member("report", key), part) for key, part in layout.items()},
-        sections_with_keys=names_where({key: json_values.has_keys(member("report", key)) for key in sections}),
-    ).drop("json_text", "report")
+def parse_report_files(files: DataFrame, layout: Mapping = REPORT_LAYOUT) -> DataFrame:
+    """One row per .json file with a column per key of ``layout``; run_id is null if the file is no report."""
+    json_files = files.where("endswith(file_name, '.json')").select("file_name", "modified_at", "file_text")
+    return with_json_fields(json_files, ["file_text"], layout, nan_as_null=True).drop("file_text", "candidate_no")
 
 
-def read_reports(files: DataFrame, case_fields=tuple(CASE_LAYOUT)) -> DataFrame:
+def read_reports(files: DataFrame, layout: Mapping = REPORT_LAYOUT) -> DataFrame:
     """The .json files that hold one JSON object with a run_id."""
-    return parse_report_files(files, case_fields).where("run_id IS NOT NULL")
+    return parse_report_files(files, layout).where("run_id IS NOT NULL")
 
 
 def current_reports(reports: DataFrame) -> DataFrame:

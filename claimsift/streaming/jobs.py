@@ -23,6 +23,9 @@ from claimsift.streaming.micro_batches import run_stream
 
 WINDOW_DAYS = 7
 
+# The tables of counts are small, and are folded together whenever this many micro-batches have added to them.
+MAX_VERSIONS = 30
+
 
 def stream_ingest_files(
     spark: SparkSession,
@@ -75,7 +78,7 @@ def stream_score_batches(
     scores, flagged = outputs.table("streamed_scores"), outputs.table("flagged_rows")
 
     def update_flagged(records: DataFrame, label: str) -> None:
-        new = scores.append(model.score(spread(records), ["batch_date"]).selectExpr(*TIERING_COLUMNS), label)
+        new = scores.append(model.score(records, ["batch_date"]).selectExpr(*TIERING_COLUMNS), label)
         touched = scores.read().where(_on_same_days(new, "batch_date"))
         rows = tier_batches(touched).where("tier > 0")
         columns = ["record_id", "batch_date", "cluster_id", "score_a", "score_b", *FLAGS, "tier"]
@@ -120,6 +123,8 @@ def stream_drift_monitor(
         scores = drift.compare_counts(counts, baseline.counts, ["window_start"])
         rows = scores.selectExpr("window_start", "column_name", "batch_rows AS window_rows", *SCORE_COLUMNS)
         windows.replace(rows, ["window_start"])
+        for table in (daily_counts, windows):
+            table.compact(MAX_VERSIONS)
 
     records = with_columns(stream_table(spark, data_dir, "billing_records", files_per_batch), day="date(received_at)")
     run_stream(drift.count_bins(baseline.binned(records), ["day"]), save, outputs, "drift_monitor", every, "update")
@@ -140,6 +145,7 @@ def stream_rule_alerts(
 
     def save(changed_hours: DataFrame, _label: str) -> None:
         alerts.replace(changed_hours.where("flagged_rows > 0"), ["hour_start", "department"])
+        alerts.compact(MAX_VERSIONS)
 
     hours = hourly_rule_hits(stream_table(spark, data_dir, "billing_records", files_per_batch))
     run_stream(hours, save, outputs, "rule_alerts", every, "update")

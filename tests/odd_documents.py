@@ -99,7 +99,7 @@ REPORT_FILES = [
     file_row("late_summary.json", report_text("late", anomaly_summary={}, rule_breakdown={}), 8),
     file_row("cut_off.json", report_text("cut")[:-2], 9),
     file_row("trailing.json", report_text("trailing") + " {}", 9),
-    file_row("sealed.json", report_text("sealed") + ",0]", 9),
+    file_row("bottomless.json", '{"run_id": "deep", "extra": ' + "[" * 100_000, 9),
     file_row("infinite.json", report_text("infinite", extra=float("inf")), 9),
     file_row("list.json", f"[{report_text('list')}]", 9),
     file_row("numbered.json", report_text(17), 9),
@@ -114,7 +114,7 @@ _REPLY_TEXTS = [
     ("nan", '\n```JSON\n{"immediate_actions": [{"case_ref": "7001", "priority": 5}, {"case_ref": 7001, "owner": 3}]}```'),
     ("odd", 'Here: {"risk_level": " LOW", "risk_level": "Medium", "immediate_actions": [{"case_ref": null}]} Done.'),
     ("other", json.dumps({"immediate_actions": [{"priority": priority} for priority in _PRIORITIES] + ["x", {}]})),
-    ("other", json.dumps({"immediate_actions": [{"case_ref": 10**25, "action": 1.0, "owner": False, "reason": []}]})),
+    ("other", json.dumps({"immediate_actions": [{"case_ref": 10**45, "action": 1.0, "owner": False, "reason": []}]})),
     ("other", json.dumps({"department_directives": [3, {"department": 4, "timeline": "today"}, {}], "risk_level": 1})),
     ("other", json.dumps({"payer_directives": [{"payer": "P", "timeline": "today"}] * 2, "immediate_actions": "none"})),
     ("other", json.dumps({"pipeline_feedback": {"model_health": "", "observations": ["", 1, "a", None, "a"]}})),

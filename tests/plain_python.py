@@ -143,7 +143,7 @@ def at(value, path, kind):
 def json_object(text, constants=None):
     try:
         value = json.loads(text, parse_constant=(constants or {}).__getitem__)
-    except (ValueError, KeyError):
+    except (ValueError, KeyError, RecursionError):
         return None
     return value if isinstance(value, dict) else None
 

@@ -106,4 +106,4 @@ def test_each_run_has_one_report_and_memo_and_broken_files_are_listed(spark, doc
     assert [action["priority"] for action in report["decision_brief"]["immediate_actions"]] == [2, 5]
     assert "case all_tier3" in texts["full_decisions.md"] and "risk HIGH" in texts["full_decisions.md"]
     unreadable = {file["file_name"].removesuffix(".json") for file in saved("unreadable_reports")}
-    assert unreadable == {"cut_off", "trailing", "sealed", "infinite", "list", "numbered", "empty"}
+    assert unreadable == {"cut_off", "trailing", "bottomless", "infinite", "list", "numbered", "empty"}

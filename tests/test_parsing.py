@@ -7,6 +7,7 @@ import pytest
 from claimsift.functions import csv_text
 from claimsift.functions.parsing import parse_date, parse_id, parse_number
 from claimsift.functions.sql import literal, small_table
+from claimsift.sources.strict_json import INTEGER, NUMBER, STRING, map_of, with_json_fields
 from tests import plain_python
 
 EDGE_CASES = [
@@ -45,3 +46,10 @@ def test_csv_text_is_split_like_the_csv_module_does(spark):
 def test_literals_come_back_unchanged(spark):
     values = ["it's \\ \"odd\"\n", 0.1 + 0.2, -1e-320, 2**63 - 1, None, ["a", "b"], {"key": 1.5}]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
+
+
+def test_json_values_that_no_column_can_hold_are_missing(spark):
+    text = f'{{"whole": {2**63}, "amount": {10**400}, "note": "caf\\u00e9 \\ud800", "counts": {{"a": 1, "b": true}}}}'
+    layout = {"whole": INTEGER, "amount": NUMBER, "note": STRING, "counts": map_of(INTEGER), "list": [STRING]}
+    row = with_json_fields(small_table(spark, [[text]], "text string"), ["'[]'", "text"], layout).drop("text").first()
+    assert list(row) == [1, None, None, "café ?", {"a": 1, "b": None}, []]
