@@ -7,6 +7,7 @@ from claimsift.plans import (
     encoding,
     end_to_end,
     evaluation,
+    housekeeping,
     ingestion,
     quality,
     reports,
@@ -113,7 +114,6 @@ JOB_GROUPS = {
         reports.saved_report_cases,
         reports.report_decision_status,
         reports.report_model_health,
-        reports.export_documents,
     ),
     "Decisions": (
         decisions.case_briefs,
@@ -127,9 +127,7 @@ JOB_GROUPS = {
         decisions.critical_case_coverage,
         decisions.build_decision_reports,
     ),
-    "End to end": (
-        end_to_end.train_score_decide,
-    ),
+    "End to end": (end_to_end.train_score_decide,),
     "Streaming": (
         streams.stream_ingest_files,
         streams.stream_score_batches,
@@ -137,6 +135,10 @@ JOB_GROUPS = {
         streams.stream_rule_alerts,
         streams.stream_duplicate_claims,
     ),
+    "Housekeeping": (
+        housekeeping.export_documents,
+        housekeeping.compact_output,
+    ),
 }
 
 JOBS = {job.__name__: job for group in JOB_GROUPS.values() for job in group}

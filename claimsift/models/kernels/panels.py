@@ -28,7 +28,8 @@ class StandIns:
     def mean_distances(self, points: np.ndarray, turn_starts: np.ndarray) -> np.ndarray:
         """From each point to the cluster's rows. Measured from the centroid, single precision is ample."""
         offsets = points - self.centroid[:, np.newaxis]
-        terms = np.vstack([offsets, np.einsum("ij,ij->j", offsets, offsets), np.ones(points.shape[1])], dtype=np.float32)
+        squared_lengths = np.einsum("ij,ij->j", offsets, offsets)
+        terms = np.vstack([offsets, squared_lengths, np.ones_like(squared_lengths)], dtype=np.float32)
         means = []
         for panel, correction, own_terms in zip(self._panels, self._corrections, np.split(terms, turn_starts, axis=1)):
             squared = panel @ own_terms

@@ -54,9 +54,10 @@ def case_figures(case: str) -> dict[str, str]:
 
 def case_text(case: str, case_no: str) -> str:
     """The readable block for a case struct."""
+    scores = ("score_A", "score_B", "charge_z_score")
     values = {
         **{field: f"{case}.{field}" for field in CASE_FIELDS},
-        **{score: text.shown(text.decimal(f"{case}.{score}"), "?") for score in ("score_A", "score_B", "charge_z_score")},
+        **{score: text.shown(text.decimal(f"{case}.{score}"), "?") for score in scores},
         **case_figures(case),
         "record_index": text.shown(f"{case}.record_index", "?"),
     }
@@ -129,7 +130,11 @@ def _fields_of(section: str, layout: Mapping) -> dict[str, str]:
 
 def _header() -> str:
     return text.fill(
-        "SITUATION BRIEF\nDate: {run_date}\nRun: {run_id}\nSource: {batch_info.source}\nRows: {batch_info.total_records}"
+        "SITUATION BRIEF\n"
+        "Date: {run_date}\n"
+        "Run: {run_id}\n"
+        "Source: {batch_info.source}\n"
+        "Rows: {batch_info.total_records}"
     )
 
 
@@ -167,6 +172,7 @@ def _critical_cases() -> str:
 def _tier_2_patterns() -> str:
     fields = _fields_of("tier_2_summary", TIER_2_LAYOUT)
     cluster_entry = text.fill("{cluster.value} in cluster {cluster.key}")
+    clusters = f"transform(map_entries({fields['cluster_distribution']}), cluster -> {cluster_entry})"
     return text.fill(
         "TIER 2 PATTERNS\n"
         "Rows: {rows}\n"
@@ -183,5 +189,5 @@ def _tier_2_patterns() -> str:
         score_b=text.decimal(fields["avg_score_B"]),
         departments=text.comma_list(fields["top_departments"]),
         rules=text.comma_list(fields["top_rules"]),
-        clusters=text.comma_list(f"transform(map_entries({fields['cluster_distribution']}), cluster -> {cluster_entry})"),
+        clusters=text.comma_list(clusters),
     )

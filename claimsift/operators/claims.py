@@ -70,7 +70,8 @@ def claim_states(batches: DataFrame) -> DataFrame:
         claim_status="claim_status",
         **{amount: finite(amount) for amount in (CHARGE, PAYMENT)},
     )
-    per_batch = batches.where(HAS_CLAIM_KEY).groupBy(*CLAIM_KEY, "batch_date").agg(*named(latest=f"max({row})", n="count(*)"))
+    keyed = batches.where(HAS_CLAIM_KEY)
+    per_batch = keyed.groupBy(*CLAIM_KEY, "batch_date").agg(*named(latest=f"max({row})", n="count(*)"))
     return per_batch.groupBy(*CLAIM_KEY).agg(
         *named(latest="max(latest)", rows_per_batch="map_from_entries(collect_list(struct(batch_date, n)))")
     )

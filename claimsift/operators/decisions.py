@@ -37,6 +37,12 @@ FALLBACK_ACTION = {
     "action": "Manually review all Tier 3 cases — LLM engine offline.",
 }
 
+LIST_SIZES = {
+    "n_actions": "size(immediate_actions)",
+    "n_department_directives": "size(department_directives)",
+    "n_payer_directives": "size(payer_directives)",
+}
+
 # Where to look for the JSON object in a reply, in order.
 _CANDIDATES = {
     "direct": "reply_text",
@@ -92,13 +98,6 @@ def latest_replies(replies: DataFrame) -> DataFrame:
     return latest_per(replies, ["run_id"], ["replied_at", "reply_id"])
 
 
-LIST_SIZES = {
-    "n_actions": "size(immediate_actions)",
-    "n_department_directives": "size(department_directives)",
-    "n_payer_directives": "size(payer_directives)",
-}
-
-
 def overview(decisions: DataFrame) -> DataFrame:
     """One flat row per decision, which also says whether a person has to take over."""
     return decisions.select(
@@ -148,18 +147,15 @@ def feedback_list(decisions: DataFrame) -> DataFrame:
 
 def case_coverage(cases: DataFrame, replies: DataFrame) -> DataFrame:
     """For each case (run_id, case_no, patient_id), the actions of its run's decision that name its patient."""
-    decided = latest_replies(with_decisions(replies)).select("run_id", "reply_id", "immediate_actions")
-    decisions = Lookup.of(decided)
-    run_replies = decisions.part(lambda entries: entries.drop("immediate_actions"))
-    actions = decisions.part(
-        lambda entries: entries.selectExpr("run_id", "inline(immediate_actions)")
-        .groupBy("run_id", "case_ref")
-        .agg(*named(n="count(*)", owner="min(struct(priority, item_no, owner)).owner"))
-    )
-    with_replies = run_replies.attach(with_columns(cases, case_ref="string(patient_id)"), ["run_id"], salt_by="case_no")
-    return with_replies.join(actions.entries, ["run_id", "case_ref"], "left").select(
-        "run_id", "case_no", "patient_id", "reply_id", *named(n_actions="int(coalesce(n, 0))", covered="n IS NOT NULL"), "owner"
+    decided = Lookup.of(latest_replies(with_decisions(replies)).select("run_id", "reply_id", "immediate_actions"))
+    actions = decided.entries.selectExpr("run_id", "inline(immediate_actions)")
+    per_patient = actions.groupBy("run_id", "case_ref").agg(
+        *named(n="count(*)", owner="min(struct(priority, item_no, owner)).owner")
     )
+    reply_ids = decided.part(lambda entries: entries.drop("immediate_actions"))
+    answered = reply_ids.attach(with_columns(cases, case_ref="string(patient_id)"), ["run_id"], salt_by="case_no")
+    coverage = named(n_actions="int(coalesce(n, 0))", covered="n IS NOT NULL", owner="owner")
+    return answered.join(per_patient, ["run_id", "case_ref"], "left").select(*cases.columns, "reply_id", *coverage)
 
 
 def _with_reply_fields(replies: DataFrame, layout: dict) -> DataFrame:
@@ -171,7 +167,7 @@ def _sorted_actions() -> str:
     """Each action starts with its priority and position, so sorting the structs is a stable sort by priority."""
     digits = r"try_cast(regexp_extract(item.priority.text, r'\A\d++\z', 0) AS INT)"
     stated_priority = f"coalesce(try_cast(item.priority.number AS INT), {digits}, {UNREADABLE_PRIORITY})"
-    texts = {name: f"IF(item.{name} IS NULL, {literal(text)}, item.{name}.text)" for name, text in DEFAULT_ACTION.items()}
+    texts = {key: f"IF(item.{key} IS NULL, {literal(text)}, item.{key}.text)" for key, text in DEFAULT_ACTION.items()}
     action = record(priority=f"IF(item.priority IS NULL, at + 1, {stated_priority})", item_no="at + 1", **texts)
     return f"sort_array(array_compact(transform(immediate_actions, (item, at) -> IF(item IS NULL, NULL, {action}))))"
 

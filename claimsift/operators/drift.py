@@ -249,7 +249,8 @@ def estimated_edges(rows: DataFrame) -> DataFrame:
     """The decile edges of each numeric column from a sketch: one pass, where exact edges take two or more."""
     values = _with_numbers(rows).unpivot([], list(MEASURE_COLUMNS), "column_name", "value")
     edges = f"array({listed(sketches.estimate(float(decile)) for decile in DECILES)})"
-    estimated = sketches.sketch_values(values, ["column_name"]).selectExpr("*", f"posexplode({edges}) AS (edge_no, edge)")
+    sketched = sketches.sketch_values(values, ["column_name"])
+    estimated = sketched.selectExpr("*", f"posexplode({edges}) AS (edge_no, edge)")
     return estimated.select("column_name", "edge_no", "n_values", "edge")
 
 

@@ -50,7 +50,9 @@ def monthly_trend(history: DataFrame) -> DataFrame:
 
 def episodes(history: DataFrame, min_points: int = 3) -> DataFrame:
     """Each column's unbroken series of drifted runs. The calm runs before a run number its series."""
-    points = history.groupBy("column_name", "run_timestamp").agg(*named(drifted="bool_or(drifted)", jsd="max(jsd_score)"))
+    points = history.groupBy("column_name", "run_timestamp").agg(
+        *named(drifted="bool_or(drifted)", jsd="max(jsd_score)")
+    )
     counted = running_total(points, ["column_name"], ["run_timestamp"], "int(NOT drifted)")
     drifted = with_columns(counted.where("drifted"), series_no="running_total", is_last="running_total = group_total")
     series = drifted.groupBy("column_name", "series_no").agg(

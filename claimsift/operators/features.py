@@ -54,7 +54,8 @@ def split_encodable(rows: DataFrame, features: Sequence[str] = FEATURES) -> tupl
 
 def learn_frequencies(rows: DataFrame) -> DataFrame:
     """Per column_name and category: n_rows, its share ``freq``, and the fallback_freq for unseen values."""
-    return value_shares(rows, FREQUENCY_COLUMNS).withColumnsRenamed({"share": "freq", "smallest_share": "fallback_freq"})
+    shares = value_shares(rows, FREQUENCY_COLUMNS)
+    return shares.withColumnsRenamed({"share": "freq", "smallest_share": "fallback_freq"})
 
 
 def fallback_frequencies(frequencies: DataFrame) -> dict[str, float]:

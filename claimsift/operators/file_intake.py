@@ -33,7 +33,7 @@ class FileIntake:
 
 
 def take_in(file_lines: DataFrame) -> FileIntake:
-    """Parse and check every line once, and judge each file by all of its lines."""
+    """Parse and check every line once, and give each file its outcome."""
     lines = materialize(typed_rows(check_rows(file_lines), [*ROW_KEY, "status", "missing_columns", "failures"]))
     files = lines.groupBy("file_name", "status", "missing_columns").agg(
         *named(n_rows="count(row_no)", invalid_rows="count_if(failures != 0)", failures="bit_or(failures)")

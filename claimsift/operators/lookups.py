@@ -12,7 +12,7 @@ from claimsift.functions.sql import named, with_columns
 from claimsift.parallel import MEGABYTE
 from claimsift.scratch import materialize, scratch_location
 
-BROADCAST_BYTES = 32 * MEGABYTE
+BROADCAST_BYTES = 16 * MEGABYTE
 ROWS_PER_TASK = 1_000_000
 
 # Only the most frequent keys are salted. Any other key holds less than 1/100,000 of the rows.

@@ -94,8 +94,8 @@ class OrderStatistics:
     def _split(self, cells: set[_Cell], resolution: int) -> dict[_Cell, list[_Cell]]:
         conditions = []
         for series, own_cells in groupby(sorted(cells), key=lambda cell: cell.series):
-            ranges = " OR ".join(f"value >= {literal(cell.low)} AND value <= {literal(cell.high)}" for cell in own_cells)
-            conditions.append(f"series = {literal(series)} AND ({ranges})")
+            ranges = (f"value >= {literal(cell.low)} AND value <= {literal(cell.high)}" for cell in own_cells)
+            conditions.append(f"series = {literal(series)} AND ({' OR '.join(ranges)})")
         by_value = resolution > _FINEST_RESOLUTION or max(cell.size for cell in cells) <= 4 * ZOOM
         inside = self._values.where(" OR ".join(conditions))
         histogram = iter(_histogram(inside, "value" if by_value else _cell_of("value", resolution)))
@@ -109,7 +109,8 @@ class OrderStatistics:
 
 
 def _histogram(values: DataFrame, cell: str) -> list[_Cell]:
-    cells = values.groupBy("series", *named(cell=cell)).agg(*named(low="min(value)", high="max(value)", size="count(*)"))
+    extent = named(low="min(value)", high="max(value)", size="count(*)")
+    cells = values.groupBy("series", *named(cell=cell)).agg(*extent)
     return sorted(_Cell(*row) for row in cells.drop("cell").collect())
 
 
@@ -135,7 +136,8 @@ def grouped_quantiles(
         last_rank=f"sum(cell_size) OVER ({group}) - 1",
     )
     ranks = {name: f"(last_rank * {p.numerator} DIV {p.denominator})" for name, p in probabilities.items()}
-    wanted = cells.where(" OR ".join(f"{rank} + 1 BETWEEN cell_rank AND cell_rank + cell_size" for rank in ranks.values()))
+    holds_rank_or_next = (f"{rank} + 1 BETWEEN cell_rank AND cell_rank + cell_size" for rank in ranks.values())
+    wanted = cells.where(" OR ".join(holds_rank_or_next))
     ranked = with_columns(
         join_null_safe(counts, wanted, [*keys, "cell"]),
         first_rank=f"cell_rank + sum(n) OVER ({group}, cell ORDER BY value) - n",

@@ -13,7 +13,7 @@ from claimsift.schema import CHARGE, PAYMENT, RULES
 MAX_CHARGE_Z_SCORE = 3
 MIN_PAID_RATIO = 0.5
 
-# The rules that judge a row on its own: its payment contradicts its status.
+# The rules that need no other row: the payment contradicts the status.
 PAYMENT_RULES = {
     "rule_2": f"claim_status_paid = 1 AND {PAYMENT} = 0",
     "rule_3": f"claim_status_paid = 1 AND try_divide({PAYMENT}, {CHARGE} + 1e-6) < {MIN_PAID_RATIO}",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.sql import listed, literal, named, names_where, with_columns
+from claimsift.functions.sql import listed, literal, named, names_where
 from claimsift.operators.ordering import number_rows, top_per
 from claimsift.operators.rules import PAYMENT_RULES
 from claimsift.schema import CHARGE, IDENTITY_COLUMNS, PAYMENT, RULE_LABELS, RULES
@@ -63,7 +63,7 @@ def ranked_rule_hits(hits: list[str]) -> str:
 
 def rule_ranking(tiered: DataFrame) -> DataFrame:
     """Per run and tier, the rules that fired, placed by their hits."""
-    hits = tiered.where("flag_c = 1").groupBy("run_date", "tier").agg(*named(**{rule: f"sum({rule})" for rule in RULES}))
+    hits = tiered.groupBy("run_date", "tier").agg(*named(**{rule: f"sum({rule})" for rule in RULES}))
     ranked = hits.selectExpr("run_date", "tier", f"posexplode({ranked_rule_hits(list(RULES))}) AS (position, rule)")
     return ranked.selectExpr("run_date", "tier", "rule.*", "position + 1 AS place")
 
@@ -83,7 +83,8 @@ def leading_physicians(identified: DataFrame, per_department: int = 10) -> DataF
 
 def payer_patterns(identified: DataFrame) -> DataFrame:
     """Per payer: how often payments contradict the claim status, and how much underpaid claims are short."""
-    paid_payments, paid_charges = (f"sum({amount}) FILTER (WHERE claim_status_paid = 1)" for amount in (PAYMENT, CHARGE))
+    paid_payments = f"sum({PAYMENT}) FILTER (WHERE claim_status_paid = 1)"
+    paid_charges = f"sum({CHARGE}) FILTER (WHERE claim_status_paid = 1)"
     return identified.groupBy("payer_name").agg(
         *named(
             n_rows="count(*)",

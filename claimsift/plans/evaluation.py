@@ -55,7 +55,7 @@ def cluster_tier_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each track's scores by tier, and judge whether they set anomalies apart from normal rows."""
+    """Describe each track's scores by tier, and tell whether they set anomalies apart from normal rows."""
     return evaluation.scores_by_tier(tiered_predictions(spark, data_dir))
 
 

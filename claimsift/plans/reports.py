@@ -78,16 +78,6 @@ def report_model_health(spark: SparkSession, data_dir: str, *, folder: str | Non
     return registry.rates_against_training(reports, read_table(spark, data_dir, "model_registry"))
 
 
-def export_documents(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, table: str = "report_files"
-) -> DataFrame:
-    """Write the documents of report_files or decision_files out as plain files, and list where they went."""
-    files = read_table(spark, data_dir, table)
-    outputs = Outputs(spark, output_dir)
-    exported = outputs.table("exported_files").overwrite(files.select("file_name", "file_text"))
-    return exported.selectExpr("file_name", "input_file_name() AS path").distinct()
-
-
 def saved_reports(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
     return read_folder(spark, folder) if folder else read_documents(spark, data_dir, "report_files")
 

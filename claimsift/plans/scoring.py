@@ -114,4 +114,5 @@ def save_scored_rows(tiered: DataFrame, drift_scores: DataFrame, outputs: Output
     scores = ["cluster_id", "score_a", "score_b", "charge_z_score", *RULES, *FLAGS, "tier"]
     scored = verdicts.attach(tiered, ["batch_date"]).selectExpr("record_id", "batch_date", *scores, "batch_drifted")
     # Without this every task would write a small file for every batch. Rebalancing splits a hot batch.
-    return outputs.table("scored_rows").replace(scored.hint("rebalance", "batch_date"), ["batch_date"], verdicts.entries)
+    by_batch = scored.hint("rebalance", "batch_date")
+    return outputs.table("scored_rows").replace(by_batch, ["batch_date"], verdicts.entries)

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT diagnosis, gender, CASE WHEN age >= 65 THEN 'senior' WHEN age >= 18 THEN 'adult' ELSE 'child' END AS age_band,
+    SELECT diagnosis, gender,
+           CASE WHEN age >= 65 THEN 'senior' WHEN age >= 18 THEN 'adult' ELSE 'child' END AS age_band,
            count(*) AS n_rows, min(record_id) AS first_record_id
     FROM billing_records
     WHERE length(diagnosis) > 0 AND gender IN ('Male', 'Female') AND age BETWEEN 0 AND 120

@@ -1,7 +1,8 @@
 -- uses: fit_drift_baseline
 WITH batches AS (
     SELECT batch_date, column_name, bin_edges, bin_counts, min(number) AS lowest, max(number) AS highest,
-           histogram(len(list_filter(bin_edges[2:10], lambda edge: edge <= number))) FILTER (number IS NOT NULL) AS found
+           histogram(len(list_filter(bin_edges[2:10], lambda edge: edge <= number)))
+               FILTER (number IS NOT NULL) AS found
     FROM drift_values JOIN fit_drift_baseline USING (column_name)
     WHERE batch_date IS NOT NULL AND len(bin_edges) > 0
     GROUP BY batch_date, column_name, bin_edges, bin_counts

@@ -7,6 +7,8 @@ SELECT count(*) AS total_records, count(DISTINCT cluster_id) AS n_clusters,
        100 * avg((flag_a = flag_b)::INT) AS agree_ab_pct,
        100 * avg((flag_a = flag_c)::INT) AS agree_ac_pct,
        100 * avg((flag_b = flag_c)::INT) AS agree_bc_pct,
-       count(*) FILTER (tier = 3 AND rule_1 = 1) AS tier3_rule_1, count(*) FILTER (tier = 3 AND rule_2 = 1) AS tier3_rule_2,
-       count(*) FILTER (tier = 3 AND rule_3 = 1) AS tier3_rule_3, count(*) FILTER (tier = 3 AND rule_4 = 1) AS tier3_rule_4
+       count(*) FILTER (tier = 3 AND rule_1 = 1) AS tier3_rule_1,
+       count(*) FILTER (tier = 3 AND rule_2 = 1) AS tier3_rule_2,
+       count(*) FILTER (tier = 3 AND rule_3 = 1) AS tier3_rule_3,
+       count(*) FILTER (tier = 3 AND rule_4 = 1) AS tier3_rule_4
 FROM tiered

@@ -10,7 +10,8 @@ WITH gathered AS (
     GROUP BY column_name, column_no
 ),
 binned AS (
-    SELECT *, list_transform(numbers, lambda n: len(list_filter(edges[2:10], lambda edge: edge <= n))) AS bins FROM gathered
+    SELECT *, list_transform(numbers, lambda n: len(list_filter(edges[2:10], lambda edge: edge <= n))) AS bins
+    FROM gathered
 )
 SELECT column_name, col_type, reference_rows, n_values, coalesce(edges, []) AS bin_edges,
        coalesce(map_keys(texts), []) AS categories,

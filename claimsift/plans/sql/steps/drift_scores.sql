@@ -18,7 +18,8 @@ edges AS (
 ),
 counts AS (
     SELECT kind, stratum, batch, column_name, column_no, reference_rows, count(*) AS n,
-           if(number IS NULL, category, len(list_filter(inner_edges, lambda edge: round(edge, 6) <= number))::TEXT) AS bin
+           if(number IS NULL, category,
+              len(list_filter(inner_edges, lambda edge: round(edge, 6) <= number))::TEXT) AS bin
     FROM sides JOIN edges USING (kind, stratum, column_name)
     GROUP BY kind, stratum, batch, column_name, column_no, reference_rows, bin
 ),

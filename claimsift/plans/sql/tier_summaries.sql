@@ -1,6 +1,7 @@
 -- uses: identified, rule_hits_by_tier
 WITH means AS (
-    SELECT run_date, tier, count(*) AS n, avg(charge_amount_usd) AS mean_charge, avg(payment_amount_usd) AS mean_payment,
+    SELECT run_date, tier, count(*) AS n,
+           avg(charge_amount_usd) AS mean_charge, avg(payment_amount_usd) AS mean_payment,
            avg(score_a) AS mean_score_a, avg(score_b) AS mean_score_b
     FROM identified GROUP BY ALL
 ),
@@ -14,7 +15,9 @@ clusters AS (
     FROM (SELECT run_date, tier, cluster_id, count(*) AS n_rows FROM identified GROUP BY ALL)
     GROUP BY run_date, tier
 ),
-rules AS (SELECT run_date, tier, list(rule_label ORDER BY place) AS labels FROM rule_hits_by_tier GROUP BY run_date, tier)
+rules AS (
+    SELECT run_date, tier, list(rule_label ORDER BY place) AS labels FROM rule_hits_by_tier GROUP BY run_date, tier
+)
 SELECT run_date, tier, coalesce(n, 0) AS n_rows, mean_charge, mean_payment, mean_score_a, mean_score_b,
        coalesce(leading_departments, []) AS top_departments, coalesce(labels, []) AS top_rules,
        coalesce(sizes, []) AS cluster_distribution

@@ -1,5 +1,6 @@
 -- uses: identified
-SELECT department, row_number() OVER (PARTITION BY department ORDER BY high_priority_rows DESC, physician_id)::INT AS place,
+SELECT department,
+       row_number() OVER (PARTITION BY department ORDER BY high_priority_rows DESC, physician_id)::INT AS place,
        physician_id, n_rows, high_priority_rows, high_priority_charge
 FROM (
     SELECT department, physician_id, count(*) AS n_rows, count(*) FILTER (tier >= 2) AS high_priority_rows,

@@ -79,7 +79,8 @@ def read_batch_csv(spark: SparkSession, path, batch_date: date) -> DataFrame:
 
 
 def _inspect(files: DataFrame) -> DataFrame:
-    split = files.select("file_name", *named(records=f"IF({IS_SUPPORTED}, {csv_text.split_records('file_text')}, NULL)"))
+    records = f"IF({IS_SUPPORTED}, {csv_text.split_records('file_text')}, NULL)"
+    split = files.select("file_name", *named(records=records))
     split = with_columns(split, header=csv_text.split_fields("get(records, 0)"))
     split = with_columns(split, missing_columns=f"array_except({literal(sorted(_HEADER_NAMES))}, header)")
     return with_columns(

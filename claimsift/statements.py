@@ -1,7 +1,7 @@
 """What the jobs return, stated independently in plain DuckDB SQL over the input tables. The tests compare the two.
 
-``<job>.sql`` states the job of that name, and ``steps/`` holds what several statements share. A first line
-``-- uses: a, b`` makes other statements or steps available as common table expressions.
+``sql/<job>.sql``, beside a job's module, states that job, and ``sql/steps`` holds what several statements share.
+A first line ``-- uses: a, b`` makes other statements or steps available as common table expressions.
 """
 
 from pathlib import Path
@@ -12,7 +12,7 @@ _USES = "-- uses:"
 
 def statements() -> dict[str, str]:
     """Every job's statement, complete with all that it uses."""
-    return {path.stem: statement(path.stem) for path in sorted(_FOLDER.glob("*.sql"))}
+    return {path.stem: statement(path.stem) for path in sorted(_FOLDER.glob("*/sql/*.sql"))}
 
 
 def statement(name: str) -> str:

@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 
+from claimsift.sources.reports import TIER_KEYS
 from tests.plain_python import HEADER
 from tests.support import file_row, text_visit
 
@@ -73,7 +74,7 @@ FULL_CASE = {
 
 
 def report_text(run_id, **changes) -> str:
-    summary = {"tier_3_investigate_immediately": 1, "tier_2_scheduled_review": 2, "tier_1_monitor": 3, "tier_0_normal": 54}
+    summary = {key: {3: 1, 2: 2, 1: 3, 0: 54}[tier] for tier, key in TIER_KEYS.items()}
     report = {
         "run_id": run_id,
         "run_date": "2026-02-01",
@@ -94,7 +95,7 @@ REPORT_FILES = [
     file_row("copy_a.json", report_text("copied"), 2),
     file_row("copy_c.json", report_text("copied"), 1),
     file_row("wrong_types.json", report_text("wrong", run_date=5, batch_info=[], tier_2_summary={"count": "2"}), 3),
-    file_row("odd_cases.json", report_text("odd", tier_3_cases=[None, _WRONG_CASE, 7, {"rules_triggered": [1, "r"]}]), 4),
+    file_row("odd.json", report_text("odd", tier_3_cases=[None, _WRONG_CASE, 7, {"rules_triggered": [1, "r"]}]), 4),
     file_row("bare.json", ' {"run_id": "x", "run_id": "bare", "anomaly_summary": {"new": 1}, "tier_3_cases": {}} ', 5),
     file_row("late_summary.json", report_text("late", anomaly_summary={}, rule_breakdown={}), 8),
     file_row("cut_off.json", report_text("cut")[:-2], 9),
@@ -111,14 +112,14 @@ _PRIORITIES = [2.9, "007", "-1", -1.5, True, None, 2**31, 2**31 - 0.5, 1e30, "1.
 _REPLY_TEXTS = [
     ("full", '{"risk_level": "low", "immediate_actions": [{"case_ref": 7001, "owner": "First"}]}'),
     ("full", "No decision today."),
-    ("nan", '\n```JSON\n{"immediate_actions": [{"case_ref": "7001", "priority": 5}, {"case_ref": 7001, "owner": 3}]}```'),
+    ("nan", '\n```JSON\n{"immediate_actions":[{"case_ref":"7001","priority":5},{"case_ref":7001,"owner":3}]}```'),
     ("odd", 'Here: {"risk_level": " LOW", "risk_level": "Medium", "immediate_actions": [{"case_ref": null}]} Done.'),
     ("other", json.dumps({"immediate_actions": [{"priority": priority} for priority in _PRIORITIES] + ["x", {}]})),
     ("other", json.dumps({"immediate_actions": [{"case_ref": 10**45, "action": 1.0, "owner": False, "reason": []}]})),
     ("other", json.dumps({"department_directives": [3, {"department": 4, "timeline": "today"}, {}], "risk_level": 1})),
     ("other", json.dumps({"payer_directives": [{"payer": "P", "timeline": "today"}] * 2, "immediate_actions": "none"})),
     ("other", json.dumps({"pipeline_feedback": {"model_health": "", "observations": ["", 1, "a", None, "a"]}})),
-    ("other", json.dumps({"pipeline_feedback": [], "situation_assessment": "Needs MANUAL Review", "executive_summary": ""})),
+    ("other", '{"pipeline_feedback": [], "situation_assessment": "Needs MANUAL Review", "executive_summary": ""}'),
     ("other", '[{"risk_level": "critical"}]'),
     ("other", '```python\nprint({})\n``` and ```{"risk_level": "LOW"}```'),
     ("other", '{"note": "a fence ```{}``` inside"}'),

@@ -8,10 +8,12 @@ from tests.support import VALID_VISIT, daily_row, extract_row
 
 NAN, INFINITY = float("nan"), float("inf")
 
-_DATES = [None, "", "1-2-2026", "05-02-2026", "29-02-2026", "29-2-2024", "1-1-0000", "5-10-1582", "2026-02-01", "1-2-2026\n"]
-_TEXTS = [None, "", "a", "A", "a ", "\u00e9", "e\u0301", "\uffff", "\U0001fa7a", 'it\'s "odd",\n\\', "${x}", "Follow-up"]
+_DATES = [None, "", "1-2-2026", "05-02-2026", "29-02-2026", "29-2-2024", "1-1-0000", "5-10-1582"]
+_DATES += ["2026-02-01", "1-2-2026\n"]
+_TEXTS = [None, "", "a", "A", "a ", "\u00e9", "e\u0301", "\uffff", "\U0001fa7a"]
+_TEXTS += ['it\'s "odd",\n\\', "${x}", "Follow-up"]
 _ODD_TEXT_VALUES = {
-    **{name: [None, "", allowed[0].upper(), allowed[0] + " ", *allowed * 3] for name, allowed in ALLOWED_VALUES.items()},
+    **{name: [None, "", known[0].upper(), known[0] + " ", *known * 3] for name, known in ALLOWED_VALUES.items()},
     **dict.fromkeys(["diagnosis", "visit_reason", "payer_name", "insurance_id"], _TEXTS),
     **dict.fromkeys(["visit_date", "admission_date", "discharge_date"], _DATES),
     "appointment_id": [None, "", "A00001", "A00002", "A1234", "a12345", "A12345\n", "A١٢٣٤٥"],
@@ -23,7 +25,8 @@ _ODD_NUMBERS = {
     "charge_amount_usd": [None, NAN, INFINITY, -INFINITY, 0.0, -0.0, -1e-6, -80.0, 760.0, 1e9],
     "payment_amount_usd": [None, NAN, INFINITY, 0.0, -0.0, -5.0, 210.0, 1e6],
 }
-_NUMBER_TEXTS = [None, "", " 7 ", "\t7", "+.5", "41.", "1.2e+02", "-0", "1e999", "NaN", "$5", "1,250", "120d", "0x10", "٣"]
+_NUMBER_TEXTS = [None, "", " 7 ", "\t7", "+.5", "41.", "1.2e+02", "-0", "1e999"]
+_NUMBER_TEXTS += ["NaN", "$5", "1,250", "120d", "0x10", "٣"]
 
 
 def _changes(rng: random.Random, choices: dict, chance: float) -> dict:
@@ -36,10 +39,12 @@ def billing_records(rng: random.Random) -> list[dict]:
         amounts = {"charge_amount_usd": round(rng.lognormvariate(6.5, 1.5), 2)} if number % 3 else {}
         changes = {**amounts, **_changes(rng, {**_ODD_TEXT_VALUES, **_ODD_NUMBERS}, 0.3 if number % 3 else 0.02)}
         # The arrivals span the hour that clocks skip in the tests' time zone.
-        received_at = datetime(2026, 3, 7, 20) + timedelta(minutes=37 * rng.randrange(40), microseconds=rng.randrange(2))
+        delay = timedelta(minutes=37 * rng.randrange(40), microseconds=rng.randrange(2))
+        received_at = datetime(2026, 3, 7, 20) + delay
         rows.append(daily_row(number * 7 - 50, rng.choice([1, 1, 2, 3]), received_at=received_at, **changes))
     without_values = dict.fromkeys(["payment_amount_usd", "payer_type", "diagnosis"])
-    return [*rows, daily_row(10_000, 9), daily_row(10_001, 10, **without_values), daily_row(10_002, 11), daily_row(10_003, 11)]
+    lone_rows = [daily_row(10_000, 9), daily_row(10_001, 10, **without_values)]
+    return [*rows, *lone_rows, daily_row(10_002, 11), daily_row(10_003, 11)]
 
 
 def billing_extract(rng: random.Random) -> list[dict]:
@@ -86,7 +91,7 @@ def drift_log(rng: random.Random) -> list[dict]:
     rows = []
     for _ in range(400):
         row = {
-            "run_timestamp": datetime(2025, 1, 31, 2, 30) + timedelta(days=rng.randrange(60), microseconds=rng.randrange(2)),
+            "run_timestamp": datetime(2025, 1, 31, 2, 30) + timedelta(rng.randrange(60), microseconds=rng.randrange(2)),
             "reference_rows": 10,
             "batch_rows": rng.randrange(2),
             "column_name": rng.choice(["age", "age", " age", "", 'a,"b"\r\n']),

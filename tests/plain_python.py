@@ -42,12 +42,13 @@ def failed_checks(row):
     failed += [f"category_{name}" for name, allowed in ALLOWED_VALUES.items() if row[name] not in (None, *allowed)]
     age, charge, payment = (math.nan if to_number(row[name]) is None else float(row[name]) for name in numeric[2:])
     admitted, discharged = to_date(row["admission_date"]), to_date(row["discharge_date"])
+    appointment = row["appointment_id"]
     others = {
         "age_range": age < 0 or age > 120,
         "charge_positive": charge <= 0,
         "payment_non_negative": payment < 0,
         "payment_within_charge": payment > charge,
-        "appointment_format": row["appointment_id"] is not None and not re.fullmatch("A[0-9]{5}", row["appointment_id"]),
+        "appointment_format": appointment is not None and not re.fullmatch("A[0-9]{5}", appointment),
         "admission_present": row["visit_type"] == "Inpatient" and not row["admission_date"],
         "discharge_present": row["visit_type"] == "Inpatient" and not row["discharge_date"],
         "date_order": admitted and discharged and discharged < admitted,

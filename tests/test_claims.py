@@ -23,7 +23,8 @@ def test_a_late_older_row_counts_but_does_not_overwrite(spark, tmp_path, output_
     with stop_before_saving("claim_states"):
         claims.upsert_current_claims(spark, data_dir, output_dir=output_dir, batch_date=date(2026, 2, 1))
     assert saved("claim_states") == before
-    (claim,) = rows_of(claims.upsert_current_claims(spark, data_dir, output_dir=output_dir, batch_date=date(2026, 2, 1)))
+    merged = claims.upsert_current_claims(spark, data_dir, output_dir=output_dir, batch_date=date(2026, 2, 1))
+    (claim,) = rows_of(merged)
     assert (claim["record_id"], claim["claim_status"], claim["n_submissions"]) == (2, "Denied", 3)
 
 

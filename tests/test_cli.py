@@ -18,7 +18,8 @@ def test_every_job_has_a_command_with_help():
 
 def test_options_are_typed():
     parser = cli.build_parser()
-    assert parser.parse_args(["score_daily_batches", "data", "--batch-date", "2026-02-03"]).batch_date == date(2026, 2, 3)
+    options = parser.parse_args(["score_daily_batches", "data", "--batch-date", "2026-02-03"])
+    assert options.batch_date == date(2026, 2, 3)
     options = parser.parse_args(["train_anomaly_model", "data", "--contamination", "0.05", "--no-optional-features"])
     assert (options.contamination, options.optional_features, options.n_trees) == (0.05, False, 100)
 

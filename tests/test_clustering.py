@@ -48,7 +48,8 @@ def test_five_clusters_fit_the_training_rows(spark, data, training_points):
 def test_the_cluster_count_with_the_best_silhouette_is_chosen(spark, data, training_points):
     choices = by(training.choose_cluster_count(spark, data), "k")
     assert sorted(choices) == list(range(2, 11))
-    assert [k for k in choices if choices[k]["chosen"]] == [max(sorted(choices), key=lambda k: choices[k]["silhouette"])]
+    best = max(sorted(choices), key=lambda k: choices[k]["silhouette"])
+    assert [k for k in choices if choices[k]["chosen"]] == [best]
     for row in choices.values():
         labels = textbook.nearest(training_points, row["centroids"])[0]
         assert row["silhouette"] == pytest.approx(textbook.silhouettes(training_points, labels).mean(), abs=0.01)
@@ -120,5 +121,6 @@ def test_silhouettes_hold_for_tiny_clusters_and_heavy_tails(spark):
         several, single = silhouette.cluster_silhouettes(blocks, measured, silhouette.LARGE_PANEL)
     labels = textbook.nearest(points, centroids)[0]
     assert measured[0].sizes[:2].tolist() == [2, 1]
-    assert several == pytest.approx(np.bincount(labels, textbook.silhouettes(points, labels)) / measured[0].sizes, abs=0.015)
+    exact = np.bincount(labels, textbook.silhouettes(points, labels)) / measured[0].sizes
+    assert several == pytest.approx(exact, abs=0.015)
     assert single is None

@@ -10,7 +10,7 @@ from urllib.parse import unquote, urlparse
 import pytest
 
 from claimsift.operators import daily_reports
-from claimsift.plans import quality, reports, scoring
+from claimsift.plans import housekeeping, quality, reports, scoring
 from claimsift.schema import BILLING_COLUMNS, FILE_SPELLING, IDENTITY_COLUMNS, RULES
 from claimsift.sources.outputs import Outputs
 from claimsift.sources.reports import REPORT_LAYOUT
@@ -22,7 +22,7 @@ from tests.support import assert_same_rows, by, daily_row, extract_row, rows_of,
 def records(data) -> list[dict]:
     """Awkward rows, a week of sample rows with many gaps, a batch of critical rows and one without scorable rows."""
     week = [row for row in stored_rows(data, "billing_records") if row["batch_date"] <= date(2026, 2, 7)]
-    with_gaps = [{**row, "payer_name": None, "diagnosis": None} if number % 2 else row for number, row in enumerate(week)]
+    with_gaps = [*week[::2], *({**row, "payer_name": None, "diagnosis": None} for row in week[1::2])]
     glaring = {"visit_type": "Inpatient", "is_emergency": "Yes", "claim_status": "Denied", "payment_amount_usd": 9e4}
     critical = [daily_row(-2000 - number, 19, charge_amount_usd=1e5, **glaring) for number in range(12)]
     return [*odd_rows.billing_records(random.Random(2)), *with_gaps, *critical, daily_row(-999, 20, gender=None)]
@@ -34,7 +34,8 @@ def scored(spark, data, records, tmp_path_factory) -> list[dict]:
     raw_dir = write_tables(tmp_path_factory.mktemp("raw"), billing_records=records)
     fills = by(quality.impute_batch_modes(spark, raw_dir), "record_id")
     filled = [{**row, **fills[row["record_id"]]} for row in records]
-    filled_dir = write_tables(tmp_path_factory.mktemp("filled"), billing_records=filled, billing_extract=[extract_row(1)])
+    tables = {"billing_records": filled, "billing_extract": [extract_row(1)]}
+    filled_dir = write_tables(tmp_path_factory.mktemp("filled"), **tables)
     tiers = by(scoring.score_daily_batches(spark, filled_dir, model_dir=data), "record_id")
     return [{**row, **tiers[row["record_id"]]} for row in records if row["record_id"] in tiers]
 
@@ -95,13 +96,15 @@ def test_reports_hold_every_critical_case_with_its_raw_fields(spark, scored, rep
 def test_written_reports_feed_the_history_and_can_be_exported(spark, reported):
     figures, output_dir = reported
     history = by(reports.run_history(spark, output_dir), "run_date")
-    assert {day: run["tier_1"] for day, run in history.items()} == {str(row["batch_date"]): row["tier_1"] for row in figures}
+    monitored = {str(row["batch_date"]): row["tier_1"] for row in figures}
+    assert {day: run["tier_1"] for day, run in history.items()} == monitored
     documents = saved_documents(spark, output_dir)
-    exported = by(reports.export_documents(spark, output_dir), "file_name")
-    assert {name: Path(unquote(urlparse(row["path"]).path)).read_text()[:-1] for name, row in exported.items()} == documents
+    exported = by(housekeeping.export_documents(spark, output_dir), "file_name")
+    paths = {name: Path(unquote(urlparse(row["path"]).path)) for name, row in exported.items()}
+    assert {name: path.read_text().removesuffix("\n") for name, path in paths.items()} == documents
 
 
-def test_a_run_with_many_cases_goes_on_in_further_parts(spark, data, records, scored, tmp_path, output_dir, monkeypatch):
+def test_a_run_with_many_cases_goes_on_in_parts(spark, data, records, scored, tmp_path, output_dir, monkeypatch):
     monkeypatch.setattr(daily_reports, "report_documents", partial(daily_reports.report_documents, cases_per_part=1))
     data_dir = write_tables(tmp_path, billing_records=records)
     n_runs = reports.build_daily_reports(spark, data_dir, output_dir=output_dir, model_dir=data).count()
@@ -117,7 +120,8 @@ def test_a_csv_file_gives_the_same_report_and_replaces_the_earlier_one(spark, sm
     rows = [row for row in stored_rows(small_data, "billing_records") if row["batch_date"] == day]
     with (tmp_path / "day.csv").open("w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file).writerows([FILE_SPELLING.values(), *([row[name] for name in BILLING_COLUMNS] for row in rows)])
-    from_file = reports.build_daily_reports(spark, small_data, output_dir=output_dir, csv_file=file.name, batch_date=day)
+    options = {"output_dir": output_dir, "csv_file": file.name, "batch_date": day}
+    from_file = reports.build_daily_reports(spark, small_data, **options)
     assert_same_rows(rows_of(from_file), [from_table[day]])
     sources = Counter(run["source_name"] for run in rows_of(reports.run_history(spark, output_dir)))
     assert sources == {"day.csv": 1, "billing_records": len(from_table) - 1}

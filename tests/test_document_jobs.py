@@ -54,7 +54,8 @@ def test_case_briefs_format_every_case(spark, documents):
         either_way = (1 - 1e-12, 1 + 1e-12)
         assert brief["charge_text"] in {f"${charge * nudge:,.2f}" for nudge in either_way}
         assert brief["payment_text"] in {f"${payment * nudge:,.2f}" for nudge in either_way}
-        assert brief["ratio_text"] in {f"{payment / charge * nudge:.1%}" if charge > 0 else "N/A" for nudge in either_way}
+        ratios = {f"{payment / charge * nudge:.1%}" if charge > 0 else "N/A" for nudge in either_way}
+        assert brief["ratio_text"] in ratios
         assert brief["rules_text"] == (", ".join(case["rules_triggered"]) or "none")
         record = "?" if case["record_index"] is None else case["record_index"]
         assert brief["case_text"].startswith(f"CASE {case['case_no']} | record #{record}\n")
@@ -77,8 +78,10 @@ def test_situation_briefs_hold_their_sections_and_all_cases(spark, documents):
             "tier2_patterns": (at(report, "tier_2_summary.count", int) or 0) > 0,
             "model_health": at(metrics, "tier_distribution", dict),
         }
-        texts = [case_texts[run_id, number]["case_text"] for number, _ in plain_python.objects_in(report, "tier_3_cases")]
+        cases = plain_python.objects_in(report, "tier_3_cases")
+        texts = [case_texts[run_id, number]["case_text"] for number, _ in cases]
         assert row["sections"] == [name for name, shown in present.items() if shown]
         assert row["brief"].count("\n\n") >= len(row["sections"]) - 1
         assert run_id in row["brief"] and ("\n".join(texts) or "There are none") in row["brief"]
-        assert (row["n_cases"], row["n_chars"], row["n_words"]) == (len(texts), len(row["brief"]), len(row["brief"].split()))
+        assert row["n_cases"] == len(texts)
+        assert (row["n_chars"], row["n_words"]) == (len(row["brief"]), len(row["brief"].split()))

@@ -14,7 +14,7 @@ def prices(tmp_path) -> str:
     """Day 1 repeats the training rows, day 2 has doubled charges and no payments."""
     charges = [400.0 + number for number in range(200)]
     same = [daily_row(number, 1, charge_amount_usd=charge) for number, charge in enumerate(charges)]
-    changed = [daily_row(-number, 2, charge_amount_usd=2.0 * (400 + number), payment_amount_usd=None) for number in (1, 2)]
+    changed = [daily_row(-n, 2, charge_amount_usd=2.0 * (400 + n), payment_amount_usd=None) for n in (1, 2)]
     extract = [extract_row(number, charge_amount_usd=str(charge)) for number, charge in enumerate(charges)]
     return write_tables(tmp_path / "prices", billing_extract=extract, billing_records=same + changed)
 

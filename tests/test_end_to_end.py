@@ -5,7 +5,7 @@ from claimsift.sources.outputs import Outputs
 from tests.support import assert_same_rows, by, rows_of, stored_rows
 
 
-def test_a_stopped_run_resumes_and_gives_what_an_unbroken_one_does(spark, small_data, output_dir, saved, stop_before_saving):
+def test_a_resumed_run_gives_what_an_unbroken_one_does(spark, small_data, output_dir, saved, stop_before_saving):
     with stop_before_saving("report_files"):
         end_to_end.train_score_decide(spark, small_data, output_dir=output_dir)
     batches = rows_of(end_to_end.train_score_decide(spark, small_data, output_dir=output_dir))
@@ -20,7 +20,8 @@ def test_a_stopped_run_resumes_and_gives_what_an_unbroken_one_does(spark, small_
         for name in ("total_records", "unscored_rows", "rule_2_hits", "rule_3_hits", "rule_4_hits"):
             assert row[name] == deployed[row["batch_date"]][name]
         assert sum(row[f"tier_{tier}"] for tier in range(4)) == row["total_records"]
-        assert sum(tier * row[f"tier_{tier}"] for tier in range(4)) == sum(row[f"track_{track}_fired"] for track in "abc")
+        signals = sum(row[f"track_{track}_fired"] for track in "abc")
+        assert sum(tier * row[f"tier_{tier}"] for tier in range(4)) == signals
         assert (row["overall_drift"], row["risk_level"]) == (verdicts[row["batch_date"]]["overall_drift"], "HIGH")
 
     assert len(saved("scored_rows")) + len(saved("unscorable_rows")) == len(stored_rows(small_data, "billing_records"))

@@ -59,7 +59,8 @@ def test_the_baseline_sample_is_uniform_and_ignores_row_order(spark, data, tmp_p
         numbers = {row["record_id"]: to_number(row[column]) for row in extract if to_number(row[column]) is not None}
         drawn = sorted((row for row in sample if row["column_name"] == column), key=lambda row: row["record_id"])
         assert [row["draw_no"] for row in drawn] == list(range(1, 2001))
-        assert all((row["sample_value"], row["population_rows"]) == (numbers[row["record_id"]], len(numbers)) for row in drawn)
+        assert all(row["sample_value"] == numbers[row["record_id"]] for row in drawn)
+        assert {row["population_rows"] for row in drawn} == {len(numbers)}
         assert largest_gap([row["sample_value"] for row in drawn], list(numbers.values())) < 0.06
         assert largest_gap([row["record_id"] for row in drawn], list(numbers)) < 0.06
     for part in range(3):
@@ -69,5 +70,6 @@ def test_the_baseline_sample_is_uniform_and_ignores_row_order(spark, data, tmp_p
 
 def test_a_small_population_is_sampled_whole(spark, tmp_path):
     rows = [extract_row(1, age="x"), extract_row(2, age=None, charge_amount_usd="")]
-    sample = by(drift.sample_drift_baseline(spark, write_tables(tmp_path, billing_extract=rows)), "column_name", "record_id")
+    data_dir = write_tables(tmp_path, billing_extract=rows)
+    sample = by(drift.sample_drift_baseline(spark, data_dir), "column_name", "record_id")
     assert sorted(sample) == [("charge_amount_usd", 1), ("payment_amount_usd", 1), ("payment_amount_usd", 2)]

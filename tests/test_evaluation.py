@@ -23,7 +23,8 @@ def test_the_saved_report_labels_and_thresholds_agree(spark, data, output_dir, s
         "pct": round(100 * len(critical) / len(labels), 2),
     }
     assert report["track_agreement"]["B_vs_C_pct"] == round(figures["agree_bc_pct"], 2)
-    assert report["anomaly_profile"]["tier_3_avg"]["age"] == round(sum(row["age"] for row in critical) / len(critical), 4)
+    mean_age = sum(row["age"] for row in critical) / len(critical)
+    assert report["anomaly_profile"]["tier_3_avg"]["age"] == round(mean_age, 4)
     cluster_sizes = {int(key): entry["total"] for key, entry in report["cluster_breakdown"].items()}
     assert cluster_sizes == Counter(row["cluster_id"] for row in labels)
 
@@ -42,7 +43,8 @@ def test_an_impossible_percentile_is_refused(spark, small_data):
 
 
 def test_a_model_is_registered_once_and_earlier_entries_stay(spark, small_data, output_dir, saved):
-    first, again = (rows_of(evaluation.register_model_version(spark, small_data, output_dir=output_dir)) for _ in range(2))
+    first = rows_of(evaluation.register_model_version(spark, small_data, output_dir=output_dir))
+    again = rows_of(evaluation.register_model_version(spark, small_data, output_dir=output_dir))
     assert_same_rows(again, first)
     *earlier, new = sorted(saved("model_registry"), key=lambda entry: entry["entry_id"])
     assert_same_rows(earlier, stored_rows(small_data, "model_registry"))
@@ -57,7 +59,8 @@ def test_the_first_registration_creates_the_registry(spark, small_data, tmp_path
 
 
 @pytest.mark.parametrize(
-    ("lookup", "entry_ids"), [({"latest": True}, [50]), ({"version": "v20260201_020000"}, [10]), ({"version": "v0"}, [])]
+    ("lookup", "entry_ids"),
+    [({"latest": True}, [50]), ({"version": "v20260201_020000"}, [10]), ({"version": "v0"}, [])],
 )
 def test_entries_can_be_looked_up(spark, tmp_path, lookup, entry_ids):
     found = evaluation.registry_versions(spark, write_tables(tmp_path, model_registry=MODEL_REGISTRY), **lookup)

@@ -69,7 +69,8 @@ def test_the_global_forest_ranks_like_another_and_ignores_row_order(spark, data,
 
 def test_each_large_cluster_gets_a_forest_of_its_own(spark, data, output_dir):
     scored = training.fit_cluster_forests(spark, data, output_dir=output_dir)
-    clusters, fallback, own, overall = columns_by_record(scored, ["cluster_id", "used_fallback", "score_a", "score_b"]).T
+    names = ["cluster_id", "used_fallback", "score_a", "score_b"]
+    clusters, fallback, own, overall = columns_by_record(scored, names).T
     points = columns_by_record(encoding.encode_batch_features(spark, data))
     summary = json.loads(AnomalyModel.open(spark, f"{output_dir}/candidate_models").folder.read_note("summary.json"))
     assert textbook.rank_correlation(overall, textbook.forest_scores(points, 1)) > 0.9
@@ -124,7 +125,8 @@ def test_settings_shape_the_model(spark, small_data, output_dir):
 def test_identical_rows_train_a_model_that_finds_nothing_strange(spark, tmp_path):
     rows = [extract_row(number, department=None) for number in range(3)]
     predictions = by(training.train_anomaly_model(spark, write_tables(tmp_path, billing_extract=rows)), "record_id")
-    assert [(row["cluster_id"], row["score_a"], row["charge_z_score"]) for row in predictions.values()] == [(0, 0, 0)] * 3
+    found = [(row["cluster_id"], row["score_a"], row["charge_z_score"]) for row in predictions.values()]
+    assert found == [(0, 0, 0)] * 3
 
 
 def test_scoring_needs_a_model(spark, small_data, tmp_path):

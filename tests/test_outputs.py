@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 
 from claimsift.errors import NotFoundError
 from claimsift.functions.sql import small_table
+from claimsift.plans.housekeeping import compact_output
 from claimsift.scratch import materialize, shared_folder
 from claimsift.sources.outputs import Outputs
 
@@ -43,12 +44,12 @@ def test_a_labelled_append_happens_once(table, rows):
     assert values(table) == [1, 2]
 
 
-def test_replacing_touches_only_its_keys(table, rows):
+def test_replacing_touches_only_its_keys(spark, output_dir, table, rows):
     table.replace(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)), ["key"])
     table.replace(rows(("a", 6), (None, 7)), ["key"])
     table.replace(rows(("a", 8)), ["key"], covering=rows(("a", 0), ("b", 0)))
     assert values(table) == [4, 7, 8]
-    table.compact()
+    compact_output(spark, output_dir, table="example")
     assert values(table) == [4, 7, 8]
     assert all("version=4" in file for file in table.read().inputFiles())
 

@@ -13,7 +13,8 @@ from tests import plain_python
 EDGE_CASES = [
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "9007199254740993.0", "1e18", "1e19"),
     *("1.0000000000000000000000000000000000000001", "1e-400", "0e999", "1500e-2", "1550e-2", "1e308", "1e309", "inf"),
-    *("29-2-2024", "29-2-2100", "31-4-2026", "1-1-0001", "1-1-0000", "31-12-9999", "10-10-1582", " 1-1-2026", "0-1-2026"),
+    *("29-2-2024", "29-2-2100", "31-4-2026", "1-1-0001", "1-1-0000", "31-12-9999", "10-10-1582"),
+    *(" 1-1-2026", "0-1-2026"),
 ]
 
 

@@ -81,7 +81,8 @@ def test_a_large_lookup_deals_a_hot_key_out_over_tasks(spark, small_partitions_k
     small = Lookup.of(spark.range(4000).selectExpr("nullif(id, 0) AS key", "id + 1 AS found"))
     large = replace(small, entries=small.entries.hint("merge"), is_small=False, rows_per_task=50)
     joined = large.attach(rows, ["key"])
-    tasks = [row["task"] for row in rows_of(joined.selectExpr("key", "spark_partition_id() AS task")) if row["key"] is None]
+    placed = rows_of(joined.selectExpr("key", "spark_partition_id() AS task"))
+    tasks = [row["task"] for row in placed if row["key"] is None]
     assert small.is_small
     assert np.bincount(tasks).max() < len(tasks) / 3
     assert_same_rows(rows_of(joined), rows_of(small.attach(rows, ["key"])))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from claimsift.catalog import JOBS
-from claimsift.plans.sql import statements
+from claimsift.statements import statements
 from tests import odd_documents, odd_rows
 from tests.support import MODEL_TABLES, assert_same_rows, duckdb_tables, rows_of, sample_data, write_tables
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from claimsift.plans.sql import statement
+from claimsift.statements import statement
 from claimsift.streaming import jobs
 from tests import odd_rows, plain_python
 from tests.odd_documents import BILLING_FILES
@@ -44,7 +44,8 @@ def test_each_file_of_a_watched_folder_is_ingested_once(spark, tmp_path, output_
     folder = write_folder(tmp_path / "drop", files[::2])
     with stop_before_saving("file_ledger"):
         jobs.stream_ingest_files(spark, "unused", output_dir=output_dir, folder=folder)
-    write_folder(tmp_path / "drop", [{**file, "modified_at": file["modified_at"].replace(year=2020)} for file in files[1::2]])
+    years_old = [{**file, "modified_at": file["modified_at"].replace(year=2020)} for file in files[1::2]]
+    write_folder(tmp_path / "drop", years_old)
     ledger = jobs.stream_ingest_files(spark, "unused", output_dir=output_dir, folder=folder)
     assert_same_rows(rows_of(ledger), list(plain_python.stream_ingest_files({"billing_files": files})))
     assert_same_rows(saved("ingested_rows"), list(plain_python.ingest_billing_files({"billing_files": files})))

@@ -40,7 +40,8 @@ def test_clean_and_quarantined_rows_make_up_the_export(spark, small_data, output
     outputs = Outputs(spark, output_dir)
     quarantined = by(outputs.table("quarantined_extract").read(), "record_id")
     report = rows_of(outputs.table("validation_report").read())
-    assert sorted([*clean, *quarantined]) == sorted(row["record_id"] for row in stored_rows(small_data, "billing_extract"))
+    record_ids = [row["record_id"] for row in stored_rows(small_data, "billing_extract")]
+    assert sorted([*clean, *quarantined]) == sorted(record_ids)
     assert sum(row["n_bad"] for row in report) == sum(len(row["failed_checks"]) for row in quarantined.values()) > 0
 
 
