@@ -9,7 +9,7 @@ MAX_SAMPLE_SIZE = 2**MAX_DEPTH
 NODE_IDS_PER_TREE = 2 * MAX_SAMPLE_SIZE
 
 # Rows are scored in blocks whose bit sets fit the processor's cache.
-_BLOCK_ROWS = 2048
+_BLOCK_ROWS = 1024
 
 
 def expected_path_length(n_rows) -> np.ndarray:

@@ -21,6 +21,7 @@ from claimsift.operators.lookups import Lookup
 from claimsift.operators.profiling import value_counts
 from claimsift.operators.quantiles import OrderStatistics, grouped_quantiles
 from claimsift.operators.sampling import lot, lot_cutoff
+from claimsift.parallel import concurrently
 from claimsift.schema import CATEGORY_COLUMNS, MEASURE_COLUMNS
 from claimsift.scratch import materialize
 
@@ -197,22 +198,15 @@ def holdout_drift(rows: DataFrame, baseline_share: Fraction = Fraction(4, 5)) ->
 def drift_within(training: DataFrame, rows: DataFrame, stratum: str) -> DataFrame:
     """Compare each value of the column ``stratum`` that both sides have with a baseline of its own."""
     training, rows = (_with_numbers(side.where(f"{stratum} IS NOT NULL")) for side in (training, rows))
-    values = training.unpivot(stratum, list(MEASURE_COLUMNS), "column_name", "value")
-    edge_names = {f"edge_{edge_no}": decile for edge_no, decile in enumerate(DECILES)}
-    deciles = grouped_quantiles(values, [stratum, "column_name"], "value", edge_names)
-    edge_list = f"array({listed(f'round({name}, {DECIMALS})' for name in edge_names)})"
     edge_columns = {column: f"{column}_edges" for column in MEASURE_COLUMNS}
-    edges = Lookup.of(
-        with_columns(deciles, edges=edge_list)
-        .groupBy(stratum)
-        .agg(*named(**{name: f"max(edges) FILTER (WHERE column_name = '{c}')" for c, name in edge_columns.items()}))
-    )
+    edges = Lookup.of(_edges_by(training, stratum, edge_columns))
     others = [column for column in MONITORED_COLUMNS if column != stratum]
 
     def counts(side: DataFrame) -> DataFrame:
-        return count_bins(_binned(edges.attach(side, [stratum]), edge_columns), [stratum], others)
+        return materialize(count_bins(_binned(edges.attach(side, [stratum]), edge_columns), [stratum], others))
 
-    return compare_counts(counts(rows), materialize(counts(training)), [stratum]).where("reference_rows > 0")
+    batch, baseline = concurrently(rows.sparkSession, lambda: counts(rows), lambda: counts(training))
+    return compare_counts(batch, baseline, [stratum]).where("reference_rows > 0")
 
 
 def text_drift(training: DataFrame, rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -279,6 +273,17 @@ def _with_numbers(rows: DataFrame) -> DataFrame:
     return with_columns(rows, **{column: as_number(column, types[column]) for column in MEASURE_COLUMNS})
 
 
+def _edges_by(numbers: DataFrame, stratum: str, edge_columns: Mapping[str, str]) -> DataFrame:
+    """One row per stratum, with the decile edges of each numeric column as an array."""
+    by_column = listed(f"'{column}', {column}" for column in edge_columns)
+    values = numbers.selectExpr(stratum, f"explode(map({by_column})) AS (column_name, value)")
+    edge_names = {f"edge_{edge_no}": decile for edge_no, decile in enumerate(DECILES)}
+    deciles = grouped_quantiles(values, [stratum, "column_name"], "value", edge_names)
+    edge_list = f"array({listed(f'round({name}, {DECIMALS})' for name in edge_names)})"
+    arrays = {name: f"max(edges) FILTER (WHERE column_name = '{column}')" for column, name in edge_columns.items()}
+    return with_columns(deciles, edges=edge_list).groupBy(stratum).agg(*named(**arrays))
+
+
 def _edge_literals(edges: Mapping[str, list[float]]) -> dict[str, str]:
     return {column: f"CAST({literal(edges.get(column))} AS ARRAY<DOUBLE>)" for column in MEASURE_COLUMNS}
 

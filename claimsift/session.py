@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column operation costs more than small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full run generates more classes than the default 100, and would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

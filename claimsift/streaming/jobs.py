@@ -23,6 +23,9 @@ from claimsift.streaming.micro_batches import run_stream
 
 WINDOW_DAYS = 7
 
+# Rows are counted before the shuffle, so the state of the two counting streams is small on any cluster.
+STATE_PARTITIONS = 8
+
 # The tables of counts are small, and are folded together whenever this many micro-batches have added to them.
 MAX_VERSIONS = 30
 
@@ -127,7 +130,8 @@ def stream_drift_monitor(
             table.compact(MAX_VERSIONS)
 
     records = with_columns(stream_table(spark, data_dir, "billing_records", files_per_batch), day="date(received_at)")
-    run_stream(drift.count_bins(baseline.binned(records), ["day"]), save, outputs, "drift_monitor", every, "update")
+    counts_per_day = drift.count_bins(baseline.binned(records), ["day"])
+    run_stream(counts_per_day, save, outputs, "drift_monitor", every, STATE_PARTITIONS)
     return windows.read()
 
 
@@ -148,7 +152,7 @@ def stream_rule_alerts(
         alerts.compact(MAX_VERSIONS)
 
     hours = hourly_rule_hits(stream_table(spark, data_dir, "billing_records", files_per_batch))
-    run_stream(hours, save, outputs, "rule_alerts", every, "update")
+    run_stream(hours, save, outputs, "rule_alerts", every, STATE_PARTITIONS)
     return alerts.read()
 
 

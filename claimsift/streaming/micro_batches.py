@@ -1,11 +1,14 @@
 """Running a stream into output tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.sources.outputs import Outputs
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def run_stream(
     stream: DataFrame,
@@ -13,22 +16,36 @@ def run_stream(
     outputs: Outputs,
     name: str,
     every: str | None = None,
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Pass each micro-batch to ``save``: until all that has arrived is done, or for good, ``every`` so often.
 
     The stream's progress is kept with its outputs. After a stop, Spark repeats the unfinished micro-batch with
     the same rows and ``save`` gets the same label, so it must replace by key, or append ``once_as`` that label.
+
+    Give ``state_partitions`` for a stream that aggregates. ``save`` then gets the groups that changed.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
+    writer = (
+        stream.writeStream.outputMode("update" if state_partitions else "append")
         .foreachBatch(lambda rows, batch_no: save(rows, f"{name}-{batch_no}"))
         .option("checkpointLocation", (outputs.location / "_streams" / name).path)
         .trigger(**trigger)
-        .start()
     )
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream keeps the count that it starts with, and commits a state store for each in every micro-batch."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
