@@ -26,6 +26,7 @@ _OPTION_HELP = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and return the exit status."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimsift").setLevel(logging.INFO)

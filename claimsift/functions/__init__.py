@@ -2,5 +2,5 @@
 
 Every builder takes SQL text and returns SQL text, so results nest freely and work in ``selectExpr``,
 ``where`` and ``spark.sql`` alike. A wide expression reaches the JVM in one call this way, instead of
-one call per operator.
+one call per operator. ``frames`` applies such text to DataFrames.
 """

@@ -20,10 +20,12 @@ def fill(template: str, **values: str) -> str:
 
 
 def shown(value: str, missing: str = "N/A") -> str:
+    """The value as text, or ``missing`` if it is null."""
     return f"coalesce(string({value}), {literal(missing)})"
 
 
 def only_if(condition: str, text: str) -> str:
+    """The text where the condition holds, else null, which ``lines`` and ``paragraphs`` leave out."""
     return f"IF({condition}, {text}, NULL)"
 
 
@@ -38,6 +40,7 @@ def paragraphs(*parts: str) -> str:
 
 
 def comma_list(texts: str) -> str:
+    """An array of texts as "a, b", or "none"."""
     return f"IF(array_size({texts}) > 0, array_join({texts}, ', '), 'none')"
 
 

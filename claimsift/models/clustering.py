@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from claimsift.errors import InvalidInputError
-from claimsift.functions.sql import choose, listed, literal, named, with_columns, with_every_key
+from claimsift.functions.frames import named, with_columns, with_every_key
+from claimsift.functions.sql import choose, listed, literal
 from claimsift.models.blocks import PointBlocks
 from claimsift.models.kernels.centroids import (
     DISTANCES,

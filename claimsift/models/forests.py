@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.sql import choose, is_in, literal, named, with_columns
+from claimsift.functions.frames import named, with_columns
+from claimsift.functions.sql import choose, is_in, literal
 from claimsift.models.kernels import as_points
 from claimsift.models.kernels.trees import MAX_SAMPLE_SIZE, NODE_IDS_PER_TREE, Forest, grow_trees
 from claimsift.models.settings import TrainingSettings
@@ -74,6 +75,7 @@ class Forests:
         return rows.withColumn("raw", raw_scores("cluster_id", *self.features)).select("*", "raw.*").drop("raw")
 
     def less_offsets(self, raw: DataFrame) -> DataFrame:
+        """Turn the columns of ``with_raw_scores`` into those of ``score``."""
         score_b = f"raw_b - {literal(self.offsets[self.global_id])}"
         score_a = f"coalesce(raw_a - {choose('cluster_id', self.offsets)}, {score_b})"
         return with_columns(raw, score_a=score_a, score_b=score_b, used_fallback="raw_a IS NULL").drop("raw_a", "raw_b")

@@ -20,6 +20,7 @@ def as_points(columns) -> np.ndarray:
 
 
 def pack_block(matrix: np.ndarray) -> pa.RecordBatch:
+    """A matrix as a single compressed row."""
     height, width = matrix.shape
     compressed = pa.compress(matrix.tobytes(), asbytes=True)
     return pa.record_batch({"height": [height], "width": [width], "compressed": [compressed]})

@@ -64,6 +64,7 @@ class AnomalyModel:
 
     @cached_property
     def entries(self) -> list[Cluster]:
+        """The clusters table: a row per cluster, and the global one."""
         return sorted(Cluster(*row) for row in self._read(CLUSTERS_TABLE).selectExpr(*Cluster._fields).collect())
 
     @property
@@ -105,11 +106,13 @@ class AnomalyModel:
         return split_encodable(records, self.features)[1]
 
     def encode(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """record_id, the columns ``keep`` and the features of each scorable billing row."""
         self._load_together("entries", "encoder")
         scorable = split_encodable(records, self.features)[0]
         return self.encoder.encode(scorable, keep, with_rule_inputs(self.features))
 
     def assign(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Like ``encode``, with the nearest cluster_id and the distance to its centroid."""
         return with_nearest_cluster(self.encode(records, keep), self.centroids, self.features)
 
     def score(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from claimsift.errors import InvalidInputError
-from claimsift.functions.sql import listed, named, small_table
+from claimsift.functions.frames import named, small_table
+from claimsift.functions.sql import listed
 from claimsift.models.blocks import PointBlocks
 from claimsift.models.clustering import CENTROID_DECIMALS, Centroids, Clustering, fit_clusterings
 from claimsift.models.forests import GLOBAL_FOREST_ID, Forests, grow_forests
@@ -23,6 +24,8 @@ from claimsift.sources.outputs import VersionedFolder
 
 
 class ClusterChoice(NamedTuple):
+    """The best clustering found for one k."""
+
     k: int
     clustering: Clustering
     silhouette: float

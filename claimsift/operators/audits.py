@@ -4,8 +4,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from claimsift.functions.frames import named, with_columns
 from claimsift.functions.parsing import is_finite
-from claimsift.functions.sql import choose, is_in, literal, named, with_columns
+from claimsift.functions.sql import choose, is_in, literal
 from claimsift.operators.lookups import Lookup
 from claimsift.operators.quantiles import grouped_quantiles
 from claimsift.parallel import concurrently

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions import text
-from claimsift.functions.sql import literal, named, names_where, with_columns
+from claimsift.functions.frames import named, with_columns
+from claimsift.functions.sql import literal, names_where
 from claimsift.operators.registry import latest_entry, with_metrics
 from claimsift.sources.reports import CASE_LAYOUT, OVERVIEW_LAYOUT, TIER_2_LAYOUT, TRACKS_LAYOUT, report_parts
 

@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.sql import named, with_columns
+from claimsift.functions.frames import named, with_columns
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from claimsift.functions.frames import named, with_columns
 from claimsift.functions.parsing import finite
-from claimsift.functions.sql import listed, named, record, with_columns
+from claimsift.functions.sql import listed, record
 from claimsift.operators.lookups import Lookup
 from claimsift.schema import BILLING_COLUMNS, CHARGE, CLAIM_KEY, PAYMENT
 
@@ -96,6 +97,7 @@ def merge_claim_states(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def current_claims(states: DataFrame) -> DataFrame:
+    """Rows of ``claim_states`` as flat columns."""
     return states.select(
         *CLAIM_KEY,
         *(f"latest.{column}" for column in ("record_id", "batch_date", "claim_status", CHARGE, PAYMENT)),

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from claimsift.functions.frames import named, with_columns
 from claimsift.functions.parsing import parse_id
-from claimsift.functions.sql import named, with_columns
 from claimsift.operators.lookups import Lookup
 from claimsift.schema import BILLING_COLUMNS, DATE_COLUMNS, FREE_TEXT_COLUMNS, ID_COLUMNS, MEASURE_COLUMNS
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from claimsift.functions import text
-from claimsift.functions.sql import literal, named, record, with_columns
+from claimsift.functions.frames import named, with_columns
+from claimsift.functions.sql import literal, record
 from claimsift.operators.briefs import case_text
 from claimsift.operators.lookups import Lookup
 from claimsift.operators.run_summaries import with_digest

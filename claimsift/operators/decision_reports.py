@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from claimsift.functions import text
-from claimsift.functions.sql import literal, record, with_columns
+from claimsift.functions.frames import with_columns
+from claimsift.functions.sql import literal, record
 from claimsift.operators.briefs import with_briefs
 from claimsift.operators.decisions import FEEDBACK_KINDS, LIST_SIZES, latest_replies, with_decisions
 

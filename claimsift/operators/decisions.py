@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from claimsift.functions.sql import choose, is_in, listed, literal, named, record, with_columns
+from claimsift.functions.frames import named, with_columns
+from claimsift.functions.sql import choose, is_in, listed, literal, record
 from claimsift.operators.lookups import Lookup
 from claimsift.operators.ordering import latest_per
 from claimsift.sources.strict_json import ANY_VALUE, STRING, STRING_OR_DIGITS, with_json_fields

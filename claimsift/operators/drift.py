@@ -1,156 +1,29 @@
-"""Distribution drift: Jensen-Shannon distance and population stability index against a baseline.
+"""Looking at drift from several sides: per batch, per stratum, per bin, in free text, and within the training data."""
 
-Both sides are reduced to bin counts, rows of column_name, bin and n_rows, in one pass for all columns. A
-numeric value's bin is its baseline decile and a categorical value is its own bin. Rows without a usable
-value are counted under a null bin, so each column's counts add up to the number of rows.
-"""
-
-from __future__ import annotations
-
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from claimsift.functions import text
-from claimsift.functions.parsing import as_number
-from claimsift.functions.sql import choose, is_in, listed, literal, named, names_where, record, with_columns
-from claimsift.operators import sketches
+from claimsift.functions.frames import named, with_columns
+from claimsift.functions.sql import choose, listed, literal, names_where
+from claimsift.operators.divergence import IS_NUMERIC, N_BINS, compare_counts
+from claimsift.operators.drift_baseline import (
+    MONITORED_COLUMNS,
+    Baseline,
+    bin_of,
+    count_bins,
+    edges_by,
+    with_bins,
+    with_numbers,
+)
 from claimsift.operators.lookups import Lookup
-from claimsift.operators.profiling import value_counts
-from claimsift.operators.quantiles import OrderStatistics, grouped_quantiles
-from claimsift.operators.sampling import lot, lot_cutoff
+from claimsift.operators.quantiles import OrderStatistics
 from claimsift.parallel import concurrently
-from claimsift.schema import CATEGORY_COLUMNS, MEASURE_COLUMNS
+from claimsift.schema import MEASURE_COLUMNS
 from claimsift.scratch import materialize
 
-MONITORED_COLUMNS = (*MEASURE_COLUMNS, *CATEGORY_COLUMNS)
-
-N_BINS = 10
-DECILES = [Fraction(edge_no, N_BINS) for edge_no in range(N_BINS + 1)]
-DECIMALS = 6
-
-# Added to every count, so that an empty bin has a logarithm.
-EPSILON = 1e-10
-
-# The scores from which drift is moderate and significant.
-JSD_LIMITS = (0.05, 0.10)
-PSI_LIMITS = (0.10, 0.20)
-
-IS_NUMERIC = is_in("column_name", MEASURE_COLUMNS)
-COLUMN_TYPE = f"IF({IS_NUMERIC}, 'numeric', 'categorical')"
-
-_BIN_LIST = "sort_array(collect_list(struct(in_baseline, in_batch, n_bins)) FILTER (WHERE has_value))"
-
-
-@dataclass(frozen=True)
-class Baseline:
-    """What the training data looked like: its bin counts, and the edges of each numeric column with values."""
-
-    counts: DataFrame
-    edges: Mapping[str, list[float]]
-
-    @classmethod
-    def fit(cls, rows: DataFrame) -> Baseline:
-        numbers = _with_numbers(rows)
-        deciles = OrderStatistics.of_columns(numbers, MEASURE_COLUMNS).quantiles(DECILES)
-        edges = {column: [round(edge, DECIMALS) for edge in values] for column, values in deciles.items()}
-        return cls(count_bins(_binned(numbers, _edge_literals(edges))), edges)
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> Baseline:
-        edges = table.where(f"{IS_NUMERIC} AND bin IS NOT NULL").select("column_name", "bin_edges")
-        return cls(table.drop("bin_edges"), dict(edges.collect()))
-
-    def to_table(self) -> DataFrame:
-        return with_columns(self.counts, bin_edges=f"CAST({choose('column_name', self.edges, [])} AS ARRAY<DOUBLE>)")
-
-    def binned(self, rows: DataFrame) -> DataFrame:
-        """``rows``, a table or a stream, with each numeric column replaced by its bin."""
-        return _binned(_with_numbers(rows), _edge_literals(self.edges))
-
-    def check(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """The drift of every monitored column in each group of ``rows``; see ``compare_counts``."""
-        return compare_counts(count_bins(self.binned(rows), keys), self.counts, keys)
-
-    def describe(self) -> DataFrame:
-        """One row per monitored column, with its edges or categories and their counts as lists."""
-        columns = self.to_table().groupBy("column_name", "bin_edges").agg(
-            *named(
-                reference_rows="sum(n_rows)",
-                n_values="sum(IF(bin IS NULL, 0, n_rows))",
-                bins="sort_array(collect_list(struct(bin, n_rows)) FILTER (WHERE bin IS NOT NULL))",
-            )
-        )
-        deciles = f"transform(sequence(0, {N_BINS - 1}), n -> coalesce(map_from_entries(bins)[string(n)], 0))"
-        return columns.select(
-            "column_name",
-            *named(col_type=COLUMN_TYPE),
-            "reference_rows",
-            "n_values",
-            "bin_edges",
-            *named(
-                categories=f"IF({IS_NUMERIC}, array(), bins.bin)",
-                bin_counts=f"IF(size(bin_edges) > 0, {deciles}, bins.n_rows)",
-            ),
-        )
-
-
-def count_bins(binned: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = MONITORED_COLUMNS) -> DataFrame:
-    return value_counts(binned, columns, keys).withColumnRenamed("category", "bin")
-
-
-def compare_counts(batch: DataFrame, baseline: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group ``keys`` and column_name: both scores, their severities, and the row and bin counts.
-
-    ``baseline`` should be stored, as it is read twice. If it has some of the keys too, every group is compared
-    with its own baseline. Scores are null where a side has no values.
-
-    A bin's part in a score depends only on its two counts, so bins with the same counts are handled as one.
-    That shrinks even free text to a short list per group, since n rows have fewer than sqrt(2n) different
-    counts, and baseline values are never paired with the groups that lack them.
-    """
-    column = [*(key for key in keys if key in baseline.columns), "column_name"]
-    baseline = baseline.withColumnRenamed("n_rows", "in_baseline")
-    matched = batch.withColumnRenamed("n_rows", "in_batch").join(baseline, [*column, "bin"], "left")
-    baseline_side = _bins_by_counts(with_columns(baseline, in_batch="0L"), column).agg(
-        *named(
-            reference_rows="sum(n_bins * in_baseline)",
-            baseline_total="sum(n_bins * in_baseline) FILTER (WHERE has_value)",
-            known_categories="sum(n_bins) FILTER (WHERE has_value)",
-            baseline_bins=_BIN_LIST,
-        )
-    )
-    batch_side = _bins_by_counts(matched.fillna({"in_baseline": 0}), [*keys, "column_name"]).agg(
-        *named(
-            batch_rows="sum(n_bins * in_batch)",
-            batch_total="sum(n_bins * in_batch) FILTER (WHERE has_value)",
-            new_categories="sum(IF(has_value AND in_baseline = 0, n_bins, 0))",
-            batch_bins=_BIN_LIST,
-        )
-    )
-    n_categories = f"IF({IS_NUMERIC}, {N_BINS}, coalesce(known_categories, 0) + new_categories)"
-    sums = _with_sums_over_bins(with_columns(batch_side.join(baseline_side, column, "left"), n_categories=n_categories))
-    # Rounding can leave a sum just below zero.
-    jsd, psi = "sqrt(IF(divergence < 0, 0, divergence))", "IF(psi < 0, 0, psi)"
-    return sums.select(
-        *keys,
-        "column_name",
-        *named(
-            col_type=COLUMN_TYPE,
-            reference_rows="coalesce(reference_rows, 0)",
-            batch_rows="batch_rows",
-            n_categories="n_categories",
-            new_categories="new_categories",
-            jsd_score=f"round({jsd}, {DECIMALS})",
-            psi_score=f"round({psi}, {DECIMALS})",
-            drifted=f"({jsd} >= {JSD_LIMITS[0]}) IS TRUE",
-            severity=_severity(jsd, JSD_LIMITS),
-            psi_severity=_severity(psi, PSI_LIMITS),
-        ),
-    )
-
 
 def batch_verdicts(scores: DataFrame) -> DataFrame:
     """One row per batch_date of ``Baseline.check``, naming the columns that drifted."""
@@ -197,13 +70,13 @@ def holdout_drift(rows: DataFrame, baseline_share: Fraction = Fraction(4, 5)) ->
 
 def drift_within(training: DataFrame, rows: DataFrame, stratum: str) -> DataFrame:
     """Compare each value of the column ``stratum`` that both sides have with a baseline of its own."""
-    training, rows = (_with_numbers(side.where(f"{stratum} IS NOT NULL")) for side in (training, rows))
+    training, rows = (with_numbers(side.where(f"{stratum} IS NOT NULL")) for side in (training, rows))
     edge_columns = {column: f"{column}_edges" for column in MEASURE_COLUMNS}
-    edges = Lookup.of(_edges_by(training, stratum, edge_columns))
+    edges = Lookup.of(edges_by(training, stratum, edge_columns))
     others = [column for column in MONITORED_COLUMNS if column != stratum]
 
     def counts(side: DataFrame) -> DataFrame:
-        return materialize(count_bins(_binned(edges.attach(side, [stratum]), edge_columns), [stratum], others))
+        return materialize(count_bins(with_bins(edges.attach(side, [stratum]), edge_columns), [stratum], others))
 
     batch, baseline = concurrently(rows.sparkSession, lambda: counts(rows), lambda: counts(training))
     return compare_counts(batch, baseline, [stratum]).where("reference_rows > 0")
@@ -219,9 +92,9 @@ def bin_comparison(rows: DataFrame, baseline: Baseline) -> DataFrame:
 
     The outer edges are widened to the batch's extremes, as the outer bins are open-ended.
     """
-    values = _with_numbers(rows).unpivot("batch_date", list(MEASURE_COLUMNS), "column_name", "value")
+    values = with_numbers(rows).unpivot("batch_date", list(MEASURE_COLUMNS), "column_name", "value")
     edges = f"CAST({choose('column_name', baseline.edges)} AS ARRAY<DOUBLE>)"
-    bins = with_columns(with_columns(values, edges=edges), bin=_bin_of("value", "edges"), n_rows="1")
+    bins = with_columns(with_columns(values, edges=edges), bin=bin_of("value", "edges"), n_rows="1")
     counts = f"array({listed(f'sum(IF(bin = {literal(str(bin_no))}, n_rows, 0))' for bin_no in range(N_BINS))})"
     batches = bins.groupBy("batch_date", "column_name").agg(*named(counts=counts, low="min(value)", high="max(value)"))
     expected = baseline.counts.where(f"{IS_NUMERIC} AND bin IS NOT NULL").groupBy("column_name")
@@ -237,100 +110,3 @@ def bin_comparison(rows: DataFrame, baseline: Baseline) -> DataFrame:
         ),
         "batch_count",
     )
-
-
-def estimated_edges(rows: DataFrame) -> DataFrame:
-    """The decile edges of each numeric column from a sketch: one pass, where exact edges take two or more."""
-    values = _with_numbers(rows).unpivot([], list(MEASURE_COLUMNS), "column_name", "value")
-    edges = f"array({listed(sketches.estimate(float(decile)) for decile in DECILES)})"
-    sketched = sketches.sketch_values(values, ["column_name"])
-    estimated = sketched.selectExpr("*", f"posexplode({edges}) AS (edge_no, edge)")
-    return estimated.select("column_name", "edge_no", "n_values", "edge")
-
-
-def baseline_sample(rows: DataFrame, size: int = 2000, seed: int = 42) -> DataFrame:
-    """A uniform sample of exactly ``size`` values of each numeric column, or all of them if there are fewer."""
-    numbers = _with_numbers(rows)
-    populations = numbers.agg(*named(**{column: f"count({column})" for column in MEASURE_COLUMNS})).first().asDict()
-    values = numbers.unpivot("record_id", list(MEASURE_COLUMNS), "column_name", "sample_value")
-    lucky = with_columns(values, lot=lot(seed, "column_name")).where(
-        f"lot < {lot_cutoff('column_name', populations, size)} AND sample_value IS NOT NULL"
-    )
-    ranked = with_columns(lucky, place="row_number() OVER (PARTITION BY column_name ORDER BY lot, record_id)")
-    return ranked.where(f"place <= {size}").select(
-        "column_name",
-        *named(
-            draw_no="row_number() OVER (PARTITION BY column_name ORDER BY record_id)",
-            population_rows=f"bigint({choose('column_name', populations)})",
-        ),
-        "record_id",
-        "sample_value",
-    )
-
-
-def _with_numbers(rows: DataFrame) -> DataFrame:
-    types = dict(rows.dtypes)
-    return with_columns(rows, **{column: as_number(column, types[column]) for column in MEASURE_COLUMNS})
-
-
-def _edges_by(numbers: DataFrame, stratum: str, edge_columns: Mapping[str, str]) -> DataFrame:
-    """One row per stratum, with the decile edges of each numeric column as an array."""
-    by_column = listed(f"'{column}', {column}" for column in edge_columns)
-    values = numbers.selectExpr(stratum, f"explode(map({by_column})) AS (column_name, value)")
-    edge_names = {f"edge_{edge_no}": decile for edge_no, decile in enumerate(DECILES)}
-    deciles = grouped_quantiles(values, [stratum, "column_name"], "value", edge_names)
-    edge_list = f"array({listed(f'round({name}, {DECIMALS})' for name in edge_names)})"
-    arrays = {name: f"max(edges) FILTER (WHERE column_name = '{column}')" for column, name in edge_columns.items()}
-    return with_columns(deciles, edges=edge_list).groupBy(stratum).agg(*named(**arrays))
-
-
-def _edge_literals(edges: Mapping[str, list[float]]) -> dict[str, str]:
-    return {column: f"CAST({literal(edges.get(column))} AS ARRAY<DOUBLE>)" for column in MEASURE_COLUMNS}
-
-
-def _bin_of(value: str, edges: str) -> str:
-    """How many inner edges are at or below the value. Unlike ``Bucketizer``, this allows equal edges."""
-    last = N_BINS - 1
-    below = " ".join(f"WHEN {value} < {edges}[{bin_no + 1}] THEN '{bin_no}'" for bin_no in range(last))
-    return f"CASE {below} WHEN {value} >= {edges}[{last}] THEN '{last}' END"
-
-
-def _binned(numbers: DataFrame, edges: Mapping[str, str]) -> DataFrame:
-    return with_columns(numbers, **{column: _bin_of(column, edges[column]) for column in edges})
-
-
-def _bins_by_counts(bins: DataFrame, group: Sequence[str]) -> GroupedData:
-    alike = bins.groupBy(*group, *named(has_value="bin IS NOT NULL"), "in_baseline", "in_batch")
-    return alike.agg(*named(n_bins="count(*)")).groupBy(*group)
-
-
-def _with_sums_over_bins(sides: DataFrame) -> DataFrame:
-    """Add the Jensen-Shannon ``divergence`` and ``psi``.
-
-    All bins are first counted as empty in the batch. Those in which it has rows are then taken out again, by a
-    negative n_bins, and put in with their true counts.
-    """
-
-    def share(count: str, total: str) -> str:
-        return f"({count} + {EPSILON}D) / ({total} + {EPSILON}D * n_categories)"
-
-    unknown = record(in_baseline="0L", in_batch="0L", n_bins="n_categories - known_categories")
-    taken_out = record(in_baseline="b.in_baseline", in_batch="0L", n_bins="-b.n_bins")
-    bins = f"concat(baseline_bins, array({unknown}), transform(batch_bins, b -> {taken_out}), batch_bins)"
-    q = share("b.in_batch", "batch_total")
-    # For the PSI of categories it is the batch's shares that are smoothed, not its counts.
-    psi_q = f"IF({IS_NUMERIC}, {q}, {share('b.in_batch / batch_total', '1')})"
-    shares = record(p=share("b.in_baseline", "baseline_total"), q=q, psi_q=psi_q, n_bins="b.n_bins")
-    terms = {
-        "divergence": "(b.p * log2(2 * b.p / (b.p + b.q)) + b.q * log2(2 * b.q / (b.p + b.q))) / 2",
-        "psi": "(b.psi_q - b.p) * ln(b.psi_q / b.p)",
-    }
-    return with_columns(
-        with_columns(sides, shares=f"transform({bins}, b -> {shares})"),
-        **{name: f"aggregate(shares, 0D, (total, b) -> total + b.n_bins * {term})" for name, term in terms.items()},
-    )
-
-
-def _severity(score: str, limits: tuple[float, float]) -> str:
-    moderate, significant = limits
-    return f"IF({score} >= {significant}, 'significant', IF({score} >= {moderate}, 'moderate', 'none'))"

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from claimsift.functions.sql import named, with_columns
-from claimsift.operators.drift import PSI_LIMITS
+from claimsift.functions.frames import named, with_columns
+from claimsift.operators.divergence import PSI_LIMITS
 from claimsift.operators.lookups import join_null_safe
 from claimsift.operators.ordering import running_total
 
@@ -25,6 +25,7 @@ def history_rows(batch_scores: DataFrame) -> DataFrame:
 
 
 def not_yet_in(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows that no row of the history equals in all columns."""
     return join_null_safe(rows, history, rows.columns, "left_anti")
 
 

@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from claimsift.functions.sql import named, with_columns, with_every_key
+from claimsift.functions.frames import named, with_columns, with_every_key
 from claimsift.operators.tiers import Thresholds, scores_by_track, tier_counts
 from claimsift.parallel import concurrently
 from claimsift.schema import CHARGE, PAYMENT, RULES, TIERS, TRACK_SCORES

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.frames import named, with_columns
 from claimsift.functions.parsing import is_finite
-from claimsift.functions.sql import choose, flag, is_in, literal, named, names_where, with_columns
+from claimsift.functions.sql import choose, flag, is_in, literal, names_where
 from claimsift.operators.lookups import Lookup
 from claimsift.operators.profiling import value_counts, value_shares
 from claimsift.schema import ALLOWED_VALUES, CHARGE, PAYMENT, require_columns
@@ -35,6 +36,7 @@ STATUS_FLAGS = {
 
 
 def source_columns(features: Sequence[str]) -> list[str]:
+    """The billing columns that the given features are made from."""
     return list(dict.fromkeys(FEATURE_SOURCES[feature] for feature in features))
 
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from claimsift.functions.sql import named
+from claimsift.functions.frames import named
 from claimsift.operators.cleaning import fill_from_modes, most_frequent, typed_rows
 from claimsift.operators.lookups import Lookup
 from claimsift.operators.validation import check_names, check_rows, invalid_rows
@@ -22,6 +22,7 @@ class FileIntake:
     ledger: DataFrame
 
     def failing_rows(self) -> DataFrame:
+        """Which rows got their files rejected, and by which checks."""
         return invalid_rows(self.lines, ROW_KEY)
 
     def clean_rows(self) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.sql import named, with_columns
+from claimsift.functions.frames import named, with_columns
 from claimsift.parallel import MEGABYTE
 from claimsift.scratch import materialize, scratch_location
 
@@ -29,6 +29,7 @@ class Lookup:
 
     @classmethod
     def of(cls, entries: DataFrame) -> Lookup:
+        """Compute and store ``entries`` now, and measure them."""
         location = scratch_location(entries.sparkSession)
         # Stored without compression, so that the size on disk tells the size in memory.
         stored = materialize(entries, location, **{"compression": "none", "parquet.enable.dictionary": "false"})

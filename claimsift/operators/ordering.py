@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.functions.sql import with_columns
+from claimsift.functions.frames import with_columns
 from claimsift.operators.lookups import join_null_safe
 from claimsift.scratch import materialize
 

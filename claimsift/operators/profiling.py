@@ -6,8 +6,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.frames import named, one_row_each, with_columns
 from claimsift.functions.parsing import finite, parse_date, parse_number
-from claimsift.functions.sql import literal, named, one_row_each, record, with_columns
+from claimsift.functions.sql import literal, record
 from claimsift.operators.quantiles import OrderStatistics
 from claimsift.schema import DATE_COLUMNS
 from claimsift.scratch import materialize

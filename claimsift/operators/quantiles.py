@@ -16,7 +16,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from claimsift.functions.sql import listed, literal, named, with_columns
+from claimsift.functions.frames import named, with_columns
+from claimsift.functions.sql import listed, literal
 from claimsift.operators.lookups import join_null_safe
 
 CELLS_PER_DOUBLING = 64

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.sql import named, with_columns
+from claimsift.functions.frames import named, with_columns
 from claimsift.sources.strict_json import INTEGER, NUMBER, map_of, with_json_fields
 
 _METRICS_LAYOUT = {
@@ -27,6 +27,7 @@ def find_entry_id(registry: DataFrame, trained_at: datetime, notes: str) -> tupl
 
 
 def new_entry(spark, entry_id: int, trained_at: datetime, metrics: str, notes: str, artifact_dir: str) -> DataFrame:
+    """The one row to append to the registry."""
     return spark.range(entry_id, entry_id + 1, numPartitions=1).select(
         F.col("id").alias("entry_id"),
         F.lit(version_name(trained_at)).alias("model_version"),

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.sql import named
+from claimsift.functions.frames import named
 from claimsift.operators.ordering import number_rows
 from claimsift.scratch import materialize
 from claimsift.sources.reports import TIER_KEYS, current_reports, read_reports, report_parts

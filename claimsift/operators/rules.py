@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from claimsift.functions.frames import named, with_columns
 from claimsift.functions.parsing import finite
-from claimsift.functions.sql import flag, named, with_columns
+from claimsift.functions.sql import flag
 from claimsift.operators.features import STATUS_FLAGS
 from claimsift.operators.lookups import Lookup
 from claimsift.schema import CHARGE, PAYMENT, RULES

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from claimsift.functions import text
-from claimsift.functions.sql import listed, named, record, with_columns
+from claimsift.functions.frames import named, with_columns
+from claimsift.functions.sql import listed, record
 from claimsift.operators.triage import ranked_rule_hits
 from claimsift.schema import CHARGE, FLAGS, PAYMENT, RULES, TIERS
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from claimsift.functions.sql import named
+from claimsift.functions.frames import named
 
 # With this size a sketch takes about 200 kB and is off by less than 0.04% in rank, at 99% confidence.
 SKETCH_SIZE = 8192

@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from claimsift.errors import InvalidInputError
-from claimsift.functions.sql import flag, literal, named, one_row_each, record, with_columns
+from claimsift.functions.frames import named, one_row_each, with_columns
+from claimsift.functions.sql import flag, literal, record
 from claimsift.operators import sketches
 from claimsift.operators.quantiles import OrderStatistics, exact_fraction
 from claimsift.operators.rules import apply_rules
@@ -33,6 +34,7 @@ class Thresholds(NamedTuple):
 
     @classmethod
     def fit_several(cls, scored: DataFrame, percentiles: Sequence[float]) -> list[Thresholds]:
+        """Thresholds at exact percentiles of the scores. All percentiles share the same passes."""
         if not all(0 <= percentile <= 100 for percentile in percentiles):
             raise InvalidInputError(f"Percentiles lie between 0 and 100, got {list(percentiles)}")
         scores = OrderStatistics.of_columns(scored, TRACK_SCORES.values())
@@ -54,6 +56,7 @@ def with_score_flags(scored: DataFrame, threshold_a: str, threshold_b: str) -> D
 
 
 def with_tier(flagged: DataFrame) -> DataFrame:
+    """Add the tier: how many of the three flags are raised."""
     return with_columns(flagged, tier=" + ".join(FLAGS))
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.sql import listed, literal, named, names_where
+from claimsift.functions.frames import named
+from claimsift.functions.sql import listed, literal, names_where
 from claimsift.operators.ordering import number_rows, top_per
 from claimsift.operators.rules import PAYMENT_RULES
 from claimsift.schema import CHARGE, IDENTITY_COLUMNS, PAYMENT, RULE_LABELS, RULES

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from claimsift.errors import InvalidInputError
+from claimsift.functions.frames import computed_once, named, with_columns
 from claimsift.functions.parsing import as_number, parse_date
-from claimsift.functions.sql import computed_once, is_in, literal, named, names_where, with_columns
+from claimsift.functions.sql import is_in, literal, names_where
 from claimsift.operators.ordering import top_per
 from claimsift.schema import (
     ALLOWED_VALUES,
@@ -77,6 +78,7 @@ def check_names(failures: str = "failures") -> str:
 
 
 def row_verdicts(rows: DataFrame) -> DataFrame:
+    """Per record_id, its failed_checks and whether it is_valid."""
     return check_rows(rows).select("record_id", *named(failed_checks=check_names(), is_valid="failures = 0"))
 
 

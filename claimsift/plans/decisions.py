@@ -103,6 +103,7 @@ def build_decision_reports(
 def request_and_log(
     prompts: DataFrame, model: chat.ChatModel | None, outputs: Outputs, parallel_requests: int
 ) -> DataFrame:
+    """Ask about the runs that have no answer in the reply log yet, and return the new log rows."""
     reply_log = outputs.table("decision_replies")
     if reply_log.exists():
         answered = reply_log.read().where("reply_text != ''").select("run_id").distinct()
@@ -111,6 +112,7 @@ def request_and_log(
 
 
 def decide_reports(files: DataFrame, replies: DataFrame, tier_sizes: Mapping, outputs: Outputs) -> DataFrame:
+    """Save the decision on each report among ``files``, and return the summaries. Each file is parsed once."""
     briefed = materialize(decision_reports.briefed_reports(parse_report_files(files, briefs.BRIEFED_PARTS), tier_sizes))
 
     def save_decisions() -> DataFrame:

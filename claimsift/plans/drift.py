@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.errors import NotFoundError
 from claimsift.operators import drift, drift_history
-from claimsift.operators.drift import Baseline
+from claimsift.operators.drift_baseline import Baseline, baseline_sample, estimated_edges
 from claimsift.parallel import concurrently
 from claimsift.schema import FREE_TEXT_COLUMNS
 from claimsift.scratch import materialize
@@ -104,15 +104,19 @@ def drift_episodes(spark: SparkSession, data_dir: str, *, min_points: int = 3) -
 
 def approx_drift_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, in one pass over all daily batches, the decile edges for a new baseline."""
-    return drift.estimated_edges(read_batches(spark, data_dir))
+    return estimated_edges(read_batches(spark, data_dir))
 
 
-def sample_drift_baseline(spark: SparkSession, data_dir: str, *, size: int = 2000, seed: int = 42) -> DataFrame:
-    """Draw a repeatable sample of each numeric training column, to plot beside the baseline's bins."""
-    return drift.baseline_sample(read_table(spark, data_dir, "billing_extract"), size, seed)
+def sample_drift_baseline(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, size: int = 2000, seed: int = 42
+) -> DataFrame:
+    """Draw a repeatable sample of each numeric training column, and keep it as drift_baseline_sample."""
+    sample = baseline_sample(read_table(spark, data_dir, "billing_extract"), size, seed)
+    return Outputs(spark, output_dir).table("drift_baseline_sample").overwrite(sample)
 
 
 def save_baseline(training: DataFrame, outputs: Outputs) -> Baseline:
+    """Fit a baseline, save it, and return it backed by the saved counts."""
     fitted = Baseline.fit(training)
     return Baseline(outputs.table("drift_baseline").overwrite(fitted.to_table()).drop("bin_edges"), fitted.edges)
 
@@ -132,12 +136,14 @@ def ensure_baseline(data_dir: str, outputs: Outputs) -> Baseline:
 
 
 def check_and_log(records: DataFrame, baseline: Baseline, outputs: Outputs) -> DataFrame:
+    """The drift scores of each batch, which are also added to the history."""
     scores = materialize(baseline.check(records, ["batch_date"]))
     extend_history(drift_history.history_rows(scores), outputs)
     return scores
 
 
 def extend_history(rows: DataFrame, outputs: Outputs) -> None:
+    """Append those of ``rows`` that the history doesn't hold yet."""
     table = outputs.table("drift_log")
     table.append(drift_history.not_yet_in(read_history(outputs), rows) if table.exists() else rows)
 

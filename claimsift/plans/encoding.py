@@ -17,6 +17,8 @@ from claimsift.sources.tables import read_batches, read_table
 
 
 class TrainingFeatures(NamedTuple):
+    """The saved feature rows, and the frequencies that they were encoded with."""
+
     rows: DataFrame
     frequencies: DataFrame
 
@@ -75,6 +77,7 @@ def features_of_extract(spark: SparkSession, data_dir: str, outputs: Outputs, na
 
 
 def encode_for_training(clean: DataFrame, outputs: Outputs, names: Sequence[str]) -> TrainingFeatures:
+    """Learn the frequencies of the encodable rows, and save them, the features and the other rows."""
     encodable, others = features.split_encodable(clean, names)
 
     def save_features() -> TrainingFeatures:

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.functions.sql import with_columns
+from claimsift.functions.frames import with_columns
 from claimsift.models.model import AnomalyModel, with_rule_inputs
 from claimsift.models.settings import DEFAULT_SETTINGS, TrainingSettings
 from claimsift.operators import briefs, drift

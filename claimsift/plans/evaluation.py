@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.functions.sql import small_table
+from claimsift.functions.frames import small_table
 from claimsift.operators import evaluation, registry, tiers
 from claimsift.operators.rules import apply_rules
 from claimsift.operators.tiers import DEFAULT_PERCENTILE, Thresholds
@@ -14,7 +14,9 @@ from claimsift.schema import FLAGS, RULES
 from claimsift.sources.outputs import Outputs
 from claimsift.sources.tables import read_table
 
+# The time of a registration identifies it, so the default is a fixed slot and not the clock. Pass each run's own.
 SCHEDULED_RUN_AT = datetime(2026, 4, 1, 6)
+
 CONTAMINATION_PERMILLES = (1, 5, 10, 20, 50, 100)
 
 
@@ -135,6 +137,7 @@ def registry_versions(
 
 
 def tiered_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved predictions with their rules, flags and tiers."""
     return tiers.tier_predictions(read_table(spark, data_dir, "past_predictions"))[0]
 
 
@@ -161,6 +164,7 @@ def ensure_registry(data_dir: str, outputs: Outputs) -> None:
 
 
 def register(outputs: Outputs, trained_at: datetime, metrics: str, notes: str, artifact_dir: str) -> int:
+    """Append an entry to the saved registry unless it is there already, and return its entry_id."""
     table = outputs.table("model_registry")
     entry_id, is_registered = registry.find_entry_id(table.read(), trained_at, notes)
     if not is_registered:

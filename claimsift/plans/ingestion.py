@@ -66,6 +66,7 @@ def ingest_billing_extract(spark: SparkSession, data_dir: str, *, output_dir: st
 
 
 def clean_extract(extract: DataFrame, outputs: Outputs) -> DataFrame:
+    """Save the clean rows, the quarantine and the validation report, and return the clean rows."""
     validation.require_billing_rows(extract)
     checked = validation.check_rows(extract)
 
@@ -80,6 +81,7 @@ def clean_extract(extract: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
+    """The rows of ``check_rows`` that pass, typed but with their gaps still open."""
     return typed_rows(checked.where("failures = 0"), ["record_id"])
 
 

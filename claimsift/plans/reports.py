@@ -9,7 +9,8 @@ from pathlib import PurePath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.functions.sql import listed, with_columns
+from claimsift.functions.frames import with_columns
+from claimsift.functions.sql import listed
 from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
 from claimsift.operators import daily_reports, registry, report_history, run_summaries
 from claimsift.operators.cleaning import fill_with_group_modes
@@ -79,6 +80,7 @@ def report_model_health(spark: SparkSession, data_dir: str, *, folder: str | Non
 
 
 def saved_reports(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    """The file table of saved reports."""
     return read_folder(spark, folder) if folder else read_documents(spark, data_dir, "report_files")
 
 

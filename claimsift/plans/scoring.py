@@ -10,7 +10,7 @@ from datetime import date
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.functions.sql import small_table
+from claimsift.functions.frames import small_table
 from claimsift.models import clustering, silhouette
 from claimsift.models.blocks import PointBlocks
 from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
@@ -104,10 +104,12 @@ def approx_cluster_silhouette(
 
 
 def quarantine(records: DataFrame, model: AnomalyModel, outputs: Outputs) -> DataFrame:
+    """Save the rows of these batches that the model can't score, with the reasons, and return them."""
     return outputs.table("unscorable_rows").replace(model.unscorable(records), ["batch_date"], records)
 
 
 def save_scored_rows(tiered: DataFrame, drift_scores: DataFrame, outputs: Outputs) -> DataFrame:
+    """Mark each row with its batch's drift verdict, save the rows by batch, and return them."""
     verdicts = Lookup.of(drift.batch_verdicts(drift_scores).selectExpr("batch_date", "overall_drift AS batch_drifted"))
     if n_drifted := verdicts.entries.where("batch_drifted").count():
         log.warning("%d batches have drifted from the training data; their scores may be unreliable", n_drifted)

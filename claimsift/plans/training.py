@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.functions.sql import small_table
+from claimsift.functions.frames import small_table
 from claimsift.models import clustering, forests
 from claimsift.models.blocks import PointBlocks
 from claimsift.models.model import AnomalyModel, tier_batches, with_rule_inputs
@@ -129,6 +129,7 @@ def retrain_and_compare_tiers(
 
 
 def train_model(features: TrainingFeatures, settings: TrainingSettings, outputs: Outputs) -> DataFrame:
+    """Choose the clusters, train the forests, save the model, and return the saved predictions."""
     chosen = rank_cluster_counts(features.rows, settings)[0].clustering
     centroids = dict(enumerate(chosen.centroids.tolist()))
     assigned = clustering.with_nearest_cluster(features.rows, centroids, settings.features).drop("distance")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.functions.sql import with_columns
+from claimsift.functions.frames import with_columns
 from claimsift.operators import run_summaries, triage
 from claimsift.parallel import concurrently
 from claimsift.plans.evaluation import tiered_predictions

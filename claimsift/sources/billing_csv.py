@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions import csv_text
+from claimsift.functions.frames import computed_once, named, with_columns
 from claimsift.functions.parsing import parse_id, parse_number
-from claimsift.functions.sql import computed_once, listed, literal, named, with_columns
+from claimsift.functions.sql import listed, literal
 from claimsift.parallel import MEGABYTE
 from claimsift.schema import BILLING_COLUMNS, FILE_SPELLING, ID_COLUMNS, MEASURE_COLUMNS, require_columns
 from claimsift.scratch import materialize

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from claimsift.errors import NotFoundError
-from claimsift.functions.sql import listed, named, small_table
+from claimsift.functions.frames import named, small_table
+from claimsift.functions.sql import listed
 from claimsift.sources.filesystem import Location, input_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

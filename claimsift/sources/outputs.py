@@ -47,6 +47,8 @@ TABLE_LAYOUTS = {
 
 
 class Commit(NamedTuple):
+    """A finished version. Its mode says whether it overwrites, appends to or replaces part of the earlier ones."""
+
     version: int
     mode: str
     label: str
@@ -79,6 +81,7 @@ class VersionedFolder:
         return max((int(name.removeprefix("version=")) for name in names), default=0) + 1
 
     def commit(self, version: int, mode: str = "overwrite", label: str = "run", note: str = "{}") -> None:
+        """Make a fully written version count."""
         self._notes.write_note(Commit(version, mode, label).note_name, note)
         log.info("Saved %s", self.folder(version))
 

@@ -16,6 +16,7 @@ def statements() -> dict[str, str]:
 
 
 def statement(name: str) -> str:
+    """One job's statement, with all that it uses in front of it."""
     parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_dependencies(name).items())
     return f"WITH {parts}\nSELECT * FROM {name}"
 

@@ -7,9 +7,12 @@ current result once it has caught up, or keeps running if ``every`` gives an int
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.functions.sql import listed, named, with_columns
+from claimsift.functions.frames import named, with_columns
+from claimsift.functions.sql import listed
 from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
-from claimsift.operators import claims, drift
+from claimsift.operators import claims
+from claimsift.operators.divergence import compare_counts
+from claimsift.operators.drift_baseline import count_bins
 from claimsift.operators.file_intake import take_in
 from claimsift.operators.rules import hourly_rule_hits
 from claimsift.parallel import concurrently, spread
@@ -123,14 +126,14 @@ def stream_drift_monitor(
         changed = daily_counts.replace(changed_counts, ["day", "column_name", "bin"])
         touched = in_windows(daily_counts.read()).where(_on_same_days(in_windows(changed), "window_start"))
         counts = touched.groupBy("window_start", "column_name", "bin").agg(*named(n_rows="sum(n_rows)"))
-        scores = drift.compare_counts(counts, baseline.counts, ["window_start"])
+        scores = compare_counts(counts, baseline.counts, ["window_start"])
         rows = scores.selectExpr("window_start", "column_name", "batch_rows AS window_rows", *SCORE_COLUMNS)
         windows.replace(rows, ["window_start"])
         for table in (daily_counts, windows):
             table.compact(MAX_VERSIONS)
 
     records = with_columns(stream_table(spark, data_dir, "billing_records", files_per_batch), day="date(received_at)")
-    counts_per_day = drift.count_bins(baseline.binned(records), ["day"])
+    counts_per_day = count_bins(baseline.binned(records), ["day"])
     run_stream(counts_per_day, save, outputs, "drift_monitor", every, STATE_PARTITIONS)
     return windows.read()
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from claimsift.errors import InvalidInputError
-from claimsift.functions.sql import small_table
+from claimsift.functions.frames import small_table
 from claimsift.models import clustering, silhouette
 from claimsift.models.blocks import PointBlocks
 from claimsift.models.model import AnomalyModel

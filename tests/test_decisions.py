@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 import pytest
 
-from claimsift.functions.sql import small_table
+from claimsift.functions.frames import small_table
 from claimsift.operators import briefs, chat
 from claimsift.plans import decisions
 from claimsift.sources.outputs import Outputs

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from claimsift.errors import NotFoundError
-from claimsift.functions.sql import small_table
+from claimsift.functions.frames import small_table
 from claimsift.plans.housekeeping import compact_output
 from claimsift.scratch import materialize, shared_folder
 from claimsift.sources.outputs import Outputs

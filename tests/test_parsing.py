@@ -5,8 +5,9 @@ import random
 import pytest
 
 from claimsift.functions import csv_text
+from claimsift.functions.frames import small_table
 from claimsift.functions.parsing import parse_date, parse_id, parse_number
-from claimsift.functions.sql import literal, small_table
+from claimsift.functions.sql import literal
 from claimsift.sources.strict_json import INTEGER, NUMBER, STRING, map_of, with_json_fields
 from tests import plain_python
 

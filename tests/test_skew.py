@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from claimsift.functions.sql import small_table
+from claimsift.functions.frames import small_table
 from claimsift.operators import lookups
 from claimsift.operators.lookups import Lookup
 from claimsift.operators.ordering import running_total
