@@ -69,17 +69,19 @@ class Clustering:
 
 
 def with_nearest_cluster(rows: DataFrame, centroids: Centroids, features: Sequence[str]) -> DataFrame:
-    """Add the cluster_id of the nearest centroid, ties to the smallest id, and the Euclidean distance to it."""
+    """Add the cluster_id of the nearest centroid, ties to the smallest id.
+
+    The distances are spelled out twice on purpose. Spark computes a repeated expression once, in a method of its
+    own; inlined, ten centroids make the stage's method too long for the JIT compiler, and six times slower.
+    """
+    distances = _squared_distances(centroids, features)
+    nearest = f"int(array_position({distances}, array_min({distances})))"
+    return with_columns(rows, cluster_id=f"bigint(element_at({literal(sorted(centroids))}, {nearest}))")
 
-    def squared_distance(centroid: Sequence[float]) -> str:
-        return " + ".join(f"pow(coalesce({name}, 0) - {literal(value)}, 2)" for name, value in zip(features, centroid))
 
-    columns = {cluster_id: f"to_centroid_{number}" for number, cluster_id in enumerate(sorted(centroids))}
-    measured = with_columns(rows, **{name: squared_distance(centroids[key]) for key, name in columns.items()})
-    measured = with_columns(measured, smallest=f"least({listed(columns.values())}, double('inf'))")
-    branches = " ".join(f"WHEN {name} = smallest THEN {cluster_id}L" for cluster_id, name in columns.items())
-    assigned = with_columns(measured, cluster_id=f"CASE {branches} END", distance="sqrt(smallest)")
-    return assigned.drop("smallest", *columns.values())
+def with_distance(rows: DataFrame, centroids: Centroids, features: Sequence[str]) -> DataFrame:
+    """Add the Euclidean distance to the nearest centroid."""
+    return with_columns(rows, distance=f"sqrt(array_min({_squared_distances(centroids, features)}))")
 
 
 def compare_sizes(assigned: DataFrame, training_rows: Mapping[int, int], min_size: int) -> DataFrame:
@@ -144,6 +146,15 @@ def measure(blocks: PointBlocks, candidates: Sequence[np.ndarray]) -> list[Clust
     return [Clustering(*pair) for pair in zip(candidates, np.split(totals, ends[:-1]))]
 
 
+def _squared_distances(centroids: Centroids, features: Sequence[str]) -> str:
+    """The array of a row's squared distances to all centroids, by ascending cluster_id."""
+    sums = (
+        " + ".join(f"pow(coalesce({name}, 0) - {value}D, 2)" for name, value in zip(features, centroid))
+        for _, centroid in sorted(centroids.items())
+    )
+    return f"array({listed(sums)})"
+
+
 def _in_order(centroids: np.ndarray, feature_no: int) -> np.ndarray:
     centroids = centroids.round(CENTROID_DECIMALS)
     return centroids[np.lexsort([*centroids.T, centroids[:, feature_no]])]

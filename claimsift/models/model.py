@@ -112,14 +112,14 @@ class AnomalyModel:
         return self.encoder.encode(scorable, keep, with_rule_inputs(self.features))
 
     def assign(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Like ``encode``, with the nearest cluster_id and the distance to its centroid."""
+        """Like ``encode``, with the nearest cluster_id."""
         return with_nearest_cluster(self.encode(records, keep), self.centroids, self.features)
 
     def score(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Each scorable row's features, cluster, forest scores, flag_a and flag_b. No row depends on another."""
         self._load_together("forests", "encoder")
         by_cluster = choose("cluster_id", {cluster.cluster_id: cluster.flag_threshold for cluster in self.clusters})
-        scored = self.forests.score(self.assign(spread(records), keep).drop("distance"))
+        scored = self.forests.score(self.assign(spread(records), keep))
         return with_score_flags(scored, by_cluster, literal(self.global_entry.flag_threshold))
 
     def score_globally(self, records: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def with_identities_if_flagged(tiered: DataFrame, identities: DataFrame) -> Data
 def case_records(tiered: DataFrame, identities: DataFrame) -> DataFrame:
     """The full record of every tier 3 row, numbered within its run."""
     critical = materialize(tiered.where("tier = 3"))
-    needed = identities.join(critical, "record_id", "left_semi")
+    # While the cases are few enough to broadcast, Spark applies this before it shuffles any identity.
+    needed = identities.dropDuplicates(["record_id"]).join(critical, "record_id", "left_semi")
     cases = with_identities(number_rows(critical, ["run_date"], ["record_id"], "case_no"), needed)
     return cases.select(
         "record_id",

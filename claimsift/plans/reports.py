@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions.frames import with_columns
-from claimsift.functions.sql import listed
 from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
 from claimsift.operators import daily_reports, registry, report_history, run_summaries
 from claimsift.operators.cleaning import fill_with_group_modes
@@ -87,15 +86,16 @@ def saved_reports(spark: SparkSession, data_dir: str, folder: str | None) -> Dat
 def tier_for_reports(records: DataFrame, model: AnomalyModel, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
     """The tiered rows of whole batches, scored with their gaps filled, and the rows that were quarantined.
 
-    The raw fields ride along as ``identity``, so no join has to restore them. They are stored only for the few
-    rows that can still reach tier 3.
+    The raw identity fields ride along, so no join has to restore them. Apart from the department, they are stored
+    only for the few rows that can still reach tier 3.
     """
 
     def tier_filled() -> DataFrame:
-        raw = with_columns(records, identity=f"struct({listed(IDENTITY_COLUMNS)})")
-        scores = model.score(fill_with_group_modes(raw, ["batch_date"]), ["batch_date", "department", "identity"])
-        details = ["age", "department", "IF(flag_a + flag_b = 2, identity, NULL) AS identity"]
-        return tier_batches(materialize(scores.selectExpr(*TIERING_COLUMNS, *details)))
+        raw = {f"raw_{column}": column for column in IDENTITY_COLUMNS if column != "department"}
+        filled = fill_with_group_modes(with_columns(records, **raw), ["batch_date"])
+        scores = model.score(filled, ["batch_date", "department", *raw])
+        identity = [f"IF(flag_a + flag_b = 2, {copy}, NULL) AS {column}" for copy, column in raw.items()]
+        return tier_batches(materialize(scores.selectExpr(*TIERING_COLUMNS, "age", "department", *identity)))
 
     tiered, unscorable = concurrently(outputs.spark, tier_filled, lambda: quarantine(records, model, outputs))
     return tiered, unscorable
@@ -106,6 +106,5 @@ def write_reports(tiered: DataFrame, unscorable: DataFrame, source_name: str, ou
     scored = tiered.withColumnRenamed("batch_date", "run_date")
     every_row = scored.unionByName(unscorable.selectExpr("batch_date AS run_date"), allowMissingColumns=True)
     runs = Lookup.of(run_summaries.summarize_runs(every_row).withColumn("source_name", F.lit(source_name)))
-    cases = scored.where("tier = 3").drop("department").selectExpr("*", "identity.*")
-    outputs.table("report_files").replace(daily_reports.report_documents(runs, cases), ["run_date"])
+    outputs.table("report_files").replace(daily_reports.report_documents(runs, scored.where("tier = 3")), ["run_date"])
     return run_summaries.headline_figures(runs.entries).withColumnRenamed("run_date", "batch_date")

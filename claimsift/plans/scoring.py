@@ -73,7 +73,7 @@ def score_cluster_forests(spark: SparkSession, data_dir: str, *, model_dir: str
 def assign_clusters(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Give every daily row its nearest peer cluster and the distance to that cluster's centroid."""
     model = AnomalyModel.open(spark, model_dir or data_dir)
-    return model.assign(read_batches(spark, data_dir)).select("record_id", "cluster_id", "distance")
+    return _with_distances(read_batches(spark, data_dir), model).select("record_id", "cluster_id", "distance")
 
 
 def cluster_sizes(
@@ -86,7 +86,8 @@ def cluster_sizes(
     """Compare each cluster's size in training and now, and show which are too small for a forest of their own."""
     model = AnomalyModel.open(spark, model_dir or data_dir)
     training_rows = {cluster.cluster_id: cluster.training_rows for cluster in model.clusters}
-    return clustering.compare_sizes(model.assign(read_batches(spark, data_dir)), training_rows, min_cluster_size)
+    assigned = _with_distances(read_batches(spark, data_dir), model)
+    return clustering.compare_sizes(assigned, training_rows, min_cluster_size)
 
 
 def approx_cluster_silhouette(
@@ -115,6 +116,10 @@ def save_scored_rows(tiered: DataFrame, drift_scores: DataFrame, outputs: Output
         log.warning("%d batches have drifted from the training data; their scores may be unreliable", n_drifted)
     scores = ["cluster_id", "score_a", "score_b", "charge_z_score", *RULES, *FLAGS, "tier"]
     scored = verdicts.attach(tiered, ["batch_date"]).selectExpr("record_id", "batch_date", *scores, "batch_drifted")
-    # Without this every task would write a small file for every batch. Rebalancing splits a hot batch.
-    by_batch = scored.hint("rebalance", "batch_date")
+    # Without this every task would write a small file for every batch. Ranges also split a hot batch.
+    by_batch = scored.repartitionByRange("batch_date", "record_id")
     return outputs.table("scored_rows").replace(by_batch, ["batch_date"], verdicts.entries)
+
+
+def _with_distances(records: DataFrame, model: AnomalyModel) -> DataFrame:
+    return clustering.with_distance(model.assign(records), model.centroids, model.features)

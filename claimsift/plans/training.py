@@ -102,7 +102,7 @@ def fit_cluster_forests(
     The result is saved as a complete model under ``candidate_models``; the deployed one stays as it is.
     """
     model = AnomalyModel.open(spark, model_dir or data_dir)
-    assigned = materialize(model.assign(spread(read_batches(spark, data_dir))).drop("distance"))
+    assigned = materialize(model.assign(spread(read_batches(spark, data_dir))))
     scores = _train_candidate(assigned, model, settings, Outputs(spark, output_dir)).scores
     return scores.select("record_id", "cluster_id", "used_fallback", "score_a", "score_b")
 
@@ -132,7 +132,7 @@ def train_model(features: TrainingFeatures, settings: TrainingSettings, outputs:
     """Choose the clusters, train the forests, save the model, and return the saved predictions."""
     chosen = rank_cluster_counts(features.rows, settings)[0].clustering
     centroids = dict(enumerate(chosen.centroids.tolist()))
-    assigned = clustering.with_nearest_cluster(features.rows, centroids, settings.features).drop("distance")
+    assigned = clustering.with_nearest_cluster(features.rows, centroids, settings.features)
     training = train_forests(assigned, centroids, features.frequencies, settings, outputs.versions("models"))
     return outputs.table("predictions").overwrite(apply_rules(training.scores, ["cluster_id"]))
 

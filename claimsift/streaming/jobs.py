@@ -14,6 +14,7 @@ from claimsift.operators import claims
 from claimsift.operators.divergence import compare_counts
 from claimsift.operators.drift_baseline import count_bins
 from claimsift.operators.file_intake import take_in
+from claimsift.operators.lookups import Lookup
 from claimsift.operators.rules import hourly_rule_hits
 from claimsift.parallel import concurrently, spread
 from claimsift.plans.drift import SCORE_COLUMNS, ensure_baseline
@@ -180,7 +181,7 @@ def stream_duplicate_claims(
         new = claims.submissions(records).select("record_id", *CLAIM_KEY, "received_at", *claims.FINGERPRINT)
         touched = seen.append(new, label)
         if has_history:
-            touched = seen.read().join(touched.select(*CLAIM_KEY).distinct(), list(CLAIM_KEY), "left_semi")
+            touched = Lookup.of(touched.select(*CLAIM_KEY).distinct()).attach(seen.read(), CLAIM_KEY, "inner")
         resubmitted.replace(claims.resubmissions(touched), CLAIM_KEY)
 
     records = stream_table(spark, data_dir, "billing_records", files_per_batch)
