@@ -1,6 +1,7 @@
-"""Applying SQL text to DataFrames, and making the few small DataFrames that don't come from a table."""
+"""Applying SQL text to DataFrames, and moving a few small values in and out of them."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,11 @@ def with_every_key(groups: DataFrame, key: str, values: Sequence) -> DataFrame:
     return keys.select(key, *named(**aggregates), "all_rows").fillna({"n_rows": 0})
 
 
+def days_in(rows: DataFrame, column: str) -> list[date]:
+    """The days that occur in a date column, in order. As a filter they reach the scan, which a join doesn't."""
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as one partition. Passed through Arrow, they are read without any Python worker."""
     struct = StructType.fromDDL(schema)

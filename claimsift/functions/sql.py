@@ -1,6 +1,7 @@
 """Small helpers for composing Spark SQL text."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 
 def listed(expressions: Iterable[str]) -> str:
@@ -8,13 +9,15 @@ def listed(expressions: Iterable[str]) -> str:
 
 
 def literal(value) -> str:
-    """The SQL literal for None, a text, a number, or a list or dict of them. Floats stay exact."""
+    """The SQL literal for None, a text, a number, a day, or a list or dict of them. Floats stay exact."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(value, float):
         return f"double('{float(value)!r}')"
+    if isinstance(value, date):
+        return f"DATE'{value}'"
     if isinstance(value, Mapping):
         return f"map({listed(f'{literal(key)}, {literal(item)}' for key, item in value.items())})"
     if isinstance(value, (list, tuple)):
@@ -28,7 +31,8 @@ def record(**fields: str) -> str:
 
 
 def is_in(expression: str, values: Iterable) -> str:
-    return f"{expression} IN ({listed(map(literal, values))})"
+    literals = listed(map(literal, values))
+    return f"{expression} IN ({literals})" if literals else "false"
 
 
 def choose(expression: str, choices: Mapping, default=None) -> str:

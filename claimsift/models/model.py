@@ -101,6 +101,10 @@ class AnomalyModel:
             offsets={entry.cluster_id: entry.score_offset for entry in self.entries},
         )
 
+    def load(self) -> None:
+        """Load all parts now, side by side."""
+        self._load_together("forests", "encoder")
+
     def unscorable(self, records: DataFrame) -> DataFrame:
         """The billing rows that the other methods leave out, with the ``reasons``."""
         return split_encodable(records, self.features)[1]
@@ -117,14 +121,14 @@ class AnomalyModel:
 
     def score(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Each scorable row's features, cluster, forest scores, flag_a and flag_b. No row depends on another."""
-        self._load_together("forests", "encoder")
+        self.load()
         by_cluster = choose("cluster_id", {cluster.cluster_id: cluster.flag_threshold for cluster in self.clusters})
         scored = self.forests.score(self.assign(spread(records), keep))
         return with_score_flags(scored, by_cluster, literal(self.global_entry.flag_threshold))
 
     def score_globally(self, records: DataFrame) -> DataFrame:
         """Each scorable row's score_b and label, from the global forest alone."""
-        self._load_together("forests", "encoder")
+        self.load()
         return global_labels(self.forests.score(without_clusters(self.encode(spread(records)))))
 
     def _load_together(self, *parts: str) -> None:

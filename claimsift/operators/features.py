@@ -11,6 +11,7 @@ from claimsift.functions.parsing import is_finite
 from claimsift.functions.sql import choose, flag, is_in, literal, names_where
 from claimsift.operators.lookups import Lookup
 from claimsift.operators.profiling import value_counts, value_shares
+from claimsift.parallel import concurrently
 from claimsift.schema import ALLOWED_VALUES, CHARGE, PAYMENT, require_columns
 
 NUMERIC_FEATURES = ("age", PAYMENT, CHARGE)
@@ -70,15 +71,14 @@ def fallback_frequencies(frequencies: DataFrame) -> dict[str, float]:
 class Encoder:
     """Applies a table of column_name, category and freq."""
 
-    common_categories: Lookup
+    frequencies: Lookup
     fallbacks: dict[str, float]
 
     @classmethod
     def of(cls, frequencies: DataFrame) -> "Encoder":
-        """Leaves the rarest categories to the fallback. One-off notes are what makes the table grow."""
-        fallbacks = fallback_frequencies(frequencies)
-        common = frequencies.where(f"freq > {choose('column_name', fallbacks)}")
-        return cls(Lookup.of(common.select("column_name", "category", "freq")), fallbacks)
+        entries = frequencies.select("column_name", "category", "freq")
+        spark = entries.sparkSession
+        return cls(*concurrently(spark, lambda: Lookup.of(entries), lambda: fallback_frequencies(entries)))
 
     def encode(self, rows: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
         """record_id, the columns ``keep`` and the features of rows that passed ``split_encodable``."""
@@ -96,8 +96,10 @@ class Encoder:
         return rows.select("record_id", *keep, *named(**{feature: encodings[feature] for feature in features}))
 
     def _categories_of(self, column: str) -> Lookup:
+        """Leaves the rarest categories to the fallback, since one-off notes are what makes the table grow."""
+        is_common = f"column_name = '{column}' AND freq > {literal(self.fallbacks.get(column))}"
         renamed = named(**{column: "category", f"{column}_freq": "freq"})
-        return self.common_categories.part(lambda entries: entries.where(f"column_name = '{column}'").select(renamed))
+        return self.frequencies.part(lambda entries: entries.where(is_common).select(renamed))
 
 
 def unknown_binaries(rows: DataFrame) -> DataFrame:

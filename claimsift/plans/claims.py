@@ -5,6 +5,8 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.functions.frames import days_in
+from claimsift.functions.sql import is_in
 from claimsift.operators import audits, claims
 from claimsift.parallel import concurrently
 from claimsift.schema import CLAIM_KEY
@@ -49,16 +51,13 @@ def upsert_current_claims(
     outputs = Outputs(spark, output_dir)
     states = outputs.table("claim_states")
 
-    def merge(batches: DataFrame) -> None:
-        incoming = claims.claim_states(batches)
-        states.replace(claims.merge_claim_states(incoming, states.read()) if states.exists() else incoming, CLAIM_KEY)
-
     def merge_backlog() -> None:
-        days = sorted(row.batch_date for row in records.select("batch_date").distinct().collect())
-        for step in batched(days, batches_per_merge):
-            merge(records.where(f"batch_date BETWEEN DATE'{step[0]}' AND DATE'{step[-1]}'"))
-        if not days:
-            merge(records)
+        # Even without batches one step runs, so that the table exists.
+        for days in list(batched(days_in(records, "batch_date"), batches_per_merge)) or [()]:
+            changed = claims.claim_states(records.where(is_in("batch_date", days)))
+            if states.exists():
+                changed = claims.merge_claim_states(changed, states.read())
+            states.replace(changed, CLAIM_KEY)
 
     def set_aside() -> None:
         keyless = records.where(f"NOT ({claims.HAS_CLAIM_KEY})")

@@ -5,12 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.functions.frames import with_columns
 from claimsift.models.model import AnomalyModel
 from claimsift.operators import features, validation
 from claimsift.operators.cleaning import fill_with_table_modes
 from claimsift.parallel import concurrently
 from claimsift.plans.ingestion import valid_rows
-from claimsift.schema import FREE_TEXT_COLUMNS
+from claimsift.schema import BILLING_COLUMNS, FREE_TEXT_COLUMNS
 from claimsift.scratch import materialize
 from claimsift.sources.outputs import Outputs
 from claimsift.sources.tables import read_batches, read_table
@@ -52,7 +53,7 @@ def encode_batch_features(
     encoder, _ = concurrently(
         spark,
         lambda: AnomalyModel.open(spark, model_dir or data_dir).encoder,
-        lambda: Outputs(spark, output_dir).table("unscorable_rows").replace(others, ["batch_date"], records),
+        lambda: quarantine(others, records, Outputs(spark, output_dir)),
     )
     return encoder.encode(encodable)
 
@@ -68,6 +69,12 @@ def unseen_categories(spark: SparkSession, data_dir: str, *, model_dir: str | No
     return features.unseen_counts(read_batches(spark, data_dir), frequencies)
 
 
+def quarantine(unscorable: DataFrame, records: DataFrame, outputs: Outputs) -> DataFrame:
+    """Save the unscorable rows of the batches in ``records``, in one layout whether they came as a table or as CSV."""
+    rows = with_columns(unscorable, age="double(age)").select("record_id", "batch_date", *BILLING_COLUMNS, "reasons")
+    return outputs.table("unscorable_rows").replace(rows, ["batch_date"], records)
+
+
 def features_of_extract(spark: SparkSession, data_dir: str, outputs: Outputs, names: Sequence[str]) -> TrainingFeatures:
     """Validate the export once, keeping only the columns that encoding reads, and encode it."""
     extract = read_table(spark, data_dir, "billing_extract")
@@ -79,11 +86,16 @@ def features_of_extract(spark: SparkSession, data_dir: str, outputs: Outputs, na
 def encode_for_training(clean: DataFrame, outputs: Outputs, names: Sequence[str]) -> TrainingFeatures:
     """Learn the frequencies of the encodable rows, and save them, the features and the other rows."""
     encodable, others = features.split_encodable(clean, names)
+    learned = features.learn_frequencies(encodable).select("column_name", "category", "freq")
 
-    def save_features() -> TrainingFeatures:
-        learned = features.learn_frequencies(encodable).select("column_name", "category", "freq")
-        frequencies = outputs.table("training_frequencies").overwrite(learned)
-        encoded = features.Encoder.of(frequencies).encode(encodable, features=names)
-        return TrainingFeatures(outputs.table("training_features").overwrite(encoded), frequencies)
+    def save_features() -> DataFrame:
+        encoded = features.Encoder.of(learned).encode(encodable, features=names)
+        return outputs.table("training_features").overwrite(encoded)
 
-    return concurrently(outputs.spark, save_features, lambda: outputs.table("unencodable_extract").overwrite(others))[0]
+    rows, frequencies, _ = concurrently(
+        outputs.spark,
+        save_features,
+        lambda: outputs.table("training_frequencies").overwrite(learned),
+        lambda: outputs.table("unencodable_extract").overwrite(others),
+    )
+    return TrainingFeatures(rows, frequencies)

@@ -3,9 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimsift.functions.frames import small_table
+from claimsift.functions.frames import days_in, small_table
+from claimsift.functions.sql import is_in
 from claimsift.operators import evaluation, registry, tiers
 from claimsift.operators.rules import apply_rules
 from claimsift.operators.tiers import DEFAULT_PERCENTILE, Thresholds
@@ -81,8 +81,7 @@ def approx_running_thresholds(
     predictions = read_table(spark, data_dir, "past_predictions")
     state = Outputs(spark, output_dir).table("score_sketches")
     if state.exists():
-        known_days = [row.run_date for row in state.read().select("run_date").distinct().collect()]
-        predictions = predictions.where(~F.col("run_date").isin(known_days))
+        predictions = predictions.where(f"NOT {is_in('run_date', days_in(state.read(), 'run_date'))}")
     state.append(tiers.sketch_runs(predictions))
     return tiers.running_thresholds(state.read(), percentile)
 

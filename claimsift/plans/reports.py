@@ -15,7 +15,7 @@ from claimsift.operators import daily_reports, registry, report_history, run_sum
 from claimsift.operators.cleaning import fill_with_group_modes
 from claimsift.operators.lookups import Lookup
 from claimsift.parallel import concurrently
-from claimsift.plans.scoring import quarantine
+from claimsift.plans.encoding import quarantine
 from claimsift.schema import IDENTITY_COLUMNS
 from claimsift.scratch import materialize
 from claimsift.sources.billing_csv import read_batch_csv
@@ -92,12 +92,15 @@ def tier_for_reports(records: DataFrame, model: AnomalyModel, outputs: Outputs)
 
     def tier_filled() -> DataFrame:
         raw = {f"raw_{column}": column for column in IDENTITY_COLUMNS if column != "department"}
-        filled = fill_with_group_modes(with_columns(records, **raw), ["batch_date"])
+        with_raw = with_columns(records, **raw)
+        filled, _ = concurrently(outputs.spark, lambda: fill_with_group_modes(with_raw, ["batch_date"]), model.load)
         scores = model.score(filled, ["batch_date", "department", *raw])
         identity = [f"IF(flag_a + flag_b = 2, {copy}, NULL) AS {column}" for copy, column in raw.items()]
         return tier_batches(materialize(scores.selectExpr(*TIERING_COLUMNS, "age", "department", *identity)))
 
-    tiered, unscorable = concurrently(outputs.spark, tier_filled, lambda: quarantine(records, model, outputs))
+    tiered, unscorable = concurrently(
+        outputs.spark, tier_filled, lambda: quarantine(model.unscorable(records), records, outputs)
+    )
     return tiered, unscorable
 
 

@@ -10,15 +10,15 @@ from datetime import date
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.functions.frames import small_table
+from claimsift.functions.frames import days_in, small_table
+from claimsift.functions.sql import is_in
 from claimsift.models import clustering, silhouette
 from claimsift.models.blocks import PointBlocks
 from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
 from claimsift.models.settings import DEFAULT_SETTINGS
-from claimsift.operators import drift
-from claimsift.operators.lookups import Lookup
 from claimsift.parallel import concurrently
 from claimsift.plans.drift import check_and_log, ensure_baseline
+from claimsift.plans.encoding import quarantine
 from claimsift.schema import FLAGS, RULES
 from claimsift.scratch import materialize
 from claimsift.sources.outputs import Outputs
@@ -52,7 +52,7 @@ def score_daily_batches(
         spark,
         tier_records,
         lambda: check_and_log(records, ensure_baseline(data_dir, outputs), outputs),
-        lambda: quarantine(records, model, outputs),
+        lambda: quarantine(model.unscorable(records), records, outputs),
     )
     return save_scored_rows(tiered, drift_scores, outputs)
 
@@ -104,21 +104,16 @@ def approx_cluster_silhouette(
     return small_table(spark, rows, "cluster_id bigint, n_rows bigint, silhouette double")
 
 
-def quarantine(records: DataFrame, model: AnomalyModel, outputs: Outputs) -> DataFrame:
-    """Save the rows of these batches that the model can't score, with the reasons, and return them."""
-    return outputs.table("unscorable_rows").replace(model.unscorable(records), ["batch_date"], records)
-
-
 def save_scored_rows(tiered: DataFrame, drift_scores: DataFrame, outputs: Outputs) -> DataFrame:
     """Mark each row with its batch's drift verdict, save the rows by batch, and return them."""
-    verdicts = Lookup.of(drift.batch_verdicts(drift_scores).selectExpr("batch_date", "overall_drift AS batch_drifted"))
-    if n_drifted := verdicts.entries.where("batch_drifted").count():
-        log.warning("%d batches have drifted from the training data; their scores may be unreliable", n_drifted)
-    scores = ["cluster_id", "score_a", "score_b", "charge_z_score", *RULES, *FLAGS, "tier"]
-    scored = verdicts.attach(tiered, ["batch_date"]).selectExpr("record_id", "batch_date", *scores, "batch_drifted")
+    drifted_days = days_in(drift_scores.where("drifted"), "batch_date")
+    if drifted_days:
+        log.warning("%d batches have drifted from the baseline, the last on %s", len(drifted_days), drifted_days[-1])
+    columns = ["record_id", "batch_date", "cluster_id", "score_a", "score_b", "charge_z_score", *RULES, *FLAGS, "tier"]
+    scored = tiered.selectExpr(*columns, f"{is_in('batch_date', drifted_days)} AS batch_drifted")
     # Without this every task would write a small file for every batch. Ranges also split a hot batch.
     by_batch = scored.repartitionByRange("batch_date", "record_id")
-    return outputs.table("scored_rows").replace(by_batch, ["batch_date"], verdicts.entries)
+    return outputs.table("scored_rows").replace(by_batch, ["batch_date"], drift_scores)
 
 
 def _with_distances(records: DataFrame, model: AnomalyModel) -> DataFrame:

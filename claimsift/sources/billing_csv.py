@@ -70,7 +70,7 @@ def read_batch_csv(spark: SparkSession, path, batch_date: date) -> DataFrame:
     raw = spark.read.csv(str(path), header=True, multiLine=True, escape='"', enforceSchema=False)
     require_columns(raw, _HEADER_NAMES, f"File {path}")
     text = {column: csv_text.null_if_marker(name) for column, name in FILE_SPELLING.items()}
-    rows = raw.select(*named(record_id="monotonically_increasing_id()", batch_date=f"DATE'{batch_date}'", **text))
+    rows = raw.select(*named(record_id="monotonically_increasing_id()", batch_date=literal(batch_date), **text))
     typed = with_columns(
         rows.hint("rebalance", "record_id"),
         **{column: parse_id(column) for column in ID_COLUMNS},

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.errors import NotFoundError
-from claimsift.functions.sql import listed
+from claimsift.functions.sql import listed, literal
 from claimsift.parallel import MEGABYTE, spread
 from claimsift.schema import BILLING_COLUMNS, CHARGE, IDENTITY_COLUMNS, PAYMENT, require_columns
 from claimsift.sources.filesystem import Location
@@ -102,7 +102,7 @@ def read_table(spark: SparkSession, data_dir, name: str, *, optional: bool = Fal
 def read_batches(spark: SparkSession, data_dir, batch_date: date | None = None) -> DataFrame:
     """One daily batch, or all of them."""
     records = read_table(spark, data_dir, "billing_records")
-    return records.where(f"batch_date = DATE'{batch_date}'") if batch_date else records
+    return records.where(f"batch_date = {literal(batch_date)}") if batch_date else records
 
 
 def read_documents(spark: SparkSession, data_dir, name: str, *, optional: bool = False) -> DataFrame:

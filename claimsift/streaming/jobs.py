@@ -7,8 +7,8 @@ current result once it has caught up, or keeps running if ``every`` gives an int
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.functions.frames import named, with_columns
-from claimsift.functions.sql import listed
+from claimsift.functions.frames import days_in, named, with_columns
+from claimsift.functions.sql import is_in
 from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
 from claimsift.operators import claims
 from claimsift.operators.divergence import compare_counts
@@ -86,7 +86,7 @@ def stream_score_batches(
 
     def update_flagged(records: DataFrame, label: str) -> None:
         new = scores.append(model.score(records, ["batch_date"]).selectExpr(*TIERING_COLUMNS), label)
-        touched = scores.read().where(_on_same_days(new, "batch_date"))
+        touched = scores.read().where(is_in("batch_date", days_in(new, "batch_date")))
         rows = tier_batches(touched).where("tier > 0")
         columns = ["record_id", "batch_date", "cluster_id", "score_a", "score_b", *FLAGS, "tier"]
         flagged.replace(rows.selectExpr(*columns), ["batch_date"], touched)
@@ -125,7 +125,8 @@ def stream_drift_monitor(
 
     def save(changed_counts: DataFrame, _label: str) -> None:
         changed = daily_counts.replace(changed_counts, ["day", "column_name", "bin"])
-        touched = in_windows(daily_counts.read()).where(_on_same_days(in_windows(changed), "window_start"))
+        starts = days_in(in_windows(changed), "window_start")
+        touched = in_windows(daily_counts.read()).where(is_in("window_start", starts))
         counts = touched.groupBy("window_start", "column_name", "bin").agg(*named(n_rows="sum(n_rows)"))
         scores = compare_counts(counts, baseline.counts, ["window_start"])
         rows = scores.selectExpr("window_start", "column_name", "batch_rows AS window_rows", *SCORE_COLUMNS)
@@ -187,9 +188,3 @@ def stream_duplicate_claims(
     records = stream_table(spark, data_dir, "billing_records", files_per_batch)
     run_stream(records, save, outputs, "duplicate_claims", every)
     return resubmitted.read()
-
-
-def _on_same_days(rows: DataFrame, day: str) -> str:
-    """A filter on the calendar days that occur in ``rows``. Unlike a join, it reaches the Parquet scan."""
-    days = [f"DATE'{row[day]}'" for row in rows.select(day).distinct().collect()]
-    return f"{day} IN ({listed(days)})" if days else "false"

@@ -101,6 +101,15 @@ def test_ties_go_to_the_first_centroid_and_an_empty_one_stays(spark):
     assert refined.sizes.tolist() == [2, 0]
 
 
+def test_lost_blocks_are_computed_again(spark):
+    points, centroids = np.arange(2000.0).reshape(-1, 2), [np.array([[0.0, 0.0], [900.0, 900.0]])]
+    with blocks_of(spark, points) as blocks:
+        (before,) = clustering.measure(blocks, centroids)
+        spark.catalog.clearCache()
+        (after,) = clustering.measure(blocks, centroids)
+    assert after.totals == pytest.approx(before.totals)
+
+
 def test_deployed_clusters_get_their_silhouettes(spark, data, daily_points):
     deployed = AnomalyModel.open(spark, data).centroids
     labels = np.array(list(deployed))[textbook.nearest(daily_points, deployed.values())[0]]

@@ -10,11 +10,12 @@ from urllib.parse import unquote, urlparse
 import pytest
 
 from claimsift.operators import daily_reports
-from claimsift.plans import housekeeping, quality, reports, scoring
+from claimsift.plans import encoding, housekeeping, quality, reports, scoring
 from claimsift.schema import BILLING_COLUMNS, FILE_SPELLING, IDENTITY_COLUMNS, RULES
 from claimsift.sources.outputs import Outputs
 from claimsift.sources.reports import REPORT_LAYOUT
 from tests import odd_rows
+from tests.odd_documents import csv_file, csv_line
 from tests.support import assert_same_rows, by, daily_row, extract_row, rows_of, stored_rows, write_tables
 
 
@@ -114,7 +115,7 @@ def test_a_run_with_many_cases_goes_on_in_parts(spark, data, records, scored, tm
     assert reports.run_history(spark, output_dir).count() == n_runs
 
 
-def test_a_csv_file_gives_the_same_report_and_replaces_the_earlier_one(spark, small_data, tmp_path, output_dir):
+def test_a_csv_file_gives_the_same_report_and_replaces_the_earlier_one(spark, small_data, tmp_path, output_dir, saved):
     from_table = by(reports.build_daily_reports(spark, small_data, output_dir=output_dir), "batch_date")
     day = max(from_table, key=lambda day: from_table[day]["total_records"])
     rows = [row for row in stored_rows(small_data, "billing_records") if row["batch_date"] == day]
@@ -125,6 +126,16 @@ def test_a_csv_file_gives_the_same_report_and_replaces_the_earlier_one(spark, sm
     assert_same_rows(rows_of(from_file), [from_table[day]])
     sources = Counter(run["source_name"] for run in rows_of(reports.run_history(spark, output_dir)))
     assert sources == {"day.csv": 1, "billing_records": len(from_table) - 1}
+    assert len(saved("unscorable_rows")) == sum(row["unscored_rows"] for row in from_table.values())
+
+
+def test_csv_and_table_batches_share_one_quarantine(spark, data, tmp_path, output_dir, saved):
+    path = tmp_path / "day.csv"
+    path.write_text(csv_file(csv_line(age="0.5", gender="?")))
+    reports.build_daily_reports(spark, data, output_dir=output_dir, csv_file=str(path), batch_date=date(2026, 1, 1))
+    data_dir = write_tables(tmp_path, billing_records=[daily_row(1, gender=None)])
+    encoding.encode_batch_features(spark, data_dir, output_dir=output_dir, model_dir=data)
+    assert sorted(row["age"] for row in saved("unscorable_rows")) == [0.5, 52]
 
 
 def test_scoring_a_corrected_batch_replaces_only_that_batch(spark, data, tmp_path, output_dir, saved, caplog):
