@@ -108,11 +108,11 @@ def with_briefs(reports: DataFrame, tier_sizes: Mapping[str, int | None]) -> Dat
 
 
 def prompts(briefed: DataFrame) -> DataFrame:
-    """One row per run with the two messages to send, and what its brief holds."""
+    """One row per run with the two messages to send, what its brief holds, and when its report was saved."""
     return briefed.select(
         "run_id",
         "sections",
-        *named(n_cases="size(array_compact(tier_3_cases))"),
+        *named(n_cases="size(array_compact(tier_3_cases))", reported_at="modified_at"),
         F.lit(SYSTEM_PROMPT).alias("system_prompt"),
         F.concat("brief", F.lit(f"\n\n{DECISION_REQUEST}")).alias("user_prompt"),
     )

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.functions.frames import named
 from claimsift.operators import briefs, chat, decision_reports, decisions, report_history
 from claimsift.parallel import concurrently
 from claimsift.plans.reports import saved_reports
@@ -44,7 +45,7 @@ def request_model_decisions(
 
     The model server is ``chat_url``, or the session's ``spark.claimsift.chat.url``; with neither, nothing is
     sent anywhere. A run that gets no answer is logged in decision_replies with an empty reply and the error,
-    and is asked about again next time. Runs that were answered are not.
+    and is asked about again next time. An answered run is asked about again only if its report has changed.
     """
     url = chat_url or spark.conf.get(CHAT_URL_SETTING, None)
     model = chat.HttpChatModel(url, model_name) if url else None
@@ -103,11 +104,12 @@ def build_decision_reports(
 def request_and_log(
     prompts: DataFrame, model: chat.ChatModel | None, outputs: Outputs, parallel_requests: int
 ) -> DataFrame:
-    """Ask about the runs that have no answer in the reply log yet, and return the new log rows."""
+    """Ask about the runs that have had no answer since their report was saved, and return the new log rows."""
     reply_log = outputs.table("decision_replies")
     if reply_log.exists():
-        answered = reply_log.read().where("reply_text != ''").select("run_id").distinct()
-        prompts = prompts.join(answered, "run_id", "left_anti")
+        answers = reply_log.read().where("reply_text != ''").groupBy("run_id")
+        answered = prompts.join(answers.agg(*named(answered_at="max(replied_at)")), "run_id", "left")
+        prompts = answered.where("answered_at IS NULL OR answered_at < reported_at")
     return reply_log.append(chat.request_replies(prompts, model, parallel_requests))
 
 

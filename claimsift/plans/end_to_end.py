@@ -6,7 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.functions.frames import with_columns
+from claimsift.functions.frames import days_in, with_columns
+from claimsift.functions.sql import is_in
 from claimsift.models.model import AnomalyModel, with_rule_inputs
 from claimsift.models.settings import DEFAULT_SETTINGS, TrainingSettings
 from claimsift.operators import briefs, drift
@@ -17,7 +18,7 @@ from claimsift.plans import decisions, encoding, evaluation, ingestion, reports,
 from claimsift.plans.drift import check_and_log, load_baseline, save_baseline
 from claimsift.sources.filesystem import Location
 from claimsift.sources.outputs import Outputs
-from claimsift.sources.tables import read_batches, read_table
+from claimsift.sources.tables import empty_table, read_batches, read_table
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +32,8 @@ def train_score_decide(
 ) -> DataFrame:
     """Ingest, train, evaluate and register a model, then score, report and decide on every daily batch with it.
 
-    Returns each batch's figures, drift verdict and risk level. No language model is asked, so a batch gets the
-    fallback decision unless a reply has been logged for it in ``output_dir``. If the last run there stopped,
-    this one resumes it after its last finished stage.
+    Returns each batch's figures, drift verdict and risk level. No language model is asked, so every batch gets
+    the fallback decision. If the last run in ``output_dir`` stopped, this one resumes after its last finished stage.
     """
     run = FullRun.start_or_resume(data_dir, Outputs(spark, output_dir), settings)
     finished = run.progress.names()
@@ -113,9 +113,11 @@ class FullRun:
         self.outputs.table("batch_figures").overwrite(figures.join(verdicts, "batch_date"))
 
     def decide(self) -> None:
-        replies = read_table(self.spark, self.outputs.location, "decision_replies", optional=True)
+        own_days = days_in(self._saved("batch_figures"), "batch_date")
+        files = self._saved("report_files").where(is_in("run_date", own_days))
+        no_replies = empty_table(self.spark, "decision_replies")
         tier_sizes = briefs.training_tier_sizes(self._saved("model_registry"))
-        summaries = decisions.decide_reports(self._saved("report_files"), replies, tier_sizes, self.outputs)
+        summaries = decisions.decide_reports(files, no_replies, tier_sizes, self.outputs)
         self.outputs.table("decision_summaries").overwrite(summaries)
 
     def result(self) -> DataFrame:

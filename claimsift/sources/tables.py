@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.errors import NotFoundError
+from claimsift.functions.frames import small_table
 from claimsift.functions.sql import listed, literal
 from claimsift.parallel import MEGABYTE, spread
 from claimsift.schema import BILLING_COLUMNS, CHARGE, IDENTITY_COLUMNS, PAYMENT, require_columns
@@ -80,6 +81,10 @@ def table_schema(name: str) -> str:
     return listed(f"{column} {data_type}" for column, data_type in TABLE_COLUMNS[name].items())
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    return small_table(spark, [], table_schema(name))
+
+
 def read_table(spark: SparkSession, data_dir, name: str, *, optional: bool = False) -> DataFrame:
     """Read ``<name>.parquet``, or the table that an earlier job saved under that name in ``data_dir``.
 
@@ -92,7 +97,7 @@ def read_table(spark: SparkSession, data_dir, name: str, *, optional: bool = Fal
     elif saved.exists():
         rows = saved.read()
     elif optional:
-        rows = spark.createDataFrame([], table_schema(name)).limit(0)
+        rows = empty_table(spark, name)
     else:
         raise NotFoundError(f"There is no table {name} in {data_dir}")
     require_columns(rows, TABLE_COLUMNS[name], f"Table {name}")

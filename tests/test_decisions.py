@@ -3,10 +3,11 @@
 import io
 import json
 from dataclasses import dataclass, field
+from datetime import datetime
 
 import pytest
 
-from claimsift.functions.frames import small_table
+from claimsift.functions.frames import small_table, with_columns
 from claimsift.operators import briefs, chat
 from claimsift.plans import decisions
 from claimsift.sources.outputs import Outputs
@@ -60,9 +61,10 @@ def test_each_run_has_one_saved_prompt(spark, documents, output_dir, saved):
         assert prompt["user_prompt"] == f"{written[prompt['run_id']]['brief']}\n\n{briefs.DECISION_REQUEST}"
 
 
-def test_a_run_gets_three_attempts_and_is_asked_again_only_if_unanswered(spark, output_dir):
-    rows = [(f"run_{failures}", "", str(failures)) for failures in (0, 2, 3)]
-    prompts = small_table(spark, rows, "run_id string, system_prompt string, user_prompt string")
+def test_a_run_gets_three_attempts_and_is_asked_again_if_unanswered_or_changed(spark, output_dir):
+    rows = [(f"run_{failures}", "", str(failures), datetime(2020, 1, 1)) for failures in (0, 2, 3)]
+    schema = "run_id string, system_prompt string, user_prompt string, reported_at timestamp_ntz"
+    prompts = small_table(spark, rows, schema)
     replies = by(decisions.request_and_log(prompts, flaky_model(), Outputs(spark, output_dir), 8), "run_id")
     assert [(row["attempts"], row["reply_text"], row["error"]) for _, row in sorted(replies.items())] == [
         (1, '{"risk_level": "LOW"}', None),
@@ -72,6 +74,8 @@ def test_a_run_gets_three_attempts_and_is_asked_again_only_if_unanswered(spark,
     assert list(by(decisions.request_and_log(prompts, None, Outputs(spark, output_dir), 8), "run_id")) == ["run_3"]
     risks = sorted(row["risk_level"] for row in rows_of(decisions.normalize_decisions(spark, output_dir)))
     assert risks == ["HIGH", "HIGH", "LOW", "LOW"]
+    reported_anew = with_columns(prompts, reported_at="localtimestamp() + INTERVAL 1 DAY")
+    assert decisions.request_and_log(reported_anew, None, Outputs(spark, output_dir), 8).count() == 3
 
 
 def test_without_a_model_every_run_is_logged_with_an_empty_reply(spark, documents):

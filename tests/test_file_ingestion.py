@@ -42,6 +42,8 @@ def test_loading_a_file_again_replaces_its_rows(spark, tmp_path, output_dir, sav
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
     with pytest.raises(NotFoundError, match="no CSV file"):
         ingestion.ingest_billing_files(spark, write_tables(tmp_path, billing_files=[file_row("notes.txt", "")]))
+    with pytest.raises(NotFoundError, match="no CSV file"):
+        ingestion.ingest_billing_files(spark, "unused", folder=write_folder(tmp_path / "empty", []))
 
 
 def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
