@@ -13,7 +13,10 @@ from claimsift.parallel import MEGABYTE
 from claimsift.scratch import materialize, scratch_location
 
 BROADCAST_BYTES = 16 * MEGABYTE
-ROWS_PER_TASK = 1_000_000
+
+# A key's entry is copied once per this many rows, up to more copies than any shuffle has partitions.
+ROWS_PER_SALT = 10_000
+MAX_SALTS = 1_000_000
 
 # Only the most frequent keys are salted. Any other key holds less than 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
@@ -25,7 +28,7 @@ class Lookup:
 
     entries: DataFrame
     is_small: bool
-    rows_per_task: int = ROWS_PER_TASK
+    rows_per_salt: int = ROWS_PER_SALT
 
     @classmethod
     def of(cls, entries: DataFrame) -> Lookup:
@@ -58,7 +61,7 @@ class Lookup:
         return joined.drop("salt")
 
     def _hot_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        sizes = rows.groupBy(*keys).agg(*named(n_salts=f"ceil(count(*) / {self.rows_per_task})"))
+        sizes = rows.groupBy(*keys).agg(*named(n_salts=f"least(ceil(count(*) / {self.rows_per_salt}), {MAX_SALTS})"))
         return F.broadcast(materialize(sizes.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(MAX_HOT_KEYS)))
 
 

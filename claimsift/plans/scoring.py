@@ -38,7 +38,7 @@ def score_daily_batches(
     """Run all three tracks on one daily batch, or on all, and give each row its tier.
 
     Saves scored_rows by batch and the rest as unscorable_rows; a rerun replaces only its own batches. Drift is
-    checked alongside and logged in drift_log. It raises a warning and marks the rows, but never stops scoring.
+    checked alongside and logged in drift_log. It gives a warning and marks the rows, but never stops scoring.
     """
     records = read_batches(spark, data_dir, batch_date)
     model = AnomalyModel.open(spark, model_dir or data_dir)

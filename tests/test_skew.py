@@ -79,7 +79,7 @@ def test_running_totals_carry_over_from_slice_to_slice(spark, small_partitions_k
 def test_a_large_lookup_deals_a_hot_key_out_over_tasks(spark, small_partitions_kept):
     rows = spark.range(6000).selectExpr("id AS record_id", "IF(id % 3 = 0, NULL, id) AS key")
     small = Lookup.of(spark.range(4000).selectExpr("nullif(id, 0) AS key", "id + 1 AS found"))
-    large = replace(small, entries=small.entries.hint("merge"), is_small=False, rows_per_task=50)
+    large = replace(small, entries=small.entries.hint("merge"), is_small=False, rows_per_salt=50)
     joined = large.attach(rows, ["key"])
     placed = rows_of(joined.selectExpr("key", "spark_partition_id() AS task"))
     tasks = [row["task"] for row in placed if row["key"] is None]
