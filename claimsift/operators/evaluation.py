@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimsift.functions.frames import named, with_columns, with_every_key
-from claimsift.operators.tiers import Thresholds, scores_by_track, tier_counts
+from claimsift.operators.tiers import IS_CRITICAL, Thresholds, scores_by_track, tier_counts
 from claimsift.parallel import concurrently
 from claimsift.schema import CHARGE, PAYMENT, RULES, TIERS, TRACK_SCORES
 
@@ -105,7 +105,7 @@ def scores_by_tier(tiered: DataFrame) -> DataFrame:
 
 def most_confident(tiered: DataFrame, limit: int = 5) -> DataFrame:
     """The tier 3 rows that their own cluster's forest finds strangest, numbered by ``place``."""
-    best = tiered.where("tier = 3").orderBy(F.desc("score_a"), "record_id").limit(limit)
+    best = tiered.where(IS_CRITICAL).orderBy(F.desc("score_a"), "record_id").limit(limit)
     place = "row_number() OVER (PARTITION BY tier ORDER BY score_a DESC, record_id)"
     return best.select(
         *named(place=place), "record_id", "cluster_id", CHARGE, PAYMENT, "charge_z_score", "score_a", "score_b"

@@ -20,6 +20,9 @@ from claimsift.schema import CHARGE, FLAGS, TIERS, TRACK_SCORES
 DEFAULT_PERCENTILE = 99
 RUN_PEERS = ("run_date", "cluster_id")
 
+# Tier 3, spelled so that the two score flags filter at the scan, before rows are joined to their peers' figures.
+IS_CRITICAL = " AND ".join(f"{name} = 1" for name in FLAGS)
+
 
 class Thresholds(NamedTuple):
     """The scores from which the two forest tracks flag a row. They are None if there were no rows."""
@@ -52,7 +55,7 @@ class Thresholds(NamedTuple):
 
 def with_score_flags(scored: DataFrame, threshold_a: str, threshold_b: str) -> DataFrame:
     """Add flag_a and flag_b. The thresholds are SQL expressions, and a score equal to one is flagged."""
-    return with_columns(scored, flag_a=flag(f"score_a >= {threshold_a}"), flag_b=flag(f"score_b >= {threshold_b}"))
+    return with_columns(scored, flag_a=f"int(score_a >= {threshold_a})", flag_b=f"int(score_b >= {threshold_b})")
 
 
 def with_tier(flagged: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from claimsift.functions.frames import named
 from claimsift.functions.sql import listed, literal, names_where
 from claimsift.operators.ordering import number_rows, top_per
 from claimsift.operators.rules import PAYMENT_RULES
+from claimsift.operators.tiers import IS_CRITICAL
 from claimsift.schema import CHARGE, IDENTITY_COLUMNS, PAYMENT, RULE_LABELS, RULES
 from claimsift.scratch import materialize
 
@@ -32,7 +33,7 @@ def with_identities_if_flagged(tiered: DataFrame, identities: DataFrame) -> Data
 
 def case_records(tiered: DataFrame, identities: DataFrame) -> DataFrame:
     """The full record of every tier 3 row, numbered within its run."""
-    critical = materialize(tiered.where("tier = 3"))
+    critical = materialize(tiered.where(IS_CRITICAL))
     # While the cases are few enough to broadcast, Spark applies this before it shuffles any identity.
     needed = identities.dropDuplicates(["record_id"]).join(critical, "record_id", "left_semi")
     cases = with_identities(number_rows(critical, ["run_date"], ["record_id"], "case_no"), needed)

@@ -14,6 +14,7 @@ from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
 from claimsift.operators import daily_reports, registry, report_history, run_summaries
 from claimsift.operators.cleaning import fill_with_group_modes
 from claimsift.operators.lookups import Lookup
+from claimsift.operators.tiers import IS_CRITICAL
 from claimsift.parallel import concurrently
 from claimsift.plans.encoding import quarantine
 from claimsift.schema import IDENTITY_COLUMNS
@@ -109,5 +110,6 @@ def write_reports(tiered: DataFrame, unscorable: DataFrame, source_name: str, ou
     scored = tiered.withColumnRenamed("batch_date", "run_date")
     every_row = scored.unionByName(unscorable.selectExpr("batch_date AS run_date"), allowMissingColumns=True)
     runs = Lookup.of(run_summaries.summarize_runs(every_row).withColumn("source_name", F.lit(source_name)))
-    outputs.table("report_files").replace(daily_reports.report_documents(runs, scored.where("tier = 3")), ["run_date"])
+    documents = daily_reports.report_documents(runs, scored.where(IS_CRITICAL))
+    outputs.table("report_files").replace(documents, ["run_date"])
     return run_summaries.headline_figures(runs.entries).withColumnRenamed("run_date", "batch_date")

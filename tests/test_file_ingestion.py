@@ -47,9 +47,10 @@ def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
 
 
 def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
-    large = file_row("large.csv", csv_file(*[csv_line()] * 400))
+    cores = spark.sparkContext.defaultParallelism
+    large = file_row("large.csv", csv_file(*[csv_line()] * 50 * cores))
     files = read_table(spark, write_tables(tmp_path, billing_files=[large, *BILLING_FILES]), "billing_files")
     lines = rows_of(file_lines(files, large_file_bytes=5000).selectExpr("*", "spark_partition_id() AS task"))
     tasks = {(line["file_name"], line.pop("task")) for line in lines}
-    assert sum(name == "large.csv" for name, _ in tasks) == spark.sparkContext.defaultParallelism
+    assert sum(name == "large.csv" for name, _ in tasks) == cores
     assert_same_rows(lines, rows_of(file_lines(files)))

@@ -8,7 +8,7 @@ import pytest
 
 from claimsift.operators import validation
 from claimsift.operators.quantiles import grouped_quantiles
-from claimsift.plans import decisions, ingestion, quality, reports, scoring, triage
+from claimsift.plans import decisions, evaluation, ingestion, quality, reports, scoring, triage
 from claimsift.sources.tables import read_batches, read_table
 from tests.support import daily_row, write_tables
 
@@ -28,6 +28,10 @@ def test_the_choice_of_a_batch_reaches_the_scan(spark, small_data):
     assert "EqualTo(batch_date,2026-02-03)" in plan_of(read_batches(spark, small_data, date(2026, 2, 3)))
 
 
+def test_the_search_for_critical_rows_filters_on_the_scores_at_the_scan(spark, small_data):
+    assert re.search(r"PushedFilters: \[.*score_a", plan_of(evaluation.top_anomalies(spark, small_data)))
+
+
 def test_scoring_many_files_needs_no_shuffle(spark, small_data, tmp_path):
     for number in range(spark.sparkContext.defaultParallelism):
         write_tables(tmp_path, billing_records=[daily_row(number)])
