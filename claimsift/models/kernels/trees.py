@@ -100,36 +100,36 @@ class Forest:
 
     def raw_scores(self, points: np.ndarray) -> np.ndarray:
         """Scores between 0 and 1; the sooner the trees isolate a row, the higher."""
-        total = np.zeros(points.shape[1])
-        for start in range(0, len(total), _BLOCK_ROWS):
+        row_slots = np.array([self._slots(feature, values, "right") for feature, values in enumerate(points)])
+        leaves = np.empty((len(self._path_lengths), points.shape[1]), np.uint8)
+        for start in range(0, points.shape[1], _BLOCK_ROWS):
             block = slice(start, start + _BLOCK_ROWS)
-            for path_lengths, leaves in zip(self._path_lengths, self._leaf_numbers(points[:, block])):
-                total[block] += path_lengths.take(leaves)
+            leaves[:, block] = self._leaf_numbers(row_slots[:, block])
+        total = sum(path_lengths.take(own_leaves) for path_lengths, own_leaves in zip(self._path_lengths, leaves))
         return np.exp2(-total / len(self._path_lengths) / max(expected_path_length(self.sample_size), 1))
 
     def _slots(self, feature: int, values: np.ndarray, side: str) -> np.ndarray:
         return self._first_slots[feature] + np.searchsorted(self._negated_cuts[feature], -values, side)
 
-    def _rows_above_cuts(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _rows_above_cuts(self, row_slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct sets of rows that exceed a cut, and for each slot which of those sets is its own.
 
         A row is entered at the highest cut that it exceeds and carried on to the lower ones by a running sum.
         """
-        row_slots = np.array([self._slots(feature, values, "right") for feature, values in enumerate(points)])
         starts_new_set = np.zeros(self._first_slots[-1], bool)
         starts_new_set[row_slots] = starts_new_set[self._first_slots[:-1]] = True
         set_of_slot = np.cumsum(starts_new_set) - 1
-        word, bit = np.divmod(np.arange(points.shape[1]), 64)
+        word, bit = np.divmod(np.arange(row_slots.shape[1]), 64)
         sets = np.zeros((set_of_slot[-1] + 1, word[-1] + 1), np.uint64)
-        bits = np.tile(np.uint64(1) << bit.astype(np.uint64), len(points))
+        bits = np.tile(np.uint64(1) << bit.astype(np.uint64), len(row_slots))
         np.add.at(sets.reshape(-1), (set_of_slot[row_slots] * sets.shape[1] + word).reshape(-1), bits)
         for feature_sets in np.split(sets, set_of_slot[self._first_slots[1:-1]]):
             np.cumsum(feature_sets, axis=0, out=feature_sets)
         return sets, set_of_slot
 
-    def _leaf_numbers(self, points: np.ndarray) -> np.ndarray:
+    def _leaf_numbers(self, row_slots: np.ndarray) -> np.ndarray:
         """Per tree and row a byte whose bit d says that the row went right at depth d."""
-        sets, set_of_slot = self._rows_above_cuts(points)
+        sets, set_of_slot = self._rows_above_cuts(row_slots)
         leaves = np.zeros((len(self._path_lengths), 8 * sets.shape[1]), np.uint64)
         arriving = ~np.uint64(0)
         for depth, (slots, trees, first_nodes, inner_children) in enumerate(self._levels):
@@ -139,4 +139,4 @@ class Forest:
             turns = np.bitwise_or.reduceat(right, first_nodes).view(np.uint8)
             leaves[trees] |= np.unpackbits(turns, axis=1, bitorder="little").view(np.uint64) << np.uint64(depth)
             arriving = sides.reshape(-1, sets.shape[1]).take(inner_children, axis=0)
-        return leaves.view(np.uint8)[:, : points.shape[1]]
+        return leaves.view(np.uint8)[:, : row_slots.shape[1]]

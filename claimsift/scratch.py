@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
@@ -11,7 +14,8 @@ from claimsift.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scratch_roots: dict[tuple[SparkContext, str], str] = {}
+_application_roots: dict[tuple[SparkContext, str], str] = {}
+_scope_root: ContextVar[str | None] = ContextVar("scope_root", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -23,12 +27,22 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch_location(spark: SparkSession) -> Location:
-    """An unused path that lasts as long as the application."""
-    shared = shared_folder(spark)
-    key = (spark.sparkContext, shared.path)
-    if key not in _scratch_roots:
-        _scratch_roots[key] = shared.new_temporary_folder("scratch").path
-    return Location(spark, _scratch_roots[key]) / uuid.uuid4().hex
+    """An unused path that lasts as long as the current ``scratch_scope``, or else the application."""
+    return Location(spark, _scope_root.get() or _application_root(spark)) / uuid.uuid4().hex
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside a ``with`` statement at its end, for applications that run long.
+
+    DataFrames that read them are of no use afterwards.
+    """
+    with shared_folder(spark).temporary_folder("scratch") as folder:
+        token = _scope_root.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope_root.reset(token)
 
 
 def materialize(rows: DataFrame, location: Location | None = None, **options: str) -> DataFrame:
@@ -42,6 +56,14 @@ def materialize(rows: DataFrame, location: Location | None = None, **options: st
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _application_root(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext, shared.path)
+    if key not in _application_roots:
+        _application_roots[key] = shared.new_temporary_folder("scratch").path
+    return _application_roots[key]
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="claimsift-")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -73,6 +75,16 @@ class Location:
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+        """Like ``new_temporary_folder``, but removed at the end of a ``with`` statement."""
+        folder = self.new_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._hadoop_path, True)
+            self._file_system.cancelDeleteOnExit(folder._hadoop_path)
+
 
 def input_files(scan: DataFrame) -> list[str]:
     """The paths that a DataFrame reads."""

@@ -82,6 +82,8 @@ def stream_score_batches(
     """
     outputs = Outputs(spark, output_dir)
     model = AnomalyModel.open(spark, model_dir or data_dir)
+    # Loaded here, so that its lookup table outlives the micro-batches.
+    model.load()
     scores, flagged = outputs.table("streamed_scores"), outputs.table("flagged_rows")
 
     def update_flagged(records: DataFrame, label: str) -> None:

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.scratch import scratch_scope
 from claimsift.sources.outputs import Outputs
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -25,10 +26,15 @@ def run_stream(
 
     Give ``state_partitions`` for a stream that aggregates. ``save`` then gets the groups that changed.
     """
+
+    def save_micro_batch(rows: DataFrame, batch_no: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            save(rows, f"{name}-{batch_no}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update" if state_partitions else "append")
-        .foreachBatch(lambda rows, batch_no: save(rows, f"{name}-{batch_no}"))
+        .foreachBatch(save_micro_batch)
         .option("checkpointLocation", (outputs.location / "_streams" / name).path)
         .trigger(**trigger)
     )

@@ -6,8 +6,9 @@ from pyspark.errors import PySparkException
 
 from claimsift.errors import NotFoundError
 from claimsift.functions.frames import small_table
+from claimsift.parallel import concurrently
 from claimsift.plans.housekeeping import compact_output
-from claimsift.scratch import materialize, shared_folder
+from claimsift.scratch import materialize, scratch_scope, shared_folder
 from claimsift.sources.outputs import Outputs
 
 
@@ -68,6 +69,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, rows):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark, rows):
+    kept = materialize(rows(("a", 1)))
+    with scratch_scope(spark):
+        (file,) = concurrently(spark, lambda: materialize(rows(("b", 2))))[0].inputFiles()
+    assert not Path(file.removeprefix("file://")).exists()
+    assert kept.union(materialize(rows(("c", 3)))).count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
