@@ -84,6 +84,11 @@ def test_without_a_model_every_run_is_logged_with_an_empty_reply(spark, document
     assert {(row["reply_text"], row["attempts"]) for row in replies.values()} == {("", 0)}
 
 
+def test_an_unusable_address_gives_empty_replies_after_three_attempts(spark, documents):
+    replies = rows_of(decisions.request_model_decisions(spark, documents, chat_url="nowhere://models"))
+    assert {(row["reply_text"], row["attempts"], "URLError" in row["error"]) for row in replies} == {("", 3, True)}
+
+
 def test_the_http_model_posts_both_prompts(monkeypatch):
     requests = []
 

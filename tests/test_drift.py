@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from claimsift.errors import NotFoundError
+from claimsift.operators.drift_baseline import Baseline
 from claimsift.plans import drift
-from claimsift.sources.tables import TABLE_COLUMNS
+from claimsift.sources.tables import TABLE_COLUMNS, read_batches
 from tests.support import assert_same_rows, by, daily_row, extract_row, rows_of, write_tables
 
 
@@ -26,6 +27,12 @@ def test_only_the_changed_column_drifts(spark, prices):
     assert scores[date(2026, 2, 2), "payment_amount_usd"]["jsd_score"] is None
 
 
+def test_a_baseline_works_without_being_saved(spark, prices):
+    records = read_batches(spark, prices)
+    scores = Baseline.fit(records.where("record_id >= 0")).check(records, ["batch_date"])
+    assert list(by(scores.where("drifted"), "batch_date", "column_name")) == [(date(2026, 2, 2), "charge_amount_usd")]
+
+
 def test_a_notice_leads_with_the_most_drifted_column(spark, prices):
     heading, *lines = by(drift.drift_notices(spark, prices), "overall_drift")[True]["notice"].splitlines()
     assert heading == "Batch of 2026-02-02: 1 of 9 columns drifted (2 rows against 200 in training)"
