@@ -59,14 +59,17 @@ class Location:
 
     def write_note(self, name: str, text: str = "") -> None:
         """Create a small text file in this folder. It appears whole or not at all."""
-        draft = (self / f"_draft-{uuid.uuid4().hex}")._hadoop_path
-        stream = self._file_system.create(draft, False)
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._file_system.rename(draft, (self / name)._hadoop_path):
-            raise OSError(f"Could not create {self / name}")
+        draft.rename(self / name)
+
+    def rename(self, target: Location) -> None:
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not create {target}")
 
     def new_temporary_folder(self, prefix: str) -> Location:
         """Create a uniquely named folder in this one, which is removed when the application ends."""
