@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import regex
 
 from claimsift.llm.kernels.arrays import as_lists, bounds_of, flat_bytes, list_lengths, ranges
-from claimsift.llm.kernels.words import GOLDEN
+from claimsift.llm.kernels.hash_table import HashTable
 
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -20,7 +20,7 @@ BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 
 
 class PairRanks:
-    """An open-addressing hash table from two adjacent token ids to the id, and so the rank, of their merger."""
+    """A hash table from two adjacent token ids to the id, and so the rank, of their merger."""
 
     def __init__(self, ids: dict[bytes, int]):
         merges = [
@@ -30,31 +30,11 @@ class PairRanks:
             if token[:cut] in ids and token[cut:] in ids
         ]
         left, right, ranks = np.array(merges, np.int64).reshape(-1, 3).T
-        self._bits = (4 * len(merges) + 1).bit_length()
-        self._keys = np.full(1 << self._bits, -1, np.int64)
-        self._ranks = np.full(1 << self._bits, NO_MERGE, np.int32)
-        keys, slots = self._locate(left, right)
-        while len(keys):
-            is_free = self._keys[slots] < 0
-            self._keys[slots[is_free]] = keys[is_free]
-            settled = self._keys[slots] == keys
-            self._ranks[slots[settled]] = ranks[settled]
-            keys, ranks, slots = keys[~settled], ranks[~settled], (slots[~settled] + 1) % len(self._keys)
+        self._ranks = HashTable(left << 32 | right, ranks, missing=NO_MERGE)
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or ``NO_MERGE``."""
-        keys, slots = self._locate(left, right)
-        found = self._keys[slots]
-        probing = np.flatnonzero((found != keys) & (found >= 0))
-        while len(probing):
-            slots[probing] = (slots[probing] + 1) % len(self._keys)
-            found = self._keys[slots[probing]]
-            probing = probing[(found != keys[probing]) & (found >= 0)]
-        return self._ranks[slots]
-
-    def _locate(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys = left.astype(np.int64) << 32 | right
-        return keys, (keys.view(np.uint64) * GOLDEN >> np.uint64(64 - self._bits)).view(np.int64)
+        return self._ranks[left.astype(np.int64) << 32 | right]
 
 
 class Codec:

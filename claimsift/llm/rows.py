@@ -1,10 +1,13 @@
 """What the corpus operators share: carrying a caller's rows through their steps, and counting words."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.operators.lookups import Lookup
-from claimsift.scratch import materialize
+from claimsift.scratch import materialize, scratch_location, scratch_scope
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -46,3 +49,15 @@ def join_side(entries: DataFrame) -> DataFrame:
     """
     lookup = Lookup.of(entries)
     return F.broadcast(lookup.entries) if lookup.is_small else lookup.entries
+
+
+def keeps_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step store its result and at once remove the much larger intermediate tables that led to it."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        location = scratch_location(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return materialize(step(rows, *args, **options), location)
+
+    return run
