@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 
 from claimsift.errors import InvalidInputError
 from claimsift.llm.kernels.warc_format import PAGE_ID_FIELD
+from claimsift.llm.language_model import LanguageModel
 from claimsift.llm.mixing import cycling_weights, plan_mix
+from claimsift.llm.near_duplicates import near_duplicate_classes
+from claimsift.llm.quality import judge_quality
+from claimsift.llm.repeats import remove_repeats
 from claimsift.llm.rows import text_bytes, word_count
 from claimsift.llm.sharding import assign_shards
 from claimsift.llm.tokenizer import BytePairTokenizer
 from claimsift.llm.url_filter import UrlRule, filter_urls
+from claimsift.llm.vector_search import PivotIndex, quantized
 from claimsift.llm.warc import assemble_captures, read_warc, resolve_revisits, write_warc
 from claimsift.parallel import MEGABYTE, spread
-from claimsift.scratch import scratch_location
+from claimsift.scratch import materialize, scratch_location
 
+VECTOR_SCALE = 256
 SOURCE_WEIGHTS = (1, 2, 3)
 N_SHARDS = 24
 ID_BYTES = 8
@@ -45,6 +51,13 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> BytePairTokenizer:
     return BytePairTokenizer.from_rank_file(Path(folder) / RANK_FILE)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50) -> DataFrame:
+    """Find the ``k`` highest inner products of each embedding whose id is a multiple of ``query_every``."""
+    embeddings = read_corpus(spark, data_dir, "embeddings", "vec_id", "embedding")
+    vectors = materialize(embeddings.select("vec_id", quantized("embedding", VECTOR_SCALE).alias("vector")))
+    return PivotIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
 def warc_captures(spark: SparkSession, data_dir: str, *, archive_dir: str | None = None) -> DataFrame:
     """Archive all pages, read the archives back, and list each page's payload and the page that stores it."""
     folder = archive_dir or scratch_location(spark).path
@@ -67,6 +80,14 @@ def warc_captures(spark: SparkSession, data_dir: str, *, archive_dir: str | None
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the language model on nine tenths of the documents, and score those and the held-out tenth."""
+    docs = read_corpus(spark, data_dir, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = LanguageModel.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to weights 1, 2, 3, 1 and so on, and list the words taken from each document."""
     docs = read_corpus(spark, data_dir, "documents", "doc_id", "source", "text")
@@ -75,6 +96,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and keep it unless it fails the base rules or is an outlier among its peers."""
+    verdicts = judge_quality(read_corpus(spark, data_dir, "documents", "doc_id", "text", "lang", "source"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, by the rules or else by character models learnt from their verdicts."""
     judged = filter_urls(read_corpus(spark, data_dir, "pages", "page_id", "url"), URL_RULES)
@@ -93,6 +121,13 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: s
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the passages of 50 words or more that earlier documents have, and return a digest of the words left."""
+    cut = remove_repeats(read_corpus(spark, data_dir, "documents", "doc_id", "text"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, *, n_shards: int = N_SHARDS) -> DataFrame:
     """Cut the documents, in the order of their ids, into shards of nearly equal bytes of text and id."""
     sized = read_corpus(spark, data_dir, "documents", "doc_id", "text").select(
@@ -102,3 +137,8 @@ def balanced_shards(spark: SparkSession, data_dir: str, *, n_shards: int = N_SHA
     )
     placed = assign_shards(sized, n_shards, F.col("size"), order=["doc_id", "size", "text_crc32"])
     return placed.selectExpr(*sized.columns, "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates, named after the class's smallest doc_id."""
+    return near_duplicate_classes(read_corpus(spark, data_dir, "documents", "doc_id", "text"))
