@@ -57,7 +57,9 @@ def fit_robust_covariances(
     sums = F.array(*(F.expr(f"sum({factors[row]} * {factors[column]})") for row, column in zip(rows, columns)))
     shell = F.floor(F.log(squared_distance(dimensions) + 1e-3) * _SHELLS_PER_LOG_UNIT).alias("shell")
     sample = top_per(points.select("group", "point"), ["group"], [F.xxhash64("point")], start_rows)
-    moving, settled = _estimate_groups(sample.withColumn("log_determinant", F.lit(np.inf)), start), []
+    # A sample's determinant says nothing about that of all points, so the first step never counts as the last.
+    unknown = {"log_determinant": F.lit(np.inf)}
+    moving, settled = _estimate_groups(sample.withColumns(unknown), start).withColumns(unknown), []
     for _ in range(max_steps):
         shells = points.join(join_side(moving), "group").groupBy("group", "log_determinant", shell)
         estimates = materialize(_estimate_groups(shells.agg(sums.alias("sums")), step))
