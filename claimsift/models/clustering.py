@@ -1,10 +1,11 @@
 """Peer clusters by k-means.
 
 Choosing k means fitting ten starts for each of nine values. One MLlib fit after another would read the data
-some two thousand times. Here every start first settles on a small weighted stand-in for the data, and then
-all starts take their remaining steps on all rows together, in a few shared passes.
+some two thousand times. Here all starts take their Lloyd steps on all rows together, one shared pass per step.
+A small weighted sample only picks the points that they start from.
 """
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -27,11 +28,9 @@ from claimsift.models.kernels.centroids import (
 from claimsift.models.settings import TrainingSettings
 from claimsift.schema import CHARGE
 
-CORESET_SIZE = 8192
-MAX_PASSES = 50
+log = logging.getLogger(__name__)
 
-# A start is finished once moving its centroids to their means would lower its inertia by less than this share.
-TOLERANCE = 0.002
+CORESET_SIZE = 8192
 
 # Sums depend in their last bits on the order in which tasks finish; rounding keeps reruns the same.
 CENTROID_DECIMALS = 8
@@ -105,20 +104,26 @@ def compare_sizes(assigned: DataFrame, training_rows: Mapping[int, int], min_siz
 
 
 def fit_clusterings(blocks: PointBlocks, ks: Sequence[int], settings: TrainingSettings) -> dict[int, Clustering]:
-    """For each k, the start with the lowest inertia on all rows, with its clusters by ascending charge."""
+    """For each k, the start with the lowest inertia, with its clusters by ascending charge.
+
+    Every start moves at least once, so the returned centroids are always means taken over all rows.
+    """
     charge_no = blocks.features.index(CHARGE)
-    unfinished = _settled_starts(blocks, ks, settings)
+    unfinished = _starting_points(blocks, ks, settings)
     best: dict[int, Clustering] = {}
-    for passes_left in reversed(range(MAX_PASSES)):
+    for steps_taken in range(settings.max_kmeans_steps + 1):
         ordered = [(k, _in_order(centroids, charge_no)) for k, centroids in unfinished]
         distinct = {(k, centroids.tobytes()): centroids for k, centroids in ordered}
         unfinished = []
         for (k, _), clustering in zip(distinct, measure(blocks, list(distinct.values()))):
             means, inertia = clustering.means.round(CENTROID_DECIMALS), clustering.inertias.sum()
             gain = clustering.sizes @ ((means - clustering.centroids) ** 2).sum(axis=1)
-            if gain > TOLERANCE * inertia and passes_left:
-                unfinished.append((k, means))
-            elif k not in best or inertia < best[k].inertias.sum():
+            if not steps_taken or gain > settings.kmeans_tolerance * inertia:
+                if steps_taken < settings.max_kmeans_steps:
+                    unfinished.append((k, means))
+                    continue
+                log.warning("A start with k = %d has not converged after %d steps", k, steps_taken)
+            if k not in best or inertia < best[k].inertias.sum():
                 best[k] = clustering.without_empty_clusters()
         if not unfinished:
             break
@@ -160,7 +165,7 @@ def _in_order(centroids: np.ndarray, feature_no: int) -> np.ndarray:
     return centroids[np.lexsort([*centroids.T, centroids[:, feature_no]])]
 
 
-def _settled_starts(blocks: PointBlocks, ks: Sequence[int], settings: TrainingSettings) -> list:
+def _starting_points(blocks: PointBlocks, ks: Sequence[int], settings: TrainingSettings) -> list:
     """(k, centroids) for every start, fitted to the coreset in parallel tasks."""
     points, weights = _coreset(blocks)
     starts = [(k, [settings.seed, k, start_no]) for start_no in range(settings.n_starts) for k in ks]

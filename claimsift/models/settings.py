@@ -9,7 +9,14 @@ from claimsift.operators.tiers import DEFAULT_PERCENTILE
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """``contamination`` is the share of its own training rows that each forest scores above 0."""
+    """``contamination`` is the share of its own training rows that each forest scores above 0.
+
+    A k-means start has converged once a further step on all rows would lower its inertia by less than the share
+    ``kmeans_tolerance``. A warning tells if ``max_kmeans_steps`` weren't enough for that.
+
+    Silhouettes, which choose k, measure every row against panels of ``silhouette_panel`` stand-ins per cluster,
+    drawn from ``silhouette_sample`` of its rows. The defaults keep the error under 0.01; it shrinks as either grows.
+    """
 
     n_trees: int = 100
     contamination: float = 0.01
@@ -18,6 +25,10 @@ class TrainingSettings:
     min_k: int = 2
     max_k: int = 10
     n_starts: int = 10
+    kmeans_tolerance: float = 1e-4
+    max_kmeans_steps: int = 300
+    silhouette_panel: int = 32
+    silhouette_sample: int = 4096
     percentile: float = DEFAULT_PERCENTILE
     optional_features: bool = True
 
@@ -26,6 +37,8 @@ class TrainingSettings:
             raise InvalidInputError("n_trees, n_starts and min_cluster_size must be positive, and seed not negative")
         if not 0 < self.contamination <= 0.5:
             raise InvalidInputError("contamination must be above 0 and at most 0.5")
+        if self.kmeans_tolerance < 0 or min(self.max_kmeans_steps, self.silhouette_panel, self.silhouette_sample) < 1:
+            raise InvalidInputError("The k-means and silhouette settings must be positive")
         if not 2 <= self.min_k <= self.max_k:
             raise InvalidInputError("min_k must be at least 2 and at most max_k")
 

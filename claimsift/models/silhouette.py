@@ -13,14 +13,18 @@ from claimsift.models.blocks import PointBlocks
 from claimsift.models.clustering import Clustering
 from claimsift.models.kernels.centroids import memberships
 from claimsift.models.kernels.panels import StandIns, in_turns, silhouette_sums
+from claimsift.models.settings import DEFAULT_SETTINGS
 
-SAMPLE_PER_CLUSTER = 4096
+# Small panels do for a mean over many rows; the mean of a cluster of two or three rows needs one of this size.
+LARGE_PANEL = 256
 
-# Small panels do for a mean over many rows; the mean of a cluster of two or three rows needs larger ones.
-SMALL_PANEL, LARGE_PANEL = 32, 256
 
-
-def cluster_silhouettes(blocks: PointBlocks, clusterings: Sequence[Clustering], panel_size: int) -> list:
+def cluster_silhouettes(
+    blocks: PointBlocks,
+    clusterings: Sequence[Clustering],
+    panel_size: int,
+    sample_size: int = DEFAULT_SETTINGS.silhouette_sample,
+) -> list:
     """For each clustering, the mean silhouette of each of its clusters; None if it has but one.
 
     The clusterings must have no empty clusters. All of them share the same two passes.
@@ -30,7 +34,7 @@ def cluster_silhouettes(blocks: PointBlocks, clusterings: Sequence[Clustering],
         return [None] * len(clusterings)
     stand_ins = [
         [StandIns(*cluster, panel_size) for cluster in zip(found.centroids, found.sizes, found.mean_distances, samples)]
-        for found, samples in zip(measurable, _cluster_samples(blocks, measurable))
+        for found, samples in zip(measurable, _cluster_samples(blocks, measurable, sample_size))
     ]
 
     def sums_of(lots: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -47,9 +51,9 @@ def overall_silhouette(clustering: Clustering, per_cluster: np.ndarray | None) -
     return 0.0 if per_cluster is None else round(float(np.average(per_cluster, weights=clustering.sizes)), 6)
 
 
-def _cluster_samples(blocks: PointBlocks, clusterings: Sequence[Clustering]) -> list[list[np.ndarray]]:
-    """Per clustering and cluster, a uniform sample of about SAMPLE_PER_CLUSTER points, or all if there are fewer."""
-    plans = [(clustering.centroids, SAMPLE_PER_CLUSTER / clustering.sizes) for clustering in clusterings]
+def _cluster_samples(blocks: PointBlocks, clusterings: Sequence[Clustering], size: int) -> list[list[np.ndarray]]:
+    """Per clustering and cluster, a uniform sample of about ``size`` points, or all if there are fewer."""
+    plans = [(clustering.centroids, size / clustering.sizes) for clustering in clusterings]
 
     def selections(lots: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
         return [memberships(centroids, points)[0] & (lots < chances[:, np.newaxis]) for centroids, chances in plans]

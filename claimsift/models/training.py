@@ -16,7 +16,7 @@ from claimsift.models.forests import GLOBAL_FOREST_ID, Forests, grow_forests
 from claimsift.models.kernels.trees import MAX_SAMPLE_SIZE
 from claimsift.models.model import CLUSTER_SCHEMA, CLUSTERS_TABLE, FREQUENCIES_TABLE, NODES_TABLE, AnomalyModel, Cluster
 from claimsift.models.settings import TrainingSettings
-from claimsift.models.silhouette import SMALL_PANEL, cluster_silhouettes, overall_silhouette
+from claimsift.models.silhouette import cluster_silhouettes, overall_silhouette
 from claimsift.operators.tiers import Thresholds
 from claimsift.parallel import concurrently, spread
 from claimsift.scratch import materialize
@@ -44,7 +44,8 @@ def rank_cluster_counts(rows: DataFrame, settings: TrainingSettings) -> list[Clu
     """A clustering for every k of the settings: the best silhouette first, ties to the smaller k."""
     with PointBlocks(rows, settings.features, settings.seed) as blocks:
         fitted = fit_clusterings(blocks, range(settings.min_k, settings.max_k + 1), settings)
-        silhouettes = cluster_silhouettes(blocks, list(fitted.values()), SMALL_PANEL)
+        stand_ins = settings.silhouette_panel, settings.silhouette_sample
+        silhouettes = cluster_silhouettes(blocks, list(fitted.values()), *stand_ins)
     choices = [
         ClusterChoice(k, clustering, overall_silhouette(clustering, per_cluster))
         for (k, clustering), per_cluster in zip(fitted.items(), silhouettes)

@@ -6,7 +6,7 @@ from claimsift.functions.frames import small_table
 from claimsift.models import clustering, silhouette
 from claimsift.models.blocks import PointBlocks
 from claimsift.models.model import AnomalyModel
-from claimsift.models.settings import DEFAULT_SETTINGS
+from claimsift.models.settings import DEFAULT_SETTINGS, TrainingSettings
 from claimsift.plans import encoding, scoring, training
 from claimsift.schema import CHARGE, PAYMENT
 from tests import textbook
@@ -68,6 +68,21 @@ def test_a_few_huge_charges_among_many_rows_get_their_clusters_however_rows_are_
     assert_good_clustering(points, found[0].centroids, found[0].inertias.sum())
 
 
+def test_centroids_are_the_means_of_all_rows_and_not_of_a_sample(spark):
+    random = np.random.default_rng(4)
+    points = random.normal(size=(60_000, 2)) + 50 * random.integers(3, size=(60_000, 1))
+    with blocks_of(spark, points) as blocks:
+        centroids = clustering.fit_clusterings(blocks, [3], DEFAULT_SETTINGS)[3].centroids
+    assert centroids == pytest.approx(textbook.move_to_means(points, centroids), abs=1e-7)
+
+
+def test_a_start_that_runs_out_of_steps_is_reported(spark, caplog):
+    impatient = TrainingSettings(n_starts=1, kmeans_tolerance=0, max_kmeans_steps=1)
+    with blocks_of(spark, np.random.default_rng(5).random((30_000, 2))) as blocks:
+        assert clustering.fit_clusterings(blocks, [5], impatient)[5].sizes.sum() == 30_000
+    assert "k = 5 has not converged after 1 steps" in caplog.text
+
+
 def test_there_are_no_more_clusters_than_different_rows(spark, tmp_path):
     rows = [extract_row(number, age=str(number % 2)) for number in range(9)]
     clusters = rows_of(training.fit_kmeans_clusters(spark, write_tables(tmp_path, billing_extract=rows)))
