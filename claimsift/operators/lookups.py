@@ -50,18 +50,27 @@ class Lookup:
         """
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.entries), keys, how)
-        hot_keys = self._hot_keys(rows, keys)
-        salted_rows = with_columns(
-            join_null_safe(rows, hot_keys, keys, "left"), salt=f"pmod(xxhash64({salt_by}), coalesce(n_salts, 1))"
-        )
-        copied_entries = with_columns(
-            join_null_safe(self.entries, hot_keys, keys, "left"), salt="explode(sequence(0, coalesce(n_salts, 1) - 1))"
-        )
-        joined = join_null_safe(salted_rows.drop("n_salts"), copied_entries.drop("n_salts"), [*keys, "salt"], how)
-        return joined.drop("salt")
-
-    def _hot_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        sizes = rows.groupBy(*keys).agg(*named(n_salts=f"least(ceil(count(*) / {self.rows_per_salt}), {MAX_SALTS})"))
+        # Hot keys are known by their hash, so that their broadcast is bounded in bytes however long they are.
+        key_hash = F.xxhash64(*keys).alias("key_hash")
+        hot_keys = self._hot_keys(rows.select(key_hash))
+
+        def with_salt(table: DataFrame, salt: str) -> DataFrame:
+            counted = table.select("*", key_hash).join(hot_keys, "key_hash", "left").fillna({"n_salts": 1})
+            return with_columns(counted, salt=salt).drop("key_hash", "n_salts")
+
+        # Equal keys hash alike only if their types are equal.
+        entries = self.entries.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+        salted_rows = with_salt(rows, f"pmod(xxhash64({salt_by}), n_salts)")
+        copied_entries = with_salt(entries, "explode(sequence(0, n_salts - 1))")
+        return join_null_safe(salted_rows, copied_entries, [*keys, "salt"], how).drop("salt")
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows``, in which no key is hot, that have an entry. They are read once."""
+        return join_null_safe(rows, F.broadcast(self.entries) if self.is_small else self.entries, keys, "left_semi")
+
+    def _hot_keys(self, hashes: DataFrame) -> DataFrame:
+        n_salts = f"least(ceil(count(*) / {self.rows_per_salt}), {MAX_SALTS})"
+        sizes = hashes.groupBy("key_hash").agg(*named(n_salts=n_salts))
         return F.broadcast(materialize(sizes.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(MAX_HOT_KEYS)))
 
 
