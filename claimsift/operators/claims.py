@@ -46,11 +46,21 @@ def repeated_claims(rows: DataFrame) -> DataFrame:
     return claims.where("n_rows > 1")
 
 
-def resubmissions(stored_submissions: DataFrame) -> DataFrame:
-    """Every submission but the first of its claim, with how long after the first it came."""
+def first_submissions(rows: DataFrame) -> DataFrame:
+    """Per claim, the ``first`` of these submissions, and their number."""
     first = f"min(struct(received_at, record_id, {listed(FINGERPRINT)}))"
-    claims = stored_submissions.groupBy(*CLAIM_KEY).agg(*named(first=first, n_rows="count(*)")).where("n_rows > 1")
-    later = Lookup.of(claims).attach(stored_submissions, CLAIM_KEY, "inner").where("record_id != first.record_id")
+    return rows.groupBy(*CLAIM_KEY).agg(*named(first=first, n_rows="count(*)"))
+
+
+def with_earlier_firsts(firsts: DataFrame, stored_firsts: DataFrame) -> DataFrame:
+    """Add ``known_first``, the first row that is stored for each claim, and let ``first`` be the earlier of the two."""
+    known = stored_firsts.groupBy(*CLAIM_KEY).agg(*named(known_first="min(first)"))
+    return with_columns(firsts.join(known, list(CLAIM_KEY), "left"), first="least(first, known_first)")
+
+
+def resubmissions(rows: DataFrame, firsts: Lookup) -> DataFrame:
+    """The submissions of the claims in ``firsts``, except for their first, with how long after it they came."""
+    later = firsts.attach(rows, CLAIM_KEY, "inner").where("record_id != first.record_id")
     return later.select(
         "record_id",
         *CLAIM_KEY,
@@ -78,22 +88,15 @@ def claim_states(batches: DataFrame) -> DataFrame:
     )
 
 
-def merge_claim_states(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming claims, combined with what is stored about them.
+def merge_claim_states(states: DataFrame) -> DataFrame:
+    """One state per claim, from the few that separate merges have stored for it.
 
     Both parts combine by taking the greater value, so order and repetition of merges don't matter. A batch
     must be merged whole; merge it again once late rows have joined it.
     """
-    known = stored.withColumnsRenamed({"latest": "stored_latest", "rows_per_batch": "stored_rows"})
-    return incoming.join(known, list(CLAIM_KEY), "left").select(
-        *CLAIM_KEY,
-        *named(
-            latest="greatest(latest, stored_latest)",
-            rows_per_batch="""coalesce(
-                map_zip_with(stored_rows, rows_per_batch, (batch, before, now) -> greatest(before, now)),
-                rows_per_batch)""",
-        ),
-    )
+    greater = "(merged, next) -> map_zip_with(merged, next, (batch, before, now) -> greatest(before, now))"
+    rows_per_batch = f"aggregate(collect_list(rows_per_batch), CAST(map() AS MAP<DATE, BIGINT>), {greater})"
+    return states.groupBy(*CLAIM_KEY).agg(*named(latest="max(latest)", rows_per_batch=rows_per_batch))
 
 
 def current_claims(states: DataFrame) -> DataFrame:

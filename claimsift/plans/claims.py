@@ -10,7 +10,7 @@ from claimsift.functions.sql import is_in
 from claimsift.operators import audits, claims
 from claimsift.parallel import concurrently
 from claimsift.schema import CLAIM_KEY
-from claimsift.sources.outputs import Outputs
+from claimsift.sources.outputs import MAX_LIVE_VERSIONS, Outputs
 from claimsift.sources.tables import read_batches
 
 
@@ -46,6 +46,9 @@ def upsert_current_claims(
 
     A backlog is merged some batches at a time, so a stop costs one such step at most. Batches may come in any
     order and any number of times. Rows that lack a patient or an appointment are saved as rows_without_claim.
+
+    A merge writes the states of its own claims and reads none of the stored ones. The states of one claim are
+    combined when the table is read, and for good when its versions are folded.
     """
     records = read_batches(spark, data_dir, batch_date)
     outputs = Outputs(spark, output_dir)
@@ -54,10 +57,8 @@ def upsert_current_claims(
     def merge_backlog() -> None:
         # Even without batches one step runs, so that the table exists.
         for days in list(batched(days_in(records, "batch_date"), batches_per_merge)) or [()]:
-            changed = claims.claim_states(records.where(is_in("batch_date", days)))
-            if states.exists():
-                changed = claims.merge_claim_states(changed, states.read())
-            states.replace(changed, CLAIM_KEY)
+            states.append(claims.claim_states(records.where(is_in("batch_date", days))))
+            states.compact(MAX_LIVE_VERSIONS)
 
     def set_aside() -> None:
         keyless = records.where(f"NOT ({claims.HAS_CLAIM_KEY})")

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from claimsift.errors import NotFoundError
-from claimsift.scratch import shared_folder
+from claimsift.functions.frames import small_table
+from claimsift.operators.claims import merge_claim_states
+from claimsift.scratch import scratch_location
 from claimsift.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
@@ -42,9 +43,18 @@ TABLE_LAYOUTS = {
     "evaluation_report": {"file_format": "text"},
     "exported_files": {"file_format": "text", "partition_by": ["file_name"]},
     "scored_rows": {"partition_by": ["batch_date"]},
+    "explanations": {"partition_by": ["batch_date"]},
+    "streamed_scores": {"partition_by": ["batch_date"]},
     "rows_by_tier": {"partition_by": ["tier"]},
+    "claim_states": {"merge": merge_claim_states},
 }
 
+# Jobs that write a table again and again keep it to this many versions.
+MAX_LIVE_VERSIONS = 8
+
+# The label of a version that stands in for all from a given one on.
+_FOLDED_FROM = "folded-from-"
+
 
 class Commit(NamedTuple):
     """A finished version. Its mode says whether it overwrites, appends to or replaces part of the earlier ones."""
@@ -87,62 +97,102 @@ class VersionedFolder:
 
 
 class OutputTable(VersionedFolder):
-    """A table made of versions. Every write returns a scan of the rows that it wrote."""
-
-    def __init__(self, location: Location, file_format: str = "parquet", partition_by: Sequence[str] = ()):
+    """A table made of versions. Every write returns a scan of the rows that it wrote.
+
+    Repeating a write with the same ``once_as`` label changes nothing. ``merge``, if given, combines the rows that
+    several versions hold for one key, so that an update is just an append.
+    """
+
+    def __init__(
+        self,
+        location: Location,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         super().__init__(location)
         self.file_format = file_format
         self.partition_by = partition_by
+        self._merge = merge
         self._replaced_keys = location / "_replaced"
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def overwrite(self, rows: DataFrame, once_as: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
-        version = self._write(rows)
-        self.commit(version, "overwrite", note=rows.schema.json())
-        return self._scan([version], rows.schema).drop("version")
+        return self._save(rows, "overwrite", once_as)
 
     def append(self, rows: DataFrame, once_as: str | None = None) -> DataFrame:
-        """Add ``rows``. Repeating a call with the same ``once_as`` label adds nothing."""
-        version = next((commit.version for commit in self.commits() if commit.label == once_as), None)
-        if version is None:
-            version = self._write(rows)
-            self.commit(version, "append", once_as or "run", rows.schema.json())
-        return self._scan([version], rows.schema).drop("version")
-
-    def replace(self, rows: DataFrame, keys: Sequence[str], covering: DataFrame | None = None) -> DataFrame:
+        """Add ``rows``."""
+        return self._save(rows, "append", once_as)
+
+    def replace(
+        self, rows: DataFrame, keys: Sequence[str], covering: DataFrame | None = None, once_as: str | None = None
+    ) -> DataFrame:
         """Put ``rows`` in the place of all stored rows with the same ``keys``.
 
         ``covering`` names the keys instead, for writes that may leave a key without rows: a batch that has
         been corrected must lose its quarantined rows. A table must always be replaced by the same keys.
         """
-        version = self._write(rows)
+
+        def replaced(written: DataFrame) -> DataFrame:
+            return (written if covering is None else covering).select(*keys)
+
+        return self._save(rows, "replace" if self.exists() else "overwrite", once_as, replaced)
+
+    def has_label(self, label: str) -> bool:
+        return any(commit.label == label for commit in self.commits())
+
+    def read(self, schema_if_missing: str | None = None) -> DataFrame:
+        """The table's current rows. With a schema, a table that was never written reads as empty."""
+        if live := self.live_commits():
+            return self._read(live)
+        if schema_if_missing:
+            return small_table(self.location.spark, [], schema_if_missing)
+        raise NotFoundError(f"Nothing has been saved in {self.location}")
+
+    def compact(self, max_versions: int = 1) -> None:
+        """Fold the newest versions into one if there are over ``max_versions``. Their folders are then unused.
+
+        An older version is taken along only if it is no larger than all after it together. A job that calls this
+        after every write therefore rewrites its large, old versions only rarely.
+        """
+        live = self.live_commits()
+        if len(live) <= max_versions:
+            return
+        sizes = [self.folder(commit.version).size() for commit in live]
+        first = next(at for at in range(max_versions) if at == max_versions - 1 or sizes[at] <= sum(sizes[at + 1 :]))
+        folded = live[first:]
+        replacements = [commit.version for commit in folded if commit.mode == "replace"]
+        mode = "overwrite" if first == 0 else "replace" if replacements else "append"
+        label = f"{_FOLDED_FROM}{folded[0].version}"
+        self._save(self._read(folded), mode, label, lambda _: self._keys_replaced_by(replacements).drop("version"))
+
+    def live_commits(self) -> list[Commit]:
+        """The versions that a read needs."""
+        live = []
+        for commit in self.commits():
+            if commit.mode == "overwrite":
+                live = []
+            elif commit.label.startswith(_FOLDED_FROM):
+                live = [earlier for earlier in live if earlier.version < int(commit.label.removeprefix(_FOLDED_FROM))]
+            live.append(commit)
+        return live
+
+    def _save(self, rows: DataFrame, mode: str, label: str | None, replaced: Callable | None = None) -> DataFrame:
+        saved_before = next((commit.version for commit in self.commits() if commit.label == label), None)
+        version = saved_before or self._write(rows)
         written = self._scan([version], rows.schema).drop("version")
-        mode = "replace" if self.exists() else "overwrite"
-        if mode == "replace":
-            replaced = (written if covering is None else covering).select(*keys).distinct()
-            replaced.write.parquet((self._replaced_keys / f"version={version}").path)
-        self.commit(version, mode, note=rows.schema.json())
+        if not saved_before:
+            if mode == "replace":
+                replaced(written).distinct().write.parquet((self._replaced_keys / f"version={version}").path)
+            self.commit(version, mode, label or "run", rows.schema.json())
         return written
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        live = self._live_commits()
-        if not live:
-            raise NotFoundError(f"Nothing has been saved in {self.location}")
-        schema = StructType.fromJson(json.loads(self._notes.read_note(live[-1].note_name)))
-        rows = self._scan([commit.version for commit in live], schema)
-        replacements = [commit.version for commit in live if commit.mode == "replace"]
-        return (self._without_replaced(rows, replacements) if replacements else rows).drop("version")
-
-    def compact(self, above_versions: int = 1) -> None:
-        """Fold a table of many versions into one. Reads get cheaper, and the earlier folders are no longer needed."""
-        if len(self._live_commits()) > above_versions:
-            self.overwrite(self.read())
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        start = max((commit.version for commit in commits if commit.mode == "overwrite"), default=0)
-        return [commit for commit in commits if commit.version >= start]
+    def _read(self, commits: list[Commit]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(self._notes.read_note(commits[-1].note_name)))
+        rows = self._scan([commit.version for commit in commits], schema)
+        replacements = [commit.version for commit in commits if commit.mode == "replace"]
+        current = (self._without_replaced(rows, replacements) if replacements else rows).drop("version")
+        return self._merge(current) if self._merge and len(commits) > 1 else current
 
     def _write(self, rows: DataFrame) -> int:
         version = self.next_version()
@@ -156,19 +206,22 @@ class OutputTable(VersionedFolder):
         reader = reader.schema(StructType([*schema.fields, StructField("version", IntegerType())]))
         return reader.load([self.folder(version).path for version in versions]).selectExpr(*schema.names, "version")
 
-    def _without_replaced(self, rows: DataFrame, versions: list[int]) -> DataFrame:
+    def _keys_replaced_by(self, versions: list[int]) -> DataFrame:
         paths = [(self._replaced_keys / f"version={version}").path for version in versions]
-        replaced = self.location.spark.read.option("basePath", self._replaced_keys.path).parquet(*paths)
+        return self.location.spark.read.option("basePath", self._replaced_keys.path).parquet(*paths)
+
+    def _without_replaced(self, rows: DataFrame, versions: list[int]) -> DataFrame:
+        replaced = self._keys_replaced_by(versions)
         same_key = [rows[key].eqNullSafe(replaced[key]) for key in replaced.columns if key != "version"]
         return rows.join(replaced, [*same_key, rows["version"] < replaced["version"]], "left_anti")
 
 
 class Outputs:
-    """The folder that a job writes to. Without a path it is a new folder in the cluster's shared one."""
+    """The folder that a job writes to. Without a path it is a scratch folder, which ends with the application."""
 
     def __init__(self, spark: SparkSession, path=None):
         self.spark = spark
-        self.location = Location(spark, path) if path else shared_folder(spark) / f"output-{uuid.uuid4().hex}"
+        self.location = Location(spark, path) if path else scratch_location(spark)
 
     def table(self, name: str) -> OutputTable:
         return OutputTable(self.location / name, **TABLE_LAYOUTS.get(name, {}))

@@ -55,6 +55,16 @@ def test_replacing_touches_only_its_keys(spark, output_dir, table, rows):
     assert all("version=4" in file for file in table.read().inputFiles())
 
 
+def test_small_new_versions_are_folded_without_rewriting_a_large_old_one(table, rows):
+    table.overwrite(rows(*((str(number), number) for number in range(5000))))
+    table.replace(rows(("0", -1)), ["key"])
+    table.append(rows(("new", -2)))
+    table.replace(rows(("0", -3)), ["key"], covering=rows(("0", 0), ("1", 0)))
+    table.compact(max_versions=3)
+    assert [commit.version for commit in table.live_commits()] == [1, 5]
+    assert values(table) == [-3, -2, *range(2, 5000)]
+
+
 def test_a_failed_write_changes_nothing(table, rows):
     table.overwrite(rows(("a", 1)))
     with pytest.raises(PySparkException):
