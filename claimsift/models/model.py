@@ -12,6 +12,8 @@ from claimsift.errors import NotFoundError
 from claimsift.functions.sql import choose, literal
 from claimsift.models.clustering import with_nearest_cluster
 from claimsift.models.forests import Forests, global_labels, without_clusters
+from claimsift.models.kernels.trees import Forest
+from claimsift.operators.drift_baseline import Baseline
 from claimsift.operators.features import CORE_FEATURES, FEATURES, Encoder, split_encodable
 from claimsift.operators.rules import RULE_INPUTS, apply_rules
 from claimsift.operators.tiers import with_score_flags, with_tier
@@ -22,8 +24,14 @@ from claimsift.sources.outputs import VersionedFolder
 CLUSTERS_TABLE = "model_clusters.parquet"
 NODES_TABLE = "model_nodes.parquet"
 FREQUENCIES_TABLE = "model_frequencies.parquet"
+MODEL_TABLES = (CLUSTERS_TABLE, NODES_TABLE, FREQUENCIES_TABLE)
 
-TIERING_COLUMNS = ("record_id", "batch_date", "cluster_id", "score_a", "score_b", "flag_a", "flag_b", *RULE_INPUTS)
+# What a model package holds besides the model.
+BASELINE_TABLE = "drift_baseline.parquet"
+
+SCORED_COLUMNS = ("record_id", "cluster_id", "score_a", "score_b", "flag_a", "flag_b", *RULE_INPUTS)
+TIERING_COLUMNS = (*SCORED_COLUMNS, "batch_date")
+BATCH_PEERS = ("batch_date", "cluster_id")
 
 
 class Cluster(NamedTuple):
@@ -53,11 +61,11 @@ class AnomalyModel:
 
     @classmethod
     def open(cls, spark: SparkSession, path) -> AnomalyModel:
-        """The model in ``path``, or the latest complete one that a training saved there."""
+        """The model in ``path``, or the latest complete one that a training or packaging saved there."""
         folder = Location(spark, path)
-        if any((folder / table).exists() for table in (CLUSTERS_TABLE, FREQUENCIES_TABLE)):
+        if any((folder / table).exists() for table in MODEL_TABLES):
             return cls(folder)
-        for store in map(VersionedFolder, (folder, folder / "models")):
+        for store in map(VersionedFolder, (folder, folder / "models", folder / "model_packages")):
             if commits := store.commits():
                 return cls(store.folder(commits[-1].version))
         raise NotFoundError(f"There is no model in {path}; train one first")
@@ -65,7 +73,7 @@ class AnomalyModel:
     @cached_property
     def entries(self) -> list[Cluster]:
         """The clusters table: a row per cluster, and the global one."""
-        return sorted(Cluster(*row) for row in self._read(CLUSTERS_TABLE).selectExpr(*Cluster._fields).collect())
+        return sorted(Cluster(*row) for row in self.read(CLUSTERS_TABLE).selectExpr(*Cluster._fields).collect())
 
     @property
     def global_entry(self) -> Cluster:
@@ -85,7 +93,7 @@ class AnomalyModel:
 
     @cached_property
     def frequencies(self) -> DataFrame:
-        return self._read(FREQUENCIES_TABLE)
+        return self.read(FREQUENCIES_TABLE)
 
     @cached_property
     def encoder(self) -> Encoder:
@@ -93,14 +101,32 @@ class AnomalyModel:
 
     @cached_property
     def forests(self) -> Forests:
+        return self.load_forests(Forest)
+
+    def load_forests(self, kind: type[Forest]) -> Forests:
         return Forests.load(
-            self._read(NODES_TABLE),
+            self.read(NODES_TABLE),
             {entry.cluster_id: entry.sample_size for entry in self.entries},
             self.features,
+            kind,
             global_id=self.global_entry.cluster_id,
             offsets={entry.cluster_id: entry.score_offset for entry in self.entries},
         )
 
+    @cached_property
+    def baseline(self) -> Baseline:
+        """The drift baseline that was packaged with the model."""
+        return Baseline.from_table(self.read(BASELINE_TABLE))
+
+    @property
+    def has_baseline(self) -> bool:
+        return (self.folder / BASELINE_TABLE).exists()
+
+    def read(self, table: str) -> DataFrame:
+        if not (self.folder / table).exists():
+            raise NotFoundError(f"The model in {self.folder} lacks its {table}")
+        return self.spark.read.parquet((self.folder / table).path)
+
     def load(self) -> None:
         """Load all parts now, side by side."""
         self._load_together("forests", "encoder")
@@ -134,13 +160,10 @@ class AnomalyModel:
     def _load_together(self, *parts: str) -> None:
         concurrently(self.spark, *(partial(getattr, self, part) for part in parts))
 
-    def _read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet((self.folder / table).path)
-
 
-def tier_batches(scores: DataFrame) -> DataFrame:
-    """Add rules and tier to the TIERING_COLUMNS of whole batches. They are read twice, so store them first."""
-    return with_tier(apply_rules(scores, ["batch_date", "cluster_id"]))
+def tier_batches(scores: DataFrame, batch: str = "batch_date") -> DataFrame:
+    """Add rules and tier to the SCORED_COLUMNS of whole batches. They are read twice, so store them first."""
+    return with_tier(apply_rules(scores, [batch, "cluster_id"]))
 
 
 def with_rule_inputs(features: Sequence[str]) -> list[str]:

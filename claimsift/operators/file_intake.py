@@ -10,6 +10,7 @@ from claimsift.operators.lookups import Lookup
 from claimsift.operators.validation import check_names, check_rows, invalid_rows
 from claimsift.schema import BILLING_COLUMNS
 from claimsift.scratch import materialize
+from claimsift.sources.billing_csv import IS_SUPPORTED
 
 ROW_KEY = ("file_name", "row_no")
 
@@ -25,6 +26,12 @@ class FileIntake:
         """Which rows got their files rejected, and by which checks."""
         return invalid_rows(self.lines, ROW_KEY)
 
+    def ledger_of(self, names: DataFrame) -> DataFrame:
+        """The ledger for all of these file_names. Those that gave no line are files of zero bytes."""
+        unread = names.join(self.ledger, "file_name", "left_anti")
+        outcome = f"IF({IS_SUPPORTED}, 'empty', 'unsupported')"
+        return self.ledger.union(unread.selectExpr("file_name", outcome, "0", "0", "array()", "array()"))
+
     def clean_rows(self) -> DataFrame:
         """The typed rows of the accepted files, with gaps filled from the same file."""
         accepted = self.ledger.where("outcome = 'accepted'").select("file_name")

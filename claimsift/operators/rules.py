@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from claimsift.functions.frames import named, with_columns
 from claimsift.functions.parsing import finite
-from claimsift.functions.sql import flag
+from claimsift.functions.sql import flag, record
 from claimsift.operators.features import STATUS_FLAGS
 from claimsift.operators.lookups import Lookup
 from claimsift.schema import CHARGE, PAYMENT, RULES
@@ -24,16 +24,51 @@ PAYMENT_RULES = {
 RULE_INPUTS = (CHARGE, PAYMENT, "claim_status_paid", "claim_status_denied")
 
 
+def charge_moments(rows: DataFrame, peers: Sequence[str]) -> DataFrame:
+    """Per peer group, ``moments`` of the charges that can be merged with those of later rows."""
+    moments = record(
+        n=f"count({CHARGE})",
+        mean=f"avg({CHARGE})",
+        squares=f"var_pop({CHARGE}) * count({CHARGE})",
+        low=f"min({CHARGE})",
+        high=f"max({CHARGE})",
+    )
+    return rows.groupBy(*peers).agg(*named(moments=moments))
+
+
+def merge_moments(stored: DataFrame, incoming: DataFrame, peers: Sequence[str]) -> DataFrame:
+    """The ``moments`` of both together (Chan, Golub and LeVeque, 1979), with the stored ones as ``before``."""
+    both = stored.withColumnRenamed("moments", "before").join(incoming, list(peers), "full")
+    n, shift = "(before.n + moments.n)", "(moments.mean - before.mean)"
+    merged = record(
+        n=n,
+        mean=f"before.mean + {shift} * moments.n / {n}",
+        squares=f"before.squares + moments.squares + pow({shift}, 2) * before.n * moments.n / {n}",
+        low="least(before.low, moments.low)",
+        high="greatest(before.high, moments.high)",
+    )
+    return with_columns(both, moments=f"IF({n} IS NULL, coalesce(before, moments), {merged})")
+
+
+def peer_figures(moments: str) -> dict[str, str]:
+    """The peer_mean and peer_spread that a column of moments gives."""
+    deviation = f"IF({moments}.low = {moments}.high, 0, sqrt({moments}.squares / ({moments}.n - 1)))"
+    return {"peer_mean": f"{moments}.mean", "peer_spread": f"IF({moments}.n > 1, {deviation}, NULL)"}
+
+
 def peer_charges(rows: DataFrame, peers: Sequence[str]) -> Lookup:
     """The mean and spread of the charges in each peer group."""
-    return Lookup.of(
-        rows.groupBy(*peers).agg(
-            *named(
-                peer_mean=f"avg({CHARGE})",
-                peer_spread=f"IF(count(*) > 1 AND min({CHARGE}) = max({CHARGE}), 0, stddev_samp({CHARGE}))",
-            )
-        )
-    )
+    return charges_from_moments(Lookup.of(charge_moments(rows, peers)), peers)
+
+
+def charges_from_moments(moments: Lookup, peers: Sequence[str], column: str = "moments") -> Lookup:
+    return moments.part(lambda entries: entries.select(*peers, *named(**peer_figures(column))))
+
+
+def charge_limit(moments: str) -> str:
+    """The charge above which rule_1 fires; infinite if the peers have no spread."""
+    mean, spread = peer_figures(moments).values()
+    return f"IF({spread} > 0, {mean} + {MAX_CHARGE_Z_SCORE} * {spread}, double('inf'))"
 
 
 def apply_rules(rows: DataFrame, peers: Sequence[str], charges: Lookup | None = None) -> DataFrame:

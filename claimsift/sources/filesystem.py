@@ -94,6 +94,14 @@ def input_files(scan: DataFrame) -> list[str]:
     return list(map(unquote, _as_texts(scan.sparkSession, scan._jdf.inputFiles())))
 
 
+def input_file_table(scan: DataFrame) -> DataFrame:
+    """The URI of each file that a DataFrame reads, as the column ``path``. The list stays in the JVM."""
+    spark = scan.sparkSession
+    paths = _java(spark, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    texts = spark._jsparkSession.createDataset(paths, _java(spark, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(texts.toDF(), spark).toDF("path")
+
+
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 

@@ -1,12 +1,24 @@
-"""Real folders of files, seen as file tables: one row of file_name, modified_at and file_text per file."""
+"""Real folders of files, seen as file tables: one row of file_name, modified_at and file_text per file.
+
+The documents that jobs write are file tables in *pieces*: a file is the texts of its rows, in the order of their
+piece_no and a line apart. A document can thus be larger than any cell.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from claimsift.errors import NotFoundError
-from claimsift.functions.frames import named, small_table
+from claimsift.functions.frames import named
 from claimsift.functions.sql import listed
-from claimsift.sources.filesystem import Location, input_files
+from claimsift.sources.filesystem import Location, input_file_table
+
+_DECODED = "url_decode(replace({}, '+', '%2B'))"
+FILE_NAME = _DECODED.format("_metadata.file_name")
+
+# The piece_no of a document's last piece, however many come before it.
+LAST_PIECE = 2**62
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -17,11 +29,15 @@ def read_folder(spark: SparkSession, path) -> DataFrame:
         raise NotFoundError(f"{path} does not exist")
     files = _as_file_table(spark.read.format("binaryFile").load(str(path)))
     # Spark lists a file of zero bytes but reads no row from it.
-    names = ([file.rpartition("/")[2]] for file in input_files(files))
-    empty = small_table(spark, names, "file_name string").join(files, "file_name", "left_anti")
+    empty = file_names(input_file_table(files)).join(files, "file_name", "left_anti")
     return files.unionByName(empty.selectExpr("*", "'' AS file_text", "0L AS file_size"), allowMissingColumns=True)
 
 
+def file_names(uris: DataFrame) -> DataFrame:
+    """The file_name of each ``path``."""
+    return uris.select(*named(file_name=_DECODED.format("substring_index(path, '/', -1)")))
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that, unlike Spark's default, also takes files that are over a week older than the newest."""
     reader = spark.readStream.option("maxFileAge", "36500d")
@@ -34,17 +50,27 @@ def stream_folder(spark: SparkSession, path, files_per_batch: int | None = None)
     return _as_file_table(reader.load(str(path)))
 
 
-def as_documents(rows: DataFrame, keys: list[str], texts: dict[str, str]) -> DataFrame:
-    """A file table with one file per row and entry of ``texts``, which maps name to text, both as SQL."""
-    files = listed(f"{name}, {text}" for name, text in texts.items())
-    documents = rows.selectExpr(*keys, f"stack({len(texts)}, {files}) AS (file_name, file_text)")
-    return documents.selectExpr(*keys, "file_name", "localtimestamp() AS modified_at", "file_text")
+def as_pieces(rows: DataFrame, keys: Sequence[str], pieces: Sequence[tuple[str, int | str, str]]) -> DataFrame:
+    """For each row, the given pieces of documents: file name, piece_no and text, all as SQL. Null texts give none."""
+    cells = listed(f"{name}, bigint({piece_no}), {text}" for name, piece_no, text in pieces)
+    stacked = rows.selectExpr(*keys, f"stack({len(pieces)}, {cells}) AS (file_name, piece_no, file_text)")
+    return stacked.where("file_text IS NOT NULL").selectExpr("*", "localtimestamp() AS modified_at")
+
+
+def joined_pieces(text: str = "file_text") -> str:
+    """The aggregate that makes one text of a document's pieces."""
+    return rf"array_join(sort_array(collect_list(struct(piece_no, {text}))).{text}, '\n')"
+
+
+def whole_files(pieces: DataFrame, *keys: str) -> DataFrame:
+    """A file table with one row per file, for documents that are known to fit a cell."""
+    return pieces.groupBy(*keys, "file_name").agg(*named(modified_at="max(modified_at)", file_text=joined_pieces()))
 
 
 def _as_file_table(files: DataFrame) -> DataFrame:
     return files.select(
         *named(
-            file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
+            file_name=FILE_NAME,
             modified_at="CAST(modificationTime AS TIMESTAMP_NTZ)",
             file_text="make_valid_utf8(string(content))",
             file_size="length",

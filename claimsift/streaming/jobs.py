@@ -3,35 +3,51 @@
 Billing rows come days late and none may be dropped, so there are no watermarks. State that Spark holds is
 kept to counts per hour or day; whatever grows with the rows lives in output tables instead. A job returns its
 current result once it has caught up, or keeps running if ``every`` gives an interval such as "5 minutes".
+Before anything has arrived, that result is empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.functions.frames import days_in, named, with_columns
 from claimsift.functions.sql import is_in
-from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
-from claimsift.operators import claims
+from claimsift.models.model import TIERING_COLUMNS, AnomalyModel
 from claimsift.operators.divergence import compare_counts
 from claimsift.operators.drift_baseline import count_bins
 from claimsift.operators.file_intake import take_in
-from claimsift.operators.lookups import Lookup
 from claimsift.operators.rules import hourly_rule_hits
 from claimsift.parallel import concurrently, spread
 from claimsift.plans.drift import SCORE_COLUMNS, ensure_baseline
-from claimsift.schema import CLAIM_KEY, FLAGS
 from claimsift.sources.billing_csv import file_lines
 from claimsift.sources.folders import stream_folder
-from claimsift.sources.outputs import Outputs
+from claimsift.sources.outputs import MAX_LIVE_VERSIONS, Outputs
 from claimsift.sources.tables import stream_table
-from claimsift.streaming.micro_batches import run_stream
+from claimsift.streaming.micro_batches import files_of_micro_batch, run_stream
+from claimsift.streaming.updates import update_flagged_rows, update_resubmissions
 
 WINDOW_DAYS = 7
 
-# Rows are counted before the shuffle, so the state of the two counting streams is small on any cluster.
-STATE_PARTITIONS = 8
+# Rows are counted before the shuffle, so the state of the two counting streams is small unless departments abound.
+# A stream keeps the number that it first starts with.
+DEFAULT_STATE_PARTITIONS = 8
 
-# The tables of counts are small, and are folded together whenever this many micro-batches have added to them.
-MAX_VERSIONS = 30
+_LEDGER = "file_name string, outcome string, rows_loaded long, invalid_rows long, failed_checks array<string>"
+_FLAGGED_ROWS = """
+    record_id long, batch_date date, cluster_id long, score_a double, score_b double,
+    flag_a int, flag_b int, flag_c int, tier int
+"""
+_WINDOW_DRIFT = """
+    window_start date, column_name string, window_rows long,
+    jsd_score double, psi_score double, drifted boolean, severity string
+"""
+_RULE_ALERTS = """
+    hour_start timestamp_ntz, department string, n_rows long,
+    rule_2_hits long, rule_3_hits long, rule_4_hits long, flagged_rows long, flagged_charge double
+"""
+_RESUBMITTED_CLAIMS = """
+    record_id long, patient_id long, appointment_id string, first_record_id long, seconds_after long, identical boolean
+"""
 
 
 def stream_ingest_files(
@@ -51,11 +67,12 @@ def stream_ingest_files(
 
     def save(files: DataFrame, label: str) -> None:
         intake = take_in(file_lines(spread(files)))
+        ledger = intake.ledger_of(files_of_micro_batch(outputs, label)) if folder else intake.ledger
         concurrently(
             files.sparkSession,
-            lambda: outputs.table("ingested_rows").append(intake.clean_rows(), label),
-            lambda: outputs.table("failing_file_rows").append(intake.failing_rows(), label),
-            lambda: outputs.table("file_ledger").append(intake.ledger, label),
+            lambda: _append(intake.clean_rows(), label, outputs, "ingested_rows"),
+            lambda: _append(intake.failing_rows(), label, outputs, "failing_file_rows"),
+            lambda: _append(ledger, label, outputs, "file_ledger"),
         )
 
     if folder:
@@ -63,7 +80,7 @@ def stream_ingest_files(
     else:
         arrivals = stream_table(spark, data_dir, "billing_files", files_per_batch)
     run_stream(arrivals, save, outputs, "ingest_files", every)
-    return outputs.table("file_ledger").read().drop("missing_columns")
+    return outputs.table("file_ledger").read(_LEDGER).drop("missing_columns")
 
 
 def stream_score_batches(
@@ -78,30 +95,23 @@ def stream_score_batches(
     """Score billing rows as they arrive, and keep flagged_rows, the rows of tiers 1 to 3, current.
 
     The forests see each row once, and its scores are kept in streamed_scores. A new charge moves the mean that
-    rule 1 judges by, so the tiers of every batch that got rows are worked out again from those scores.
+    rule 1 judges by, so the stored rows whose charges lie between the old and the new limit are judged again.
     """
     outputs = Outputs(spark, output_dir)
     model = AnomalyModel.open(spark, model_dir or data_dir)
     # Loaded here, so that its lookup table outlives the micro-batches.
     model.load()
-    scores, flagged = outputs.table("streamed_scores"), outputs.table("flagged_rows")
-
-    def update_flagged(records: DataFrame, label: str) -> None:
-        new = scores.append(model.score(records, ["batch_date"]).selectExpr(*TIERING_COLUMNS), label)
-        touched = scores.read().where(is_in("batch_date", days_in(new, "batch_date")))
-        rows = tier_batches(touched).where("tier > 0")
-        columns = ["record_id", "batch_date", "cluster_id", "score_a", "score_b", *FLAGS, "tier"]
-        flagged.replace(rows.selectExpr(*columns), ["batch_date"], touched)
 
     def save(records: DataFrame, label: str) -> None:
+        scores = model.score(records, ["batch_date"]).select(*TIERING_COLUMNS)
         concurrently(
             records.sparkSession,
-            lambda: update_flagged(records, label),
-            lambda: outputs.table("streamed_unscorable_rows").append(model.unscorable(records), label),
+            lambda: update_flagged_rows(scores, label, outputs),
+            lambda: _append(model.unscorable(records), label, outputs, "streamed_unscorable_rows"),
         )
 
     run_stream(stream_table(spark, data_dir, "billing_records", files_per_batch), save, outputs, "score_batches", every)
-    return flagged.read()
+    return outputs.table("flagged_rows").read(_FLAGGED_ROWS)
 
 
 def stream_drift_monitor(
@@ -111,6 +121,7 @@ def stream_drift_monitor(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep window_drift current: the drift of arriving rows over sliding seven-day windows.
 
@@ -134,12 +145,12 @@ def stream_drift_monitor(
         rows = scores.selectExpr("window_start", "column_name", "batch_rows AS window_rows", *SCORE_COLUMNS)
         windows.replace(rows, ["window_start"])
         for table in (daily_counts, windows):
-            table.compact(MAX_VERSIONS)
+            table.compact(MAX_LIVE_VERSIONS)
 
     records = with_columns(stream_table(spark, data_dir, "billing_records", files_per_batch), day="date(received_at)")
     counts_per_day = count_bins(baseline.binned(records), ["day"])
-    run_stream(counts_per_day, save, outputs, "drift_monitor", every, STATE_PARTITIONS)
-    return windows.read()
+    run_stream(counts_per_day, save, outputs, "drift_monitor", every, state_partitions)
+    return windows.read(_WINDOW_DRIFT)
 
 
 def stream_rule_alerts(
@@ -149,6 +160,7 @@ def stream_rule_alerts(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep rule_alerts current: per hour and department, the payments that contradict their claim status."""
     outputs = Outputs(spark, output_dir)
@@ -156,11 +168,11 @@ def stream_rule_alerts(
 
     def save(changed_hours: DataFrame, _label: str) -> None:
         alerts.replace(changed_hours.where("flagged_rows > 0"), ["hour_start", "department"])
-        alerts.compact(MAX_VERSIONS)
+        alerts.compact(MAX_LIVE_VERSIONS)
 
     hours = hourly_rule_hits(stream_table(spark, data_dir, "billing_records", files_per_batch))
-    run_stream(hours, save, outputs, "rule_alerts", every, STATE_PARTITIONS)
-    return alerts.read()
+    run_stream(hours, save, outputs, "rule_alerts", every, state_partitions)
+    return alerts.read(_RULE_ALERTS)
 
 
 def stream_duplicate_claims(
@@ -175,18 +187,15 @@ def stream_duplicate_claims(
 
     That first row may itself arrive last, and then all others must point to it. So submissions are remembered
     in the table claim_submissions, where a claim of any size is spread over the cluster, and not in keyed state.
+    Otherwise a micro-batch reads only claim_firsts, the first row of each claim.
     """
     outputs = Outputs(spark, output_dir)
-    seen, resubmitted = outputs.table("claim_submissions"), outputs.table("resubmitted_claims")
+    records = stream_table(spark, data_dir, "billing_records", files_per_batch)
+    run_stream(records, partial(update_resubmissions, outputs=outputs), outputs, "duplicate_claims", every)
+    return outputs.table("resubmitted_claims").read(_RESUBMITTED_CLAIMS)
 
-    def save(records: DataFrame, label: str) -> None:
-        has_history = seen.exists()
-        new = claims.submissions(records).select("record_id", *CLAIM_KEY, "received_at", *claims.FINGERPRINT)
-        touched = seen.append(new, label)
-        if has_history:
-            touched = Lookup.of(touched.select(*CLAIM_KEY).distinct()).attach(seen.read(), CLAIM_KEY, "inner")
-        resubmitted.replace(claims.resubmissions(touched), CLAIM_KEY)
 
-    records = stream_table(spark, data_dir, "billing_records", files_per_batch)
-    run_stream(records, save, outputs, "duplicate_claims", every)
-    return resubmitted.read()
+def _append(rows: DataFrame, label: str, outputs: Outputs, name: str) -> None:
+    table = outputs.table(name)
+    table.append(rows, label)
+    table.compact(MAX_LIVE_VERSIONS)

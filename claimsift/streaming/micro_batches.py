@@ -1,11 +1,14 @@
 """Running a stream into output tables."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.scratch import scratch_scope
+from claimsift.sources.filesystem import Location
+from claimsift.sources.folders import file_names
 from claimsift.sources.outputs import Outputs
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -35,7 +38,7 @@ def run_stream(
     writer = (
         stream.writeStream.outputMode("update" if state_partitions else "append")
         .foreachBatch(save_micro_batch)
-        .option("checkpointLocation", (outputs.location / "_streams" / name).path)
+        .option("checkpointLocation", _checkpoint(outputs, name).path)
         .trigger(**trigger)
     )
     with _shuffle_partitions(stream.sparkSession, state_partitions):
@@ -46,6 +49,20 @@ def run_stream(
         query.stop()
 
 
+def files_of_micro_batch(outputs: Outputs, label: str) -> DataFrame:
+    """The file_names that a file stream took for a micro-batch, by its checkpoint. Only there do empty files show."""
+    name, _, batch_no = label.rpartition("-")
+    checkpoint = _checkpoint(outputs, name)
+    offset = json.loads((checkpoint / "offsets").read_note(batch_no).splitlines()[-1])["logOffset"]
+    source_log = checkpoint / "sources" / "0" / f"{{{offset},{offset}.compact}}"
+    entries = outputs.spark.read.schema("path string, batchId long").json(source_log.path)
+    return file_names(entries.where(f"batchId = {offset}"))
+
+
+def _checkpoint(outputs: Outputs, name: str) -> Location:
+    return outputs.location / "_streams" / name
+
+
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     """A stream keeps the count that it starts with, and commits a state store for each in every micro-batch."""

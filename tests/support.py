@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from claimsift.sources.folders import whole_files
+from claimsift.sources.outputs import Outputs
 from claimsift.sources.tables import TABLE_COLUMNS
 
 MODEL_TABLES = ("model_clusters", "model_nodes", "model_frequencies")
@@ -47,6 +49,8 @@ VALID_VISIT = {
 
 
 def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -114,6 +118,10 @@ def by(frame, *keys: str) -> dict:
     return keyed
 
 
+def saved_documents(spark, output_dir: str, table: str = "report_files") -> dict[str, str]:
+    return dict(whole_files(Outputs(spark, output_dir).table(table).read()).select("file_name", "file_text").collect())
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order, with floats equal up to rounding."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

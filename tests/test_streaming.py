@@ -1,15 +1,28 @@
 """A stream's result doesn't depend on the order in which rows arrive, on how they are cut, or on stops."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from claimsift.plans.claims import upsert_current_claims
+from claimsift.sources.outputs import MAX_LIVE_VERSIONS, Outputs
 from claimsift.statements import statement
 from claimsift.streaming import jobs
 from tests import odd_rows, plain_python
 from tests.odd_documents import BILLING_FILES
-from tests.support import MODEL_TABLES, assert_same_rows, duckdb_tables, rows_of, write_folder, write_tables
+from tests.support import (
+    MODEL_TABLES,
+    assert_same_rows,
+    duckdb_tables,
+    file_row,
+    rows_of,
+    stored_rows,
+    write_folder,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -28,7 +41,10 @@ def test_rows_may_come_in_pieces_newest_first_and_across_a_stop(
     rows = sorted(tables["billing_records"], key=lambda row: row["received_at"], reverse=True)
     for name in MODEL_TABLES:
         shutil.copy(Path(small_data) / f"{name}.parquet", tmp_path)
-    data_dir = write_tables(tmp_path, billing_records=rows[:600:2], billing_extract=tables["billing_extract"])
+    data_dir = write_tables(tmp_path, billing_extract=tables["billing_extract"])
+    (tmp_path / "billing_records.parquet").mkdir()
+    before_any_row = job(spark, data_dir, output_dir=output_dir)
+    write_tables(tmp_path, billing_records=rows[:600:2])
     job(spark, data_dir, output_dir=output_dir)
     for piece in (rows[600:], rows[1:600:2]):
         write_tables(tmp_path, billing_records=piece)
@@ -37,11 +53,44 @@ def test_rows_may_come_in_pieces_newest_first_and_across_a_stop(
     result = job(spark, data_dir, output_dir=output_dir, files_per_batch=1)
     expected = duckdb_tables(data_dir).sql(statement(job.__name__)).to_arrow_table().to_pylist()
     assert_same_rows(rows_of(result), expected)
+    assert before_any_row.isEmpty() and before_any_row.dtypes == result.dtypes
+
+
+@pytest.mark.parametrize(
+    ("job", "step", "result_table"),
+    [
+        (jobs.stream_score_batches, "files_per_batch", "flagged_rows"),
+        (jobs.stream_duplicate_claims, "files_per_batch", "resubmitted_claims"),
+        (upsert_current_claims, "batches_per_merge", "claim_states"),
+    ],
+)
+def test_twenty_steps_write_in_proportion_to_their_own_rows(spark, data, tmp_path, output_dir, job, step, result_table):
+    rows = sorted(stored_rows(data, "billing_records"), key=lambda row: row["received_at"])[:4000]
+    for name in MODEL_TABLES:
+        shutil.copy(Path(data) / f"{name}.parquet", tmp_path)
+    for number in range(20):
+        day = date(2026, 2, 1 + number * (step == "batches_per_merge"))
+        piece = [{**row, "batch_date": day} for row in rows[200 * number :][:200]]
+        piece[:20] = [{**row, "patient_id": 1, "appointment_id": "A00001"} for row in piece[:20]]
+        data_dir = write_tables(tmp_path, billing_records=piece)
+    result = rows_of(job(spark, data_dir, output_dir=output_dir, **{step: 1}))
+    assert_same_rows(result, duckdb_tables(data_dir).sql(statement(job.__name__)).to_arrow_table().to_pylist())
+
+    table = Outputs(spark, output_dir).table(result_table)
+    written = {
+        commit: sum(pq.read_metadata(file).num_rows for file in Path(table.folder(commit.version).path).rglob("part-*"))
+        for commit in table.commits()
+    }
+    steps = [n_rows for commit, n_rows in written.items() if "folded" not in commit.label]
+    assert len(steps) == 20 and max(steps) < 0.12 * len(result)
+    assert sum(written.values()) < 3 * len(result) and len(table.live_commits()) <= MAX_LIVE_VERSIONS
 
 
 def test_each_file_of_a_watched_folder_is_ingested_once(spark, tmp_path, output_dir, saved, stop_before_saving):
-    files = [file for file in BILLING_FILES if file["file_text"]]
-    folder = write_folder(tmp_path / "drop", files[::2])
+    files = [*BILLING_FILES, file_row("zero bytes+.csv", ""), file_row("zero.txt", "")]
+    folder = write_folder(tmp_path / "drop", [])
+    before_any_file = jobs.stream_ingest_files(spark, "unused", output_dir=output_dir, folder=folder)
+    write_folder(tmp_path / "drop", files[::2])
     with stop_before_saving("file_ledger"):
         jobs.stream_ingest_files(spark, "unused", output_dir=output_dir, folder=folder)
     years_old = [{**file, "modified_at": file["modified_at"].replace(year=2020)} for file in files[1::2]]
@@ -49,3 +98,4 @@ def test_each_file_of_a_watched_folder_is_ingested_once(spark, tmp_path, output_
     ledger = jobs.stream_ingest_files(spark, "unused", output_dir=output_dir, folder=folder)
     assert_same_rows(rows_of(ledger), list(plain_python.stream_ingest_files({"billing_files": files})))
     assert_same_rows(saved("ingested_rows"), list(plain_python.ingest_billing_files({"billing_files": files})))
+    assert before_any_file.isEmpty() and before_any_file.dtypes == ledger.dtypes
