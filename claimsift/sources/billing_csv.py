@@ -1,17 +1,22 @@
 """Billing CSV files: whether each can be loaded, and their rows as text."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.errors import InvalidInputError, NotFoundError
 from claimsift.functions import csv_text
 from claimsift.functions.frames import computed_once, named, with_columns
 from claimsift.functions.parsing import parse_id, parse_number
 from claimsift.functions.sql import listed, literal
+from claimsift.operators.lookups import Lookup
 from claimsift.parallel import MEGABYTE
-from claimsift.schema import BILLING_COLUMNS, FILE_SPELLING, ID_COLUMNS, MEASURE_COLUMNS, require_columns
+from claimsift.schema import BILLING_COLUMNS, FILE_SPELLING, ID_COLUMNS, MEASURE_COLUMNS
 from claimsift.scratch import materialize
+from claimsift.sources.csv_ranges import read_csv_records
+from claimsift.sources.filesystem import Location
 
 IS_SUPPORTED = r"file_name RLIKE r'(?i)\.csv\z'"
 
@@ -20,6 +25,13 @@ LARGE_FILE_BYTES = 4 * MEGABYTE
 
 _HEADER_NAMES = list(FILE_SPELLING.values())
 
+_REASONS = {
+    "unsupported": "doesn't end in .csv",
+    "unreadable": "has a quote that is never closed, or a record with more fields than its header",
+    "empty": "has no rows",
+    "missing_columns": "lacks required columns: {}",
+}
+
 
 def file_structure(files: DataFrame) -> DataFrame:
     """Per file: its status, row count, missing and extra columns, and whether it is the default choice.
@@ -29,11 +41,11 @@ def file_structure(files: DataFrame) -> DataFrame:
     """
     default_name = files.where(IS_SUPPORTED).agg(F.min("file_name")).scalar()
     has_rows = "status IN ('ok', 'missing_columns')"
-    return _inspect(files).select(
+    return _inspect(files, BILLING_COLUMNS).select(
         "file_name",
         "status",
         *named(
-            n_rows=f"IF({has_rows}, bigint(size(records) - 1), NULL)",
+            n_rows=f"IF({has_rows}, bigint(n_records - 1), NULL)",
             missing_columns=f"IF({has_rows}, missing_columns, NULL)",
             extra_columns=f"IF({has_rows}, sort_array(array_except(header, {literal(_HEADER_NAMES)})), NULL)",
         ),
@@ -41,19 +53,39 @@ def file_structure(files: DataFrame) -> DataFrame:
     )
 
 
-def file_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def file_lines(
+    files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES, required: Sequence[str] = BILLING_COLUMNS
+) -> DataFrame:
     """The data rows of all loadable files as text, numbered by row_no and with their file's status.
 
-    A file that can't be loaded has one row, with a null row_no, so that one pass accounts for every file.
+    A file that can't be loaded has one row, with a null row_no, so that one pass accounts for every file. A
+    column that isn't ``required`` reads as null where a file lacks it.
     """
     size = "file_size" if "file_size" in files.columns else "octet_length(file_text)"
     cores = files.sparkSession.sparkContext.defaultParallelism
-    small = _records(files.where(f"{size} <= {large_file_bytes}"))
-    large = _records(files.where(f"{size} > {large_file_bytes}")).repartition(cores, "file_name", "row_no")
-    fields = computed_once(small.unionByName(large), fields=csv_text.split_fields("csv_record"))
-    fields = with_columns(fields, texts=f"transform(positions, at -> {csv_text.null_if_marker('get(fields, at)')})")
-    values = {column: f"get(texts, {number})" for number, column in enumerate(BILLING_COLUMNS)}
-    return fields.select("file_name", "status", "missing_columns", "row_no", *named(**values))
+    small = _records(files.where(f"{size} <= {large_file_bytes}"), required)
+    large = _records(files.where(f"{size} > {large_file_bytes}"), required).repartition(cores, "file_name", "row_no")
+    return _split_into_columns(small.unionByName(large))
+
+
+def large_file_lines(spark: SparkSession, path, required: Sequence[str] = BILLING_COLUMNS) -> DataFrame:
+    """Like ``file_lines``, for real files of any size, which many tasks read. Files of zero bytes are left out."""
+    if not Location(spark, path).exists():
+        raise NotFoundError(f"{path} does not exist")
+    records, files = read_csv_records(spark, path)
+    measured = records.groupBy("file_name").agg(
+        *named(
+            header_record="max(csv_record) FILTER (WHERE record_no = 0)",
+            n_records="count(*)",
+            most_fields=f"max({csv_text.count_fields('csv_record')})",
+        )
+    )
+    described = files.join(measured, "file_name", "left").fillna({"n_records": 0})
+    about_files = Lookup.of(_about_file(_with_status(described, required)))
+    rows = records.where("record_no > 0").withColumnRenamed("record_no", "row_no")
+    loaded = about_files.attach(rows, ["file_name"], "inner", salt_by="row_no").where("status = 'ok'")
+    refused = about_files.entries.where("status != 'ok'")
+    return _split_into_columns(loaded.unionByName(refused, allowMissingColumns=True))
 
 
 def file_rows(files: DataFrame) -> DataFrame:
@@ -62,49 +94,72 @@ def file_rows(files: DataFrame) -> DataFrame:
 
 
 def read_batch_csv(spark: SparkSession, path, batch_date: date) -> DataFrame:
-    """One day's batch from a CSV file of any size, or from a folder of files with the same header.
+    """One day's batch from a CSV file of any size, or from a folder of them, stored with record_id and batch_date.
 
-    The rows get the record_id and batch_date that a loaded batch has. They are stored right away, which
-    keeps the ids stable and lets the whole cluster share a file that only one task can read.
+    A batch is scored as a whole, so a file that can't be loaded stops the job instead of losing some of its rows.
     """
-    raw = spark.read.csv(str(path), header=True, multiLine=True, escape='"', enforceSchema=False)
-    require_columns(raw, _HEADER_NAMES, f"File {path}")
-    text = {column: csv_text.null_if_marker(name) for column, name in FILE_SPELLING.items()}
-    rows = raw.select(*named(record_id="monotonically_increasing_id()", batch_date=literal(batch_date), **text))
-    typed = with_columns(
-        rows.hint("rebalance", "record_id"),
+    lines = loosely_typed(large_file_lines(spark, path))
+    stored = materialize(with_columns(lines, record_id="monotonically_increasing_id()", batch_date=literal(batch_date)))
+    if refused := stored.where("status != 'ok'").first():
+        reason = _REASONS[refused.status].format(", ".join(refused.missing_columns or ()))
+        raise InvalidInputError(f"File {refused.file_name} {reason}")
+    if stored.isEmpty():
+        raise InvalidInputError(f"File {path} {_REASONS['empty']}")
+    record_id = "record_id" if Location(spark, path).is_folder() else "row_no AS record_id"
+    return stored.selectExpr(record_id, "batch_date", *BILLING_COLUMNS)
+
+
+def loosely_typed(lines: DataFrame) -> DataFrame:
+    """Text rows with ids and numbers typed, unvalidated. Text that is no number becomes null."""
+    return with_columns(
+        lines,
         **{column: parse_id(column) for column in ID_COLUMNS},
         **{column: parse_number(column) for column in MEASURE_COLUMNS},
     )
-    return materialize(typed)
 
 
-def _inspect(files: DataFrame) -> DataFrame:
+def _inspect(files: DataFrame, required: Sequence[str]) -> DataFrame:
     records = f"IF({IS_SUPPORTED}, {csv_text.split_records('file_text')}, NULL)"
-    split = files.select("file_name", *named(records=records))
-    split = with_columns(split, header=csv_text.split_fields("get(records, 0)"))
-    split = with_columns(split, missing_columns=f"array_except({literal(sorted(_HEADER_NAMES))}, header)")
+    measured = with_columns(
+        files.select("file_name", *named(records=records)),
+        header_record="get(records, 0)",
+        n_records="size(records)",
+        most_fields=f"array_max(transform(records, line -> {csv_text.count_fields('line')}))",
+        is_unclosed=csv_text.has_open_quote("try_element_at(records, -1)"),
+    )
+    return _with_status(measured, required)
+
+
+def _with_status(measured: DataFrame, required: Sequence[str]) -> DataFrame:
+    names = sorted(FILE_SPELLING[column] for column in required)
+    split = with_columns(measured, header=csv_text.split_fields("header_record"))
     return with_columns(
-        split,
+        with_columns(split, missing_columns=f"array_except({literal(names)}, header)"),
         status=f"""CASE
-            WHEN records IS NULL THEN 'unsupported'
-            WHEN {csv_text.has_open_quote("try_element_at(records, -1)")} THEN 'unreadable'
-            WHEN exists(records, line -> {csv_text.count_fields("line")} > size(header)) THEN 'unreadable'
-            WHEN size(records) < 2 THEN 'empty'
+            WHEN NOT {IS_SUPPORTED} THEN 'unsupported'
+            WHEN is_unclosed OR most_fields > size(header) THEN 'unreadable'
+            WHEN n_records < 2 THEN 'empty'
             WHEN size(missing_columns) > 0 THEN 'missing_columns'
             ELSE 'ok'
         END""",
     )
 
 
-def _records(files: DataFrame) -> DataFrame:
+def _about_file(inspected: DataFrame, *more: str) -> DataFrame:
     positions = listed(f"int(array_position(header, '{name}')) - 1" for name in _HEADER_NAMES)
-    inspected = with_columns(
-        _inspect(files),
-        positions=f"array({positions})",
-        missing_columns="IF(status = 'missing_columns', missing_columns, NULL)",
-    )
-    about_file = ["file_name", "status", "missing_columns", "positions"]
+    missing = "IF(status = 'missing_columns', missing_columns, NULL) AS missing_columns"
+    return inspected.selectExpr("file_name", "status", missing, f"array({positions}) AS positions", *more)
+
+
+def _records(files: DataFrame, required: Sequence[str]) -> DataFrame:
     data_records = "IF(status = 'ok', slice(records, 2, size(records)), NULL)"
-    exploded = inspected.selectExpr(*about_file, f"posexplode_outer({data_records}) AS (position, csv_record)")
-    return exploded.selectExpr(*about_file, "bigint(position + 1) AS row_no", "csv_record")
+    about_file = _about_file(_inspect(files, required), "records")
+    exploded = about_file.selectExpr("* EXCEPT (records)", f"posexplode_outer({data_records}) AS (row_no, csv_record)")
+    return with_columns(exploded, row_no="bigint(row_no + 1)")
+
+
+def _split_into_columns(records: DataFrame) -> DataFrame:
+    fields = computed_once(records, fields=csv_text.split_fields("csv_record"))
+    fields = with_columns(fields, texts=f"transform(positions, at -> {csv_text.null_if_marker('get(fields, at)')})")
+    values = {column: f"get(texts, {number})" for number, column in enumerate(BILLING_COLUMNS)}
+    return fields.select("file_name", "status", "missing_columns", "row_no", *named(**values))
