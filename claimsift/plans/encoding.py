@@ -4,17 +4,17 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsift.functions.frames import with_columns
 from claimsift.models.model import AnomalyModel
-from claimsift.operators import features, validation
+from claimsift.operators import features
 from claimsift.operators.cleaning import fill_with_table_modes
 from claimsift.parallel import concurrently
-from claimsift.plans.ingestion import valid_rows
+from claimsift.plans.ingestion import split_extract
 from claimsift.schema import BILLING_COLUMNS, FREE_TEXT_COLUMNS
-from claimsift.scratch import materialize
 from claimsift.sources.outputs import Outputs
-from claimsift.sources.tables import read_batches, read_table
+from claimsift.sources.tables import DAILY_TABLE, read_batches, read_table
 
 
 class TrainingFeatures(NamedTuple):
@@ -29,9 +29,9 @@ def prepare_training_features(
 ) -> DataFrame:
     """Turn the valid rows of the training export into the model's features.
 
-    Saves them as training_features, the category frequencies learned from them as training_frequencies, and
-    the rows that can't be encoded as unencodable_extract. ``optional_features`` decides whether claim status,
-    visit type and gender are among the features.
+    Saves them as training_features, the category frequencies learned from them as training_frequencies, the
+    invalid rows as quarantined_extract and those that can't be encoded as unencodable_extract. ``optional_features``
+    decides whether claim status, visit type and gender are among the features.
     """
     names = features.FEATURES if optional_features else features.CORE_FEATURES
     return features_of_extract(spark, data_dir, Outputs(spark, output_dir), names).rows
@@ -69,18 +69,25 @@ def unseen_categories(spark: SparkSession, data_dir: str, *, model_dir: str | No
     return features.unseen_counts(read_batches(spark, data_dir), frequencies)
 
 
-def quarantine(unscorable: DataFrame, records: DataFrame, outputs: Outputs) -> DataFrame:
+def quarantine(
+    unscorable: DataFrame, records: DataFrame, outputs: Outputs, source_name: str = DAILY_TABLE
+) -> DataFrame:
     """Save the unscorable rows of the batches in ``records``, in one layout whether they came as a table or as CSV."""
+    source = F.lit(source_name).alias("source_name")
     rows = with_columns(unscorable, age="double(age)").select("record_id", "batch_date", *BILLING_COLUMNS, "reasons")
-    return outputs.table("unscorable_rows").replace(rows, ["batch_date"], records)
+    batches = records.select("batch_date", source)
+    return outputs.table("unscorable_rows").replace(rows.select("*", source), batches.columns, batches)
 
 
 def features_of_extract(spark: SparkSession, data_dir: str, outputs: Outputs, names: Sequence[str]) -> TrainingFeatures:
-    """Validate the export once, keeping only the columns that encoding reads, and encode it."""
-    extract = read_table(spark, data_dir, "billing_extract")
-    needed = dict.fromkeys(["record_id", *features.source_columns(names), *FREE_TEXT_COLUMNS])
-    valid = materialize(valid_rows(validation.check_rows(extract)).selectExpr(*needed))
-    return encode_for_training(fill_with_table_modes(valid), outputs, names)
+    """Validate the export once, quarantine its invalid rows, and encode the columns that features are made from."""
+    needed = dict.fromkeys([*features.source_columns(names), *FREE_TEXT_COLUMNS])
+    valid, invalid = split_extract(read_table(spark, data_dir, "billing_extract"), list(needed))
+    return concurrently(
+        spark,
+        lambda: encode_for_training(fill_with_table_modes(valid), outputs, names),
+        lambda: outputs.table("quarantined_extract").overwrite(invalid),
+    )[0]
 
 
 def encode_for_training(clean: DataFrame, outputs: Outputs, names: Sequence[str]) -> TrainingFeatures:

@@ -1,13 +1,19 @@
 """Getting billing data in: the drop folder of CSV files, and the training export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.errors import NotFoundError
+from claimsift.functions.frames import with_columns
+from claimsift.functions.sql import listed
 from claimsift.operators import validation
 from claimsift.operators.cleaning import fill_with_table_modes, typed_rows
 from claimsift.operators.file_intake import take_in
 from claimsift.parallel import concurrently
+from claimsift.schema import BILLING_COLUMNS
+from claimsift.scratch import materialize
 from claimsift.sources import billing_csv
 from claimsift.sources.folders import read_folder
 from claimsift.sources.outputs import Outputs
@@ -68,18 +74,26 @@ def ingest_billing_extract(spark: SparkSession, data_dir: str, *, output_dir: st
 def clean_extract(extract: DataFrame, outputs: Outputs) -> DataFrame:
     """Save the clean rows, the quarantine and the validation report, and return the clean rows."""
     validation.require_billing_rows(extract)
-    checked = validation.check_rows(extract)
+    valid, invalid = split_extract(extract, BILLING_COLUMNS)
 
     def save_valid() -> DataFrame:
-        return outputs.table("clean_extract").overwrite(fill_with_table_modes(valid_rows(checked)))
+        return outputs.table("clean_extract").overwrite(fill_with_table_modes(valid))
 
     def save_invalid() -> None:
-        invalid = outputs.table("quarantined_extract").overwrite(validation.invalid_rows(checked, extract.columns))
-        outputs.table("validation_report").overwrite(validation.violation_report(invalid))
+        quarantined = outputs.table("quarantined_extract").overwrite(invalid)
+        outputs.table("validation_report").overwrite(validation.violation_report(quarantined))
 
     return concurrently(outputs.spark, save_valid, save_invalid)[0]
 
 
+def split_extract(extract: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Check the export in one pass. Returns the valid rows' typed ``columns``, and the invalid rows as they came."""
+    refusal = f"IF(failures != 0, struct({listed(extract.columns)}, {validation.check_names()} AS failed_checks), NULL)"
+    typed = typed_rows(with_columns(validation.check_rows(extract), refusal=refusal), ["record_id", "refusal"])
+    stored = materialize(typed.selectExpr("record_id", *columns, "refusal", "refusal IS NULL AS is_valid"))
+    return stored.where("is_valid").select("record_id", *columns), stored.where("NOT is_valid").select("refusal.*")
+
+
 def valid_rows(checked: DataFrame) -> DataFrame:
     """The rows of ``check_rows`` that pass, typed but with their gaps still open."""
     return typed_rows(checked.where("failures = 0"), ["record_id"])

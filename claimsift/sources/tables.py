@@ -13,6 +13,8 @@ from claimsift.sources.filesystem import Location
 from claimsift.sources.folders import file_stream
 from claimsift.sources.outputs import Outputs
 
+DAILY_TABLE = "billing_records"
+
 _LOADED_TYPES = {"patient_id": "bigint", "physician_id": "bigint", "age": "int", CHARGE: "double", PAYMENT: "double"}
 _FILE_TABLE = {"file_name": "string", "modified_at": "timestamp_ntz", "file_text": "string"}
 
@@ -106,7 +108,7 @@ def read_table(spark: SparkSession, data_dir, name: str, *, optional: bool = Fal
 
 def read_batches(spark: SparkSession, data_dir, batch_date: date | None = None) -> DataFrame:
     """One daily batch, or all of them."""
-    records = read_table(spark, data_dir, "billing_records")
+    records = read_table(spark, data_dir, DAILY_TABLE)
     return records.where(f"batch_date = {literal(batch_date)}") if batch_date else records
 
 
@@ -115,6 +117,12 @@ def read_documents(spark: SparkSession, data_dir, name: str, *, optional: bool =
     return spread(read_table(spark, data_dir, name, optional=optional), bytes_per_core=_ROW_GROUP_BYTES)
 
 
+def saved_pieces(spark: SparkSession, data_dir, name: str) -> DataFrame | None:
+    """The pieces of the documents that a job saved under ``name``. None if the folder holds whole ones, or none."""
+    saved = Outputs(spark, data_dir).table(name)
+    return saved.read() if saved.exists() and not (Location(spark, data_dir) / f"{name}.parquet").exists() else None
+
+
 def stream_table(spark: SparkSession, data_dir, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow ``<name>.parquet``: a folder that receives files, or a single file."""
     reader = file_stream(spark, files_per_batch).schema(table_schema(name))

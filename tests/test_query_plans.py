@@ -44,6 +44,19 @@ def test_filtering_on_validity_does_not_parse_again(spark, small_data):
     assert plan_of(checked.where("failures = 0").select("parsed_age")).count("RLIKE(age#") == 1
 
 
+def test_ingestion_validates_each_row_of_the_export_once(spark, small_data, monkeypatch):
+    n_checked, check_rows = spark.sparkContext.accumulator(0), validation.check_rows
+
+    def count(batches):
+        for batch in batches:
+            n_checked.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(validation, "check_rows", lambda rows: check_rows(rows.mapInArrow(count, rows.schema)))
+    ingestion.ingest_billing_extract(spark, small_data).collect()
+    assert n_checked.value == read_table(spark, small_data, "billing_extract").count()
+
+
 def test_a_csv_record_is_not_split_again_for_each_column(spark, small_data):
     assert not re.search(r"transform\(positions.*split\(", plan_of(ingestion.read_billing_files(spark, small_data)))
 
