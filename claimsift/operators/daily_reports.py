@@ -3,45 +3,48 @@
 from pyspark.sql import DataFrame
 
 from claimsift.functions import text
-from claimsift.functions.frames import named, with_columns
+from claimsift.functions.frames import with_columns
 from claimsift.functions.sql import literal, record
 from claimsift.operators.briefs import case_text
 from claimsift.operators.lookups import Lookup
+from claimsift.operators.ordering import running_total
 from claimsift.operators.run_summaries import with_digest
 from claimsift.operators.triage import CASE_PRIORITY, RULES_TRIGGERED
 from claimsift.schema import CHARGE, IDENTITY_COLUMNS, PAYMENT, RULE_LABELS
-from claimsift.sources.folders import as_documents
+from claimsift.sources.folders import LAST_PIECE, as_pieces
 from claimsift.sources.reports import TIER_KEYS
 
-# A document is one value in one task, so a run with more critical cases than this goes on in further parts.
-CASES_PER_PART = 5000
+_REPORT_NAME = "concat(run_id, '.json')"
+_SUMMARY_NAME = "concat(run_id, '_summary.md')"
 
 
-def report_documents(runs: Lookup, cases: DataFrame, cases_per_part: int = CASES_PER_PART) -> DataFrame:
-    """A file table with ``<run_id>.json`` and ``<run_id>_summary.md`` for every run, and its run_date.
+def number_cases(cases: DataFrame, run: str) -> DataFrame:
+    """Add case_no and is_last to tier 3 rows, by record_id within each ``run``."""
+    numbered = running_total(cases, [run], ["record_id"], "1")
+    return with_columns(numbered, case_no="running_total", is_last="running_total = group_total")
 
-    ``runs`` holds rows of ``summarize_runs`` with a source_name; ``cases`` are their tier 3 rows with raw
-    identity fields. Every case is written. A further part has the run_id ``<run_id>_part<n>`` and holds only
-    cases, so it gets a decision of its own while the run's figures are reported once.
+
+def report_documents(runs: Lookup, cases: DataFrame, run: str) -> DataFrame:
+    """``<run_id>.json`` and ``<run_id>_summary.md`` of every run, in pieces: a head, one per case, and a tail.
+
+    ``runs`` holds rows of ``summarize_runs`` with a run_id, run_date and source_name. ``cases`` are their rows of
+    ``number_cases`` with raw identity fields.
     """
-    n_parts = f"greatest(ceil(tier_3 / {cases_per_part}), 1)"
-    part_counts = runs.part(lambda entries: entries.select("run_date", *named(n_parts=n_parts)))
-    case_lists = (
-        part_counts.attach(cases, ["run_date"])
-        .groupBy("run_date", *named(part_no="pmod(xxhash64(record_id), n_parts) + 1"))
-        .agg(*named(cases=f"sort_array(collect_list({_case_entry()}))"))
-    )
-    parts = with_columns(with_digest(runs.entries), part_no=f"explode(sequence(1, {n_parts}))")
-    filled = with_columns(
-        parts.join(case_lists, ["run_date", "part_no"], "left"),
-        cases="coalesce(cases, array())",
-        report_id="IF(part_no = 1, run_id, concat(run_id, '_part', part_no))",
-    )
-    files = {
-        "concat(report_id, '.json')": f"to_json({_report()}, map('pretty', 'true'))",
-        "concat(report_id, '_summary.md')": _readable_summary(),
-    }
-    return as_documents(filled, ["run_date"], files)
+    head, tail = (f"to_json({fields}, map('pretty', 'true'))" for fields in (_before_cases(), _after_cases()))
+    keys = ["run_id", "run_date"]
+    frames = [
+        (_REPORT_NAME, 0, rf"""regexp_replace({head}, r'\s*}}\z', ',\n  "tier_3_cases" : [')"""),
+        (_REPORT_NAME, LAST_PIECE, f"concat('  ],', substring({tail}, 2))"),
+        (_SUMMARY_NAME, 0, _readable_summary()),
+        (_SUMMARY_NAME, LAST_PIECE, text.only_if("tier_3 > 0", "'```'")),
+    ]
+    entries = [
+        (_REPORT_NAME, "case_no", "concat('    ', to_json(entry), IF(is_last, '', ','))"),
+        (_SUMMARY_NAME, "case_no", case_text("entry", "case_no")),
+    ]
+    names = runs.part(lambda summaries: summaries.select(run, *keys))
+    case_rows = with_columns(names.attach(cases, [run]), entry=_case_entry())
+    return as_pieces(with_digest(runs.entries), keys, frames).union(as_pieces(case_rows, keys, entries))
 
 
 def _case_entry() -> str:
@@ -61,19 +64,17 @@ def _case_entry() -> str:
     )
 
 
-def _report() -> str:
-    """Null fields are left out of the JSON, which is how an empty tier comes to hold only its count."""
+def _before_cases() -> str:
     return record(
-        run_id="report_id",
+        run_id="run_id",
         run_date="string(run_date)",
-        continues="IF(part_no > 1, run_id, NULL)",
         batch_info=record(total_records="total_records", source="source_name", unscored_records="unscored_rows"),
-        anomaly_summary=_in_first_part(
+        anomaly_summary=record(
             **{key: f"tier_{tier}" for tier, key in TIER_KEYS.items()},
             overall_anomaly_rate_pct="round(anomaly_rate_pct, 2)",
             high_priority_rate_pct="round(high_priority_pct, 2)",
         ),
-        track_breakdown=_in_first_part(
+        track_breakdown=record(
             track_A_fired="track_a_fired",
             track_B_fired="track_b_fired",
             track_C_fired="track_c_fired",
@@ -81,24 +82,25 @@ def _report() -> str:
             two_tracks_fired="tier_2",
             one_track_fired="tier_1",
         ),
-        rule_breakdown=_in_first_part(**{label: f"{rule}_hits" for rule, label in RULE_LABELS.items()}),
-        tier_3_cases="cases",
-        tier_2_summary=_in_first_part(
+        rule_breakdown=record(**{label: f"{rule}_hits" for rule, label in RULE_LABELS.items()}),
+    )
+
+
+def _after_cases() -> str:
+    """Null fields are left out of the JSON, which is how an empty tier comes to hold only its count."""
+    return record(
+        tier_2_summary=record(
             **_tier_figures(2),
             avg_charge_USD="round(tiers[2].mean_charge, 2)",
             avg_payment_USD="round(tiers[2].mean_payment, 2)",
             cluster_distribution="map_from_entries(tiers[2].clusters)",
             top_rules="tiers[2].rules.rule_label",
         ),
-        tier_1_summary=_in_first_part(**_tier_figures(1)),
-        llm_context=text.only_if("part_no = 1", "digest"),
+        tier_1_summary=record(**_tier_figures(1)),
+        llm_context="digest",
     )
 
 
-def _in_first_part(**fields: str) -> str:
-    return f"IF(part_no = 1, {record(**fields)}, NULL)"
-
-
 def _tier_figures(tier: int) -> dict[str, str]:
     return {
         "count": f"tier_{tier}",
@@ -123,9 +125,8 @@ def _readable_summary() -> str:
         high_priority=text.percent("high_priority_pct"),
         rule_hits=text.lines(*(f"concat('  - {label}: ', {rule}_hits)" for rule, label in RULE_LABELS.items())),
     )
-    case_blocks = text.paragraphs(f"transform(cases, (entry, position) -> {case_text('entry', 'position + 1')})")
     return text.paragraphs(
-        text.fill("# Anomalies of {run_date}\n\nReport {report_id} on {total_records} rows from {source_name}."),
-        text.only_if("part_no = 1", figures),
-        text.only_if("size(cases) > 0", text.fill("## Critical cases\n\n```\n{blocks}\n```", blocks=case_blocks)),
+        text.fill("# Anomalies of {run_date}\n\nReport {run_id} on {total_records} rows from {source_name}."),
+        figures,
+        text.only_if("tier_3 > 0", literal("## Critical cases\n\n```")),
     )

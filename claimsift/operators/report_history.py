@@ -1,14 +1,12 @@
 """Tables made from the folder of saved reports: past runs, their cases, and which runs await a decision."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.frames import named
 from claimsift.operators.ordering import number_rows
 from claimsift.scratch import materialize
-from claimsift.sources.reports import TIER_KEYS, current_reports, read_reports, report_parts
+from claimsift.sources.reports import TIER_KEYS, SavedReports, read_reports, report_parts
 
 _HEADLINES = report_parts("run_date", "batch_info", "anomaly_summary")
 
@@ -65,14 +63,7 @@ def decision_status(files: DataFrame, replies: DataFrame) -> DataFrame:
     return runs.join(answers, "run_id", "left").select(*runs.columns, *status, "last_replied_at")
 
 
-def reported_cases(files: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """run_id, case_no and the struct ``entry`` with the given ``fields``, for every case of each run's report."""
-    reports = current_reports(read_reports(files, report_parts(case_fields=fields)))
-    entries = reports.selectExpr("run_id", "posexplode(tier_3_cases) AS (position, entry)")
-    return entries.where("entry IS NOT NULL").selectExpr("run_id", "position + 1 AS case_no", "entry")
-
-
-def case_table(files: DataFrame) -> DataFrame:
+def case_table(reports: SavedReports) -> DataFrame:
     """The critical cases of all runs as flat, searchable rows."""
     columns = {column: f"entry.{field}" for column, field in _CASE_COLUMNS.items()}
-    return reported_cases(files, _CASE_COLUMNS.values()).select("run_id", "case_no", *named(**columns))
+    return reports.cases(_CASE_COLUMNS.values()).select("run_id", "case_no", *named(**columns))

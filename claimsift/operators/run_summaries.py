@@ -1,12 +1,16 @@
 """Everything that a run's reports say about it, aggregated in one pass over its tiered rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimsift.functions import text
 from claimsift.functions.frames import named, with_columns
-from claimsift.functions.sql import listed, record
+from claimsift.functions.sql import record
+from claimsift.operators.lookups import join_null_safe
+from claimsift.operators.ordering import top_per
 from claimsift.operators.triage import ranked_rule_hits
 from claimsift.schema import CHARGE, FLAGS, PAYMENT, RULES, TIERS
+from claimsift.scratch import materialize
 
 TOP_DEPARTMENTS = 3
 
@@ -17,8 +21,8 @@ _TOTALS = {
 }
 
 
-def summarize_runs(rows: DataFrame) -> DataFrame:
-    """One row per run_date: its counts and rates, and in the map ``tiers`` a profile of each tier with rows.
+def summarize_runs(rows: DataFrame, run: str = "run_date") -> DataFrame:
+    """One row per value of ``run``: its counts and rates, and in the map ``tiers`` a profile of each tier with rows.
 
     ``rows`` need a department. Those with a null tier couldn't be scored and count as unscored_rows only.
     """
@@ -31,8 +35,8 @@ def summarize_runs(rows: DataFrame) -> DataFrame:
         clusters="clusters",
     )
     runs = (
-        with_columns(_tier_totals(rows), profile=profile)
-        .groupBy("run_date")
+        with_columns(_tier_totals(rows, run), profile=profile)
+        .groupBy(run)
         .agg(
             *named(
                 total_records="sum(IF(tier IS NULL, 0, n_rows))",
@@ -50,10 +54,10 @@ def summarize_runs(rows: DataFrame) -> DataFrame:
     )
 
 
-def headline_figures(runs: DataFrame) -> DataFrame:
+def headline_figures(runs: DataFrame, run: str = "run_date") -> DataFrame:
     """The flat figures of each summarized run."""
     return runs.select(
-        "run_date",
+        run,
         "total_records",
         "unscored_rows",
         *(f"tier_{tier}" for tier in TIERS),
@@ -80,7 +84,7 @@ def flagged_tiers(runs: DataFrame) -> DataFrame:
 
 
 def with_digest(runs: DataFrame) -> DataFrame:
-    """Add the run_id, and as ``digest`` a plain-text account of the run for a language model."""
+    """Add ``digest``, a plain-text account for a language model, to runs with a run_id, run_date and source_name."""
     flagged_tier = text.lines(
         text.fill(
             "Tier {tier}, {meaning}: {rows} rows ({share})",
@@ -105,7 +109,7 @@ def with_digest(runs: DataFrame) -> DataFrame:
         f"transform(filter(array(3, 2, 1), tier -> tiers[tier] IS NOT NULL), tier -> {flagged_tier})",
         text.fill("Tier 0, normal: {tier_0} rows ({share})", share=text.percent("tier_0", "total_records")),
     )
-    return with_columns(with_columns(runs, run_id=run_id_of("run_date")), digest=digest)
+    return with_columns(runs, digest=digest)
 
 
 def run_id_of(day: str) -> str:
@@ -113,22 +117,26 @@ def run_id_of(day: str) -> str:
     return f"concat('run_', replace(string({day}), '-', ''), '_000000')"
 
 
-def _tier_totals(rows: DataFrame) -> DataFrame:
-    """Per run_date and tier: the sum of every summarized column, its clusters and its leading departments."""
+def short_hash(name: str) -> str:
+    """An ending for run ids that would otherwise be equal."""
+    return f"left(sha2({name}, 256), 16)"
+
+
+def _tier_totals(rows: DataFrame, run: str) -> DataFrame:
+    """Per run and tier: the sum of every summarized column, its clusters and its leading departments."""
     summed = [*_MEANS.values(), *_TOTALS.values()]
-    group = ["run_date", "tier"]
+    group = [run, "tier"]
     parts = rows.groupingSets([[*group, "cluster_id"], [*group, "department"]], *group, "cluster_id", "department").agg(
         *named(is_cluster="grouping(cluster_id) = 0", n_rows="count(*)", **{name: f"sum({name})" for name in summed})
     )
-    order = "department IS NULL, n_rows DESC, department"
-    placed = with_columns(parts, place=f"row_number() OVER (PARTITION BY {listed(group)} ORDER BY {order})")
-    is_leader = f"department IS NOT NULL AND place <= {TOP_DEPARTMENTS}"
-    return placed.groupBy(*group).agg(
-        *named(
-            **{name: f"sum({name}) FILTER (WHERE is_cluster)" for name in ("n_rows", *summed)},
-            clusters="sort_array(collect_list(struct(cluster_id, n_rows)) FILTER (WHERE is_cluster))",
-            departments=f"sort_array(collect_list(struct(place, department, n_rows)) FILTER (WHERE {is_leader}))",
-        )
+    parts = materialize(parts)
+    sums = named(**{name: f"sum({name})" for name in ("n_rows", *summed)})
+    clusters = named(clusters="sort_array(collect_list(struct(cluster_id, n_rows)))")
+    totals = parts.where("is_cluster").groupBy(*group).agg(*sums, *clusters)
+    leaders = top_per(parts.where("department IS NOT NULL"), group, [F.desc("n_rows"), "department"], TOP_DEPARTMENTS)
+    departments = named(departments="sort_array(collect_list(struct(place, department, n_rows)))")
+    return join_null_safe(totals, leaders.groupBy(*group).agg(*departments), group, "left").withColumn(
+        "departments", F.coalesce("departments", F.array())
     )
 
 

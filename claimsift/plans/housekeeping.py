@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.sources.outputs import Outputs
-from claimsift.sources.tables import read_table
+from claimsift.sources.tables import read_table, saved_pieces
 
 
 def export_documents(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, table: str = "report_files"
 ) -> DataFrame:
-    """Write the documents of report_files or decision_files out as plain files, and list where they went."""
-    files = read_table(spark, data_dir, table).select("file_name", "file_text")
-    exported = Outputs(spark, output_dir).table("exported_files").overwrite(files)
+    """Write the documents of report_files or decision_files out as plain files, and list where they went.
+
+    The pieces of a document are streamed into its file one by one.
+    """
+    pieces = saved_pieces(spark, data_dir, table) or read_table(spark, data_dir, table).selectExpr("*", "0 AS piece_no")
+    in_order = pieces.repartition("file_name").sortWithinPartitions("file_name", "piece_no")
+    exported = Outputs(spark, output_dir).table("exported_files").overwrite(in_order.select("file_name", "file_text"))
     return exported.selectExpr("file_name", "input_file_name() AS path").distinct()
 
 

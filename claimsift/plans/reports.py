@@ -3,6 +3,7 @@
 Jobs on saved reports read the table report_files, or the real folder or single file that ``folder`` names.
 """
 
+from collections.abc import Callable
 from datetime import date
 from pathlib import PurePath
 
@@ -10,20 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions.frames import with_columns
-from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
+from claimsift.models.model import SCORED_COLUMNS, AnomalyModel, tier_batches
 from claimsift.operators import daily_reports, registry, report_history, run_summaries
 from claimsift.operators.cleaning import fill_with_group_modes
 from claimsift.operators.lookups import Lookup
 from claimsift.operators.tiers import IS_CRITICAL
+from claimsift.operators.uploads import REQUIRED_COLUMNS, Uploads
 from claimsift.parallel import concurrently
 from claimsift.plans.encoding import quarantine
 from claimsift.schema import IDENTITY_COLUMNS
 from claimsift.scratch import materialize
-from claimsift.sources.billing_csv import read_batch_csv
+from claimsift.sources.billing_csv import large_file_lines, read_batch_csv
+from claimsift.sources.filesystem import Location
 from claimsift.sources.folders import read_folder
 from claimsift.sources.outputs import Outputs
-from claimsift.sources.reports import current_reports, read_reports, report_parts
-from claimsift.sources.tables import read_batches, read_documents, read_table
+from claimsift.sources.reports import SavedReports, current_reports, read_reports, report_parts
+from claimsift.sources.tables import DAILY_TABLE, read_batches, read_documents, read_table, saved_pieces
+
+INLINE_SOURCE = "inline_dataframe"
 
 
 def build_daily_reports(
@@ -39,27 +44,64 @@ def build_daily_reports(
     """Fill gaps, score and report on each daily batch, and return every report's headline figures.
 
     The batches come from billing_records, or from ``csv_file`` as the batch of ``batch_date`` (today if not
-    given). Each gets a JSON report and a readable summary in report_files, which a rerun replaces. Rows that
+    given). Each gets a JSON report and a readable summary in report_files, which a rerun replaces. Any source
+    other than billing_records has run ids of its own, so two sources of one day both keep their reports. Rows that
     can't be scored are saved as unscorable_rows.
     """
     if csv_file:
         records = read_batch_csv(spark, csv_file, batch_date or date.today())
     else:
         records = read_batches(spark, data_dir, batch_date)
-    outputs = Outputs(spark, output_dir)
-    tiered, unscorable = tier_for_reports(records, AnomalyModel.open(spark, model_dir or data_dir), outputs)
-    source_name = source_name or (PurePath(csv_file).name if csv_file else "billing_records")
-    return write_reports(tiered, unscorable, source_name, outputs)
+    source_name = source_name or (PurePath(csv_file).name if csv_file else DAILY_TABLE)
+    outputs, model = Outputs(spark, output_dir), AnomalyModel.open(spark, model_dir or data_dir)
+    tiered, unscorable = concurrently(
+        spark,
+        lambda: tier_for_reports(records, model),
+        lambda: quarantine(model.unscorable(records), records, outputs, source_name),
+    )
+    return write_daily_reports(tiered, unscorable, source_name, outputs)
+
+
+def report_uploaded_files(
+    spark: SparkSession,
+    data_dir: str,
+    rows: DataFrame | None = None,
+    *,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    folder: str | None = None,
+    source_name: str | None = None,
+) -> DataFrame:
+    """Give every uploaded file its own run and anomaly report, and return each one's status and headline figures.
+
+    The uploads are the table billing_files, a real ``folder`` or single file, or the one table ``rows``. They need
+    only the columns that features are made from. Reports go to report_files, where no upload replaces another's.
+    Files that can't be read are listed in refused_uploads, and rows that can't be scored in unscorable_upload_rows.
+    """
+    outputs, model = Outputs(spark, output_dir), AnomalyModel.open(spark, model_dir or data_dir)
+    uploads, _ = concurrently(spark, lambda: _read_uploads(spark, data_dir, rows, folder, source_name), model.load)
+    refused = uploads.files.where("status != 'ok'").select("file_name", "status", "missing_columns")
+    set_aside = model.unscorable(uploads.rows).withColumnRenamed("record_id", "row_no")
+    set_aside = set_aside.join(uploads.files.select("file_name", "run_id"), "file_name")
+    tiered, unscorable, _ = concurrently(
+        spark,
+        lambda: tier_for_reports(uploads.rows, model, "file_name"),
+        lambda: outputs.table("unscorable_upload_rows").replace(set_aside, ["run_id"], uploads.files),
+        lambda: outputs.table("refused_uploads").replace(refused, ["file_name"], uploads.files),
+    )
+    runs = uploads.files.withColumn("source_name", F.coalesce(F.lit(source_name), "file_name"))
+    figures = _write_reports(tiered, unscorable, "file_name", lambda found: found.join(runs, "file_name"), outputs)
+    return uploads.files.drop("missing_columns").join(figures, "file_name", "left")
 
 
 def run_history(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """List past runs with their headline figures, newest first, skipping files that can't be read."""
-    return report_history.past_runs(saved_reports(spark, data_dir, folder))
+    return report_history.past_runs(saved_reports(spark, data_dir, folder).files)
 
 
 def latest_report(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Pick the readable report that was saved last."""
-    return report_history.newest_report(saved_reports(spark, data_dir, folder))
+    return report_history.newest_report(saved_reports(spark, data_dir, folder).files)
 
 
 def saved_report_cases(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
@@ -70,46 +112,67 @@ def saved_report_cases(spark: SparkSession, data_dir: str, *, folder: str | None
 def report_decision_status(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Show which reported runs have been sent for a decision and which still wait."""
     replies = read_table(spark, data_dir, "decision_replies", optional=True)
-    return report_history.decision_status(saved_reports(spark, data_dir, folder), replies)
+    return report_history.decision_status(saved_reports(spark, data_dir, folder).files, replies)
 
 
 def report_model_health(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Compare each run's anomaly rate with the training rate of the model version in force at the time."""
-    reports = current_reports(read_reports(saved_reports(spark, data_dir, folder), report_parts("anomaly_summary")))
+    files = saved_reports(spark, data_dir, folder).files
+    reports = current_reports(read_reports(files, report_parts("anomaly_summary")))
     return registry.rates_against_training(reports, read_table(spark, data_dir, "model_registry"))
 
 
-def saved_reports(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
-    """The file table of saved reports."""
-    return read_folder(spark, folder) if folder else read_documents(spark, data_dir, "report_files")
+def saved_reports(spark: SparkSession, data_dir: str, folder: str | None) -> SavedReports:
+    if folder:
+        return SavedReports(read_folder(spark, folder))
+    pieces = saved_pieces(spark, data_dir, "report_files")
+    return SavedReports.in_pieces(pieces) if pieces else SavedReports(read_documents(spark, data_dir, "report_files"))
 
 
-def tier_for_reports(records: DataFrame, model: AnomalyModel, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
-    """The tiered rows of whole batches, scored with their gaps filled, and the rows that were quarantined.
+def tier_for_reports(records: DataFrame, model: AnomalyModel, batch: str = "batch_date") -> DataFrame:
+    """The tiered rows of whole batches, scored with their gaps filled.
 
     The raw identity fields ride along, so no join has to restore them. Apart from the department, they are stored
     only for the few rows that can still reach tier 3.
     """
+    raw = {f"raw_{column}": column for column in IDENTITY_COLUMNS if column != "department"}
+    with_raw = with_columns(records, **raw)
+    filled, _ = concurrently(model.spark, lambda: fill_with_group_modes(with_raw, [batch]), model.load)
+    scores = model.score(filled, [batch, "department", *raw])
+    identity = [f"IF(flag_a + flag_b = 2, {copy}, NULL) AS {column}" for copy, column in raw.items()]
+    return tier_batches(materialize(scores.selectExpr(batch, *SCORED_COLUMNS, "age", "department", *identity)), batch)
 
-    def tier_filled() -> DataFrame:
-        raw = {f"raw_{column}": column for column in IDENTITY_COLUMNS if column != "department"}
-        with_raw = with_columns(records, **raw)
-        filled, _ = concurrently(outputs.spark, lambda: fill_with_group_modes(with_raw, ["batch_date"]), model.load)
-        scores = model.score(filled, ["batch_date", "department", *raw])
-        identity = [f"IF(flag_a + flag_b = 2, {copy}, NULL) AS {column}" for copy, column in raw.items()]
-        return tier_batches(materialize(scores.selectExpr(*TIERING_COLUMNS, "age", "department", *identity)))
 
-    tiered, unscorable = concurrently(
-        outputs.spark, tier_filled, lambda: quarantine(model.unscorable(records), records, outputs)
-    )
-    return tiered, unscorable
+def write_daily_reports(tiered: DataFrame, unscorable: DataFrame, source_name: str, outputs: Outputs) -> DataFrame:
+    """Save a report per batch_date on the rows of ``tier_for_reports``, and return their headline figures."""
+    run_id = run_summaries.run_id_of("batch_date")
+    if source_name != DAILY_TABLE:
+        run_id = f"concat_ws('_', {run_id}, {run_summaries.short_hash('source_name')})"
+
+    def name_runs(batches: DataFrame) -> DataFrame:
+        return with_columns(batches.withColumn("source_name", F.lit(source_name)), run_id=run_id, run_date="batch_date")
 
+    return _write_reports(tiered, unscorable, "batch_date", name_runs, outputs)
 
-def write_reports(tiered: DataFrame, unscorable: DataFrame, source_name: str, outputs: Outputs) -> DataFrame:
-    """Save the reports on the results of ``tier_for_reports``, and return their headline figures."""
-    scored = tiered.withColumnRenamed("batch_date", "run_date")
-    every_row = scored.unionByName(unscorable.selectExpr("batch_date AS run_date"), allowMissingColumns=True)
-    runs = Lookup.of(run_summaries.summarize_runs(every_row).withColumn("source_name", F.lit(source_name)))
-    documents = daily_reports.report_documents(runs, scored.where(IS_CRITICAL))
-    outputs.table("report_files").replace(documents, ["run_date"])
-    return run_summaries.headline_figures(runs.entries).withColumnRenamed("run_date", "batch_date")
+
+def _write_reports(tiered: DataFrame, unscorable: DataFrame, batch: str, name_runs: Callable, outputs: Outputs):
+    """``name_runs`` adds run_id, run_date and source_name to a table with a row per batch."""
+    every_row = tiered.unionByName(unscorable.select(batch), allowMissingColumns=True)
+    runs, cases = concurrently(
+        outputs.spark,
+        lambda: Lookup.of(name_runs(run_summaries.summarize_runs(every_row, batch))),
+        lambda: daily_reports.number_cases(tiered.where(IS_CRITICAL), batch),
+    )
+    outputs.table("report_files").replace(daily_reports.report_documents(runs, cases, batch), ["run_id"], runs.entries)
+    return run_summaries.headline_figures(runs.entries, batch)
+
+
+def _read_uploads(spark: SparkSession, data_dir: str, rows: DataFrame | None, path: str | None, name: str | None):
+    if rows is not None:
+        return Uploads.of_table(rows, name or INLINE_SOURCE)
+    if not path:
+        return Uploads.of_files(read_documents(spark, data_dir, "billing_files"))
+    files, location = read_folder(spark, path), Location(spark, path)
+    if location.is_folder() or not location.size():
+        return Uploads.of_files(files)
+    return Uploads.of_lines(files, large_file_lines(spark, path, REQUIRED_COLUMNS))

@@ -41,7 +41,8 @@ def tier_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_context_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's plain-text digest for a language model: tier sizes, signals, rules, departments, averages."""
-    runs = with_columns(_summarized_runs(spark, data_dir), source_name="'past_predictions'")
+    names = {"run_id": run_summaries.run_id_of("run_date"), "source_name": "'past_predictions'"}
+    runs = with_columns(_summarized_runs(spark, data_dir), **names)
     return run_summaries.with_digest(runs).selectExpr("run_date", "run_id", "total_records", "digest AS context_text")
 
 

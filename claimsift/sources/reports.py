@@ -1,11 +1,14 @@
 """Saved daily reports, read against their declared layout. Files that aren't reports are skipped."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from claimsift.functions.frames import named
 from claimsift.operators.ordering import latest_per
 from claimsift.schema import ID_COLUMNS, IDENTITY_COLUMNS
+from claimsift.sources.folders import LAST_PIECE, whole_files
 from claimsift.sources.strict_json import INTEGER, NUMBER, STRING, STRINGS, map_of, unless_empty, with_json_fields
 
 # The key under which anomaly_summary counts each tier.
@@ -76,7 +79,7 @@ def report_parts(*keys: str, case_fields: Iterable[str] = ()) -> dict:
 def parse_report_files(files: DataFrame, layout: Mapping = REPORT_LAYOUT) -> DataFrame:
     """One row per .json file with a column per key of ``layout``; run_id is null if the file is no report."""
     json_files = files.where("endswith(file_name, '.json')").select("file_name", "modified_at", "file_text")
-    return with_json_fields(json_files, ["file_text"], layout, nan_as_null=True).drop("file_text", "candidate_no")
+    return with_json_fields(json_files, ["file_text"], layout, nan_as_null=True).drop("candidate_no")
 
 
 def read_reports(files: DataFrame, layout: Mapping = REPORT_LAYOUT) -> DataFrame:
@@ -87,3 +90,35 @@ def read_reports(files: DataFrame, layout: Mapping = REPORT_LAYOUT) -> DataFrame
 def current_reports(reports: DataFrame) -> DataFrame:
     """Of all copies of a run's report, the one saved last."""
     return latest_per(reports, ["run_id"], ["modified_at", "file_name"])
+
+
+@dataclass(frozen=True)
+class SavedReports:
+    """Reports as whole files, or as the pieces that the daily job stores: a head, a piece per case, and a tail.
+
+    ``files`` has a row per file either way. Of a report in pieces it holds only head and tail, which are valid JSON
+    with no cases, so no cell grows with a run's cases.
+    """
+
+    files: DataFrame
+    pieces: DataFrame | None = None
+
+    @classmethod
+    def in_pieces(cls, pieces: DataFrame) -> "SavedReports":
+        of_reports = pieces.where("endswith(file_name, '.json')")
+        return cls(whole_files(of_reports.where(f"piece_no IN (0, {LAST_PIECE})")), of_reports)
+
+    def cases(self, fields: Iterable[str]) -> DataFrame:
+        """run_id, case_no and the struct ``entry`` with the given ``fields``, for every case of each run's report."""
+        if self.pieces is None:
+            return listed_cases(current_reports(read_reports(self.files, report_parts(case_fields=fields))))
+        layout = {field: CASE_LAYOUT[field] for field in fields}
+        pieces = self.pieces.where(f"piece_no NOT IN (0, {LAST_PIECE})")
+        parsed = with_json_fields(pieces, ["trim(TRAILING ',' FROM file_text)"], layout, nan_as_null=True)
+        return parsed.select("run_id", *named(case_no="int(piece_no)", entry=f"struct({', '.join(layout)})"))
+
+
+def listed_cases(reports: DataFrame) -> DataFrame:
+    """run_id, case_no and ``entry`` for every object in the tier_3_cases of parsed reports."""
+    entries = reports.selectExpr("run_id", "posexplode(tier_3_cases) AS (position, entry)")
+    return entries.where("entry IS NOT NULL").selectExpr("run_id", "position + 1 AS case_no", "entry")

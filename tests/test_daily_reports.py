@@ -3,20 +3,29 @@ import json
 import random
 from collections import Counter
 from datetime import date
-from functools import partial
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
 
-from claimsift.operators import daily_reports
-from claimsift.plans import encoding, housekeeping, quality, reports, scoring
+from claimsift.plans import decisions, encoding, housekeeping, quality, reports, scoring
 from claimsift.schema import BILLING_COLUMNS, FILE_SPELLING, IDENTITY_COLUMNS, RULES
 from claimsift.sources.outputs import Outputs
 from claimsift.sources.reports import REPORT_LAYOUT
 from tests import odd_rows
 from tests.odd_documents import csv_file, csv_line
-from tests.support import assert_same_rows, by, daily_row, extract_row, rows_of, stored_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    by,
+    daily_row,
+    extract_row,
+    rows_of,
+    saved_documents,
+    stored_rows,
+    write_tables,
+)
+
+GLARING = {"visit_type": "Inpatient", "is_emergency": "Yes", "claim_status": "Denied", "payment_amount_usd": 9e4}
 
 
 @pytest.fixture(scope="module")
@@ -24,8 +33,7 @@ def records(data) -> list[dict]:
     """Awkward rows, a week of sample rows with many gaps, a batch of critical rows and one without scorable rows."""
     week = [row for row in stored_rows(data, "billing_records") if row["batch_date"] <= date(2026, 2, 7)]
     with_gaps = [*week[::2], *({**row, "payer_name": None, "diagnosis": None} for row in week[1::2])]
-    glaring = {"visit_type": "Inpatient", "is_emergency": "Yes", "claim_status": "Denied", "payment_amount_usd": 9e4}
-    critical = [daily_row(-2000 - number, 19, charge_amount_usd=1e5, **glaring) for number in range(12)]
+    critical = [daily_row(-2000 - number, 19, charge_amount_usd=1e5, **GLARING) for number in range(12)]
     return [*odd_rows.billing_records(random.Random(2)), *with_gaps, *critical, daily_row(-999, 20, gender=None)]
 
 
@@ -48,11 +56,6 @@ def reported(spark, data, records, tmp_path_factory) -> tuple[list[dict], str]:
     return rows_of(reports.build_daily_reports(spark, data_dir, output_dir=output_dir, model_dir=data)), output_dir
 
 
-def saved_documents(spark, output_dir: str) -> dict[str, str]:
-    files = by(Outputs(spark, output_dir).table("report_files").read(), "file_name")
-    return {name: file["file_text"] for name, file in files.items()}
-
-
 def test_headline_figures_are_those_of_filling_and_scoring_separately(records, scored, reported):
     expected = []
     for day, n_rows in Counter(row["batch_date"] for row in records).items():
@@ -105,28 +108,43 @@ def test_written_reports_feed_the_history_and_can_be_exported(spark, reported):
     assert {name: path.read_text().removesuffix("\n") for name, path in paths.items()} == documents
 
 
-def test_a_run_with_many_cases_goes_on_in_parts(spark, data, records, scored, tmp_path, output_dir, monkeypatch):
-    monkeypatch.setattr(daily_reports, "report_documents", partial(daily_reports.report_documents, cases_per_part=1))
-    data_dir = write_tables(tmp_path, billing_records=records)
-    n_runs = reports.build_daily_reports(spark, data_dir, output_dir=output_dir, model_dir=data).count()
-    cases = by(reports.saved_report_cases(spark, output_dir), "record_index")
-    assert cases.keys() == {row["record_id"] for row in scored if row["tier"] == 3}
-    assert any("_part" in case["run_id"] for case in cases.values())
-    assert reports.run_history(spark, output_dir).count() == n_runs
+def test_twelve_thousand_cases_make_one_report_and_one_decision(spark, data, tmp_path, output_dir, saved):
+    rows = [daily_row(number, 19, charge_amount_usd=1e5, **GLARING) for number in range(12_000)]
+    data_dir = write_tables(tmp_path, billing_records=rows)
+    reports.build_daily_reports(spark, data_dir, output_dir=output_dir, model_dir=data)
+    run_id = "run_20260219_000000"
+    exported = by(housekeeping.export_documents(spark, output_dir), "file_name")
+    assert exported.keys() == {f"{run_id}.json", f"{run_id}_summary.md"}
+    report = json.loads(Path(unquote(urlparse(exported[f"{run_id}.json"]["path"]).path)).read_text())
+    assert [case["record_index"] for case in report["tier_3_cases"]] == list(range(12_000))
+
+    assert tuple(reports.latest_report(spark, output_dir).select("run_id", "tier_3").first()) == (run_id, 12_000)
+    assert list(by(reports.report_decision_status(spark, output_dir), "run_id")) == [run_id]
+    cases = rows_of(reports.saved_report_cases(spark, output_dir))
+    assert sorted((case["case_no"], case["record_index"]) for case in cases) == list(enumerate(range(12_000), 1))
+    (decision,) = rows_of(decisions.build_decision_reports(spark, output_dir, output_dir=output_dir))
+    assert (decision["run_id"], decision["tier3_count"]) == (run_id, 12_000)
+    brief = saved_documents(spark, output_dir, "decision_files")[f"{run_id}_brief.txt"]
+    assert brief.count("\nCASE ") == 12_000 and "OVERVIEW" in brief
+    assert max(len(piece["file_text"]) for piece in saved("report_files") + saved("decision_files")) < 5000
+
+    (found,) = rows_of(decisions.look_up_runs(spark, output_dir, run_id=run_id))
+    assert (found["status"], found["is_fallback"], json.loads(found["report_text"])) == ("decided", True, report)
 
 
-def test_a_csv_file_gives_the_same_report_and_replaces_the_earlier_one(spark, small_data, tmp_path, output_dir, saved):
+def test_a_csv_file_gives_the_same_report_which_its_rerun_replaces(spark, small_data, tmp_path, output_dir, saved):
     from_table = by(reports.build_daily_reports(spark, small_data, output_dir=output_dir), "batch_date")
     day = max(from_table, key=lambda day: from_table[day]["total_records"])
     rows = [row for row in stored_rows(small_data, "billing_records") if row["batch_date"] == day]
     with (tmp_path / "day.csv").open("w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file).writerows([FILE_SPELLING.values(), *([row[name] for name in BILLING_COLUMNS] for row in rows)])
     options = {"output_dir": output_dir, "csv_file": file.name, "batch_date": day}
-    from_file = reports.build_daily_reports(spark, small_data, **options)
+    for _ in range(2):
+        from_file = reports.build_daily_reports(spark, small_data, **options)
     assert_same_rows(rows_of(from_file), [from_table[day]])
     sources = Counter(run["source_name"] for run in rows_of(reports.run_history(spark, output_dir)))
-    assert sources == {"day.csv": 1, "billing_records": len(from_table) - 1}
-    assert len(saved("unscorable_rows")) == sum(row["unscored_rows"] for row in from_table.values())
+    assert sources == {"day.csv": 1, "billing_records": len(from_table)}
+    assert len(saved("unscorable_rows")) == sum(row["unscored_rows"] for row in [*from_table.values(), from_table[day]])
 
 
 def test_csv_and_table_batches_share_one_quarantine(spark, data, tmp_path, output_dir, saved):
