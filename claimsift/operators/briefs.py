@@ -1,6 +1,7 @@
 """What the decision model reads: a text block per critical case, a situation brief per run, and the prompt."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,17 @@ from claimsift.functions import text
 from claimsift.functions.frames import named, with_columns
 from claimsift.functions.sql import literal, names_where
 from claimsift.operators.registry import latest_entry, with_metrics
-from claimsift.sources.reports import CASE_LAYOUT, OVERVIEW_LAYOUT, TIER_2_LAYOUT, TRACKS_LAYOUT, report_parts
+from claimsift.sources.folders import LAST_PIECE, joined_pieces
+from claimsift.sources.reports import (
+    CASE_LAYOUT,
+    OVERVIEW_LAYOUT,
+    TIER_2_LAYOUT,
+    TRACKS_LAYOUT,
+    SavedReports,
+    current_reports,
+    listed_cases,
+    report_parts,
+)
 
 SYSTEM_PROMPT = """\
 You decide, for a clinic's billing compliance team, what to do about one day's flagged billing rows.
@@ -76,7 +87,7 @@ def case_text(case: str, case_no: str) -> str:
 
 
 def case_blocks(cases: DataFrame) -> DataFrame:
-    """The texts of each row of ``reported_cases``."""
+    """The texts of each row of ``SavedReports.cases``."""
     return cases.select("run_id", "case_no", *named(**case_figures("entry"), case_text=case_text("entry", "case_no")))
 
 
@@ -86,38 +97,79 @@ def training_tier_sizes(registry: DataFrame) -> dict[str, int | None]:
     return (latest and latest.tier_sizes) or {}
 
 
-def with_briefs(reports: DataFrame, tier_sizes: Mapping[str, int | None]) -> DataFrame:
-    """Add each report's ``brief`` and the names of its ``sections``. A section without figures is left out."""
+def outline_briefs(reports: DataFrame, tier_sizes: Mapping[str, int | None]) -> DataFrame:
+    """Turn parsed reports into texts: the ``opening``, each item of tier_3_cases, and the ``closing``.
+
+    A section without figures is left out, and ``sections`` names the others.
+    """
     health = ["MODEL HEALTH", *(f"Training rows in {tier}: {size or 0}" for tier, size in sorted(tier_sizes.items()))]
     sections = {
         "header": _header(),
         "overview": text.only_if("anomaly_summary IS NOT NULL", _overview()),
         "evidence": text.only_if("track_breakdown IS NOT NULL OR rule_breakdown IS NOT NULL", _evidence()),
-        "tier3_cases": _critical_cases(),
+        "tier3_cases": literal("TIER 3 CASES"),
         "tier2_patterns": text.only_if("tier_2_summary.count > 0", _tier_2_patterns()),
     }
     written = with_columns(reports, **sections).withColumn(
         "model_health", F.lit("\n".join(health) if tier_sizes else None).cast("string")
     )
     names = [*sections, "model_health"]
-    return with_columns(
-        written,
-        sections=names_where({name: f"{name} IS NOT NULL" for name in names}),
-        brief=text.paragraphs(*names),
-    ).drop(*names)
-
-
-def prompts(briefed: DataFrame) -> DataFrame:
-    """One row per run with the two messages to send, what its brief holds, and when its report was saved."""
-    return briefed.select(
+    block = text.only_if("entry IS NOT NULL", case_text("entry", "position + 1"))
+    return written.select(
         "run_id",
-        "sections",
-        *named(n_cases="size(array_compact(tier_3_cases))", reported_at="modified_at"),
-        F.lit(SYSTEM_PROMPT).alias("system_prompt"),
-        F.concat("brief", F.lit(f"\n\n{DECISION_REQUEST}")).alias("user_prompt"),
+        "file_name",
+        "modified_at",
+        "run_date",
+        *named(
+            tier2_count="coalesce(tier_2_summary.count, 0)",
+            sections=names_where({name: f"{name} IS NOT NULL" for name in names}),
+            opening=text.paragraphs(*names[:4]),
+            tier_3_cases=f"transform(tier_3_cases, (entry, position) -> {block})",
+            closing=rf"concat('\n', nullif({text.paragraphs(*names[4:])}, ''))",
+        ),
     )
 
 
+class Briefs(NamedTuple):
+    """The brief of a run is its opening, its cases and its closing, if any, a line apart.
+
+    ``runs`` has the rows of ``outline_briefs`` with tier3_count and n_cases; ``cases`` has run_id, case_no and
+    case_text. Only ``prompts`` puts all cases of a run into one cell.
+    """
+
+    runs: DataFrame
+    cases: DataFrame
+
+    @classmethod
+    def of(cls, outlines: DataFrame, reports: SavedReports) -> "Briefs":
+        runs = current_reports(outlines.where("run_id IS NOT NULL"))
+        if reports.pieces is None:
+            cases = listed_cases(runs).withColumnRenamed("entry", "case_text")
+            runs = with_columns(runs, tier3_count="size(tier_3_cases)", n_cases="size(array_compact(tier_3_cases))")
+        else:
+            cases = case_blocks(reports.cases(CASE_FIELDS)).select("run_id", "case_no", "case_text")
+            counts = reports.pieces.groupBy("run_id").agg(*named(tier3_count="count(*) - 2"))
+            runs = with_columns(runs.join(counts, "run_id"), n_cases="int(tier3_count)")
+        opening = text.lines("opening", text.only_if("n_cases = 0", literal("There are none in this run.")))
+        return cls(with_columns(runs, opening=opening, tier3_count="bigint(tier3_count)").drop("tier_3_cases"), cases)
+
+    def pieces(self) -> DataFrame:
+        """run_id, piece_no and ``piece``."""
+        frames = self.runs.selectExpr("run_id", f"stack(2, 0L, opening, {LAST_PIECE}, closing) AS (piece_no, piece)")
+        return frames.where("piece IS NOT NULL").union(self.cases)
+
+    def prompts(self) -> DataFrame:
+        """One row per run with the two messages to send, and what its brief holds."""
+        whole = self.pieces().groupBy("run_id").agg(*named(brief=joined_pieces("piece")))
+        return self.runs.join(whole, "run_id").select(
+            "run_id",
+            "sections",
+            "n_cases",
+            F.lit(SYSTEM_PROMPT).alias("system_prompt"),
+            F.concat("brief", F.lit(f"\n\n{DECISION_REQUEST}")).alias("user_prompt"),
+        )
+
+
 def measured_briefs(prompt_rows: DataFrame) -> DataFrame:
     """The brief inside each row of ``prompts``, with its length in characters and words."""
     briefs = with_columns(prompt_rows, brief=f"left(user_prompt, length(user_prompt) - {len(DECISION_REQUEST) + 2})")
@@ -164,12 +216,6 @@ def _evidence() -> str:
     return text.lines(literal("EVIDENCE"), text.only_if("track_breakdown IS NOT NULL", tracks), rules)
 
 
-def _critical_cases() -> str:
-    block = text.only_if("entry IS NOT NULL", case_text("entry", "position + 1"))
-    none = text.only_if("NOT exists(tier_3_cases, entry -> entry IS NOT NULL)", literal("There are none in this run."))
-    return text.lines(literal("TIER 3 CASES"), f"transform(tier_3_cases, (entry, position) -> {block})", none)
-
-
 def _tier_2_patterns() -> str:
     fields = _fields_of("tier_2_summary", TIER_2_LAYOUT)
     cluster_entry = text.fill("{cluster.value} in cluster {cluster.key}")

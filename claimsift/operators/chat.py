@@ -4,22 +4,70 @@ import json
 import sys
 import time
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimsift.functions.frames import named, with_columns
+from claimsift.errors import InvalidInputError
+from claimsift.functions.frames import named
+from claimsift.operators.briefs import DECISION_REQUEST, SYSTEM_PROMPT, Briefs
+from claimsift.operators.decisions import DEFAULT_RISK_LEVEL, DIRECTIVE_FIELDS, FEEDBACK_KINDS, RISK_LEVELS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_ATTEMPTS = 3
 
-_ANSWER_SCHEMA = "run_id string, prompt_chars int, reply_text string, attempts int, error string"
+# What a reply needs for the action on one case, and for everything else.
+_TOKENS_PER_ACTION = 96
+_TOKENS_PER_REPLY = 512
+
+_ANSWER_SCHEMA = pa.schema(
+    {
+        "run_id": pa.string(),
+        "bundle_no": pa.int64(),
+        "part_no": pa.int32(),
+        "reply_text": pa.string(),
+        "prompt_chars": pa.int64(),
+        "attempts": pa.int32(),
+        "error": pa.string(),
+    }
+)
+
+
+@dataclass(frozen=True)
+class ChatSettings:
+    """``context_tokens`` is the model's window for prompt and reply together, of which ``reply_tokens`` are kept free.
+
+    A prompt is reckoned at ``bytes_per_token``, which is cautious even for text full of figures. At most
+    ``parallel_requests`` are under way at once.
+    """
+
+    context_tokens: int = 8192
+    reply_tokens: int = 2048
+    bytes_per_token: float = 2.0
+    parallel_requests: int = 8
+    pause_seconds: float = 1.0
+
+    def __post_init__(self):
+        if self.prompt_bytes < 1 or self.cases_per_reply < 1 or self.parallel_requests < 1:
+            raise InvalidInputError("The token limits leave no room for a brief or for the action on a case")
+
+    @property
+    def prompt_bytes(self) -> int:
+        return int((self.context_tokens - self.reply_tokens) * self.bytes_per_token) - len(SYSTEM_PROMPT.encode())
+
+    @property
+    def cases_per_reply(self) -> int:
+        return (self.reply_tokens - _TOKENS_PER_REPLY) // _TOKENS_PER_ACTION
+
+
+DEFAULT_SETTINGS = ChatSettings()
 
 
 class ChatModel(Protocol):
@@ -36,9 +84,9 @@ class HttpChatModel:
 
     url: str
     name: str
+    context_tokens: int = DEFAULT_SETTINGS.context_tokens
+    reply_tokens: int = DEFAULT_SETTINGS.reply_tokens
     timeout_seconds: float = 300
-    context_tokens: int = 8192
-    reply_tokens: int = 2048
 
     def answer(self, system_prompt: str, user_prompt: str) -> str:
         body = {
@@ -52,51 +100,120 @@ class HttpChatModel:
             f"{self.url.rstrip('/')}/api/chat", json.dumps(body).encode(), {"Content-Type": "application/json"}
         )
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)["message"]["content"]
+            reply = json.load(response)
+        tokens_used = reply.get("prompt_eval_count", 0) + reply.get("eval_count", 0)
+        if reply.get("done_reason") == "length" or tokens_used >= self.context_tokens:
+            raise ValueError("the model ran out of tokens")
+        return reply["message"]["content"]
 
 
-def request_replies(
-    prompts: DataFrame, model: ChatModel | None, parallel_requests: int = 8, pause_seconds: float = 1.0
-) -> DataFrame:
-    """One row of the reply log per prompt, with the attempts made and the last error if all of them failed.
+def request_replies(briefs: Briefs, model: ChatModel | None, settings: ChatSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """One row of the reply log per run, with the most attempts that a request took and the error if one failed.
 
-    A failure gives an empty reply, which later becomes the fallback decision; so does having no model.
-    At most ``parallel_requests`` are under way at once. Every action on the result asks again, so write it once.
+    The cases of a run are sent in bundles, each with the rest of the brief, and spread over the tasks. Unless all
+    are answered, the reply is empty and later becomes the fallback decision; so it is without a model. Every action
+    on the result asks again, so write it once.
     """
+    prompt_bytes, pause_seconds = settings.prompt_bytes, settings.pause_seconds
 
-    def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         error = None
-        for batch in batches:
-            answers = []
-            for prompt in batch.itertuples():
+        for bundle in (bundle for batch in batches for bundle in batch.to_pylist()):
+            prompts = _prompts(bundle["opening"], bundle["cases"] or [], bundle["closing"], prompt_bytes)
+            for part_no, prompt in enumerate(prompts):
                 # While the model is down, pausing for every prompt would only hold the job up.
-                reply, attempts, error = _ask(model, prompt, 0 if error else pause_seconds)
-                answers.append((prompt.run_id, prompt.prompt_chars, reply, attempts, error))
-            yield pd.DataFrame(answers)
+                reply, attempts, error = _ask(model, prompt, prompt_bytes, 0 if error else pause_seconds)
+                values = bundle["run_id"], bundle["bundle_no"], part_no, reply, len(prompt), attempts, error
+                yield pa.record_batch([[value] for value in values], schema=_ANSWER_SCHEMA)
 
-    requests = prompts.selectExpr("run_id", "system_prompt", "user_prompt", "length(user_prompt) AS prompt_chars")
-    if model is None:
-        answers = with_columns(requests, reply_text="''", attempts="0", error="'no model is configured'")
-    else:
-        answers = requests.repartition(parallel_requests, "run_id").mapInPandas(ask_all, _ANSWER_SCHEMA)
-    return answers.select(
+    @F.arrow_udf("string")
+    def merged(replies: pa.Array) -> pa.Array:
+        return pa.array(map(merge_replies, replies.to_pylist()), pa.string())
+
+    bundles = briefs.cases.groupBy("run_id", *named(bundle_no=f"(case_no - 1) DIV {settings.cases_per_reply}")).agg(
+        *named(cases="sort_array(collect_list(struct(case_no, case_text))).case_text")
+    )
+    requests = briefs.runs.select("run_id", "opening", "closing").join(bundles, "run_id", "left")
+    shared_out = requests.repartition(settings.parallel_requests, "run_id", "bundle_no")
+    answers = shared_out.mapInArrow(ask_all, from_arrow_schema(_ANSWER_SCHEMA))
+    runs = answers.groupBy("run_id").agg(
+        *named(
+            replies="sort_array(collect_list(struct(bundle_no, part_no, reply_text))).reply_text",
+            prompt_chars="sum(prompt_chars)",
+            n_requests="count(*)",
+            attempts="max(attempts)",
+            error="max(error)",
+        )
+    )
+    return runs.select(
         *named(reply_id="shiftrightunsigned(xxhash64(run_id, localtimestamp()), 1)"),
         "run_id",
         *named(replied_at="localtimestamp()"),
         F.lit(model.name if model else "none").alias("model_name"),
-        "reply_text",
-        "prompt_chars",
-        "attempts",
-        "error",
+        merged("replies").alias("reply_text"),
+        *("prompt_chars", "n_requests", "attempts", "error"),
     )
 
 
-def _ask(model: ChatModel, prompt, pause_seconds: float) -> tuple[str, int, str | None]:
+def merge_replies(replies: Sequence[str]) -> str:
+    """One decision from those on the parts of a brief: the gravest one, with the actions and remarks of all."""
+    if len(replies) == 1 or not all(replies):
+        return min(replies)
+    decisions = [_decision_in(reply) for reply in replies]
+    gravest = min(decisions, key=_place_of_risk)
+    feedback = [_of_type(decision, "pipeline_feedback", dict) for decision in decisions]
+    merged = {
+        **gravest,
+        "immediate_actions": [item for decision in decisions for item in _of_type(decision, "immediate_actions", list)],
+        **{f"{kind}_directives": _distinct_items(decisions, f"{kind}_directives") for kind in DIRECTIVE_FIELDS},
+        "pipeline_feedback": {
+            **_of_type(gravest, "pipeline_feedback", dict),
+            **{kind: _distinct_items(feedback, kind) for kind in FEEDBACK_KINDS},
+        },
+    }
+    return json.dumps(merged)
+
+
+def _prompts(opening: str, cases: list[str], closing: str | None, limit: int) -> Iterator[str]:
+    """Prompts that hold all the cases between them. A bundle is halved until it fits or is a single case."""
+    prompt = "\n".join(filter(None, [opening, *cases, closing])) + f"\n\n{DECISION_REQUEST}"
+    if len(prompt.encode()) <= limit or len(cases) < 2:
+        yield prompt
+    else:
+        for half in (cases[: len(cases) // 2], cases[len(cases) // 2 :]):
+            yield from _prompts(opening, half, closing, limit)
+
+
+def _ask(model: ChatModel | None, prompt: str, limit: int, pause_seconds: float) -> tuple[str, int, str | None]:
     """The reply, the attempts that it took, and the last error if all of them failed."""
+    if model is None:
+        return "", 0, "no model is configured"
+    if len(prompt.encode()) > limit:
+        return "", 0, f"a prompt of {len(prompt.encode())} bytes can't be split further; raise context_tokens"
     for attempt in range(1, MAX_ATTEMPTS + 1):
         time.sleep(pause_seconds * (attempt - 1))
         try:
-            return model.answer(prompt.system_prompt, prompt.user_prompt), attempt, None
+            reply = model.answer(SYSTEM_PROMPT, prompt)
+            _decision_in(reply)
+            return reply, attempt, None
         except Exception as error:
             last_error = repr(error)
     return "", MAX_ATTEMPTS, last_error
+
+
+def _decision_in(reply: str) -> dict:
+    """The JSON object that starts at a reply's first brace. Raises if there is none, or if it breaks off."""
+    return json.JSONDecoder(parse_constant={}.__getitem__).raw_decode(reply, reply.index("{"))[0]
+
+
+def _place_of_risk(decision: dict) -> int:
+    risk = _of_type(decision, "risk_level", str).upper()
+    return RISK_LEVELS.index(risk if risk in RISK_LEVELS else DEFAULT_RISK_LEVEL)
+
+
+def _of_type(holder: dict, key: str, kind: type):
+    return holder[key] if isinstance(holder.get(key), kind) else kind()
+
+
+def _distinct_items(holders: list[dict], key: str) -> list:
+    return list({json.dumps(item): item for holder in holders for item in _of_type(holder, key, list)}.values())

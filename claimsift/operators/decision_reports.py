@@ -1,14 +1,13 @@
-"""The decision report of each run, as nested JSON and as a readable memo."""
-
-from collections.abc import Mapping
+"""The decision report of each run, as nested JSON and as a readable memo, with the brief behind it."""
 
 from pyspark.sql import DataFrame
 
 from claimsift.functions import text
 from claimsift.functions.frames import with_columns
 from claimsift.functions.sql import literal, record
-from claimsift.operators.briefs import with_briefs
-from claimsift.operators.decisions import FEEDBACK_KINDS, LIST_SIZES, latest_replies, with_decisions
+from claimsift.operators.briefs import Briefs
+from claimsift.operators.decisions import DECISION_COLUMNS, FEEDBACK_KINDS, LIST_SIZES, latest_replies, with_decisions
+from claimsift.sources.folders import as_pieces
 
 SUMMARY_COLUMNS = (
     "run_id",
@@ -23,27 +22,24 @@ SUMMARY_COLUMNS = (
     *LIST_SIZES,
 )
 
+_BRIEF_NAME = "concat(run_id, '_brief.txt')"
 
-def briefed_reports(reports: DataFrame, tier_sizes: Mapping[str, int | None]) -> DataFrame:
-    """Parsed reports cut down to what a decision needs: where they came from, two counts and the brief."""
-    return with_briefs(reports, tier_sizes).selectExpr(
-        "run_id",
-        "file_name",
-        "modified_at",
-        "run_date",
-        "bigint(size(tier_3_cases)) AS tier3_count",
-        "coalesce(tier_2_summary.count, 0) AS tier2_count",
-        "brief",
-    )
 
+def decide_runs(briefs: Briefs, replies: DataFrame) -> DataFrame:
+    """Per briefed run: the SUMMARY_COLUMNS and the whole decision. A run without a reply gets the fallback."""
+    runs = briefs.runs.selectExpr("run_id", "file_name AS source_report", "run_date", "tier3_count", "tier2_count")
+    decided = with_columns(with_decisions(runs.join(latest_replies(replies), "run_id", "left")), **LIST_SIZES)
+    return decided.select(*dict.fromkeys([*SUMMARY_COLUMNS, *DECISION_COLUMNS]))
 
-def decide_runs(briefed: DataFrame, replies: DataFrame) -> DataFrame:
-    """Per briefed run: the SUMMARY_COLUMNS, the report_json and the memo. A run without a reply gets the fallback."""
-    answered = briefed.join(latest_replies(replies), "run_id", "left").withColumnRenamed("file_name", "source_report")
-    decided = with_columns(with_decisions(answered), **LIST_SIZES)
-    return with_columns(decided, report_json=f"to_json({_report()})", memo=_memo()).select(
-        *SUMMARY_COLUMNS, "report_json", "memo"
-    )
+
+def decision_documents(decided: DataFrame, briefs: Briefs) -> DataFrame:
+    """``<run_id>_decisions.json``, ``<run_id>_decisions.md`` and ``<run_id>_brief.txt`` of every run, in pieces."""
+    documents = [
+        ("concat(run_id, '_decisions.json')", 0, f"to_json({_report()})"),
+        ("concat(run_id, '_decisions.md')", 0, _memo()),
+    ]
+    brief = as_pieces(briefs.pieces(), ["run_id"], [(_BRIEF_NAME, "piece_no", "piece")])
+    return as_pieces(decided, ["run_id"], documents).union(brief)
 
 
 def _report() -> str:
@@ -72,7 +68,7 @@ def _report() -> str:
             ),
             executive_summary="executive_summary",
         ),
-        situation_brief="brief",
+        situation_brief_file=_BRIEF_NAME,
     )
 
 

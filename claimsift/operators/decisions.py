@@ -38,6 +38,17 @@ FALLBACK_ACTION = {
     "action": "Manually review all Tier 3 cases — LLM engine offline.",
 }
 
+# What ``with_decisions`` adds.
+DECISION_COLUMNS = (
+    "is_fallback",
+    "risk_level",
+    "model_health",
+    *DEFAULT_TEXTS,
+    "immediate_actions",
+    *(f"{kind}_directives" for kind in DIRECTIVE_FIELDS),
+    *FEEDBACK_KINDS,
+)
+
 LIST_SIZES = {
     "n_actions": "size(immediate_actions)",
     "n_department_directives": "size(department_directives)",
@@ -130,13 +141,7 @@ def work_list(decisions: DataFrame) -> DataFrame:
 
 def directive_list(decisions: DataFrame) -> DataFrame:
     """One row per directive to a department or a payer."""
-
-    def in_common_layout(kind: str) -> str:
-        timeline = "d.timeline" if "timeline" in DIRECTIVE_FIELDS[kind] else "string(NULL)"
-        fields = record(addressee=f"d.{kind}", finding="d.finding", directive="d.directive", timeline=timeline)
-        return f"transform({kind}_directives, d -> IF(d IS NULL, NULL, {fields}))"
-
-    directives = _list_items(decisions, {kind: in_common_layout(kind) for kind in DIRECTIVE_FIELDS})
+    directives = _list_items(decisions, {kind: _in_common_layout(kind) for kind in DIRECTIVE_FIELDS})
     return directives.select("reply_id", "kind", "item_no", "run_id", "item.*")
 
 
@@ -148,7 +153,7 @@ def feedback_list(decisions: DataFrame) -> DataFrame:
 
 def case_coverage(cases: DataFrame, replies: DataFrame) -> DataFrame:
     """For each case (run_id, case_no, patient_id), the actions of its run's decision that name its patient."""
-    decided = Lookup.of(latest_replies(with_decisions(replies)).select("run_id", "reply_id", "immediate_actions"))
+    decided = Lookup.of(with_decisions(latest_replies(replies)).select("run_id", "reply_id", "immediate_actions"))
     actions = decided.entries.selectExpr("run_id", "inline(immediate_actions)")
     per_patient = actions.groupBy("run_id", "case_ref").agg(
         *named(n="count(*)", owner="min(struct(priority, item_no, owner)).owner")
@@ -159,9 +164,37 @@ def case_coverage(cases: DataFrame, replies: DataFrame) -> DataFrame:
     return answered.join(per_patient, ["run_id", "case_ref"], "left").select(*cases.columns, "reply_id", *coverage)
 
 
+def run_lookups(run_ids: DataFrame, reports: DataFrame, decided: DataFrame) -> DataFrame:
+    """Per run_id: whether it has a report and a decision, the report's name and text, and the decision in full."""
+    action = record(
+        priority="a.priority", case_ref="a.case_ref", action_text="a.action", owner="a.owner", reason="a.reason"
+    )
+    fields = {name: f"d.{name}" for name in ("addressee", "finding", "directive", "timeline")}
+    directives = listed(
+        f"transform(array_compact({_in_common_layout(kind)}), d -> {record(kind=literal(kind), **fields)})"
+        for kind in DIRECTIVE_FIELDS
+    )
+    status = "CASE WHEN file_name IS NULL THEN 'not_found' WHEN is_fallback IS NULL THEN 'undecided' ELSE 'decided' END"
+    return run_ids.join(reports.join(decided, "run_id", "left"), "run_id", "left").select(
+        "run_id",
+        *named(status=status, source_report="file_name", report_text="file_text"),
+        *("reply_id", "model_name", "is_fallback", "risk_level", "model_health", *DEFAULT_TEXTS),
+        *named(actions=f"transform(immediate_actions, a -> {action})", directives=f"concat({directives})"),
+    )
+
+
+def _in_common_layout(kind: str) -> str:
+    timeline = "d.timeline" if "timeline" in DIRECTIVE_FIELDS[kind] else "string(NULL)"
+    fields = record(addressee=f"d.{kind}", finding="d.finding", directive="d.directive", timeline=timeline)
+    return f"transform({kind}_directives, d -> IF(d IS NULL, NULL, {fields}))"
+
+
 def _with_reply_fields(replies: DataFrame, layout: dict) -> DataFrame:
     trimmed = with_columns(replies, **{method: rf"btrim({text}, ' \t\r\n')" for method, text in _CANDIDATES.items()})
-    return with_json_fields(trimmed, ["direct", "fenced", "nullif(braces, direct)"], layout)
+    # A candidate goes to the parser only if it has an object's braces and differs from those before it.
+    untried = ("direct", "fenced", "nullif(nullif(braces, direct), fenced)")
+    braced = [f"IF({method} LIKE '{{%}}', {text}, NULL)" for method, text in zip(_CANDIDATES, untried)]
+    return with_json_fields(trimmed, braced, layout)
 
 
 def _sorted_actions() -> str:

@@ -3,15 +3,16 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsift.functions.frames import named
-from claimsift.operators import briefs, chat, decision_reports, decisions, report_history
+from claimsift.operators import briefs, chat, decision_reports, decisions
 from claimsift.parallel import concurrently
 from claimsift.plans.reports import saved_reports
 from claimsift.scratch import materialize
-from claimsift.sources.folders import as_documents
+from claimsift.sources.folders import whole_files
 from claimsift.sources.outputs import Outputs
-from claimsift.sources.reports import current_reports, parse_report_files, read_reports
+from claimsift.sources.reports import SavedReports, current_reports, parse_report_files, read_reports, report_parts
 from claimsift.sources.tables import read_documents, read_table
 
 CHAT_URL_SETTING = "spark.claimsift.chat.url"
@@ -20,14 +21,14 @@ DEFAULT_CHAT_MODEL = "llama3.2"
 
 def case_briefs(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Write a readable text block for every critical case of the saved reports."""
-    return briefs.case_blocks(report_history.reported_cases(saved_reports(spark, data_dir, folder), briefs.CASE_FIELDS))
+    return briefs.case_blocks(saved_reports(spark, data_dir, folder).cases(briefs.CASE_FIELDS))
 
 
 def situation_briefs(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Assemble the brief that the decision model reads about each run, and save the finished prompts."""
-    prompts = _prompts(spark, data_dir, folder)
+    prompts = _briefs(spark, data_dir, folder).prompts()
     return briefs.measured_briefs(Outputs(spark, output_dir).table("prompts").replace(prompts, ["run_id"]))
 
 
@@ -39,17 +40,20 @@ def request_model_decisions(
     folder: str | None = None,
     chat_url: str | None = None,
     model_name: str = DEFAULT_CHAT_MODEL,
-    parallel_requests: int = 8,
+    settings: chat.ChatSettings = chat.DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Send each run's brief to a language model, with up to three attempts, and log the replies.
 
     The model server is ``chat_url``, or the session's ``spark.claimsift.chat.url``; with neither, nothing is
     sent anywhere. A run that gets no answer is logged in decision_replies with an empty reply and the error,
     and is asked about again next time. An answered run is asked about again only if its report has changed.
+
+    Nothing is cut to fit the model. A brief that is too large for its window, or has more cases than one reply can
+    answer, goes in several requests whose decisions are merged. A reply that breaks off is a failed attempt.
     """
     url = chat_url or spark.conf.get(CHAT_URL_SETTING, None)
-    model = chat.HttpChatModel(url, model_name) if url else None
-    return request_and_log(_prompts(spark, data_dir, folder), model, Outputs(spark, output_dir), parallel_requests)
+    model = chat.HttpChatModel(url, model_name, settings.context_tokens, settings.reply_tokens) if url else None
+    return request_and_log(_briefs(spark, data_dir, folder), model, Outputs(spark, output_dir), settings)
 
 
 def extract_reply_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,7 @@ def decision_feedback_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def critical_case_coverage(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Check that every critical case got an action of its own in its run's decision."""
-    cases = report_history.reported_cases(saved_reports(spark, data_dir, folder), ["patient_id"])
+    cases = saved_reports(spark, data_dir, folder).cases(["patient_id"])
     replies = read_documents(spark, data_dir, "decision_replies", optional=True)
     return decisions.case_coverage(cases.select("run_id", "case_no", "entry.patient_id"), replies)
 
@@ -89,44 +93,81 @@ def build_decision_reports(
 ) -> DataFrame:
     """Join each saved report with its run's last reply into a validated decision, and return the summaries.
 
-    Saves a nested JSON report, which includes the brief, and a readable memo per run in decision_files;
+    Saves the table decisions, and a nested JSON report, a readable memo and the brief per run in decision_files;
     deciding a run again replaces them. Files that aren't reports are listed in unreadable_reports.
     """
-    files, replies, tier_sizes = concurrently(
+    reports, replies, tier_sizes = concurrently(
         spark,
         lambda: saved_reports(spark, data_dir, folder),
         lambda: read_table(spark, data_dir, "decision_replies", optional=True),
         lambda: _training_tier_sizes(spark, data_dir),
     )
-    return decide_reports(files, replies, tier_sizes, Outputs(spark, output_dir))
+    return decide_reports(reports, replies, tier_sizes, Outputs(spark, output_dir))
+
+
+def look_up_runs(
+    spark: SparkSession,
+    data_dir: str,
+    run_ids: DataFrame | None = None,
+    *,
+    run_id: str | None = None,
+    folder: str | None = None,
+    decisions_dir: str | None = None,
+) -> DataFrame:
+    """Fetch the report and the decision of one ``run_id``, of a table of ``run_ids``, or of every known run.
+
+    The status says which is missing: not_found without a report, undecided without a reply. A decision that was
+    saved in ``decisions_dir`` or among the inputs counts before any reply. Nothing is scored, asked or changed.
+    """
+    reports = saved_reports(spark, data_dir, folder)
+    replies = read_documents(spark, data_dir, "decision_replies", optional=True)
+    if run_id is not None:
+        run_ids = spark.sql("SELECT :run_id AS run_id", {"run_id": run_id})
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        if run_id is not None:
+            return rows.where(F.col("run_id") == run_id)
+        return rows if run_ids is None else rows.join(run_ids, "run_id", "left_semi")
+
+    if reports.pieces is None:
+        texts = current_reports(wanted(read_reports(reports.files, report_parts())))
+    else:
+        texts = whole_files(wanted(reports.pieces), "run_id")
+    texts = materialize(texts.select("run_id", "file_name", "file_text"))
+    columns = ["run_id", "reply_id", "model_name", *decisions.DECISION_COLUMNS]
+    decided = decisions.with_decisions(decisions.latest_replies(wanted(replies))).select(*columns)
+    if (table := Outputs(spark, decisions_dir or data_dir).table("decisions")).exists():
+        saved = wanted(table.read()).select(*columns)
+        decided = saved.union(decided.join(saved, "run_id", "left_anti"))
+    known = texts.select("run_id").union(replies.select("run_id").dropna())
+    return decisions.run_lookups((run_ids or known).select("run_id").distinct(), texts, decided)
 
 
 def request_and_log(
-    prompts: DataFrame, model: chat.ChatModel | None, outputs: Outputs, parallel_requests: int
+    briefed: briefs.Briefs, model: chat.ChatModel | None, outputs: Outputs, settings: chat.ChatSettings
 ) -> DataFrame:
     """Ask about the runs that have had no answer since their report was saved, and return the new log rows."""
     reply_log = outputs.table("decision_replies")
     if reply_log.exists():
         answers = reply_log.read().where("reply_text != ''").groupBy("run_id")
-        answered = prompts.join(answers.agg(*named(answered_at="max(replied_at)")), "run_id", "left")
-        prompts = answered.where("answered_at IS NULL OR answered_at < reported_at")
-    return reply_log.append(chat.request_replies(prompts, model, parallel_requests))
+        answered = briefed.runs.join(answers.agg(*named(answered_at="max(replied_at)")), "run_id", "left")
+        briefed = briefed._replace(runs=answered.where("answered_at IS NULL OR answered_at < modified_at"))
+    return reply_log.append(chat.request_replies(briefed, model, settings))
 
 
-def decide_reports(files: DataFrame, replies: DataFrame, tier_sizes: Mapping, outputs: Outputs) -> DataFrame:
-    """Save the decision on each report among ``files``, and return the summaries. Each file is parsed once."""
-    briefed = materialize(decision_reports.briefed_reports(parse_report_files(files, briefs.BRIEFED_PARTS), tier_sizes))
+def decide_reports(reports: SavedReports, replies: DataFrame, tier_sizes: Mapping, outputs: Outputs) -> DataFrame:
+    """Save the decision on each report, and return the summaries. Each file is parsed once."""
+    outlines = _outlines(reports, tier_sizes)
 
     def save_decisions() -> DataFrame:
-        runs = current_reports(briefed.where("run_id IS NOT NULL"))
-        decided = materialize(decision_reports.decide_runs(runs, replies))
-        texts = {"concat(run_id, '_decisions.json')": "report_json", "concat(run_id, '_decisions.md')": "memo"}
-        outputs.table("decision_files").replace(as_documents(decided, ["run_id"], texts), ["run_id"])
+        briefed = briefs.Briefs.of(outlines, reports)
+        decided = outputs.table("decisions").replace(decision_reports.decide_runs(briefed, replies), ["run_id"])
+        outputs.table("decision_files").replace(decision_reports.decision_documents(decided, briefed), ["run_id"])
         return decided.selectExpr(*decision_reports.SUMMARY_COLUMNS)
 
     def list_unreadable() -> None:
-        unreadable = briefed.where("run_id IS NULL").select("file_name", "modified_at")
-        outputs.table("unreadable_reports").replace(unreadable, ["file_name"], briefed)
+        unreadable = outlines.where("run_id IS NULL").select("file_name", "modified_at")
+        outputs.table("unreadable_reports").replace(unreadable, ["file_name"], outlines)
 
     return concurrently(outputs.spark, save_decisions, list_unreadable)[0]
 
@@ -135,9 +176,13 @@ def _training_tier_sizes(spark: SparkSession, data_dir: str) -> Mapping:
     return briefs.training_tier_sizes(read_table(spark, data_dir, "model_registry", optional=True))
 
 
-def _prompts(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
-    reports = current_reports(read_reports(saved_reports(spark, data_dir, folder), briefs.BRIEFED_PARTS))
-    return briefs.prompts(briefs.with_briefs(reports, _training_tier_sizes(spark, data_dir)))
+def _outlines(reports: SavedReports, tier_sizes: Mapping) -> DataFrame:
+    return materialize(briefs.outline_briefs(parse_report_files(reports.files, briefs.BRIEFED_PARTS), tier_sizes))
+
+
+def _briefs(spark: SparkSession, data_dir: str, folder: str | None) -> briefs.Briefs:
+    reports = saved_reports(spark, data_dir, folder)
+    return briefs.Briefs.of(_outlines(reports, _training_tier_sizes(spark, data_dir)), reports)
 
 
 def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -11,8 +12,8 @@ from claimsift.functions.frames import small_table, with_columns
 from claimsift.operators import briefs, chat
 from claimsift.plans import decisions
 from claimsift.sources.outputs import Outputs
-from tests.odd_documents import REPORT_FILES, TABLES
-from tests.support import by, rows_of, write_folder, write_tables
+from tests.odd_documents import FULL_CASE, REPORT_FILES, TABLES, report_text
+from tests.support import by, file_row, rows_of, saved_documents, write_folder, write_tables
 
 
 @pytest.fixture
@@ -30,7 +31,9 @@ def flaky_model() -> chat.ChatModel:
 
         def answer(self, system_prompt: str, user_prompt: str) -> str:
             self.asked.append(user_prompt)
-            if self.asked.count(user_prompt) <= int(user_prompt):
+            if user_prompt.startswith("cut off"):
+                return '{"immediate_actions": [{"case_ref": 1}, {"case_'
+            if self.asked.count(user_prompt) <= int(user_prompt[0]):
                 raise TimeoutError("no answer")
             return '{"risk_level": "LOW"}'
 
@@ -62,20 +65,54 @@ def test_each_run_has_one_saved_prompt(spark, documents, output_dir, saved):
 
 
 def test_a_run_gets_three_attempts_and_is_asked_again_if_unanswered_or_changed(spark, output_dir):
-    rows = [(f"run_{failures}", "", str(failures), datetime(2020, 1, 1)) for failures in (0, 2, 3)]
-    schema = "run_id string, system_prompt string, user_prompt string, reported_at timestamp_ntz"
-    prompts = small_table(spark, rows, schema)
-    replies = by(decisions.request_and_log(prompts, flaky_model(), Outputs(spark, output_dir), 8), "run_id")
-    assert [(row["attempts"], row["reply_text"], row["error"]) for _, row in sorted(replies.items())] == [
+    rows = [(f"run_{opening}", opening, None, datetime(2020, 1, 1)) for opening in ("0", "2", "3", "cut off")]
+    runs = small_table(spark, rows, "run_id string, opening string, closing string, modified_at timestamp_ntz")
+    no_cases = small_table(spark, [], "run_id string, case_no int, case_text string")
+
+    def ask(runs, model) -> dict:
+        outputs, settings = Outputs(spark, output_dir), chat.ChatSettings(pause_seconds=0)
+        return by(decisions.request_and_log(briefs.Briefs(runs, no_cases), model, outputs, settings), "run_id")
+
+    *replies, cut_off = (row for _, row in sorted(ask(runs, flaky_model()).items()))
+    assert [(row["attempts"], row["reply_text"], row["error"]) for row in replies] == [
         (1, '{"risk_level": "LOW"}', None),
         (3, '{"risk_level": "LOW"}', None),
         (3, "", "TimeoutError('no answer')"),
     ]
-    assert list(by(decisions.request_and_log(prompts, None, Outputs(spark, output_dir), 8), "run_id")) == ["run_3"]
+    assert (cut_off["attempts"], cut_off["reply_text"]) == (3, "") and "JSONDecodeError" in cut_off["error"]
+    assert sorted(ask(runs, None)) == ["run_3", "run_cut off"]
     risks = sorted(row["risk_level"] for row in rows_of(decisions.normalize_decisions(spark, output_dir)))
-    assert risks == ["HIGH", "HIGH", "LOW", "LOW"]
-    reported_anew = with_columns(prompts, reported_at="localtimestamp() + INTERVAL 1 DAY")
-    assert decisions.request_and_log(reported_anew, None, Outputs(spark, output_dir), 8).count() == 3
+    assert risks == ["HIGH"] * 4 + ["LOW"] * 2
+    assert len(ask(with_columns(runs, modified_at="localtimestamp() + INTERVAL 1 DAY"), None)) == 4
+
+
+def test_the_model_sees_every_case_of_a_brief_that_exceeds_its_window(spark, tmp_path, output_dir, monkeypatch):
+    @dataclass
+    class SmallModel:
+        url: str
+        name: str
+        context_tokens: int
+        reply_tokens: int
+
+        def answer(self, system_prompt: str, user_prompt: str) -> str:
+            seen = (system_prompt + user_prompt)[: 2 * (self.context_tokens - self.reply_tokens)]
+            patients = re.findall(r"patient: (\d+)", seen) if "OVERVIEW" in seen and "TIER 2" in seen else []
+            risk = "CRITICAL" if "300" in patients else "LOW"
+            actions = [{"priority": 1, "case_ref": patient} for patient in patients]
+            return json.dumps({"risk_level": risk, "immediate_actions": actions, "payer_directives": [{"payer": "P"}]})
+
+    cases = [{**FULL_CASE, "patient_id": number} for number in range(369)]
+    files = [
+        file_row("large.json", report_text("large", tier_3_cases=cases)),
+        file_row("wordy.json", report_text("wordy", tier_3_cases=[{**FULL_CASE, "diagnosis": "x" * 9000}])),
+    ]
+    monkeypatch.setattr(chat, "HttpChatModel", SmallModel)
+    options = {"output_dir": output_dir, "chat_url": "in-process", "settings": chat.ChatSettings(context_tokens=4500)}
+    log = by(decisions.request_model_decisions(spark, write_tables(tmp_path, report_files=files), **options), "run_id")
+    decision = json.loads(log["large"]["reply_text"])
+    assert [action["case_ref"] for action in decision["immediate_actions"]] == list(map(str, range(369)))
+    assert (decision["risk_level"], decision["payer_directives"]) == ("CRITICAL", [{"payer": "P"}])
+    assert log["wordy"]["reply_text"] == "" and "raise context_tokens" in log["wordy"]["error"]
 
 
 def test_without_a_model_every_run_is_logged_with_an_empty_reply(spark, documents):
@@ -103,15 +140,54 @@ def test_the_http_model_posts_both_prompts(monkeypatch):
     assert (body["model"], [message["content"] for message in body["messages"]]) == ("small", ["rules", "brief"])
 
 
+def test_the_http_model_refuses_a_reply_that_hit_the_token_limit(monkeypatch):
+    reply = b'{"message": {"content": "{}"}, "done_reason": "length"}'
+    monkeypatch.setattr(chat.urllib.request, "urlopen", lambda request, timeout: io.BytesIO(reply))
+    with pytest.raises(ValueError, match="out of tokens"):
+        chat.HttpChatModel("http://models.invalid/", "small").answer("rules", "brief")
+
+
+def test_a_lookup_has_the_report_and_the_last_decision_or_says_what_is_missing(spark, tmp_path):
+    reply = {
+        "immediate_actions": [{"priority": 2, "action": "Call"}, {"priority": 1, "case_ref": 7}],
+        "payer_directives": [{"payer": "P", "timeline": "never"}],
+        "department_directives": [3, {"department": "Oncology", "timeline": "today"}],
+    }
+    last = {**TABLES["decision_replies"][0], "reply_id": 99, "run_id": "copied", "reply_text": json.dumps(reply)}
+    data_dir = write_tables(tmp_path, **{**TABLES, "decision_replies": [*TABLES["decision_replies"], last, last]})
+    runs = by(decisions.look_up_runs(spark, data_dir), "run_id")
+    assert {run_id: run["status"] for run_id, run in runs.items()} == {
+        **dict.fromkeys(["full", "nan", "odd", "copied"], "decided"),
+        **dict.fromkeys(["wrong", "bare", "late"], "undecided"),
+        "other": "not_found",
+    }
+    assert set(list(runs["other"].values())[2:]) == set(list(runs["bare"].values())[4:]) == {None}
+    assert (runs["full"]["reply_id"], runs["full"]["is_fallback"], runs["full"]["directives"]) == (1, True, [])
+    copied = runs["copied"]
+    assert (copied["source_report"], copied["report_text"]) == ("copy_b.json", report_text("copied", tier_3_cases=[]))
+    assert [(action["case_ref"], action["action_text"]) for action in copied["actions"]] == [
+        ("7", "Review this record manually."),
+        ("N/A", "Call"),
+    ]
+    assert [list(directive.values()) for directive in copied["directives"]] == [
+        ["department", "Oncology", None, None, "today"],
+        ["payer", "P", None, None, None],
+    ]
+    assert rows_of(decisions.look_up_runs(spark, data_dir, run_id="copied")) == [copied]
+    asked = by(decisions.look_up_runs(spark, data_dir, small_table(spark, [["nan"], ["?"]], "run_id string")), "run_id")
+    assert asked == {"nan": runs["nan"], "?": {**runs["other"], "run_id": "?"}}
+
+
 def test_each_run_has_one_report_and_memo_and_broken_files_are_listed(spark, documents, tmp_path, output_dir, saved):
     runs = by(decisions.build_decision_reports(spark, documents, output_dir=output_dir), "run_id")
     one_report = f"{write_folder(tmp_path / 'reports', REPORT_FILES)}/nan.json"
     again = decisions.build_decision_reports(spark, documents, output_dir=output_dir, folder=one_report)
     assert rows_of(again) == [runs["nan"]]
-    assert len(saved("decision_files")) == 2 * len(runs)
-    texts = {file["file_name"]: file["file_text"] for file in saved("decision_files")}
+    texts = saved_documents(spark, output_dir, "decision_files")
+    assert len(texts) == 3 * len(runs)
     report = json.loads(texts["nan_decisions.json"])
-    assert report["situation_brief"] == by(decisions.situation_briefs(spark, documents), "run_id")["nan"]["brief"]
+    brief = by(decisions.situation_briefs(spark, documents), "run_id")["nan"]["brief"]
+    assert texts[report["situation_brief_file"]] == brief
     assert [action["priority"] for action in report["decision_brief"]["immediate_actions"]] == [2, 5]
     assert "case all_tier3" in texts["full_decisions.md"] and "risk HIGH" in texts["full_decisions.md"]
     unreadable = {file["file_name"].removesuffix(".json") for file in saved("unreadable_reports")}
