@@ -18,6 +18,7 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _OPTION_HELP = {
     "output_dir": "where to save, and where to find what earlier runs saved",
     "model_dir": "the model to use, if it isn't among the input tables",
+    "trained_at": "when the model was trained (YYYY-MM-DDTHH:MM:SS), which names its version",
     "batch_date": "only the batch of this day (YYYY-MM-DD)",
     "folder": "a real folder, or one file, to read instead of the file table",
     "files_per_batch": "the most input files that one micro-batch takes",
@@ -71,8 +72,9 @@ def _keyword_parameters(job: Callable) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, name: str, annotation, default) -> None:
     kind = (typing.get_args(annotation) or [annotation])[0]
     how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _PARSERS.get(kind, kind)}
-    explanation = _OPTION_HELP.get(name, None if default is None else f"default: {default}")
-    command.add_argument(f"--{name.replace('_', '-')}", default=default, help=explanation, **how)
+    is_required = default is inspect.Parameter.empty
+    explanation = _OPTION_HELP.get(name, None if is_required or default is None else f"default: {default}")
+    command.add_argument(f"--{name.replace('_', '-')}", required=is_required, default=default, help=explanation, **how)
 
 
 def _argument(parameter: inspect.Parameter, options: dict):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.frames import named, with_columns, with_every_key
 from claimsift.operators.tiers import IS_CRITICAL, Thresholds, scores_by_track, tier_counts
 from claimsift.parallel import concurrently
-from claimsift.schema import CHARGE, PAYMENT, RULES, TIERS, TRACK_SCORES
+from claimsift.schema import CHARGE, FLAGS, PAYMENT, RULES, TIERS, TRACK_SCORES
 
 # A track separates well if its mean score in tier 3 exceeds that in tier 0 by more than this.
 GOOD_SCORE_GAP = 0.05
@@ -44,39 +44,47 @@ def prediction_ranges(ruled: DataFrame) -> DataFrame:
     return ruled.agg(*named(**sizes, **ranges, **hits, flag_c_rows="count_if(flag_c = 1)"))
 
 
-def overall_figures(tiered: DataFrame, thresholds: Thresholds) -> DataFrame:
+def tier_cells(tiered: DataFrame) -> DataFrame:
+    """Counts and sums per cluster and combination of flags. All figures of an evaluation follow from these few rows."""
+    sums = {name: f"sum({name})" for name in RULES}
+    for column, _ in PROFILE.values():
+        sums |= {f"sum_{column}": f"sum({column})", f"count_{column}": f"count({column})"}
+    return tiered.groupBy("cluster_id", "tier", *FLAGS).agg(*named(n_rows="count(*)", **sums))
+
+
+def overall_figures(cells: DataFrame, thresholds: Thresholds) -> DataFrame:
     """One row: tier sizes, how often each pair of tracks agrees, and which rules make up tier 3."""
     threshold_a, threshold_b = thresholds.as_sql()
     agreement = {
-        f"agree_{one}{other}_pct": f"try_divide(100 * count_if(flag_{one} = flag_{other}), count(*))"
+        f"agree_{one}{other}_pct": f"try_divide(100 * {_total(f'flag_{one} = flag_{other}')}, sum(n_rows))"
         for one, other in _TRACK_PAIRS
     }
-    return tiered.agg(
+    return cells.agg(
         *named(
-            total_records="count(*)",
+            total_records=_total("true"),
             n_clusters="count(DISTINCT cluster_id)",
             threshold_a=threshold_a,
             threshold_b=threshold_b,
-            **tier_counts(),
-            flag_c_rows="count_if(flag_c = 1)",
+            **_tier_sizes(),
+            flag_c_rows=_total("flag_c = 1"),
             **agreement,
-            **{f"tier3_{rule}": f"count_if(tier = 3 AND {rule} = 1)" for rule in RULES},
+            **{f"tier3_{rule}": _total("tier = 3", rule) for rule in RULES},
         )
     )
 
 
-def profiles(tiered: DataFrame) -> DataFrame:
+def profiles(cells: DataFrame) -> DataFrame:
     """Per tier, empty ones included: its size, its share and the means of its rows."""
-    means = {name: f"avg({column})" for name, (column, _) in PROFILE.items()}
-    found = tiered.groupBy("tier").agg(*named(n_rows="count(*)", **means))
+    means = {name: f"try_divide(sum(sum_{column}), sum(count_{column}))" for name, (column, _) in PROFILE.items()}
+    found = cells.groupBy("tier").agg(*named(n_rows="sum(n_rows)", **means))
     every_tier = with_every_key(found, "tier", sorted(TIERS))
     return every_tier.selectExpr("tier", "n_rows", "try_divide(100 * n_rows, all_rows) AS pct", *PROFILE)
 
 
-def cluster_breakdown(tiered: DataFrame) -> DataFrame:
+def cluster_breakdown(cells: DataFrame) -> DataFrame:
     """Per cluster: its tier sizes, and the share of rows in tiers 2 and 3."""
-    return tiered.groupBy("cluster_id").agg(
-        *named(n_rows="count(*)", **tier_counts(), anomaly_rate_pct="100 * count_if(tier >= 2) / count(*)")
+    return cells.groupBy("cluster_id").agg(
+        *named(n_rows="sum(n_rows)", **_tier_sizes(), anomaly_rate_pct=f"100 * {_total('tier >= 2')} / sum(n_rows)")
     )
 
 
@@ -112,13 +120,13 @@ def most_confident(tiered: DataFrame, limit: int = 5) -> DataFrame:
     )
 
 
-def evaluation_report(tiered: DataFrame, thresholds: Thresholds) -> str:
-    """The nested JSON report on stored, tiered rows. It has one entry per tier and per cluster of the model."""
+def evaluation_report(cells: DataFrame, thresholds: Thresholds) -> str:
+    """The nested JSON report from stored ``tier_cells``. It has one entry per tier and per cluster of the model."""
     overall, tiers, clusters = concurrently(
-        tiered.sparkSession,
-        overall_figures(tiered, thresholds).first,
-        lambda: {row.tier: row for row in profiles(tiered).collect()},
-        lambda: sorted(cluster_breakdown(tiered).collect()),
+        cells.sparkSession,
+        overall_figures(cells, thresholds).first,
+        lambda: {row.tier: row for row in profiles(cells).collect()},
+        lambda: sorted(cluster_breakdown(cells).collect()),
     )
     rule_hits = {key: overall[f"tier3_{rule}"] for rule, key in REPORT_RULE_KEYS.items()}
     report = {
@@ -139,6 +147,14 @@ def evaluation_report(tiered: DataFrame, thresholds: Thresholds) -> str:
     return json.dumps(report)
 
 
+def _total(condition: str, amount: str = "n_rows") -> str:
+    return f"coalesce(sum({amount}) FILTER (WHERE {condition}), 0)"
+
+
+def _tier_sizes() -> dict[str, str]:
+    return {f"tier_{tier}": _total(f"tier = {tier}") for tier in TIERS}
+
+
 def _percentage(value: float | None) -> float:
     return round(value or 0.0, 2)
 

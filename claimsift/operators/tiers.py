@@ -9,13 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from claimsift.errors import InvalidInputError
-from claimsift.functions.frames import named, one_row_each, with_columns
-from claimsift.functions.sql import flag, literal, record
+from claimsift.functions.frames import days_in, named, one_row_each, with_columns
+from claimsift.functions.sql import flag, is_in, literal, record
 from claimsift.operators import sketches
+from claimsift.operators.lookups import Lookup
 from claimsift.operators.quantiles import OrderStatistics, exact_fraction
 from claimsift.operators.rules import apply_rules
 from claimsift.parallel import concurrently
 from claimsift.schema import CHARGE, FLAGS, TIERS, TRACK_SCORES
+from claimsift.scratch import materialize
 
 DEFAULT_PERCENTILE = 99
 RUN_PEERS = ("run_date", "cluster_id")
@@ -125,14 +127,32 @@ def scores_by_track(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
     return scored.selectExpr(*keep, f"stack({len(TRACK_SCORES)}, {tracks}) AS (track, value)")
 
 
-def sketch_runs(predictions: DataFrame) -> DataFrame:
-    """A small summary of the scores of each run_date and track, which stands in for the run from then on."""
-    return sketches.sketch_values(scores_by_track(predictions, ["run_date"]), ["run_date", "track"])
+def extend_sketches(predictions: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Small summaries of the scores per run_date and track, which stand in for the rows from then on.
+
+    A sketch remembers a fingerprint of its record ids, and one of them as a witness. A run whose ids are unchanged
+    isn't sketched again. If it has grown, its new sketch takes the place of the one whose witness it holds; if it
+    shows only further rows, both stay.
+    """
+    ids = predictions.select("run_date", "record_id")
+    marks = named(fingerprint="bit_xor(xxhash64(record_id))", witness="min(record_id)")
+    runs = ids.groupBy("run_date").agg(*marks)
+    if stored is not None:
+        runs = materialize(runs.join(stored, ["run_date", "fingerprint"], "left_anti"))
+        predictions = predictions.where(is_in("run_date", days_in(runs, "run_date")))
+    sketched = sketches.sketch_values(scores_by_track(predictions, ["run_date"]), ["run_date", "track"])
+    added = sketched.join(runs, "run_date")
+    if stored is None:
+        return added
+    witnesses = Lookup.of(stored.selectExpr("run_date", "witness AS record_id"))
+    seen_again = witnesses.matching(predictions, ids.columns).selectExpr("run_date", "record_id AS witness")
+    return stored.join(seen_again, ["run_date", "witness"], "left_anti").unionByName(added)
 
 
 def running_thresholds(run_sketches: DataFrame, percentile: float = DEFAULT_PERCENTILE) -> DataFrame:
     """Per run_date and track, the estimated threshold over that run and all earlier ones."""
-    merged = with_columns(run_sketches, **sketches.merged_sketches("OVER (PARTITION BY track ORDER BY run_date)"))
+    whole_runs = run_sketches.groupBy("run_date", "track").agg(*named(**sketches.merged_sketches()))
+    merged = with_columns(whole_runs, **sketches.merged_sketches("OVER (PARTITION BY track ORDER BY run_date)"))
     return merged.select(
         "run_date",
         "track",

@@ -4,19 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.functions.frames import days_in, small_table
-from claimsift.functions.sql import is_in
+from claimsift.functions.frames import small_table
 from claimsift.operators import evaluation, registry, tiers
 from claimsift.operators.rules import apply_rules
 from claimsift.operators.tiers import DEFAULT_PERCENTILE, Thresholds
 from claimsift.parallel import concurrently
 from claimsift.schema import FLAGS, RULES
+from claimsift.scratch import materialize
 from claimsift.sources.outputs import Outputs
 from claimsift.sources.tables import read_table
 
-# The time of a registration identifies it, so the default is a fixed slot and not the clock. Pass each run's own.
-SCHEDULED_RUN_AT = datetime(2026, 4, 1, 6)
-
 CONTAMINATION_PERMILLES = (1, 5, 10, 20, 50, 100)
 
 
@@ -48,12 +45,12 @@ def assign_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each tier's size and average row, to see how flagged rows differ from normal ones."""
-    return evaluation.profiles(tiered_predictions(spark, data_dir))
+    return evaluation.profiles(evaluation.tier_cells(tiered_predictions(spark, data_dir)))
 
 
 def cluster_tier_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tiers in each peer cluster, and its share of high-priority rows."""
-    return evaluation.cluster_breakdown(tiered_predictions(spark, data_dir))
+    return evaluation.cluster_breakdown(evaluation.tier_cells(tiered_predictions(spark, data_dir)))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +73,12 @@ def approx_running_thresholds(
 ) -> DataFrame:
     """Estimate the thresholds as of each run, over that run and all before it.
 
-    A run is read once and kept as a sketch in score_sketches; later calls read only runs that are new.
+    Runs are kept as sketches in score_sketches. Later calls read the scores only of runs that are new or got rows.
     """
     predictions = read_table(spark, data_dir, "past_predictions")
     state = Outputs(spark, output_dir).table("score_sketches")
-    if state.exists():
-        predictions = predictions.where(f"NOT {is_in('run_date', days_in(state.read(), 'run_date'))}")
-    state.append(tiers.sketch_runs(predictions))
-    return tiers.running_thresholds(state.read(), percentile)
+    extended = tiers.extend_sketches(predictions, state.read() if state.exists() else None)
+    return tiers.running_thresholds(state.overwrite(extended), percentile)
 
 
 def evaluate_model(
@@ -101,19 +96,21 @@ def register_model_version(
     spark: SparkSession,
     data_dir: str,
     *,
+    trained_at: datetime,
     output_dir: str | None = None,
-    trained_at: datetime = SCHEDULED_RUN_AT,
     notes: str = "scheduled run",
     artifact_dir: str | None = None,
 ) -> DataFrame:
     """Register the model behind the saved predictions, with its evaluation, and return the whole registry.
 
-    The entry is appended to a saved copy of model_registry. The same time and notes register only once.
+    The entry is appended to a saved copy of model_registry. ``trained_at`` and the notes identify it, so a
+    repeated call registers only once.
     """
     outputs = Outputs(spark, output_dir)
 
     def metrics() -> str:
-        return evaluation.evaluation_report(*tiers.tier_predictions(read_table(spark, data_dir, "past_predictions")))
+        tiered, thresholds = tiers.tier_predictions(read_table(spark, data_dir, "past_predictions"))
+        return evaluation.evaluation_report(materialize(evaluation.tier_cells(tiered)), thresholds)
 
     report, _ = concurrently(spark, metrics, lambda: ensure_registry(data_dir, outputs))
     entry_id = register(outputs, trained_at, report, notes, artifact_dir or str(data_dir))
@@ -141,18 +138,17 @@ def tiered_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_evaluation(tiered: DataFrame, thresholds: Thresholds, outputs: Outputs) -> DataFrame:
-    """Save labels, thresholds and report, and return the saved labels."""
-
-    def save_report() -> None:
-        report = evaluation.evaluation_report(tiered, thresholds)
-        outputs.table("evaluation_report").overwrite(small_table(outputs.spark, [[report]], "report_json string"))
-
-    return concurrently(
+    """Save labels, thresholds and report, and return the ``tier_cells``. The tiers are worked out once."""
+    labels, _ = concurrently(
         outputs.spark,
         lambda: outputs.table("tier_labels").overwrite(tiered),
         lambda: _save_thresholds(thresholds, outputs),
-        save_report,
-    )[0]
+    )
+    # There are at most eight cells per cluster.
+    cells = materialize(evaluation.tier_cells(labels)).coalesce(1)
+    report = evaluation.evaluation_report(cells, thresholds)
+    outputs.table("evaluation_report").overwrite(small_table(outputs.spark, [[report]], "report_json string"))
+    return cells
 
 
 def ensure_registry(data_dir: str, outputs: Outputs) -> None:

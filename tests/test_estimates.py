@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from claimsift.plans import drift, evaluation
 from claimsift.schema import MEASURE_COLUMNS, TRACK_SCORES
@@ -52,6 +53,16 @@ def test_running_thresholds_go_on_without_the_earlier_runs(spark, tmp_path, outp
         assert_near_quantile(scores, result["threshold"], 0.99)
 
 
+@pytest.mark.parametrize("second_folder", ["same", "other"])
+def test_a_run_that_arrives_in_two_halves_is_counted_whole(spark, small_data, tmp_path, output_dir, second_folder):
+    rows = stored_rows(small_data, "past_predictions")
+    for folder, half in (("same", rows[::2]), (second_folder, rows[1::2])):
+        data_dir = write_tables(tmp_path / folder, past_predictions=half)
+        found = by(evaluation.approx_running_thresholds(spark, data_dir, output_dir=output_dir), "run_date", "track")
+    assert {day for day, _ in found} == {row["run_date"] for row in rows}
+    assert all(result["n_rows"] == sum(row["run_date"] <= day for row in rows) for (day, _), result in found.items())
+
+
 def test_the_baseline_sample_is_uniform_and_ignores_row_order(spark, data, tmp_path):
     extract = stored_rows(data, "billing_extract")
     sample = rows_of(drift.sample_drift_baseline(spark, data))

@@ -1,6 +1,7 @@
 import json
 from collections import Counter
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -43,12 +44,15 @@ def test_an_impossible_percentile_is_refused(spark, small_data):
 
 
 def test_a_model_is_registered_once_and_earlier_entries_stay(spark, small_data, output_dir, saved):
-    first = rows_of(evaluation.register_model_version(spark, small_data, output_dir=output_dir))
-    again = rows_of(evaluation.register_model_version(spark, small_data, output_dir=output_dir))
+    register = partial(evaluation.register_model_version, spark, small_data, output_dir=output_dir)
+    first, again = (rows_of(register(trained_at=datetime(2026, 4, 1))) for _ in range(2))
     assert_same_rows(again, first)
     *earlier, new = sorted(saved("model_registry"), key=lambda entry: entry["entry_id"])
     assert_same_rows(earlier, stored_rows(small_data, "model_registry"))
     assert json.loads(new["metrics"]).keys() >= json.loads(earlier[0]["metrics"]).keys()
+    assert register(trained_at=datetime(2026, 4, 2)).count() == len(first) + 1
+    with pytest.raises(TypeError, match="trained_at"):
+        register()
 
 
 def test_the_first_registration_creates_the_registry(spark, small_data, tmp_path):

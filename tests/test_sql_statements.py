@@ -1,6 +1,7 @@
 """Every job that has a SQL statement returns what DuckDB makes of that statement."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tests import odd_documents, odd_rows
 from tests.support import MODEL_TABLES, assert_same_rows, duckdb_tables, rows_of, sample_data, write_tables
 
 STATEMENTS = statements()
+REQUIRED_OPTIONS = {"register_model_version": {"trained_at": datetime(2026, 4, 1, 6)}}
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
@@ -26,4 +28,4 @@ def data_dir(request, tmp_path_factory, small_data):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_agrees_with_its_statement(spark, data_dir, name):
     expected = duckdb_tables(data_dir).sql(STATEMENTS[name]).to_arrow_table().to_pylist()
-    assert_same_rows(rows_of(JOBS[name](spark, data_dir)), expected)
+    assert_same_rows(rows_of(JOBS[name](spark, data_dir, **REQUIRED_OPTIONS.get(name, {}))), expected)
