@@ -9,6 +9,7 @@ from claimsift.plans import (
     evaluation,
     housekeeping,
     ingestion,
+    packages,
     quality,
     reports,
     scoring,
@@ -75,6 +76,9 @@ JOB_GROUPS = {
     ),
     "Scoring": (
         scoring.score_daily_batches,
+        packages.save_model_package,
+        packages.score_from_model_package,
+        scoring.explain_flagged_records,
         scoring.score_global_forest,
         scoring.score_cluster_forests,
         scoring.assign_clusters,
@@ -109,6 +113,7 @@ JOB_GROUPS = {
     ),
     "Reports": (
         reports.build_daily_reports,
+        reports.report_uploaded_files,
         reports.run_history,
         reports.latest_report,
         reports.saved_report_cases,
@@ -126,6 +131,7 @@ JOB_GROUPS = {
         decisions.decision_feedback_notes,
         decisions.critical_case_coverage,
         decisions.build_decision_reports,
+        decisions.look_up_runs,
     ),
     "End to end": (end_to_end.train_score_decide,),
     "Streaming": (

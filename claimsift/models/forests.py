@@ -38,7 +38,9 @@ class Forests:
     offsets: Mapping[int, float] = field(default_factory=dict)
 
     @classmethod
-    def load(cls, nodes: DataFrame, sample_sizes: Mapping[int, int], features: Sequence[str], **settings) -> "Forests":
+    def load(
+        cls, nodes: DataFrame, sample_sizes: Mapping[int, int], features: Sequence[str], kind: type = Forest, **settings
+    ) -> "Forests":
         """Those forests of the node table that ``sample_sizes`` names."""
         table = nodes.where(is_in("cluster_id", sample_sizes)).limit(MAX_NODES + 1).toArrow()
         if table.num_rows > MAX_NODES:
@@ -47,7 +49,7 @@ class Forests:
         for cluster_id in table["cluster_id"].unique().to_pylist():
             own = table.filter(pc.equal(table["cluster_id"], cluster_id))
             columns = {name: own[name].to_numpy() for name in own.column_names}
-            trees[cluster_id] = Forest(columns, sample_sizes[cluster_id], len(features))
+            trees[cluster_id] = kind(columns, sample_sizes[cluster_id], len(features))
         return cls(trees, features, **settings)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -74,6 +76,23 @@ class Forests:
 
         return rows.withColumn("raw", raw_scores("cluster_id", *self.features)).select("*", "raw.*").drop("raw")
 
+    def with_shares(self, rows: DataFrame) -> DataFrame:
+        """Add shares_a and shares_b, the feature shares behind the two scores. It takes ``ExplainingForest``s."""
+        trees, global_id = self.trees, self.global_id
+
+        @F.arrow_udf("shares_a array<double>, shares_b array<double>")
+        def shares(cluster_ids: pa.Array, *features: pa.Array) -> pa.Array:
+            points, own_ids = as_points(features), cluster_ids.to_numpy()
+            overall = trees[global_id].feature_shares(points)
+            local = overall.copy()
+            for cluster_id in trees.keys() & set(own_ids):
+                local[own_ids == cluster_id] = trees[cluster_id].feature_shares(points[:, own_ids == cluster_id])
+            offsets = np.arange(len(local) + 1, dtype=np.int32) * len(features)
+            lists = [pa.ListArray.from_arrays(offsets, matrix.ravel()) for matrix in (local, overall)]
+            return pa.StructArray.from_arrays(lists, ["shares_a", "shares_b"])
+
+        return rows.withColumn("shares", shares("cluster_id", *self.features)).select("*", "shares.*").drop("shares")
+
     def less_offsets(self, raw: DataFrame) -> DataFrame:
         """Turn the columns of ``with_raw_scores`` into those of ``score``."""
         score_b = f"raw_b - {literal(self.offsets[self.global_id])}"

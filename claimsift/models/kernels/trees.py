@@ -97,16 +97,24 @@ class Forest:
             leaves = np.concatenate(children[:, leaves])
         path_lengths = nodes["node_depth"] + expected_path_length(nodes["n_samples"])
         self._path_lengths = np.ascontiguousarray(path_lengths[leaves].T)
+        self._arrange_more(nodes, roots, children)
 
     def raw_scores(self, points: np.ndarray) -> np.ndarray:
         """Scores between 0 and 1; the sooner the trees isolate a row, the higher."""
+        leaves = self._leaves(points)
+        total = sum(path_lengths.take(own_leaves) for path_lengths, own_leaves in zip(self._path_lengths, leaves))
+        return np.exp2(-total / len(self._path_lengths) / max(expected_path_length(self.sample_size), 1))
+
+    def _arrange_more(self, nodes: Mapping[str, np.ndarray], roots: np.ndarray, children: np.ndarray) -> None:
+        """For subclasses that keep more about each leaf."""
+
+    def _leaves(self, points: np.ndarray) -> np.ndarray:
         row_slots = np.array([self._slots(feature, values, "right") for feature, values in enumerate(points)])
         leaves = np.empty((len(self._path_lengths), points.shape[1]), np.uint8)
         for start in range(0, points.shape[1], _BLOCK_ROWS):
             block = slice(start, start + _BLOCK_ROWS)
             leaves[:, block] = self._leaf_numbers(row_slots[:, block])
-        total = sum(path_lengths.take(own_leaves) for path_lengths, own_leaves in zip(self._path_lengths, leaves))
-        return np.exp2(-total / len(self._path_lengths) / max(expected_path_length(self.sample_size), 1))
+        return leaves
 
     def _slots(self, feature: int, values: np.ndarray, side: str) -> np.ndarray:
         return self._first_slots[feature] + np.searchsorted(self._negated_cuts[feature], -values, side)
@@ -140,3 +148,27 @@ class Forest:
             leaves[trees] |= np.unpackbits(turns, axis=1, bitorder="little").view(np.uint64) << np.uint64(depth)
             arriving = sides.reshape(-1, sets.shape[1]).take(inner_children, axis=0)
         return leaves.view(np.uint8)[:, : row_slots.shape[1]]
+
+
+class ExplainingForest(Forest):
+    """A forest that also tells which features isolated a row.
+
+    Each split on a row's path credits its feature with the logarithm of the factor by which it thinned out the
+    training rows.
+    """
+
+    def feature_shares(self, points: np.ndarray) -> np.ndarray:
+        """A row per point with each feature's share of its credits in all trees; zeros if there are none."""
+        credits = sum(of_leaves[leaves] for of_leaves, leaves in zip(self._credits, self._leaves(points)))
+        totals = credits.sum(axis=1, keepdims=True)
+        return np.divide(credits, totals, out=np.zeros_like(credits), where=totals != 0)
+
+    def _arrange_more(self, nodes: Mapping[str, np.ndarray], roots: np.ndarray, children: np.ndarray) -> None:
+        log_sizes = np.log(np.maximum(nodes["n_samples"], 1))
+        splits_on = nodes["feature_no"][:, np.newaxis] == np.arange(len(self._negated_cuts))
+        reached, credits = roots[np.newaxis], np.zeros((1, len(roots), splits_on.shape[1]))
+        for _ in range(MAX_DEPTH):
+            thinning = log_sizes[reached] - log_sizes[children[:, reached]]
+            credits = np.concatenate(credits + thinning[..., np.newaxis] * splits_on[reached])
+            reached = np.concatenate(children[:, reached])
+        self._credits = np.ascontiguousarray(credits.transpose(1, 0, 2))

@@ -14,9 +14,18 @@ from claimsift.models.blocks import PointBlocks
 from claimsift.models.clustering import CENTROID_DECIMALS, Centroids, Clustering, fit_clusterings
 from claimsift.models.forests import GLOBAL_FOREST_ID, Forests, grow_forests
 from claimsift.models.kernels.trees import MAX_SAMPLE_SIZE
-from claimsift.models.model import CLUSTER_SCHEMA, CLUSTERS_TABLE, FREQUENCIES_TABLE, NODES_TABLE, AnomalyModel, Cluster
+from claimsift.models.model import (
+    BASELINE_TABLE,
+    CLUSTER_SCHEMA,
+    CLUSTERS_TABLE,
+    FREQUENCIES_TABLE,
+    NODES_TABLE,
+    AnomalyModel,
+    Cluster,
+)
 from claimsift.models.settings import TrainingSettings
 from claimsift.models.silhouette import cluster_silhouettes, overall_silhouette
+from claimsift.operators.drift_baseline import Baseline
 from claimsift.operators.tiers import Thresholds
 from claimsift.parallel import concurrently, spread
 from claimsift.scratch import materialize
@@ -54,12 +63,17 @@ def rank_cluster_counts(rows: DataFrame, settings: TrainingSettings) -> list[Clu
 
 
 def train_forests(
-    rows: DataFrame, centroids: Centroids, frequencies: DataFrame, settings: TrainingSettings, store: VersionedFolder
+    rows: DataFrame,
+    centroids: Centroids,
+    frequencies: DataFrame,
+    settings: TrainingSettings,
+    store: VersionedFolder,
+    baseline: Baseline | None = None,
 ) -> Training:
     """Grow the forests on stored feature rows with a cluster_id, and save a complete model in ``store``.
 
     Clusters under the minimum size get no forest. The version counts only once all of it is written, so a
-    stopped training leaves the earlier model in force.
+    stopped training leaves the earlier model in force. With a ``baseline``, the saved model is a package.
     """
     spark = rows.sparkSession
     cluster_sizes, n_rows, overall_mean = _census(rows, centroids, settings)
@@ -89,6 +103,8 @@ def train_forests(
     entries = [entry(GLOBAL_FOREST_ID, overall_mean, n_rows)]
     entries += [entry(key, centroid, cluster_sizes[key]) for key, centroid in centroids.items()]
     materialize(small_table(spark, entries, CLUSTER_SCHEMA), folder / CLUSTERS_TABLE)
+    if baseline:
+        materialize(baseline.to_table(), folder / BASELINE_TABLE)
     summary = {
         "k": len(centroids),
         "cluster_sizes": cluster_sizes,

@@ -1,16 +1,18 @@
 """Everything from one entry point, as stages that hand over through saved outputs."""
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.functions.frames import days_in, with_columns
-from claimsift.functions.sql import is_in
+from claimsift.errors import InvalidInputError
+from claimsift.functions.frames import with_columns
 from claimsift.models.model import AnomalyModel, with_rule_inputs
 from claimsift.models.settings import DEFAULT_SETTINGS, TrainingSettings
 from claimsift.operators import briefs, drift
+from claimsift.operators.drift_baseline import Baseline
 from claimsift.operators.run_summaries import run_id_of
 from claimsift.operators.tiers import Thresholds, tier_counts
 from claimsift.parallel import concurrently
@@ -18,13 +20,15 @@ from claimsift.plans import decisions, encoding, evaluation, ingestion, reports,
 from claimsift.plans.drift import check_and_log, load_baseline, save_baseline
 from claimsift.sources.filesystem import Location
 from claimsift.sources.outputs import Outputs
-from claimsift.sources.tables import empty_table, read_batches, read_table
+from claimsift.sources.reports import SavedReports
+from claimsift.sources.tables import DAILY_TABLE, empty_table, read_batches, read_table
 
 log = logging.getLogger(__name__)
 
 STAGES = ("ingest", "encode", "train", "evaluate", "register", "score_and_report", "decide")
 
 _RUN_NAME_FORMAT = "%Y%m%dT%H%M%S.%f"
+_ARGUMENTS_NOTE = "arguments.json"
 
 
 def train_score_decide(
@@ -33,7 +37,8 @@ def train_score_decide(
     """Ingest, train, evaluate and register a model, then score, report and decide on every daily batch with it.
 
     Returns each batch's figures, drift verdict and risk level. No language model is asked, so every batch gets
-    the fallback decision. If the last run in ``output_dir`` stopped, this one resumes after its last finished stage.
+    the fallback decision. If the last run in ``output_dir`` stopped, this one resumes after its last finished stage,
+    which takes the same ``data_dir`` and ``settings``. The saved model is a package, with its own drift baseline.
     """
     run = FullRun.start_or_resume(data_dir, Outputs(spark, output_dir), settings)
     finished = run.progress.names()
@@ -59,7 +64,13 @@ class FullRun:
         runs = outputs.location / "_runs"
         unfinished = [name for name in runs.names()[-1:] if STAGES[-1] not in (runs / name).names()]
         started_at = datetime.strptime(unfinished[0], _RUN_NAME_FORMAT) if unfinished else datetime.now(UTC)
-        return cls(data_dir, outputs, settings, started_at.replace(tzinfo=None))
+        run = cls(data_dir, outputs, settings, started_at.replace(tzinfo=None))
+        arguments = json.dumps({"data_dir": str(data_dir).rstrip("/"), **asdict(settings)})
+        if _ARGUMENTS_NOTE not in run.progress.names():
+            run.progress.write_note(_ARGUMENTS_NOTE, arguments)
+        elif json.loads(earlier := run.progress.read_note(_ARGUMENTS_NOTE)) != json.loads(arguments):
+            raise InvalidInputError(f"Finish the stopped run in {outputs.location} first, which has {earlier}")
+        return run
 
     @property
     def spark(self) -> SparkSession:
@@ -85,7 +96,7 @@ class FullRun:
 
     def train(self) -> None:
         features = encoding.TrainingFeatures(self._saved("training_features"), self._saved("training_frequencies"))
-        training.train_model(features, self.settings, self.outputs)
+        training.train_model(features, self.settings, self.outputs, Baseline.fit(self._saved("clean_extract")))
 
     def evaluate(self) -> None:
         model = self._model()
@@ -98,31 +109,31 @@ class FullRun:
         evaluation.register(self.outputs, self.started_at, metrics, "full run", self._model().folder.path)
 
     def score_and_report(self) -> None:
-        records = read_batches(self.spark, self.data_dir)
-        (tiered, unscorable), drift_scores = concurrently(
+        records, model = read_batches(self.spark, self.data_dir), self._model()
+        tiered, unscorable, drift_scores = concurrently(
             self.spark,
-            lambda: reports.tier_for_reports(records, self._model(), self.outputs),
+            lambda: reports.tier_for_reports(records, model),
+            lambda: encoding.quarantine(model.unscorable(records), records, self.outputs),
             lambda: check_and_log(records, load_baseline(self.outputs), self.outputs),
         )
         figures, _ = concurrently(
             self.spark,
-            lambda: reports.write_reports(tiered, unscorable, "billing_records", self.outputs),
+            lambda: reports.write_daily_reports(tiered, unscorable, DAILY_TABLE, self.outputs),
             lambda: scoring.save_scored_rows(tiered, drift_scores, self.outputs),
         )
         verdicts = drift.batch_verdicts(drift_scores).select("batch_date", "overall_drift")
         self.outputs.table("batch_figures").overwrite(figures.join(verdicts, "batch_date"))
 
     def decide(self) -> None:
-        own_days = days_in(self._saved("batch_figures"), "batch_date")
-        files = self._saved("report_files").where(is_in("run_date", own_days))
+        own_runs = self._saved("batch_figures").selectExpr(f"{run_id_of('batch_date')} AS run_id")
+        own_reports = SavedReports.in_pieces(self._saved("report_files").join(own_runs, "run_id", "left_semi"))
         no_replies = empty_table(self.spark, "decision_replies")
         tier_sizes = briefs.training_tier_sizes(self._saved("model_registry"))
-        summaries = decisions.decide_reports(files, no_replies, tier_sizes, self.outputs)
-        self.outputs.table("decision_summaries").overwrite(summaries)
+        decisions.decide_reports(own_reports, no_replies, tier_sizes, self.outputs)
 
     def result(self) -> DataFrame:
         figures = with_columns(self._saved("batch_figures"), run_id=run_id_of("batch_date"))
-        return figures.join(self._saved("decision_summaries"), "run_id", "left").select(
+        return figures.join(self._saved("decisions"), "run_id", "left").select(
             "batch_date",
             "total_records",
             "unscored_rows",

@@ -5,19 +5,25 @@ of a training.
 """
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.functions.frames import days_in, small_table
+from claimsift.functions.frames import named, small_table
 from claimsift.functions.sql import is_in
 from claimsift.models import clustering, silhouette
 from claimsift.models.blocks import PointBlocks
-from claimsift.models.model import TIERING_COLUMNS, AnomalyModel, tier_batches
+from claimsift.models.kernels.trees import ExplainingForest
+from claimsift.models.model import BATCH_PEERS, TIERING_COLUMNS, AnomalyModel, tier_batches
 from claimsift.models.settings import DEFAULT_SETTINGS
+from claimsift.operators import explanations, rules
+from claimsift.operators.drift_baseline import Baseline
+from claimsift.operators.lookups import Lookup
+from claimsift.operators.tiers import with_tier
 from claimsift.parallel import concurrently
-from claimsift.plans.drift import check_and_log, ensure_baseline
+from claimsift.plans.drift import check_and_log, ensure_baseline, load_baseline
 from claimsift.plans.encoding import quarantine
 from claimsift.schema import FLAGS, RULES
 from claimsift.scratch import materialize
@@ -33,28 +39,53 @@ def score_daily_batches(
     *,
     output_dir: str | None = None,
     model_dir: str | None = None,
+    baseline_dir: str | None = None,
     batch_date: date | None = None,
 ) -> DataFrame:
     """Run all three tracks on one daily batch, or on all, and give each row its tier.
 
     Saves scored_rows by batch and the rest as unscorable_rows; a rerun replaces only its own batches. Drift is
     checked alongside and logged in drift_log. It gives a warning and marks the rows, but never stops scoring.
+
+    The baseline is the one saved in ``baseline_dir``, or else the model's own: in its package, or saved beside it.
+    Only if there is neither does the first run in an output folder fit one from the training export.
     """
     records = read_batches(spark, data_dir, batch_date)
     model = AnomalyModel.open(spark, model_dir or data_dir)
     outputs = Outputs(spark, output_dir)
 
-    def tier_records() -> DataFrame:
-        scores = model.score(records, ["batch_date"])
-        return tier_batches(materialize(scores.selectExpr(*TIERING_COLUMNS)))
+    def baseline() -> Baseline:
+        if model.has_baseline and not baseline_dir:
+            return model.baseline
+        saved = Outputs(spark, baseline_dir or model_dir or data_dir)
+        is_given = baseline_dir or saved.table("drift_baseline").exists()
+        return load_baseline(saved) if is_given else ensure_baseline(data_dir, outputs)
 
-    tiered, drift_scores, _ = concurrently(
-        spark,
-        tier_records,
-        lambda: check_and_log(records, ensure_baseline(data_dir, outputs), outputs),
-        lambda: quarantine(model.unscorable(records), records, outputs),
+    return score_and_save(records, model, baseline, outputs)[0]
+
+
+def explain_flagged_records(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    batch_date: date | None = None,
+) -> DataFrame:
+    """Say of every flagged row which features isolated it, which rules it hit, and what its peers charge.
+
+    Saves the result by batch as explanations; a rerun replaces only its own batches.
+    """
+    records = read_batches(spark, data_dir, batch_date)
+    model = AnomalyModel.open(spark, model_dir or data_dir)
+    scores, forests = concurrently(
+        spark, lambda: materialize(model.score(records, ["batch_date"])), lambda: model.load_forests(ExplainingForest)
     )
-    return save_scored_rows(tiered, drift_scores, outputs)
+    moments = Lookup.of(rules.charge_moments(scores, BATCH_PEERS))
+    tiered = with_tier(rules.apply_rules(scores, BATCH_PEERS, rules.charges_from_moments(moments, BATCH_PEERS)))
+    flagged = forests.with_shares(moments.attach(tiered.where("tier > 0"), BATCH_PEERS))
+    explained = explanations.explain(flagged, model.features).hint("rebalance", "batch_date")
+    return Outputs(spark, output_dir).table("explanations").replace(explained, ["batch_date"], records)
 
 
 def score_global_forest(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
@@ -104,15 +135,34 @@ def approx_cluster_silhouette(
     return small_table(spark, rows, "cluster_id bigint, n_rows bigint, silhouette double")
 
 
+def score_and_save(
+    records: DataFrame, model: AnomalyModel, baseline: Callable[[], Baseline], outputs: Outputs
+) -> tuple[DataFrame, DataFrame]:
+    """Score, check drift and quarantine side by side. Returns the saved scored rows and the drift scores."""
+
+    def tier_records() -> DataFrame:
+        scores = model.score(records, ["batch_date"])
+        return tier_batches(materialize(scores.selectExpr(*TIERING_COLUMNS)))
+
+    tiered, drift_scores, _ = concurrently(
+        outputs.spark,
+        tier_records,
+        lambda: check_and_log(records, baseline(), outputs),
+        lambda: quarantine(model.unscorable(records), records, outputs),
+    )
+    return save_scored_rows(tiered, drift_scores, outputs), drift_scores
+
+
 def save_scored_rows(tiered: DataFrame, drift_scores: DataFrame, outputs: Outputs) -> DataFrame:
     """Mark each row with its batch's drift verdict, save the rows by batch, and return them."""
-    drifted_days = days_in(drift_scores.where("drifted"), "batch_date")
+    verdicts = drift_scores.groupBy("batch_date").agg(*named(drifted="bool_or(drifted)")).collect()
+    drifted_days = sorted(day for day, drifted in verdicts if drifted)
     if drifted_days:
         log.warning("%d batches have drifted from the baseline, the last on %s", len(drifted_days), drifted_days[-1])
     columns = ["record_id", "batch_date", "cluster_id", "score_a", "score_b", "charge_z_score", *RULES, *FLAGS, "tier"]
     scored = tiered.selectExpr(*columns, f"{is_in('batch_date', drifted_days)} AS batch_drifted")
-    # Without this every task would write a small file for every batch. Ranges also split a hot batch.
-    by_batch = scored.repartitionByRange("batch_date", "record_id")
+    # Without this every task would write a small file for every batch. Rebalancing also splits a hot batch.
+    by_batch = scored.hint("rebalance", "batch_date") if len(verdicts) > 1 else scored
     return outputs.table("scored_rows").replace(by_batch, ["batch_date"], drift_scores)
 
 

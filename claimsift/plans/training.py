@@ -11,6 +11,7 @@ from claimsift.models.blocks import PointBlocks
 from claimsift.models.model import AnomalyModel, tier_batches, with_rule_inputs
 from claimsift.models.settings import DEFAULT_SETTINGS, TrainingSettings
 from claimsift.models.training import Training, rank_cluster_counts, train_forests
+from claimsift.operators.drift_baseline import Baseline
 from claimsift.operators.features import FEATURES
 from claimsift.operators.rules import apply_rules
 from claimsift.parallel import spread
@@ -128,12 +129,14 @@ def retrain_and_compare_tiers(
     )
 
 
-def train_model(features: TrainingFeatures, settings: TrainingSettings, outputs: Outputs) -> DataFrame:
+def train_model(
+    features: TrainingFeatures, settings: TrainingSettings, outputs: Outputs, baseline: Baseline | None = None
+) -> DataFrame:
     """Choose the clusters, train the forests, save the model, and return the saved predictions."""
     chosen = rank_cluster_counts(features.rows, settings)[0].clustering
     centroids = dict(enumerate(chosen.centroids.tolist()))
     assigned = clustering.with_nearest_cluster(features.rows, centroids, settings.features)
-    training = train_forests(assigned, centroids, features.frequencies, settings, outputs.versions("models"))
+    training = train_forests(assigned, centroids, features.frequencies, settings, outputs.versions("models"), baseline)
     return outputs.table("predictions").overwrite(apply_rules(training.scores, ["cluster_id"]))
 
 

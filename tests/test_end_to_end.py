@@ -1,6 +1,10 @@
 import json
 
-from claimsift.plans import drift, end_to_end, reports
+import pytest
+
+from claimsift.errors import InvalidInputError
+from claimsift.models.settings import TrainingSettings
+from claimsift.plans import drift, end_to_end, packages, reports
 from claimsift.sources.outputs import Outputs
 from tests.support import assert_same_rows, by, rows_of, stored_rows
 
@@ -8,6 +12,9 @@ from tests.support import assert_same_rows, by, rows_of, stored_rows
 def test_a_resumed_run_gives_what_an_unbroken_one_does(spark, small_data, output_dir, saved, stop_before_saving):
     with stop_before_saving("report_files"):
         end_to_end.train_score_decide(spark, small_data, output_dir=output_dir)
+    for data_dir, settings in (("elsewhere", TrainingSettings()), (small_data, TrainingSettings(n_trees=5))):
+        with pytest.raises(InvalidInputError, match="Finish the stopped run"):
+            end_to_end.train_score_decide(spark, data_dir, output_dir=output_dir, settings=settings)
     batches = rows_of(end_to_end.train_score_decide(spark, small_data, output_dir=output_dir))
     assert len(Outputs(spark, output_dir).versions("models").commits()) == 1
     assert_same_rows(rows_of(end_to_end.train_score_decide(spark, small_data, output_dir=output_dir)), batches)
@@ -25,7 +32,10 @@ def test_a_resumed_run_gives_what_an_unbroken_one_does(spark, small_data, output
         assert (row["overall_drift"], row["risk_level"]) == (verdicts[row["batch_date"]]["overall_drift"], "HIGH")
 
     assert len(saved("scored_rows")) + len(saved("unscorable_rows")) == len(stored_rows(small_data, "billing_records"))
-    assert len(saved("drift_log")) == 9 * len(batches) and len(saved("decision_files")) == 2 * len(batches)
+    assert len(saved("drift_log")) == 9 * len(batches)
+    assert len({piece["file_name"] for piece in saved("decision_files")}) == 3 * len(batches)
     newest = max(saved("model_registry"), key=lambda entry: entry["entry_id"])
     assert newest["artifact_dir"] == f"{output_dir}/models/version=2"
     assert json.loads(newest["metrics"])["total_records"] == len(saved("predictions"))
+    from_package = rows_of(packages.score_from_model_package(spark, small_data, package_dir=output_dir))
+    assert {row["reference_rows"] for row in from_package} == {len(saved("clean_extract"))}
