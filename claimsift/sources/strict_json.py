@@ -2,7 +2,8 @@
 
 Spark's own parsers can't do that. ``from_json`` turns any value into text, accepts junk after the closing brace
 and gives up on a list over one odd item; VARIANT garbles non-ASCII text unless the JVM's default charset is
-UTF-8. So this one step runs in Python, an Arrow batch at a time, and hands Spark typed columns.
+UTF-8. So this one step runs in Python, an Arrow batch at a time, and hands Spark typed columns. Python's parser
+gives up on documents nested thousands of levels deep, which therefore count as invalid.
 
 A layout declares what to read. It is a ``Reader``, a dict of layouts (an object, read as a struct) or a list of
 one layout (a list, whose items keep their positions; anything but a list reads as an empty one).
@@ -29,6 +30,10 @@ class Reader(NamedTuple):
     read: Callable
 
 
+class _Digits(str):
+    """An integer with more digits than Python is willing to convert."""
+
+
 def _string(value) -> str | None:
     if type(value) is not str:
         return None
@@ -45,7 +50,7 @@ def _number(value) -> float | None:
 
 
 def _string_or_digits(value) -> str | None:
-    return str(value) if type(value) is int else _string(value)
+    return str(value) if type(value) in (int, _Digits) else _string(value)
 
 
 def _strings(value) -> list[str]:
@@ -105,7 +110,7 @@ def with_json_fields(
 def _first_object(texts: Sequence[str | None], decoder: json.JSONDecoder) -> tuple[int | None, dict]:
     for number, text in enumerate(texts):
         try:
-            value = text and decoder.decode(text)
+            value = text and _decode(text, decoder)
         except (ValueError, KeyError, RecursionError):
             continue
         if type(value) is dict:
@@ -113,6 +118,20 @@ def _first_object(texts: Sequence[str | None], decoder: json.JSONDecoder) -> tup
     return None, {}
 
 
+def _decode(text: str, decoder: json.JSONDecoder):
+    try:
+        return decoder.decode(text)
+    except json.JSONDecodeError:
+        raise
+    except ValueError:
+        # A hook for every integer is slow, so only a document that needs it gets one.
+        return json.JSONDecoder(parse_constant=decoder.parse_constant, parse_int=_any_integer).decode(text)
+
+
+def _any_integer(digits: str) -> int | _Digits:
+    return int(digits) if len(digits) <= sys.get_int_max_str_digits() else _Digits(digits)
+
+
 def _reader(layout) -> Reader:
     if isinstance(layout, Reader):
         return layout

@@ -147,6 +147,12 @@ def test_the_http_model_refuses_a_reply_that_hit_the_token_limit(monkeypatch):
         chat.HttpChatModel("http://models.invalid/", "small").answer("rules", "brief")
 
 
+def test_a_reply_with_an_endless_integer_is_still_read(spark, tmp_path):
+    reply = {"reply_id": 1, "reply_text": '{"immediate_actions": [{"priority": 2, "case_ref": %s}]}' % ("7" * 5000)}
+    (action,) = rows_of(decisions.decision_actions(spark, write_tables(tmp_path, decision_replies=[reply])))
+    assert (action["priority"], action["case_ref"]) == (2, "7" * 5000)
+
+
 def test_a_lookup_has_the_report_and_the_last_decision_or_says_what_is_missing(spark, tmp_path):
     reply = {
         "immediate_actions": [{"priority": 2, "action": "Call"}, {"priority": 1, "case_ref": 7}],

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from claimsift.plans import drift, evaluation, triage
+from claimsift.plans import drift, encoding, evaluation, triage
 from claimsift.sources.outputs import Outputs
 from tests.support import by, daily_row, extract_row, rows_of, write_tables
 
@@ -164,3 +164,12 @@ def test_bins_with_equal_edges_stay_empty_and_the_outer_ones_widen(spark, tmp_pa
         *((bin_no, 10 * bin_no - 10, 10 * bin_no, 1, 0) for bin_no in range(4, 9)),
         (9, 80, 99, 2, 1),
     ]
+
+
+def test_frequency_maps_are_saved_without_nulls_and_replaced_by_a_rerun(spark, tmp_path, output_dir, saved):
+    for number, departments in enumerate((["Oncology"], ["Neurology", "Neurology", None, "Neurology", ""])):
+        records = [daily_row(record_id, department=name) for record_id, name in enumerate(departments)]
+        data_dir = write_tables(tmp_path / str(number), billing_records=records)
+        encoding.fit_frequency_maps(spark, data_dir, output_dir=output_dir)
+    of_departments = [row for row in saved("frequency_maps") if row["column_name"] == "department"]
+    assert {row["category"]: row["freq"] for row in of_departments} == {"Neurology": 0.75, "": 0.25}
