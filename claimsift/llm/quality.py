@@ -4,18 +4,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.errors import InvalidInputError
 from claimsift.functions.frames import with_columns
 from claimsift.functions.sql import listed
-from claimsift.llm.kernels.arrays import text_chunks
+from claimsift.llm.kernels.arrays import byte_lengths, slices
 from claimsift.llm.kernels.covariance import chi_square_quantile
 from claimsift.llm.kernels.text_statistics import STATISTICS, text_statistics
 from claimsift.llm.robust_covariance import fit_robust_covariances, squared_distance
 from claimsift.llm.rows import join_side, packed, text_bytes, unpacked
-from claimsift.operators.lookups import join_null_safe
 from claimsift.scratch import materialize
 
 # Each transformed statistic, with the least standard deviation that it is given. Square roots make the spread of a
@@ -64,34 +63,38 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()
     the center of its group and is kept. Repeated rows all count and are judged alike, and an empty table gives no
     rows. Columns other than doc_id, text, lang and source are ignored.
     """
-    return _verdicts(docs, settings).select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
+    measured = materialize(_measured(docs, settings).drop("row"))
+    judged = _judged(measured, _fit(measured, settings), settings)
+    return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
 
 
 def drop_low_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    identity = _identity()
-    rejected = join_side(_verdicts(docs, settings).where("NOT kept").select(*identity))
-    return unpacked(join_null_safe(packed(docs, **identity), rejected, list(identity), "left_anti"))
+    """The rows that ``judge_quality`` keeps, with all their columns. The texts are measured twice, not shuffled."""
+    measured = _measured(docs, settings)
+    estimates = _fit(materialize(measured.select("group", "point", "base_failed")), settings)
+    return unpacked(_judged(measured, estimates, settings).where("kept"))
 
 
-def _identity() -> dict[str, Column]:
+def _measured(docs: DataFrame, settings: QualitySettings) -> DataFrame:
+    @F.arrow_udf(listed(f"{name} long" for name in STATISTICS))
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(byte_lengths(texts)):
+                yield pa.record_batch(text_statistics(texts[part])).to_struct_array()
+
     group = F.xxhash64(F.isnull("lang"), "lang", F.isnull("source"), "source")
-    return {"doc_id": F.col("doc_id").cast("long"), "group": group, "text_key": F.xxhash64("text")}
+    keyed = packed(docs, doc_id=F.col("doc_id").cast("long"), group=group)
+    # Behind a generator, the statistics can be filtered on without Spark measuring the text once more.
+    measured = keyed.select("*", F.inline(F.array(measure(text_bytes("row.text")))))
+    fails = f"n_words < {settings.min_words} OR 100 * n_repeat_words > {settings.max_repeat_percent} * n_words"
+    return with_columns(measured, base_failed=fails, point=f"if({fails}, NULL, array({listed(FEATURES)}))")
 
 
-def _verdicts(docs: DataFrame, settings: QualitySettings) -> DataFrame:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            keys = {name: chunk[name] for name in ("doc_id", "group", "text_key")}
-            yield pa.record_batch(keys | text_statistics(chunk["text"]))
+def _fit(measured: DataFrame, settings: QualitySettings) -> DataFrame:
+    return fit_robust_covariances(measured.where("NOT base_failed"), list(FEATURES.values()), support=settings.support)
 
-    texts = packed(docs, **_identity(), text=text_bytes()).drop("row")
-    measured = texts.mapInArrow(measure, listed(f"{name} long" for name in (*_identity(), *STATISTICS)))
-    fails = f"n_words < {settings.min_words} OR 100 * n_repeat_words > {settings.max_repeat_percent} * n_words"
-    point = f"if({fails}, NULL, array({listed(FEATURES)}))"
-    measured = materialize(with_columns(measured, base_failed=fails, point=point))
-    points = measured.where("NOT base_failed")
-    estimates = fit_robust_covariances(points, list(FEATURES.values()), support=settings.support)
+
+def _judged(measured: DataFrame, estimates: DataFrame, settings: QualitySettings) -> DataFrame:
     reliability = F.try_divide("n_words", F.col("n_words") + settings.noise_words)
     cutoff = chi_square_quantile(settings.cutoff_quantile, len(FEATURES)) ** 0.5
     return (
