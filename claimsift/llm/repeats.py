@@ -24,7 +24,7 @@ from claimsift.functions.frames import named
 from claimsift.llm.kernels.arrays import byte_lengths, covered, owners_of, slices, text_chunks
 from claimsift.llm.kernels.recompression import cut_spans, find_anchors, flat_spans
 from claimsift.llm.kernels.words import MIX_SECOND, SpanHasher, Words, mix
-from claimsift.llm.rows import join_side, keeps_only_its_result, packed, text_bytes, unpacked
+from claimsift.llm.rows import keeps_only_its_result, packed, per_document, text_bytes, unpacked
 from claimsift.scratch import materialize
 
 # The hash of the text tells apart rows that share an id.
@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 50) -> DataFrame:
             for part in slices(byte_lengths(whole_texts)):
                 yield pa.record_batch(cut_spans(whole_texts[part], *flat_spans(spans[part]))).to_struct_array()
 
-    marked = keyed.join(join_side(_repeated_spans(texts, window_words)), _DOCUMENT, "left")
+    marked = keyed.join(per_document(_repeated_spans(texts, window_words)), _DOCUMENT, "left")
     results = marked.select("row", cut(text_bytes("row.text"), "spans").alias("cut")).select("row", "cut.*")
     text = F.when(F.col("row.text").isNotNull(), F.col("text").cast("string"))
     return unpacked(results, "n_words", "n_removed", "removed_spans", text=text)
@@ -62,22 +62,23 @@ def remove_repeats(docs: DataFrame, window_words: int = 50) -> DataFrame:
 
 @keeps_only_its_result
 def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
+    """Aggregates are stored before they are joined back, so that adaptive execution can split a hot key's rows."""
     anchors = materialize(_anchors(texts, width))
     in_several = anchors.groupBy("anchor").agg(*named(is_shared="min(doc_id) < max(doc_id)")).where("is_shared")
-    shared = materialize(anchors.join(join_side(in_several.select("anchor")), "anchor", "left_semi"))
+    shared = materialize(anchors.join(materialize(in_several.select("anchor")), "anchor", "left_semi"))
 
     reaches = materialize(shared.groupBy("anchor", "reach").agg(F.min("doc_id").alias("first_doc")))
     disputed = reaches.groupBy("anchor").agg(*named(is_disputed="min(first_doc) < max(first_doc)"))
-    verdicts = join_side(reaches.join(join_side(disputed.where("is_disputed")), "anchor", "left"))
+    verdicts = materialize(reaches.join(disputed.where("is_disputed"), "anchor", "left"))
     judged = materialize(shared.join(verdicts, ["anchor", "reach"]).drop("anchor", "reach"))
     settled = judged.where("doc_id > first_doc").selectExpr(*_DOCUMENT, "first AS start", f"last + {width} AS end")
     doubtful = judged.where("doc_id = first_doc AND is_disputed")
 
     starts = _spans_per_document(doubtful.selectExpr(*_DOCUMENT, "first AS start", "last + 1 AS end"))
-    windows = materialize(_windows(texts.join(join_side(starts), _DOCUMENT), width))
+    windows = materialize(_windows(texts.join(per_document(starts), _DOCUMENT), width))
     firsts = windows.groupBy("hash_a", "hash_b").agg(*named(first_doc="min(doc_id)", last_doc="max(doc_id)"))
-    seen_before = windows.join(join_side(firsts.where("first_doc < last_doc").drop("last_doc")), ["hash_a", "hash_b"])
-    verified = seen_before.where("doc_id > first_doc").selectExpr(*_DOCUMENT, "start", f"start + {width} AS end")
+    repeated = windows.join(materialize(firsts.where("first_doc < last_doc").drop("last_doc")), ["hash_a", "hash_b"])
+    verified = repeated.where("doc_id > first_doc").selectExpr(*_DOCUMENT, "start", f"start + {width} AS end")
     return _spans_per_document(settled.union(verified))
 
 

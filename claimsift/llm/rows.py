@@ -11,6 +11,8 @@ from claimsift.scratch import materialize, scratch_location, scratch_scope
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def word_count(text: str = "text") -> Column:
     """The number of words in a column of texts; 0 for null."""
@@ -51,13 +53,29 @@ def join_side(entries: DataFrame) -> DataFrame:
     return F.broadcast(lookup.entries) if lookup.is_small else lookup.entries
 
 
+def per_document(entries: DataFrame) -> DataFrame:
+    """Mark a table with up to one narrow row per document for its join with the texts.
+
+    It grows with the corpus, so it is never broadcast. Hashing it by partition spares the texts a sort.
+    """
+    return entries.hint("shuffle_hash")
+
+
 def keeps_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a step store its result and at once remove the much larger intermediate tables that led to it."""
+    """Make a step store its result and at once remove the much larger intermediate tables that led to it.
+
+    All that the step computes is stored, so each of its queries also releases its shuffle files when it ends.
+    """
 
     @wraps(step)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
-        location = scratch_location(rows.sparkSession)
-        with scratch_scope(rows.sparkSession):
-            return materialize(step(rows, *args, **options), location)
+        spark = rows.sparkSession
+        location, usual = scratch_location(spark), spark.conf.get(_RELEASE_SHUFFLE_FILES)
+        spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
+        try:
+            with scratch_scope(spark):
+                return materialize(step(rows, *args, **options), location)
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLE_FILES, usual)
 
     return run
