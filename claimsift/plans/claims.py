@@ -9,7 +9,6 @@ from claimsift.functions.frames import days_in
 from claimsift.functions.sql import is_in
 from claimsift.operators import audits, claims
 from claimsift.parallel import concurrently
-from claimsift.schema import CLAIM_KEY
 from claimsift.sources.outputs import MAX_LIVE_VERSIONS, Outputs
 from claimsift.sources.tables import read_batches
 

@@ -10,7 +10,6 @@ import pytest
 
 from claimsift.plans import decisions, encoding, housekeeping, quality, reports, scoring
 from claimsift.schema import BILLING_COLUMNS, FILE_SPELLING, IDENTITY_COLUMNS, RULES
-from claimsift.sources.outputs import Outputs
 from claimsift.sources.reports import REPORT_LAYOUT
 from tests import odd_rows
 from tests.odd_documents import csv_file, csv_line

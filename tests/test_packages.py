@@ -14,7 +14,7 @@ from claimsift.operators.features import FEATURES
 from claimsift.plans import drift, encoding, packages, scoring
 from claimsift.schema import CHARGE, RULE_LABELS
 from tests import plain_python
-from tests.support import by, daily_row, extract_row, rows_of, stored_rows, write_tables
+from tests.support import by, daily_row, extract_row, stored_rows, write_tables
 
 LONE_DAY = date(2026, 5, 1)
 
