@@ -31,7 +31,7 @@ def test_job_equals_its_statement(spark, small_data, job, statement):
 
 
 def test_every_page_comes_back_from_the_archives(spark, small_data):
-    sizes = {page_id: row["payload_bytes"] for page_id, row in by(jobs.warc_captures(spark, small_data), "page_id").items()}
+    sizes = dict(jobs.warc_captures(spark, small_data).select("page_id", "payload_bytes").collect())
     assert sizes == {page["page_id"]: len(page["html"].encode()) for page in stored_rows(small_data, "pages")}
 
 

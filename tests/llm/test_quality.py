@@ -37,8 +37,8 @@ def test_junk_is_rejected_only_where_it_is_unusual(spark):
     sound += [document(300, prose(200_000, "long")), document(None, menu(0), None, None), sound[0]]
     junk = [document(400 + number, menu(number)) for number in range(25)]
     junk += [document(430, prose(200, 1).upper()), document(431, " ".join(word * 5 for word in made_up_words(99, 2)))]
-    texts = [None, "", " \n\x0b ", "too few\xa0words 🙂", "a b c d e f\n\n \n \na b c d e f\r\na b c d e f", "x" * 99_999]
-    failing = [document(500 + number, text) for number, text in enumerate(texts)]
+    texts = [None, "", " \n\x0b ", "too few\xa0words 🙂", "a b c d e f\n\n \n \na b c d e f\r\na b c d e f"]
+    failing = [document(500 + number, text) for number, text in enumerate([*texts, "x" * 99_999])]
     docs = sound + junk + failing
 
     rows = rows_of(judge_quality(table(spark, docs)))
@@ -52,7 +52,8 @@ def test_junk_is_rejected_only_where_it_is_unusual(spark):
 
 def test_estimates_rest_on_all_rows_and_ignore_a_cloud_of_outliers(spark, as_if_large):
     random = np.random.default_rng(0)
-    points = np.vstack([random.multivariate_normal([1, 2], [[1, 0.9], [0.9, 1]], 4000), random.normal(8, 0.3, (900, 2))])
+    sound = random.multivariate_normal([1, 2], [[1, 0.9], [0.9, 1]], 4000)
+    points = np.vstack([sound, random.normal(8, 0.3, (900, 2))])
     rows = [{"group": 1, "point": point} for point in points.tolist()] + [{"group": 2, "point": [5.0, 5.0]}] * 3
     frame = spark.createDataFrame(rows, "group long, point array<double>")
     estimates = by(fit_robust_covariances(frame, [0.01, 0.01], start_rows=60), "group")

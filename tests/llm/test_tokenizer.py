@@ -53,7 +53,8 @@ def test_the_leftmost_of_equal_pairs_merges_first(spark):
 def test_unknown_ids_decode_to_null(spark, tokenizer):
     cases = [None, [], [64], [64, 10**6], [-1], [None]]
     ids = table(spark, [{"case": n, "token_ids": ids} for n, ids in enumerate(cases)], "case int, token_ids array<int>")
-    assert [text for _, text in sorted(ids.select("case", tokenizer.decode()).collect())] == [b"", b"", b"a", *[None] * 3]
+    decoded = [text for _, text in sorted(ids.select("case", tokenizer.decode()).collect())]
+    assert decoded == [b"", b"", b"a", None, None, None]
 
 
 def test_an_empty_table_gives_no_rows(spark, tokenizer):

@@ -28,7 +28,8 @@ def brute_force(embeddings: list[tuple], k: int) -> list[tuple]:
 
 def search(spark, embeddings: list[tuple], k: int, **options) -> list[tuple]:
     vectors = vector_table(spark, embeddings)
-    return sorted(map(tuple, PivotIndex.build(vectors, **options).search(vectors.where("vec_id % 10 = 0"), k).collect()))
+    hits = PivotIndex.build(vectors, **options).search(vectors.where("vec_id % 10 = 0"), k)
+    return sorted(map(tuple, hits.collect()))
 
 
 def test_search_equals_brute_force_on_clusters_with_ties_and_odd_rows(spark, as_if_large):

@@ -75,7 +75,8 @@ def test_small_payloads_are_stored_every_time(spark, tmp_path):
 
 
 def test_links_are_followed_in_every_direction_and_across_files(spark, tmp_path):
-    first = [record("warcinfo", "info"), record("request", "q1"), record("response", "r1", "q1"), record("response", "r2")]
+    first = [record("warcinfo", "info"), record("request", "q1"), record("response", "r1", "q1")]
+    first.append(record("response", "r2"))
     second = [
         record("metadata", "m1", "q1"),
         record("metadata", "m2", "q1", "r1"),
