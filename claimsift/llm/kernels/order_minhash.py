@@ -20,14 +20,14 @@ def order_signatures(words: Words, kmer_words: int, kmers_per_signature: int, n_
     kmers = SpanHasher(words.hashes())(starts, np.minimum(starts + kmer_words, words.bounds[1:][owners]))
     labelled = combine(kmers, _earlier_occurrences(combine(kmers, owners)))
 
-    # The low bits of a k-mer's lot hold its position, so that a minimum also tells where it was found.
-    position_bits = np.uint64(len(kmers).bit_length())
-    position_mask = (np.uint64(1) << position_bits) - np.uint64(1)
-    positions, shifted = np.arange(len(kmers), dtype=np.uint64), labelled << position_bits
+    # The low bits of a k-mer's lot give way to its position, so that a minimum also tells where it was found.
+    position_mask = np.uint64((1 << len(kmers).bit_length()) - 1)
+    positions = np.arange(len(kmers), dtype=np.uint64)
     signatures = np.empty((len(words.counts), n_signatures), np.uint64)
     lots = np.empty_like(labelled)
     for column, multiplier in enumerate(mix(np.arange(1, n_signatures + 1, dtype=np.uint64)) | np.uint64(1)):
-        np.multiply(shifted, multiplier, out=lots)
+        np.multiply(labelled, multiplier, out=lots)
+        lots &= ~position_mask
         lots |= positions
         chosen = []
         for _ in range(kmers_per_signature):

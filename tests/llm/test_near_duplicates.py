@@ -60,6 +60,12 @@ def test_signatures_notice_order_and_repetition():
     assert same == 1 and 0.35 < swapped < 0.6 and repeated < 0.2
 
 
+def test_a_texts_signatures_dont_depend_on_the_rest_of_its_batch():
+    texts = [made_up_words(300, 0) * 2, ["few", "words"], []]
+    for n_others in (10, 5000, 70_000):
+        assert (signatures_of([made_up_words(n_others, 1), *texts])[1:] == signatures_of(texts)).all()
+
+
 def test_classes_are_the_components_of_all_verified_candidates(spark, as_if_large):
     passage = made_up_words(32, "passage")
     texts = [edited(made_up_words(50, "popular"), 3, seed) for seed in range(30)]
