@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.rows import join_side
 from claimsift.scratch import materialize
 
 
@@ -17,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(_between_different_nodes(links))
     while True:
         roots = roots_of(links.groupBy("node").agg(F.min("other").alias("root")))
-        labels = roots if labels is None else join_side(chained(labels, roots))
+        labels = roots if labels is None else materialize(chained(labels, roots))
         links = materialize(_between_different_nodes(relabelled(relabelled(links, "node", roots), "other", roots)))
         if links.isEmpty():
             return labels
@@ -26,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def roots_of(forest: DataFrame) -> DataFrame:
     """Point each node of (node, root) rows, where root is only its parent so far, at the root of its tree."""
     while True:
-        forest = join_side(forest)
+        forest = materialize(forest)
         if forest.selectExpr("root AS node").join(forest, "node", "left_semi").isEmpty():
             return forest
         forest = relabelled(forest, "root", forest)

@@ -26,7 +26,7 @@ from claimsift.llm.kernels.alignment import are_alike, link_tile, pack_sequences
 from claimsift.llm.kernels.arrays import as_lists, text_chunks
 from claimsift.llm.kernels.order_minhash import order_signatures
 from claimsift.llm.kernels.words import Words
-from claimsift.llm.rows import join_side, keeps_only_its_result, packed, text_bytes, unpacked
+from claimsift.llm.rows import keeps_only_its_result, packed, per_document, text_bytes, unpacked
 from claimsift.operators.lookups import join_null_safe
 from claimsift.scratch import materialize
 
@@ -71,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
     members = _memberships(docs, settings).where("class_size > 1")
     is_keeper = "bool_or(doc_id <=> keeper.doc_id AND text_key = keeper.text_key)"
     copies = members.groupBy(*identity).agg(*named(n_rows="count(*)", is_keeper=is_keeper))
-    surplus = join_side(copies.where("n_rows > 1 OR NOT is_keeper"))
+    surplus = per_document(materialize(copies.where("n_rows > 1 OR NOT is_keeper")))
     keyed = packed(docs, doc_id=F.col("doc_id").cast("long"), text_key=_text_key())
     kept = join_null_safe(keyed, surplus, identity, "left_anti")
     if not (repeated_keepers := surplus.where("is_keeper")).isEmpty():
@@ -92,23 +92,23 @@ def _memberships(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
     entries = nodes.select("node", "n_words", F.posexplode("signatures").alias("place", "bucket"))
     leaders = entries.groupBy("bucket").agg(*named(leader="min(node)", n_nodes="count(*)")).where("n_nodes > 1")
-    members = materialize(entries.join(join_side(leaders.drop("n_nodes")), "bucket"))
+    members = materialize(entries.join(materialize(leaders.drop("n_nodes")), "bucket"))
     followers = materialize(members.groupBy("node").agg(F.expr("mode(nullif(leader, node)) AS root")))
-    wanted = join_side(nodes.join(followers, "node", "left_semi").select("doc_id", "text_key", "node"))
+    wanted = per_document(nodes.join(followers, "node", "left_semi"))
     sequences = materialize(_sequences(join_null_safe(texts, wanted, ["doc_id", "text_key"])).dropDuplicates(["node"]))
 
-    labels = roots_of(_aligned(followers.dropna(), sequences, settings.similarity))
+    labels = roots_of(_aligned(followers.dropna(), sequences.select("node", "words"), settings.similarity))
     blocks = _blocks_of_mixed_buckets(members, labels, settings.block_words)
     if not blocks.isEmpty():
-        filled = blocks.join(nodes.select("node", "signatures"), "node").join(sequences, "node")
-        labels = join_side(chained(labels, connected_components(_links_in_tiles(filled, settings.similarity))))
+        filled = blocks.join(sequences, "node")
+        labels = materialize(chained(labels, connected_components(_links_in_tiles(filled, settings.similarity))))
 
     classed = relabelled(nodes.select("text_key", "doc_id", "n_rows", "node"), "node", labels)
     first = "min(struct(doc_id IS NULL AS has_no_id, doc_id, text_key))"
     classes = classed.groupBy("node").agg(*named(keeper=first, class_size="sum(n_rows)")).where("class_size > 1")
-    of_texts = classed.select("text_key", "node").join(join_side(classes), "node").drop("node")
+    of_texts = classed.select("text_key", "node").join(materialize(classes), "node").drop("node")
     return with_columns(
-        sketches.select("doc_id", "text_key").join(join_side(of_texts), "text_key", "left"),
+        sketches.select("doc_id", "text_key").join(of_texts, "text_key", "left"),
         keeper="coalesce(keeper, struct(doc_id IS NULL AS has_no_id, doc_id, text_key))",
         class_size="coalesce(class_size, 1)",
     )
@@ -131,9 +131,10 @@ def _sketches(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 def _sequences(texts: DataFrame) -> DataFrame:
     def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            yield pa.record_batch({"node": chunk["node"], "words": pack_sequences(Words(chunk["text"]))})
+            yield chunk.drop_columns("text").append_column("words", pack_sequences(Words(chunk["text"])))
 
-    return texts.select("node", "text").mapInArrow(hash_words, "node long, words binary")
+    schema = "node long, signatures array<long>, words binary"
+    return texts.select("node", "signatures", "text").mapInArrow(hash_words, schema)
 
 
 def _aligned(pairs: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
@@ -152,20 +153,23 @@ def _aligned(pairs: DataFrame, sequences: DataFrame, similarity: float) -> DataF
 def _blocks_of_mixed_buckets(members: DataFrame, labels: DataFrame, block_words: int) -> DataFrame:
     """Deal the members of buckets with several components into blocks.
 
-    The largest component's members need not meet one another. They get the blocks from ``minor_blocks`` on.
+    The largest component's members need not meet one another. Unless the whole bucket fits in one block, they get
+    blocks of their own, from ``minor_blocks`` on.
     """
     weighed = with_columns(members, component="node", weight=f"n_words + {_MEMBER_WORDS}")
     weighed = relabelled(weighed, "component", labels)
     shares = weighed.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    is_large = f"sum(weight) > {block_words}"
     buckets = shares.groupBy("bucket").agg(
         *named(
-            major="max_by(component, weight)",
+            major=f"if({is_large}, max_by(component, weight), NULL)",
             minor_blocks=f"ceil((sum(weight) - max(weight)) / {block_words})",
-            major_blocks=f"ceil(max(weight) / {block_words})",
+            major_blocks=f"if({is_large}, ceil(max(weight) / {block_words}), 0)",
         )
     )
+    mixed = materialize(buckets.where("minor_blocks > 0"))
     block = "if(component = major, minor_blocks + pmod(hash(node), major_blocks), pmod(hash(node), minor_blocks))"
-    return materialize(with_columns(weighed.join(join_side(buckets.where("minor_blocks > 0")), "bucket"), block=block))
+    return materialize(with_columns(weighed.join(mixed, "bucket"), block=block))
 
 
 def _links_in_tiles(members: DataFrame, similarity: float) -> DataFrame:
