@@ -26,6 +26,9 @@ ZOOM = 1024
 # At this resolution the logarithm has no digits left to tell values apart.
 _FINEST_RESOLUTION = 2**46
 
+# Halfway between a cell and a single double: 2 ** 23 steps from either.
+_FINE_RESOLUTION = 2**29
+
 
 def _cell_of(value: str, resolution: int = CELLS_PER_DOUBLING) -> str:
     """A number that never falls as the value rises. Doubles span fewer than 1,100 doublings either way."""
@@ -125,24 +128,27 @@ def grouped_quantiles(
 ) -> DataFrame:
     """One row per group that has values, with a column per named probability, linearly interpolated.
 
-    Works for any number of groups, and null is a key like any other. A task sees at most the cells of one
-    group, or the distinct values of one cell.
+    Works for any number of groups, and null is a key like any other. The cells that hold a wanted rank are cut
+    into finer ones, so a task sees a few million cells or distinct doubles at most.
     """
     counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, *named(value=value)).agg(*named(n="count(*)"))
-    counts = with_columns(counts, cell=_cell_of("value"))
-    group = f"PARTITION BY {listed(keys)}"
-    cells = with_columns(
-        counts.groupBy(*keys, "cell").agg(*named(cell_size="sum(n)")),
-        cell_rank=f"sum(cell_size) OVER ({group} ORDER BY cell) - cell_size",
-        last_rank=f"sum(cell_size) OVER ({group}) - 1",
-    )
+    counts = with_columns(counts, cell=_cell_of("value"), fine_cell=_cell_of("value", _FINE_RESOLUTION))
     ranks = {name: f"(last_rank * {p.numerator} DIV {p.denominator})" for name, p in probabilities.items()}
-    holds_rank_or_next = (f"{rank} + 1 BETWEEN cell_rank AND cell_rank + cell_size" for rank in ranks.values())
-    wanted = cells.where(" OR ".join(holds_rank_or_next))
-    ranked = with_columns(
-        join_null_safe(counts, wanted, [*keys, "cell"]),
-        first_rank=f"cell_rank + sum(n) OVER ({group}, cell ORDER BY value) - n",
-    )
+    holds_rank_or_next = " OR ".join(f"{rank} + 1 BETWEEN first_rank AND first_rank + n" for rank in ranks.values())
+
+    def ranked_within(parts: DataFrame, whole: Sequence[str], order: str) -> DataFrame:
+        before = f"sum(n) OVER (PARTITION BY {listed(whole)} ORDER BY {order}) - n"
+        return with_columns(parts, first_rank=f"first_rank + {before}")
+
+    def values_in(parts: DataFrame, part: Sequence[str]) -> DataFrame:
+        return join_null_safe(counts, parts.where(holds_rank_or_next).drop("n"), part)
+
+    cell, fine_cell, size = [*keys, "cell"], [*keys, "cell", "fine_cell"], named(n="sum(n)")
+    last_rank = f"sum(n) OVER (PARTITION BY {listed(keys)}) - 1"
+    cells = with_columns(counts.groupBy(*cell).agg(*size), first_rank="0", last_rank=last_rank)
+    in_cells = values_in(ranked_within(cells, keys, "cell"), cell)
+    fine_cells = in_cells.groupBy(*fine_cell, "first_rank", "last_rank").agg(*size)
+    ranked = ranked_within(values_in(ranked_within(fine_cells, cell, "fine_cell"), fine_cell), fine_cell, "value")
 
     def interpolate(name: str, p: Fraction) -> str:
         below = f"max(value) FILTER (WHERE first_rank <= {ranks[name]})"
