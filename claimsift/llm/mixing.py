@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsift.errors import InvalidInputError
 from claimsift.llm.prefix_sums import with_prefix_sums
-from claimsift.llm.rows import join_side, numbered, unpacked, word_count
+from claimsift.llm.rows import numbered, per_document, unpacked, word_count
 from claimsift.operators.lookups import Lookup
 from claimsift.scratch import materialize
 
@@ -78,7 +78,7 @@ def plan_mix(
     start = f"(expected_before + pmod(xxhash64(source, {seed}), {PARTS_PER_COPY}))"
     crossings = f"({start} + expected) DIV {PARTS_PER_COPY} - {start} DIV {PARTS_PER_COPY}"
     plan = summed.selectExpr("row_no", "source_size", "target", f"{crossings} AS copies")
-    return unpacked(stored.join(join_side(plan), "row_no"), "size", "source_size", "target", "copies")
+    return unpacked(stored.join(per_document(plan), "row_no"), "size", "source_size", "target", "copies")
 
 
 def emit_copies(plan: DataFrame) -> DataFrame:
