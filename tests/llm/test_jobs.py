@@ -75,3 +75,26 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert all(words_of(row["text"]) == words_of(expected[row["doc_id"]]) for row in rows)
     copies = Counter(row["doc_id"] for row in rows)
     assert copies.pop(44) == 3 and set(copies.values()) == {1} and len(copies) >= 30 and 43 in copies
+
+
+def test_the_pipeline_gives_no_rows_for_an_empty_table(spark, tmp_path):
+    table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("name", "doc_ids"),
+    [
+        ("quality_rules", [3, 3, 4, None]),
+        ("near_dedup", [1, 3]),
+        ("substring_dedup", [1, 2, 3, 3, None]),
+        ("source_mixing", [1, 2, 3, 3, 4, None]),
+        ("byte_pair_encoding", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_nulls_and_repeated_rows_on_its_own(spark, name, doc_ids):
+    texts = [(1, None), (2, ""), *((doc_id, prose(60, 0)) for doc_id in (3, 3, 4, None))]
+    docs = table(spark, [document(doc_id, text, lang=None, source=None) for doc_id, text in texts])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    assert Counter(row["doc_id"] for row in rows_of(result)) == Counter(doc_ids)
+    assert name == "byte_pair_encoding" or result.dtypes == docs.dtypes[:5]
