@@ -96,6 +96,8 @@ def _memberships(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     followers = materialize(members.groupBy("node").agg(F.expr("mode(nullif(leader, node)) AS root")))
     wanted = per_document(nodes.join(followers, "node", "left_semi"))
     sequences = materialize(_sequences(join_null_safe(texts, wanted, ["doc_id", "text_key"])).dropDuplicates(["node"]))
+    # All that is joined to these grows with the corpus and may have a hot key, so it is never broadcast or hashed.
+    sequences = sequences.hint("merge")
 
     labels = roots_of(_aligned(followers.dropna(), sequences.select("node", "words"), settings.similarity))
     blocks = _blocks_of_mixed_buckets(members, labels, settings.block_words)
