@@ -4,7 +4,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from claimsift.llm.kernels.arrays import bounds_of, byte_lengths, slices
 from claimsift.llm.kernels.gru import END
@@ -53,7 +52,8 @@ class TokenIndex:
 
 
 def _keys_of_chunk(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
+    words = Words(texts)
+    words.lower()
     shapes = _ENDINGS[words.data[words.ends - 1]] | (words.ends - words.starts > _LONG_WORD_BYTES) * np.uint8(4)
     shapes[np.searchsorted(words.ends, np.flatnonzero(words.data >= 0xC0), side="right")] |= 8
     keys = words.hashes().view(np.int64) & -N_SHAPES | shapes

@@ -51,6 +51,10 @@ class Words:
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
         self.counts = np.diff(self.bounds)
 
+    def lower(self) -> None:
+        """Turn A to Z into a to z."""
+        self.data = self.data | (self.data - np.uint8(ord("A")) < 26) * np.uint8(0x20)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])

@@ -3,12 +3,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from claimsift.llm.kernels.arrays import bounds_of
+from claimsift.llm.kernels.arrays import CHUNK_BYTES, bounds_of
 from claimsift.llm.kernels.gru import END, Layout, Parameters, Window, log_likelihoods
+from claimsift.llm.kernels.vocabulary import token_keys
 from claimsift.llm.language_model import LanguageModel, LanguageModelSettings
-from tests.llm.corpus import document, made_up_words, table, words_of
+from tests.llm.corpus import document, made_up_words, prose, table, words_of
 from tests.support import rows_of
 
 LAYOUT = Layout(word_classes=3, class_size=4, single_classes=2, embedding_size=3, hidden_size=5)
@@ -59,6 +61,15 @@ def test_windows_and_lanes_dont_change_a_texts_likelihood(parameters):
     assert together == pytest.approx([window.log_probabilities.sum() for window in alone], rel=1e-4)
 
 
+def test_tokens_and_keys_match_one_to_one_in_every_chunk_of_a_large_batch():
+    texts = [prose(5000, seed) for seed in range(100)]
+    assert sum(map(len, texts)) > 2 * CHUNK_BYTES
+    keys, bounds = token_keys(pa.array(["sliced off", *texts], pa.binary())[1:])
+    tokens = [token for text in texts for token in tokens_of(text)]
+    assert np.diff(bounds).tolist() == [5001] * 100
+    assert len(set(zip(tokens, keys.tolist()))) == len(set(tokens)) == len(np.unique(keys))
+
+
 def test_counts_are_exact_and_word_order_is_learnt(spark):
     training = [document(number, " ".join(counting_text(number))) for number in range(150)]
     training += [training[0], document(None, None), document(150, "ÉCOLE\tÉcole école")]
