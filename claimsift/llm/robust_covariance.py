@@ -56,7 +56,7 @@ def fit_robust_covariances(
     factors = [*(f"point[{place}]" for place in range(dimensions)), "1D"]
     sums = F.array(*(F.expr(f"sum({factors[row]} * {factors[column]})") for row, column in zip(rows, columns)))
     shell = F.floor(F.log(squared_distance(dimensions) + 1e-3) * _SHELLS_PER_LOG_UNIT).alias("shell")
-    sample = top_per(points.select("group", "point"), ["group"], [F.xxhash64("point")], start_rows)
+    sample = _sample_of_each_group(points.select("group", "point"), start_rows)
     # A sample's determinant says nothing about that of all points, so the first step never counts as the last.
     unknown = {"log_determinant": F.lit(np.inf)}
     moving, settled = _estimate_groups(sample.withColumns(unknown), start).withColumns(unknown), []
@@ -81,6 +81,13 @@ def squared_distance(dimensions: int) -> Column:
     return F.expr(" + ".join(f"pow({step}, 2)" for step in steps))
 
 
+def _sample_of_each_group(points: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` points per group, numbered by ``place``. A large group is thinned out before the shuffle."""
+    lot = F.pmod(F.xxhash64("point"), F.col("count"))
+    drawn = points.join(join_side(points.groupBy("group").count()), "group").where(lot < size)
+    return top_per(drawn, ["group"], [F.xxhash64("point")], size)
+
+
 def _estimate_groups(rows: DataFrame, estimate: Callable[[pa.Table], Estimate]) -> DataFrame:
     """Estimate from each group's bounded rows. ``gain`` is the fall from the log_determinant that they carry."""
 
