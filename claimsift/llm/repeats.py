@@ -69,7 +69,7 @@ def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
 
     reaches = materialize(shared.groupBy("anchor", "reach").agg(F.min("doc_id").alias("first_doc")))
     disputed = reaches.groupBy("anchor").agg(*named(is_disputed="min(first_doc) < max(first_doc)"))
-    verdicts = materialize(reaches.join(disputed.where("is_disputed"), "anchor", "left"))
+    verdicts = materialize(reaches.join(materialize(disputed.where("is_disputed")), "anchor", "left"))
     judged = materialize(shared.join(verdicts, ["anchor", "reach"]).drop("anchor", "reach"))
     settled = judged.where("doc_id > first_doc").selectExpr(*_DOCUMENT, "first AS start", f"last + {width} AS end")
     doubtful = judged.where("doc_id = first_doc AND is_disputed")
