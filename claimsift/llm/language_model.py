@@ -20,7 +20,7 @@ from claimsift.functions.frames import named
 from claimsift.llm.kernels.arrays import as_lists
 from claimsift.llm.kernels.gru import END, Layout, Parameters, Trainer, initial_parameters, log_likelihoods
 from claimsift.llm.kernels.vocabulary import N_SHAPES, TokenIndex, text_groups, token_keys
-from claimsift.llm.rows import join_side, text_bytes
+from claimsift.llm.rows import per_document, text_bytes
 from claimsift.scratch import materialize
 
 # What is added to every token's count, and to that of one unseen token.
@@ -130,7 +130,7 @@ class LanguageModel:
         read = materialize(read.withColumn("row_no", F.monotonically_increasing_id()))
         known = read.select("row_no", F.explode("rare_tokens").alias("token")).join(self.counts.rare, "token")
         gains = known.groupBy("row_no").agg(*named(n_rare="count(*)", gain=f"sum(log10(1 + n / {SMOOTHING}D))"))
-        return read.join(join_side(gains), "row_no", "left").selectExpr(
+        return read.join(per_document(gains), "row_no", "left").selectExpr(
             "doc_id",
             "n_tokens",
             "n_frequent + coalesce(n_rare, 0) AS n_known",
