@@ -7,10 +7,10 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from claimsift.llm.kernels.arrays import as_lists, bounds_of, flat_bytes, list_lengths, ranges
 from claimsift.llm.kernels.hash_table import HashTable
+from claimsift.llm.kernels.pieces import split_pieces
 
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -49,8 +49,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text. A piece that occurs several times among the texts is merged once."""
-        find_pieces = regex.compile(self._pattern).findall
-        pieces = [find_pieces(text.decode(errors="replace")) for text in texts.to_pylist()]
+        pieces = split_pieces((text.decode(errors="replace") for text in texts.to_pylist()), self._pattern)
         coded = pa.array(list(chain.from_iterable(pieces)), pa.large_string()).dictionary_encode()
         ids = self._encode_pieces(coded.dictionary.cast(pa.large_binary())).take(coded.indices)
         return as_lists(ids.values, ids.offsets.to_numpy()[bounds_of(list(map(len, pieces)))])

@@ -3,6 +3,7 @@ import os
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -32,10 +33,14 @@ def tokenizer():
     return load_tokenizer()
 
 
-def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tokenizer):
+@pytest.fixture(scope="module")
+def other():
     lines = (Path(os.environ["TOKENIZER_DIR"]) / RANK_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    other = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tokenizer, other):
     encoded = table(spark, [document(None, text) for text in TEXTS]).withColumn("token_ids", tokenizer.encode())
     rows = rows_of(encoded.withColumn("decoded", tokenizer.decode()))
     assert len(rows) == len(TEXTS)
@@ -44,6 +49,15 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tokenizer):
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_every_code_point_is_split_as_by_tiktoken(spark, tokenizer, other):
+    # The ending is one token after a letter or digit, and two after any other sign.
+    words = [f"{chr(point)}'s" for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    docs = table(spark, [document(None, " ".join(words[at : at + 4096])) for at in range(0, len(words), 4096)])
+    texts, token_ids = docs.select("text", tokenizer.encode()).toArrow().columns
+    for text, ids in zip(texts.to_pylist(), token_ids):
+        assert np.array_equal(ids.values, other.encode_ordinary(text)), f"from U+{ord(text[0]):X} on"
+
+
 def test_the_leftmost_of_equal_pairs_merges_first(spark):
     small = BytePairTokenizer({bytes([byte]): byte for byte in range(256)} | {b"aa": 300, b"ab": 299})
     encoded = table(spark, [document(1, "aaa"), document(2, "aab")]).select("doc_id", small.encode())
