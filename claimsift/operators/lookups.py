@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.frames import named, with_columns
@@ -21,6 +21,9 @@ MAX_SALTS = 1_000_000
 # Only the most frequent keys are salted. Any other key holds less than 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
 
+# The keys of a large lookup are marked in a bitmap of this many 64-bit words, at most 16 MB with their numbers.
+BITMAP_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -65,8 +68,26 @@ class Lookup:
         return join_null_safe(salted_rows, copied_entries, [*keys, "salt"], how).drop("salt")
 
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows``, in which no key is hot, that have an entry. They are read once."""
-        return join_null_safe(rows, F.broadcast(self.entries) if self.is_small else self.entries, keys, "left_semi")
+        """Those of ``rows``, in which no key is hot, that have an entry.
+
+        They are read once, and only likely matches are shuffled, so ``rows`` may be a long history.
+        """
+        if self.is_small:
+            return join_null_safe(rows, F.broadcast(self.entries), keys, "left_semi")
+        return join_null_safe(self.likely_matches(rows, keys), self.entries, keys, "left_semi")
+
+    def likely_matches(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """All rows that have an entry, and 1.5% of the others per million entries. No row is shuffled."""
+
+        def place_in_bitmap(table: DataFrame) -> tuple[Column, Column]:
+            key_hash = F.xxhash64(*(table[key].cast(rows.schema[key].dataType) for key in keys))
+            return F.pmod(F.shiftright(key_hash, 6), BITMAP_WORDS), F.pmod(key_hash, 64).cast("int")
+
+        places = self.entries.select(*place_in_bitmap(self.entries)).toDF("word_no", "bit")
+        bitmap = places.groupBy("word_no").agg(*named(word="bit_or(shiftleft(1L, bit))"))
+        word_no, bit = place_in_bitmap(rows)
+        is_marked = (word_no == bitmap["word_no"]) & (F.bit_get(bitmap["word"], bit) == 1)
+        return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
 
     def _hot_keys(self, hashes: DataFrame) -> DataFrame:
         n_salts = f"least(ceil(count(*) / {self.rows_per_salt}), {MAX_SALTS})"

@@ -88,6 +88,15 @@ def test_a_large_lookup_deals_a_hot_key_out_over_tasks(spark, small_partitions_k
     assert_same_rows(rows_of(joined), rows_of(small.attach(rows, ["key"])))
 
 
+def test_a_large_lookup_shuffles_little_more_of_a_history_than_its_matches(spark):
+    history = spark.range(200_000).selectExpr("nullif(id, 0) AS key", "string(id % 7) AS kind")
+    small = Lookup.of(history.where("coalesce(key, 0) % 100 = 0").selectExpr("int(key) AS key", "kind"))
+    large = replace(small, is_small=False)
+    expected = rows_of(small.matching(history, history.columns))
+    assert_same_rows(rows_of(large.matching(history, history.columns)), expected)
+    assert len(expected) == 2000 <= large.likely_matches(history, history.columns).count() < 2050
+
+
 @pytest.mark.parametrize("job", [claims.charge_outliers, ingestion.ingest_billing_files, reports.build_daily_reports])
 def test_results_stay_the_same_when_no_lookup_is_small(spark, small_data, monkeypatch, job):
     expected = rows_of(job(spark, small_data))
