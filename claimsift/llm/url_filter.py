@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimsift.errors import InvalidInputError
 from claimsift.functions.frames import named
-from claimsift.llm.rows import join_side, numbered, packed, unpacked
+from claimsift.llm.rows import numbered, packed, per_document, unpacked
 from claimsift.scratch import materialize
 
 _CLASSES = ("accepted", "rejected")
@@ -61,7 +61,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], *, min_probability:
     return unpacked(scored, "host", "path", "rule", "accept_probability", verdict=verdict)
 
 
-def score_urls(pages: DataFrame, accepted: Column, *, order: int = 4, held_out_one_in: int = 5) -> DataFrame:
+def score_urls(
+    pages: DataFrame, accepted: Column, *, order: int = 4, held_out_one_in: int = 5, grams_in_tasks: int = 100_000
+) -> DataFrame:
     """Add each url's ``log_ratio`` and ``accept_probability``, learning from the rows where ``accepted`` isn't null.
 
     One Markov model is counted on the accepted URLs and one on the rejected. Each blends contexts of ``order``
@@ -70,6 +72,8 @@ def score_urls(pages: DataFrame, accepted: Column, *, order: int = 4, held_out_o
     ``held_out_one_in`` labelled URLs is kept out of the counts and calibrates the ratio to a probability, with both
     classes taken as equally likely beforehand.
 
+    Up to ``grams_in_tasks`` common n-grams are sent to the tasks and the rest are joined, which changes no score.
+
     A null url is scored as an empty one. Without held-out examples of both classes every probability is 0.5.
     """
     if order < 0 or held_out_one_in < 2:
@@ -79,9 +83,8 @@ def score_urls(pages: DataFrame, accepted: Column, *, order: int = 4, held_out_o
     examples = stored.where(F.col("accepted").isNotNull() & ~is_held_out)
     counts = _counts_of_all_orders(examples.select("accepted", _each_gram(order)))
     grams = stored.select("row_no", _each_gram(order))
-    gram_ratios = join_side(_log_ratios(grams.select("gram").distinct(), counts))
-    ratios = grams.join(gram_ratios, "gram").groupBy("row_no").agg(F.avg("log_ratio").alias("log_ratio"))
-    scored = stored.join(join_side(ratios), "row_no")
+    gram_ratios = materialize(_log_ratios(grams.groupBy("gram").agg(*named(n_uses="count(*)")), counts, order))
+    scored = stored.join(per_document(materialize(_mean_ratios(grams, gram_ratios, grams_in_tasks))), "row_no")
     slope, midpoint = _calibrate(scored.where(F.col("accepted").isNotNull() & is_held_out))
     probability = 1 / (1 + F.exp(-slope * (F.col("log_ratio") - midpoint)))
     return unpacked(scored, "log_ratio", accept_probability=probability)
@@ -114,28 +117,51 @@ def _counts_of_all_orders(grams: DataFrame) -> DataFrame:
     return materialize(_with_suffixes(longest).groupBy("suffix", "context").agg(*sums))
 
 
-def _log_ratios(grams: DataFrame, counts: DataFrame) -> DataFrame:
-    """For each gram, how much likelier its last character is among accepted URLs than among rejected ones."""
+def _mean_ratios(grams: DataFrame, gram_ratios: DataFrame, most_common: int) -> DataFrame:
+    """Each row's mean log ratio.
+
+    Fewer than ``most_common`` grams can each make up over one in ``most_common`` uses. They are broadcast and
+    summed where the rows lie. Only the uses of the other grams are shuffled, and none of those is a hot key.
+    """
+    all_uses = gram_ratios.agg(F.sum("n_uses")).first()[0] or 0
+    is_common = F.col("n_uses").cast("double") * most_common > all_uses
+    common, rare = (gram_ratios.where(kind).drop("n_uses") for kind in (is_common, ~is_common))
+    of_common = grams.join(F.broadcast(common), "gram")
+    of_rare = grams.join(F.broadcast(common), "gram", "left_anti").join(rare.hint("merge"), "gram")
+    return of_common.unionByName(of_rare).groupBy("row_no").agg(F.avg("log_ratio").alias("log_ratio"))
+
+
+def _log_ratios(grams: DataFrame, counts: DataFrame, order: int) -> DataFrame:
+    """Each gram, its ``n_uses``, and how much likelier its last character is among accepted URLs than rejected ones.
+
+    The probabilities are built up from the shortest suffixes, so no join key has more rows than there are characters.
+    All these tables grow with the data and are never broadcast.
+    """
     contexts = counts.groupBy("context").agg(
         *named(**{f"{name}_total": f"sum({name}_count)" for name in _CLASSES}),
         *named(**{f"{name}_kinds": f"count_if({name}_count > 0)" for name in _CLASSES}),
     )
-    known = _with_suffixes(grams).join(join_side(contexts), "context", "left")
-    known = known.join(join_side(counts.drop("context")), "suffix", "left").fillna(0)
-    figures = [f"{name}_{figure}" for name in _CLASSES for figure in ("count", "total", "kinds")]
-    by_gram = known.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("width", *figures))).alias("orders"))
-    accepted, rejected = map(_smoothed_probability, _CLASSES)
-    return by_gram.select("gram", F.log(accepted / rejected).alias("log_ratio"))
-
-
-def _smoothed_probability(name: str) -> Column:
+    suffixes = _with_suffixes(grams).groupBy("width", "suffix", "context").agg(F.sum("n_uses").alias("n_uses"))
+    known = suffixes.join(contexts.hint("merge"), "context", "left")
+    known = materialize(known.join(counts.drop("context").hint("merge"), "suffix", "left").fillna(0))
+    uniform = {f"{name}_probability": F.lit(_UNIFORM_PROBABILITY) for name in _CLASSES}
+    smoothed = _blended(known.where("width = 1").withColumns(uniform))
+    for width in range(2, order + 2):
+        shorter = smoothed.select(F.col("gram").alias("shorter"), *uniform).hint("merge")
+        longer = known.where(F.col("width") == width).withColumn("shorter", F.substr("suffix", F.lit(2)))
+        smoothed = _blended(longer.join(shorter, "shorter"))
+    return smoothed.selectExpr("gram", "n_uses", "ln(accepted_probability / rejected_probability) AS log_ratio")
+
+
+def _blended(suffixes: DataFrame) -> DataFrame:
     """A context trusts the next shorter one in proportion to the kinds of characters that have followed it."""
 
-    def blend(shorter: Column, figures: Column) -> Column:
-        count, total, kinds = (figures[f"{name}_{figure}"] for figure in ("count", "total", "kinds"))
-        return F.when(total > 0, (count + kinds * shorter) / (total + kinds)).otherwise(shorter)
+    def blend(name: str) -> Column:
+        count, total, kinds, shorter = (F.col(f"{name}_{part}") for part in ("count", "total", "kinds", "probability"))
+        blended = F.when(total > 0, (count + kinds * shorter) / (total + kinds)).otherwise(shorter)
+        return blended.alias(f"{name}_probability")
 
-    return F.aggregate("orders", F.lit(_UNIFORM_PROBABILITY), blend)
+    return suffixes.select(F.col("suffix").alias("gram"), "n_uses", *map(blend, _CLASSES))
 
 
 def _calibrate(held_out: DataFrame) -> tuple[float, float]:

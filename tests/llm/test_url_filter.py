@@ -68,10 +68,11 @@ def test_rules_decide_first_and_the_models_carry_them_to_other_hosts(spark):
             assert (row["rule"] is None) == (row["url"] in unruled)
 
 
-def test_ratios_equal_those_of_plain_python_models(spark, as_if_large):
+@pytest.mark.parametrize("grams_in_tasks", [0, 500, 100_000])
+def test_ratios_equal_those_of_plain_python_models(spark, as_if_large, grams_in_tasks):
     urls = [make(number, "test") for make in (good_url, bad_url) for number in range(25)]
     marked = pages(spark, urls).withColumn("is_example", F.expr("pmod(xxhash64(url), 5) != 0"))
-    rows = rows_of(score_urls(marked, F.col("url").contains("books"), order=3))
+    rows = rows_of(score_urls(marked, F.col("url").contains("books"), order=3, grams_in_tasks=grams_in_tasks))
     good, bad = ([row["url"] for row in rows if row["is_example"] and word in row["url"]] for word in ("books", "win"))
     for row in rows:
         expected = mean_log_likelihood(row["url"], good, 3) - mean_log_likelihood(row["url"], bad, 3)
