@@ -123,12 +123,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     def links_from(kind: str) -> DataFrame:
         return parts.where(f"record_type = '{kind}'").selectExpr("explode(concurrent_to) AS capture_id", "part_id")
 
-    direct = captures.selectExpr("capture_id", "explode(concurrent_to) AS part_id").union(links_from("request"))
+    # One side of each join is made distinct first, or a capture stored n times would pair up n * n times.
+    from_captures = captures.selectExpr("capture_id", "explode(concurrent_to) AS part_id")
+    direct = from_captures.union(links_from("request")).distinct()
     notes = links_from("metadata").toDF("named_id", "part_id")
-    through_requests = notes.join(direct.toDF("capture_id", "named_id"), "named_id").select("capture_id", "part_id")
-    links = direct.union(notes).union(through_requests)
-    attached = parts.join(links, "part_id").dropDuplicates(["capture_id", "part_id"])
-    nested = attached.groupBy("capture_id").agg(F.collect_list("record").alias("parts"))
+    through_requests = notes.join(direct.toDF("capture_id", "named_id").hint("merge"), "named_id")
+    links = direct.union(notes).union(through_requests.select("capture_id", "part_id")).distinct()
+    attached = parts.select("part_id", "record").dropDuplicates(["part_id"]).join(links.hint("merge"), "part_id")
+    # Stored, so that adaptive execution can split the rows of such a capture.
+    nested = materialize(attached.groupBy("capture_id").agg(F.collect_list("record").alias("parts"))).hint("merge")
     by_id = "(a, b) -> int(a.record_id > b.record_id) - int(a.record_id < b.record_id)"
     in_order = f"array_sort(coalesce(parts, array()), {by_id})"
     return captures.join(nested, "capture_id", "left").selectExpr(

@@ -109,3 +109,14 @@ def test_even_a_huge_record_ends_with_a_zero_byte():
 def test_an_empty_table_gives_no_captures(spark, tmp_path):
     write_warc(page_table(spark, []), str(tmp_path / "archives"))
     assert resolve_revisits(assemble_captures(read_warc(spark, str(tmp_path / "archives")))).collect() == []
+
+
+def test_a_capture_stored_very_often_takes_work_in_proportion(spark):
+    # Paired with one another, these copies would make ten billion rows.
+    records = spark.range(100_000).selectExpr(
+        """stack(
+            3, '<a>', 'response', array('<b>'), '<b>', 'request', array('<a>'), '<c>', 'metadata', array('<b>')
+        ) AS (record_id, record_type, concurrent_to)"""
+    )
+    ids = assemble_captures(records).selectExpr("capture_id", "requests.record_id AS a", "metadata.record_id AS b")
+    assert list(map(tuple, ids.groupBy(ids.columns).count().collect())) == [("<a>", ["<b>"], ["<c>"], 100_000)]
