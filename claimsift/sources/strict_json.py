@@ -2,14 +2,14 @@
 
 Spark's own parsers can't do that. ``from_json`` turns any value into text, accepts junk after the closing brace
 and gives up on a list over one odd item; VARIANT garbles non-ASCII text unless the JVM's default charset is
-UTF-8. So this one step runs in Python, an Arrow batch at a time, and hands Spark typed columns. Python's parser
-gives up on documents nested thousands of levels deep, which therefore count as invalid.
+UTF-8. So this one step runs in Python, an Arrow batch at a time, and hands Spark typed columns.
 
 A layout declares what to read. It is a ``Reader``, a dict of layouts (an object, read as a struct) or a list of
 one layout (a list, whose items keep their positions; anything but a list reads as an empty one).
 """
 
 import json
+import re
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -24,6 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ABSENT = ...
 
+# Far deeper than any layout reads, and well within what Python's parser takes.
+_LEVELS_AT_ONCE = 200
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
+
 
 class Reader(NamedTuple):
     data_type: pa.DataType
@@ -111,7 +115,7 @@ def _first_object(texts: Sequence[str | None], decoder: json.JSONDecoder) -> tup
     for number, text in enumerate(texts):
         try:
             value = text and _decode(text, decoder)
-        except (ValueError, KeyError, RecursionError):
+        except (ValueError, KeyError):
             continue
         if type(value) is dict:
             return number, value
@@ -123,9 +127,32 @@ def _decode(text: str, decoder: json.JSONDecoder):
         return decoder.decode(text)
     except json.JSONDecodeError:
         raise
+    except RecursionError:
+        return _decode(_without_deep_values(text, decoder), decoder)
     except ValueError:
         # A hook for every integer is slow, so only a document that needs it gets one.
-        return json.JSONDecoder(parse_constant=decoder.parse_constant, parse_int=_any_integer).decode(text)
+        return _decode(text, json.JSONDecoder(parse_constant=decoder.parse_constant, parse_int=_any_integer))
+
+
+def _without_deep_values(text: str, decoder: json.JSONDecoder) -> str:
+    """Check the deeply nested values from the inside out, and put an empty list in the place of each."""
+    unfinished, depth, copied = [[]], 0, 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in ("[", "{"):
+            depth += 1
+            if depth == _LEVELS_AT_ONCE * len(unfinished):
+                unfinished[-1].append(text[copied : token.start()])
+                unfinished.append([])
+                copied = token.start()
+        elif token[0] in ("]", "}"):
+            if depth > 0 and depth % _LEVELS_AT_ONCE == 0:
+                _decode("".join(unfinished.pop()) + text[copied : token.end()], decoder)
+                unfinished[-1].append("[]")
+                copied = token.end()
+            depth -= 1
+    if depth:
+        raise json.JSONDecodeError("Unbalanced brackets", text, len(text))
+    return "".join(unfinished[0]) + text[copied:]
 
 
 def _any_integer(digits: str) -> int | _Digits:

@@ -55,3 +55,15 @@ def test_json_values_that_no_column_can_hold_are_missing(spark):
     layout = {"whole": INTEGER, "amount": NUMBER, "note": STRING, "counts": map_of(INTEGER), "list": [STRING]}
     row = with_json_fields(small_table(spark, [[text]], "text string"), ["'[]'", "text"], layout).drop("text").first()
     assert list(row) == [1, None, None, "café ?", {"a": 1, "b": None}, []]
+
+
+def test_json_is_valid_or_not_at_any_depth(spark):
+    def nested(core: str) -> str:
+        return '{"deep": ' + '[1, {"]\\"": ' * 30_000 + core + "}, []]" * 30_000 + ', "note": "after"}'
+
+    valid = [nested("null"), nested("9" * 5000), f'{{"long": {"9" * 5000}, {nested("0")[1:]}']
+    # Broken on purpose for the test: in the middle, at the end, and after the end.
+    invalid = [*map(nested, ("[1,]", "NaN", "[}", '"')), nested("0")[:-1], nested("0")[:-9000], nested("0") + "]["]
+    texts = small_table(spark, enumerate(valid + invalid), "number int, text string")
+    notes = with_json_fields(texts, ["text"], {"note": STRING}).select("number", "note").collect()
+    assert [note for _, note in sorted(notes)] == ["after"] * len(valid) + [None] * len(invalid)
