@@ -13,7 +13,9 @@ from claimsift.operators.ordering import running_total
 from claimsift.operators.quantiles import OrderStatistics, grouped_quantiles
 from claimsift.parallel import spread
 from claimsift.plans import claims, ingestion, reports
-from tests.support import assert_same_rows, by, rows_of
+from claimsift.statements import statement
+from claimsift.streaming.jobs import stream_duplicate_claims
+from tests.support import assert_same_rows, by, duckdb_tables, rows_of, stored_rows, write_tables
 
 PROBABILITIES = [Fraction(0), Fraction(1, 4), Fraction(1, 2), Fraction(99, 100), Fraction(1)]
 
@@ -104,6 +106,15 @@ def test_results_stay_the_same_when_no_lookup_is_small(spark, small_data, monkey
     assert_same_rows(rows_of(job(spark, small_data)), expected)
 
 
+def test_large_micro_batches_find_their_claims_in_the_history(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    rows = stored_rows(small_data, "billing_records")
+    for half in (rows[::2], rows[1::2]):
+        data_dir = write_tables(tmp_path, billing_records=half)
+    expected = duckdb_tables(data_dir).sql(statement("stream_duplicate_claims")).to_arrow_table().to_pylist()
+    assert_same_rows(rows_of(stream_duplicate_claims(spark, data_dir, files_per_batch=1)), expected)
+
+
 def test_only_small_inputs_are_shuffled_for_parallelism(spark, small_data):
     scan = spark.read.parquet(f"{small_data}/billing_records.parquet")
     assert spread(scan).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
