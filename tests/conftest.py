@@ -11,6 +11,8 @@ from tests.support import rows_of, sample_data
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # One JVM runs the tasks of all tests and keeps their query history, which is a lot for the default of 1 GB.
+        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Results must not depend on the time zone, so the tests run in one with daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",
