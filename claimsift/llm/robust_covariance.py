@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.frames import named, with_columns
 from claimsift.llm.kernels.covariance import Estimate, Estimator
 from claimsift.llm.rows import join_side
 from claimsift.operators.ordering import top_per
@@ -39,6 +40,7 @@ def fit_robust_covariances(
     ``floors`` is the least standard deviation of each dimension, and ``support`` the share of a group that its
     estimate rests on. Up to ``start_rows`` points of a group only choose where it starts. It then takes steps on all
     its points until its log-determinant falls by less than ``tolerance``; a warning tells if ``max_steps`` are too few.
+    A group that ends without an estimate is an error.
     """
     estimator, dimensions = Estimator(np.array(floors), support), len(floors)
     rows, columns = np.tril_indices(dimensions + 1)
@@ -69,7 +71,11 @@ def fit_robust_covariances(
             break
     else:
         logger.warning("%d robust estimates were still moving after %d steps", moving.count(), max_steps)
-    return reduce(DataFrame.union, settled, moving).drop("gain")
+    fitted = reduce(DataFrame.union, settled, moving).drop("gain")
+    n_groups = points.select("group").distinct().count()
+    if n_missing := n_groups - fitted.count():
+        raise RuntimeError(f"{n_missing} of {n_groups} groups got no robust estimate")
+    return fitted
 
 
 def squared_distance(dimensions: int) -> Column:
@@ -82,10 +88,17 @@ def squared_distance(dimensions: int) -> Column:
 
 
 def _sample_of_each_group(points: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` points per group, numbered by ``place``. A large group is thinned out before the shuffle."""
-    lot = F.pmod(F.xxhash64("point"), F.col("count"))
-    drawn = points.join(join_side(points.groupBy("group").count()), "group").where(lot < size)
-    return top_per(drawn, ["group"], [F.xxhash64("point")], size)
+    """From 1 to ``size`` points per group, numbered by ``place``. A large group is thinned out before it is gathered.
+
+    Equal points are drawn in proportion to their number, and their common lot only decides how that share is rounded.
+    The point with a group's least hash is always drawn.
+    """
+    distinct = materialize(points.groupBy("group", "point").agg(*named(copies="count(*)")))
+    totals = distinct.groupBy("group").agg(*named(n_rows="sum(copies)", least_hash="min(xxhash64(point))"))
+    share = f"least(copies, ceil((copies * {size} - pmod(xxhash64(point), n_rows)) / n_rows))"
+    draws = f"greatest(int({share}), int(xxhash64(point) = least_hash))"
+    drawn = with_columns(distinct.join(join_side(totals), "group"), draw=f"explode(array_repeat(0, {draws}))")
+    return top_per(drawn.select("group", "point"), ["group"], [F.xxhash64("point")], size)
 
 
 def _estimate_groups(rows: DataFrame, estimate: Callable[[pa.Table], Estimate]) -> DataFrame:

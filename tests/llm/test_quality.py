@@ -4,8 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from claimsift.llm import robust_covariance
 from claimsift.llm.kernels.covariance import Estimator, chi_square_quantile
-from claimsift.llm.quality import judge_quality
+from claimsift.llm.quality import drop_low_quality, judge_quality
 from claimsift.llm.robust_covariance import fit_robust_covariances
 from tests.llm.corpus import document, made_up_words, prose, table, words_of
 from tests.support import by, rows_of
@@ -63,6 +64,29 @@ def test_estimates_rest_on_all_rows_and_ignore_a_cloud_of_outliers(spark, as_if_
     assert estimates[2]["center"] == [5, 5]
 
 
+def test_sources_of_thousands_of_copies_are_judged_like_any_other(spark):
+    sound = [document(seed, prose(150, seed), source=f"copies {seed}") for seed in range(3)] * 5000
+    sound += [document(10, prose(150, 10))] * 20_000 + [document(seed, prose(150, seed)) for seed in range(11, 14)]
+    docs = table(spark, [*sound, document(20, menu(0))])
+    verdicts = Counter((row["doc_id"], row["kept"]) for row in rows_of(judge_quality(docs)))
+    assert verdicts == Counter([*((doc["doc_id"], True) for doc in sound), (20, False)])
+    assert drop_low_quality(docs).count() == len(sound)
+
+
+def test_copies_get_their_share_of_the_start_sample_and_no_group_goes_without(spark):
+    points = spark.range(200_000).selectExpr("id % 20 AS group", "array(double(if(id < 40000, id % 20, id))) AS point")
+    copies = robust_covariance._sample_of_each_group(points, 1000).where("point[0] = group").groupBy("group").count()
+    assert [row["count"] for row in copies.collect()] == pytest.approx([200] * 20, abs=50)
+    assert robust_covariance._sample_of_each_group(points, 1).count() == 20
+
+
+def test_a_group_without_an_estimate_is_an_error(spark, monkeypatch):
+    sample = robust_covariance._sample_of_each_group
+    monkeypatch.setattr(robust_covariance, "_sample_of_each_group", lambda *args: sample(*args).where("group = 0"))
+    with pytest.raises(RuntimeError, match="1 of 2 groups"):
+        fit_robust_covariances(spark.range(2).selectExpr("id AS group", "array(1D) AS point"), [0.01])
+
+
 def test_chi_square_quantiles_match_the_tables():
     assert [chi_square_quantile(0.975, degrees) for degrees in (1, 8)] == pytest.approx([5.024, 17.535], abs=1e-3)
 
