@@ -19,12 +19,13 @@ from claimsift.scratch import materialize
 
 # Each transformed statistic, with the least standard deviation that it is given. Square roots make the spread of a
 # share nearly independent of its level. The floors are wide where sound prose may differ much from its neighbours,
-# as with a table of figures or a refrain.
+# as with a table of figures or a refrain. A share is at most 1, so its floor must lie well below 1 / cutoff for that
+# share alone to reject a text.
 FEATURES = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_short_words / n_words)": 0.05,
     "sqrt(n_repeat_words / n_words)": 0.15,
-    "sqrt(n_dup_lines / n_lines)": 0.2,
+    "sqrt(n_dup_lines / n_lines)": 0.12,
     "sqrt(n_symbols / word_chars)": 0.03,
     "sqrt(n_digits / word_chars)": 0.12,
     "sqrt(n_capitals / word_chars)": 0.06,

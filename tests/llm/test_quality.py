@@ -51,6 +51,18 @@ def test_junk_is_rejected_only_where_it_is_unusual(spark):
         assert (row["distance"] is None) == row["base_failed"]
 
 
+def test_a_text_of_short_repeated_lines_is_rejected_but_a_refrain_is_not(spark):
+    # Made up for the test: ordinary words, one to a line, shuffled so that no run of five is repeated.
+    lines = np.random.default_rng(0).permutation(words_of(prose(40, "lines")) * 10)
+    verses = [line for seed in range(6) for line in (prose(10, f"verse {seed}"), prose(10, -seed - 1), "kalo minu")]
+    docs = [document(number, prose(200, number)) for number in range(60)]
+    docs += [document(100, "\n".join(lines)), document(101, "\n".join(verses))]
+    verdicts = by(judge_quality(table(spark, docs)), "doc_id")
+    assert verdicts[100]["n_dup_lines"] >= 360 and verdicts[101]["n_dup_lines"] == 5
+    assert not verdicts[100]["base_failed"]
+    assert [doc_id for doc_id, verdict in verdicts.items() if not verdict["kept"]] == [100]
+
+
 def test_estimates_rest_on_all_rows_and_ignore_a_cloud_of_outliers(spark, as_if_large):
     random = np.random.default_rng(0)
     sound = random.multivariate_normal([1, 2], [[1, 0.9], [0.9, 1]], 4000)
