@@ -13,6 +13,7 @@ from claimsift.llm.kernels.words import Words
 _CELLS = 1 << 20
 _PAIRS_PER_WAVE = 2048
 _OUT_OF_BAND = -(1 << 40)
+_NO_BUCKET = -1
 
 
 class Sequences(NamedTuple):
@@ -50,21 +51,18 @@ def are_alike(sequences: Sequences, left: np.ndarray, right: np.ndarray, similar
 def link_tile(members: pa.StructArray, similarity: float) -> list[tuple[int, int]]:
     """Link the components among the members of one block, or between those of two.
 
-    A pair that shares an earlier signature too is left to the bucket of that signature.
+    A pair is aligned only in the pool that holds the first bucket it shares.
     """
     blocks, components = (members.field(name).to_numpy() for name in ("block", "component"))
-    earlier = members.field("earlier_signatures").flatten().to_numpy().reshape(len(members), -1)
     sequences = unpack_sequences(members.field("words"))
     rows, columns = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
     is_open = (components[rows, None] != components[columns]) & ((rows[:, None] < columns) | (len(rows) < len(members)))
-    if not is_open.any() or (earlier == earlier[0]).all(axis=0).any():
+    if not is_open.any():
         return []
     at_rows, at_columns = np.nonzero(is_open & may_be_alike(sequences, rows, columns, similarity))
     left, right = rows[at_rows], columns[at_columns]
-    for signatures in earlier.T:
-        differ = signatures[left] != signatures[right]
-        left, right = left[differ], right[differ]
-    return link_components(sequences, components, left, right, similarity)
+    is_due = _first_meet_here(members, left, right)
+    return link_components(sequences, components, left[is_due], right[is_due], similarity)
 
 
 def link_components(
@@ -102,6 +100,23 @@ def may_be_alike(sequences: Sequences, rows: np.ndarray, columns: np.ndarray, si
     return most_matches >= np.maximum(needed[rows, None], needed[columns])
 
 
+def _first_meet_here(members: pa.StructArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each pair of a pool's members, whether they share a bucket and the first such belongs to this pool."""
+    pools = members.field("pools")
+    pool_leaders, places = pools.flatten().flatten()
+    pool_of_place = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
+    rows = np.repeat(np.arange(len(members)), pools.value_lengths().to_numpy())[pool_of_place]
+    columns = places.flatten().to_numpy()
+    leaders = np.full((len(members), columns.max() + 1), _NO_BUCKET)
+    leaders[rows, columns] = pool_leaders.to_numpy()[pool_of_place]
+    here, verdicts = members.field("leader")[0].as_py(), np.zeros(len(left), bool)
+    for part in slices(np.full(len(left), leaders.shape[1]), _CELLS):
+        ours, theirs = leaders[left[part]], leaders[right[part]]
+        shared = (ours == theirs) & (ours != _NO_BUCKET)
+        verdicts[part] = shared.any(axis=1) & (leaders[left[part], shared.argmax(axis=1)] == here)
+    return verdicts
+
+
 def _align_in_band(sequences: Sequences, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """Ukkonen's banded alignment by diagonals, for many pairs at once.
 

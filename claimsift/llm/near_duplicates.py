@@ -7,8 +7,9 @@ links, but few candidates have to be aligned to know them:
 1. Each node is aligned with one other: the leader, or smallest node, of most of its buckets. That joins a group of
    near copies with work in proportion to its size.
 2. Only buckets that still span several components are looked at again, and in them only pairs from different
-   components. A large bucket is cut into blocks, and each task takes two blocks. It rules most pairs out by a
-   lossless bound on their common words, aligns the rest, and emits just enough links to connect them.
+   components. Those with the same leader mostly overlap, so they form one *pool* that holds each text once. A large
+   pool is cut into blocks, and each task takes two blocks. It rules most pairs out by a lossless bound on their
+   common words, aligns the candidates among the rest, and emits just enough links to connect them.
 """
 
 from collections.abc import Iterator
@@ -39,14 +40,15 @@ class NearDuplicateSettings:
     """``similarity`` is 1 - word edits / words of the longer text.
 
     Texts whose k-mers have the Jaccard index J and agree in order share a given signature with a probability of
-    J ** kmers_per_signature. With the defaults, a pair is missed once in 10 ** 14 at J = 0.8, once in 10,000 at
-    J = 0.5, and once in 500 if a tenth of the words are changed at random. ``block_words`` only sizes the tasks.
+    J ** kmers_per_signature. With the defaults, a pair is missed once in 10 ** 16 at J = 0.5, and about once in 100
+    if a fifth of the words are changed at random. Texts without a common k-mer are never candidates. ``block_words``
+    only sizes the tasks.
     """
 
     similarity: float = 0.8
     kmer_words: int = 5
     kmers_per_signature: int = 2
-    n_signatures: int = 32
+    n_signatures: int = 128
     block_words: int = 1 << 18
 
     def __post_init__(self):
@@ -99,7 +101,7 @@ def _memberships(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     # All that is joined to these grows with the corpus and may have a hot key, so it is never broadcast or hashed.
     sequences = sequences.hint("merge")
 
-    labels = roots_of(_aligned(followers.dropna(), sequences.select("node", "words"), settings.similarity))
+    labels = roots_of(_aligned(followers.dropna(), sequences, settings.similarity))
     blocks = _blocks_of_mixed_buckets(members, labels, settings.block_words)
     if not blocks.isEmpty():
         filled = blocks.join(sequences, "node")
@@ -135,8 +137,7 @@ def _sequences(texts: DataFrame) -> DataFrame:
         for chunk in text_chunks(batches):
             yield chunk.drop_columns("text").append_column("words", pack_sequences(Words(chunk["text"])))
 
-    schema = "node long, signatures array<long>, words binary"
-    return texts.select("node", "signatures", "text").mapInArrow(hash_words, schema)
+    return texts.select("node", "text").mapInArrow(hash_words, "node long, words binary")
 
 
 def _aligned(pairs: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
@@ -153,37 +154,39 @@ def _aligned(pairs: DataFrame, sequences: DataFrame, similarity: float) -> DataF
 
 
 def _blocks_of_mixed_buckets(members: DataFrame, labels: DataFrame, block_words: int) -> DataFrame:
-    """Deal the members of buckets with several components into blocks.
+    """Pool the buckets with several components by their leader, and deal each pool's members into blocks.
 
-    The largest component's members need not meet one another. Unless the whole bucket fits in one block, they get
-    blocks of their own, from ``minor_blocks`` on.
+    ``pools`` names all such buckets of a member, by leader and places. The largest component's members need not
+    meet one another. Unless the whole pool fits in one block, they get blocks of their own, from ``minor_blocks`` on.
     """
     weighed = with_columns(members, component="node", weight=f"n_words + {_MEMBER_WORDS}")
     weighed = relabelled(weighed, "component", labels)
-    shares = weighed.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    buckets = weighed.groupBy("bucket").agg(*named(is_mixed="min(component) < max(component)"))
+    mixed = weighed.join(materialize(buckets.where("is_mixed").select("bucket")), "bucket")
+    pooled = mixed.groupBy("leader", "node", "component", "weight").agg(*named(places="collect_list(place)"))
+    pooled = materialize(with_columns(pooled, pools="collect_list(struct(leader, places)) OVER (PARTITION BY node)"))
+    shares = pooled.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
     is_large = f"sum(weight) > {block_words}"
-    buckets = shares.groupBy("bucket").agg(
+    layouts = shares.groupBy("leader").agg(
         *named(
             major=f"if({is_large}, max_by(component, weight), NULL)",
             minor_blocks=f"ceil((sum(weight) - max(weight)) / {block_words})",
             major_blocks=f"if({is_large}, ceil(max(weight) / {block_words}), 0)",
         )
     )
-    mixed = materialize(buckets.where("minor_blocks > 0"))
     block = "if(component = major, minor_blocks + pmod(hash(node), major_blocks), pmod(hash(node), minor_blocks))"
-    return materialize(with_columns(weighed.join(mixed, "bucket"), block=block))
+    return materialize(with_columns(pooled.join(materialize(layouts), "leader"), block=block))
 
 
 def _links_in_tiles(members: DataFrame, similarity: float) -> DataFrame:
-    """A tile is one block of a bucket, or two. Every pair of the bucket that may need a link is in exactly one."""
-    member = "struct(block, component, slice(signatures, 1, place) AS earlier_signatures, words)"
-    blocks = members.groupBy("bucket", "block", "minor_blocks", "major_blocks").agg(
-        *named(members=f"collect_list({member})")
+    """A tile is one block of a pool, or two. Every pair of the pool that may need a link is in exactly one."""
+    blocks = members.groupBy("leader", "block", "minor_blocks", "major_blocks").agg(
+        *named(members="collect_list(struct(leader, block, component, pools, words))")
     )
     partners = "explode(sequence(0, minor_blocks + if(block < minor_blocks, major_blocks, 0) - 1))"
     tiles = (
         with_columns(blocks, partner=partners)
-        .groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+        .groupBy("leader", F.least("block", "partner"), F.greatest("block", "partner"))
         .agg(*named(members="flatten(collect_list(members))"))
     )
 

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from claimsift.llm.components import connected_components
 from claimsift.llm.kernels.alignment import are_alike, may_be_alike, pack_sequences, unpack_sequences
@@ -74,7 +75,7 @@ def test_classes_are_the_components_of_all_verified_candidates(spark, as_if_larg
     for step in range(12):
         texts.append(texts[-1][3:] + made_up_words(3, f"chain {step}"))
     texts += [["tiny"], ["tiny"], ["other"], [], []]
-    signatures = signatures_of(texts)
+    signatures = signatures_of(texts, NearDuplicateSettings().n_signatures)
     candidates = [(a, b) for a, b in combinations(range(len(texts)), 2) if (signatures[a] == signatures[b]).any()]
     links = [(a, b) for a, b in candidates if is_alike(texts[a], texts[b])]
     expected = smallest_connected(range(len(texts)), links)
@@ -88,6 +89,24 @@ def test_classes_are_the_components_of_all_verified_candidates(spark, as_if_larg
     assert all(row["class_size"] == sizes[row["class_id"]] for row in rows)
 
 
+@pytest.mark.parametrize(("n_edits", "least_recall"), [(15, 0.99), (20, 0.96)])
+def test_scattered_edits_are_found_as_by_comparing_all_pairs(spark, n_edits, least_recall):
+    texts = [made_up_words(100, seed) for seed in range(200)]
+    for seed, words in enumerate(list(texts)):
+        places = random.Random(f"places {seed}").sample(range(100), n_edits)
+        texts.append([f"{word}x" if at in places else word for at, word in enumerate(words)])
+    # Texts of 100 words that have fewer than 80 in common are over 20 edits apart.
+    bags = [Counter(words) for words in texts]
+    pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if (bags[a] & bags[b]).total() >= 80]
+    links = [(a, b) for a, b in pairs if is_alike(texts[a], texts[b])]
+    expected = smallest_connected(range(len(texts)), links)
+
+    docs = [document(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    classes = {row["doc_id"]: row["class_id"] for row in rows_of(near_duplicate_classes(table(spark, docs)))}
+    assert len(links) == 200 and all(expected[doc_id] == expected[class_id] for doc_id, class_id in classes.items())
+    assert sum(classes[a] == classes[b] for a, b in links) >= least_recall * len(links)
+
+
 def test_one_row_of_each_class_stays(spark):
     long_text = made_up_words(200_000, "long")
     one, two, three = (" ".join(made_up_words(60, seed)) for seed in range(3))
