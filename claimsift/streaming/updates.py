stream_duplicate_claims: stop copying all claims for each step

Symptom: A large micro-batch read almost nine rows for every billing row that arrived.
Evidence: Its table of one row per claim was written to scratch four times and read six times, partly for keys and late rows that matter only once claims are stored. 1.5 million billing rows took 13,149,981 rows read and 13 stages.
Fix: Pick out the repeated claims in one pass and search only those, append first rows without a copy, and skip the history steps while there is no history.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 780 -> 581 s, shuffle 1.55 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 2.84 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 2482 -> 1791 s, shuffle 9.28 -> 8.29 GB, spill 0.00 -> 0.00 GB, read 35.54 -> 17.04 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 695 -> 579 s, shuffle 1.55 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 2.84 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -57,20 +57,25 @@ def update_resubmissions(records: DataFrame, label: str, outputs: Outputs) -> No
         return
     submissions = claims.submissions(records).select("record_id", *CLAIM_KEY, "received_at", *claims.FINGERPRINT)
     new = seen.append(submissions, label)
-    incoming = Lookup.of(claims.first_submissions(new))
-    keys = incoming.part(lambda entries: entries.select(*CLAIM_KEY))
-    stored = keys.matching(firsts.read(), CLAIM_KEY) if firsts.exists() else incoming.entries.limit(0)
-    touched = Lookup.of(claims.with_earlier_firsts(incoming.entries, stored))
+    incoming, has_history = claims.first_submissions(new), firsts.exists()
+    stored = incoming.limit(0)
+    if has_history:
+        arrived = Lookup.of(incoming)
+        keys = arrived.part(lambda entries: entries.select(*CLAIM_KEY))
+        incoming, stored = arrived.entries, keys.matching(firsts.read(), CLAIM_KEY)
+    touched = materialize(claims.with_earlier_firsts(incoming, stored))
+    # Most claims are sent only once, so the others are picked out before they are searched and joined.
+    repeated = Lookup.of(touched.where("n_rows > 1 OR known_first IS NOT NULL"))
 
     def where(condition: str) -> Lookup:
-        return touched.part(lambda entries: entries.where(condition).select(*CLAIM_KEY, "first"))
+        return repeated.part(lambda entries: entries.where(condition).select(*CLAIM_KEY, "first"))
 
-    added = claims.resubmissions(new, where("coalesce(first = known_first, n_rows > 1)"))
-    overtaken, repointed = where("first < known_first"), added.limit(0)
-    if not overtaken.entries.isEmpty():
+    added = claims.resubmissions(new, where("known_first IS NULL OR first = known_first"))
+    repointed = added.limit(0)
+    if has_history and not (overtaken := where("first < known_first")).entries.isEmpty():
         repointed = materialize(claims.resubmissions(seen.read(), overtaken))
     resubmitted.replace(added.union(repointed), ["record_id"], repointed, label)
-    firsts.append(where("NOT first <=> known_first").entries, label)
+    firsts.append(touched.where("NOT first <=> known_first").select(*CLAIM_KEY, "first"), label)
     for table in (seen, resubmitted, firsts):
         table.compact(MAX_LIVE_VERSIONS)
 

@@ -7,15 +7,20 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from claimsift.operators import lookups
 from claimsift.plans.claims import upsert_current_claims
+from claimsift.scratch import scratch_location, scratch_scope
 from claimsift.sources.outputs import MAX_LIVE_VERSIONS, Outputs
+from claimsift.sources.tables import read_batches
 from claimsift.statements import statement
 from claimsift.streaming import jobs
+from claimsift.streaming.updates import update_resubmissions
 from tests import odd_rows, plain_python
 from tests.odd_documents import BILLING_FILES
 from tests.support import (
     MODEL_TABLES,
     assert_same_rows,
+    daily_row,
     duckdb_tables,
     file_row,
     rows_of,
@@ -86,6 +91,42 @@ def test_twenty_steps_write_in_proportion_to_their_own_rows(spark, data, tmp_pat
     assert sum(written.values()) < 3 * len(result) and len(table.live_commits()) <= MAX_LIVE_VERSIONS
 
 
+def test_a_large_micro_batch_does_not_copy_its_claims_for_every_step(spark, tmp_path, output_dir, saved, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+
+    def copies_made(label: str, numbers: range) -> float:
+        rows = [daily_row(number, patient_id=number if number % 50 else 0) for number in numbers]
+        records = read_batches(spark, write_tables(tmp_path / label, billing_records=rows))
+        with scratch_scope(spark):
+            update_resubmissions(records, label, Outputs(spark, output_dir))
+            files = Path(scratch_location(spark).path).parent.rglob("part-*")
+            return sum(pq.read_metadata(file).num_rows for file in files) / len(rows)
+
+    assert 0 < copies_made("first", range(500)) < 1.5
+    assert 0 < copies_made("second", range(500, 1000)) < 3.5
+    assert (len(saved("claim_firsts")), len(saved("resubmitted_claims"))) == (981, 19)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
+def test_resubmissions_among_null_keys_repeated_ids_and_empty_batches(
+    spark, tmp_path, output_dir, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+    keyless = [daily_row(1, patient_id=None), daily_row(2, appointment_id=None)] * 2
+    pieces = [
+        [*keyless, *[daily_row(3, 2), daily_row(4, 3)] * 2, daily_row(5, appointment_id="")],
+        [],
+        [*keyless, daily_row(6, 1, diagnosis=None), daily_row(7, 2, appointment_id="")],
+    ]
+    results = []
+    for piece in pieces:
+        data_dir = write_tables(tmp_path, billing_records=piece)
+        found = jobs.stream_duplicate_claims(spark, data_dir, output_dir=output_dir)
+        results.append(sorted(found.select("record_id", "first_record_id", "seconds_after", "identical").collect()))
+    assert results[0] == results[1] == [(4, 3, 86_400, True)] * 2
+    assert results[2] == [(3, 6, 86_400, False)] * 2 + [(4, 6, 172_800, False)] * 2 + [(7, 5, 86_400, True)]
+
+
 def test_each_file_of_a_watched_folder_is_ingested_once(spark, tmp_path, output_dir, saved, stop_before_saving):
     files = [*BILLING_FILES, file_row("zero bytes+.csv", ""), file_row("zero.txt", "")]
     folder = write_folder(tmp_path / "drop", [])
