physician_billing_profile: sort small groups for their medians

Symptom: Profiling 54 MB of billing rows wrote 162 MB of shuffle and read 213 MB.
Evidence: 125 MB came from the median's search through ranges of charges. That search is made for huge groups; an ordinary physician has about one charge per range, so five shuffles each carried most of the rows.
Fix: grouped_quantiles now takes the groups' sizes. It shuffles small groups once and sorts them, and keeps the search for groups over 100,000 rows or a task's even share. Only a bounded list of those groups' hashes is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 475 s, shuffle 1.62 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.65 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 2179 -> 1217 s, shuffle 10.00 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.88 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 772 -> 352 MB; with hot keys, at 1 GB of input CPU 654 -> 437 s, shuffle 1.51 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.64 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -45,10 +45,10 @@ def physician_profiles(rows: DataFrame, standard_errors: float = 3) -> DataFrame
     keys = ["physician_id", "department"]
     billed = rows.where(f"physician_id IS NOT NULL AND department IS NOT NULL AND {CHARGE} > 0 AND {is_finite(CHARGE)}")
     departments = billed.groupBy("department").agg(*named(department_mean=f"avg({CHARGE})", spread=_CHARGE_SPREAD))
-    physicians = billed.groupBy(*keys).agg(
-        *named(n_rows="count(*)", n_patients="count(DISTINCT patient_id)", mean_charge=f"avg({CHARGE})")
-    )
-    medians = grouped_quantiles(billed, keys, CHARGE, {"median_charge": Fraction(1, 2)})
+    figures = named(n_rows="count(*)", n_patients="count(DISTINCT patient_id)", mean_charge=f"avg({CHARGE})")
+    physicians = materialize(billed.groupBy(*keys).agg(*figures))
+    # Stored, so that the tasks that sort the charges don't hold the joins in memory as well.
+    medians = materialize(grouped_quantiles(billed, keys, CHARGE, {"median_charge": Fraction(1, 2)}, sizes=physicians))
     compared = Lookup.of(departments).attach(physicians.join(medians, keys), ["department"], salt_by="physician_id")
     return with_columns(
         compared,

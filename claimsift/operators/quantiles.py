@@ -15,14 +15,18 @@ from math import ceil, floor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimsift.functions.frames import named, with_columns
 from claimsift.functions.sql import listed, literal
-from claimsift.operators.lookups import join_null_safe
+from claimsift.operators.lookups import MAX_HOT_KEYS, join_null_safe
 
 CELLS_PER_DOUBLING = 64
 ZOOM = 1024
 
+# A group that is sorted whole adds a few megabytes to its task at most.
+MAX_SORTED_ROWS = 100_000
+
 # At this resolution the logarithm has no digits left to tell values apart.
 _FINEST_RESOLUTION = 2**46
 
@@ -124,17 +128,68 @@ def exact_fraction(number: float) -> Fraction:
 
 
 def grouped_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, probabilities: Mapping[str, Fraction]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probabilities: Mapping[str, Fraction],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group that has values, with a column per named probability, linearly interpolated.
 
     Works for any number of groups, and null is a key like any other. The cells that hold a wanted rank are cut
     into finer ones, so a task sees a few million cells or distinct doubles at most.
+
+    Cells save nothing in a small group, which has about as many of them as values. Given ``sizes``, a stored table
+    of each group's ``n_rows``, only the large groups are searched by cells; the others are shuffled once and sorted.
     """
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, *named(value=value)).agg(*named(n="count(*)"))
-    counts = with_columns(counts, cell=_cell_of("value"), fine_cell=_cell_of("value", _FINE_RESOLUTION))
+    values = rows.where(f"{value} IS NOT NULL").select(*keys, *named(value=value))
     ranks = {name: f"(last_rank * {p.numerator} DIV {p.denominator})" for name, p in probabilities.items()}
-    holds_rank_or_next = " OR ".join(f"{rank} + 1 BETWEEN first_rank AND first_rank + n" for rank in ranks.values())
+
+    def interpolate(name: str, p: Fraction) -> str:
+        below = f"max(value) FILTER (WHERE first_rank <= {ranks[name]})"
+        above = f"max(value) FILTER (WHERE first_rank <= {ranks[name]} + 1)"
+        return f"{below} + ({above} - {below}) * (max(last_rank) * {p.numerator} % {p.denominator} / {p.denominator})"
+
+    def quantiles_of(ranked: DataFrame) -> DataFrame:
+        return ranked.groupBy(*keys).agg(*named(**{name: interpolate(name, p) for name, p in probabilities.items()}))
+
+    if sizes is None:
+        return quantiles_of(_ranked_by_cells(values, keys, ranks.values()))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large_groups, same_hash = _large_groups(sizes, keys, n_tasks), F.xxhash64(*keys) == F.col("key_hash")
+    large = values.join(large_groups, same_hash, "left_semi")
+    # Left to itself, Spark would merge these well-compressed partitions, and each task would have more to sort.
+    small = values.join(large_groups, same_hash, "left_anti").repartition(n_tasks, *keys)
+    of_large = quantiles_of(_ranked_by_cells(large, keys, ranks.values()))
+    return of_large.union(quantiles_of(_ranked_by_sorting(small, keys)))
+
+
+def _large_groups(sizes: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+    """The key_hash of each group that has more than MAX_SORTED_ROWS, or than a task's even share of all rows.
+
+    As with hot keys, only the largest count, and only by their hash, so that their broadcast is bounded in bytes.
+    """
+    (all_rows,) = sizes.agg(*named(all_rows="coalesce(sum(n_rows), 0)")).first()
+    large = sizes.where(f"n_rows > {min(MAX_SORTED_ROWS, all_rows // n_tasks)}")
+    largest_first = large.withColumn("key_hash", F.xxhash64(*keys)).orderBy(F.desc("n_rows"), "key_hash")
+    return F.broadcast(largest_first.limit(MAX_HOT_KEYS).select("key_hash"))
+
+
+def _ranked_by_sorting(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All values, each with its own rank as first_rank, and its group's last_rank."""
+    in_order = f"PARTITION BY {listed(keys)} ORDER BY value"
+    return with_columns(
+        values,
+        first_rank=f"row_number() OVER ({in_order}) - 1",
+        last_rank=f"count(*) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) - 1",
+    )
+
+
+def _ranked_by_cells(values: DataFrame, keys: Sequence[str], ranks: Iterable[str]) -> DataFrame:
+    """The distinct values around the wanted ranks, each with its first_rank and its group's last_rank."""
+    counts = values.groupBy(*keys, "value").agg(*named(n="count(*)"))
+    counts = with_columns(counts, cell=_cell_of("value"), fine_cell=_cell_of("value", _FINE_RESOLUTION))
+    holds_rank_or_next = " OR ".join(f"{rank} + 1 BETWEEN first_rank AND first_rank + n" for rank in ranks)
 
     def ranked_within(parts: DataFrame, whole: Sequence[str], order: str) -> DataFrame:
         before = f"sum(n) OVER (PARTITION BY {listed(whole)} ORDER BY {order}) - n"
@@ -148,11 +203,4 @@ def grouped_quantiles(
     cells = with_columns(counts.groupBy(*cell).agg(*size), first_rank="0", last_rank=last_rank)
     in_cells = values_in(ranked_within(cells, keys, "cell"), cell)
     fine_cells = in_cells.groupBy(*fine_cell, "first_rank", "last_rank").agg(*size)
-    ranked = ranked_within(values_in(ranked_within(fine_cells, cell, "fine_cell"), fine_cell), fine_cell, "value")
-
-    def interpolate(name: str, p: Fraction) -> str:
-        below = f"max(value) FILTER (WHERE first_rank <= {ranks[name]})"
-        above = f"max(value) FILTER (WHERE first_rank <= {ranks[name]} + 1)"
-        return f"{below} + ({above} - {below}) * (max(last_rank) * {p.numerator} % {p.denominator} / {p.denominator})"
-
-    return ranked.groupBy(*keys).agg(*named(**{name: interpolate(name, p) for name, p in probabilities.items()}))
+    return ranked_within(values_in(ranked_within(fine_cells, cell, "fine_cell"), fine_cell), fine_cell, "value")

@@ -1,9 +1,12 @@
 import random
 from datetime import date
 
+import pytest
+
 from claimsift.plans import claims
+from claimsift.statements import statement
 from tests import odd_rows
-from tests.support import assert_same_rows, daily_row, rows_of, write_tables
+from tests.support import assert_same_rows, daily_row, duckdb_tables, rows_of, write_tables
 
 
 def test_batches_merge_in_any_order_and_any_number_of_times(spark, tmp_path, output_dir, saved):
@@ -36,3 +39,25 @@ def test_versions_differ_by_which_column_is_null_but_not_by_the_sign_of_zero(spa
     ]
     (claim,) = rows_of(claims.duplicate_claims(spark, write_tables(tmp_path, billing_records=rows)))
     assert (claim["n_rows"], claim["n_versions"]) == (3, 2)
+
+
+@pytest.mark.parametrize("n_usable", [0, 1, 200])
+def test_physician_profiles_among_null_keys_repeated_ids_and_odd_charges(spark, tmp_path, n_usable):
+    unusable = [
+        daily_row(1, physician_id=None),
+        daily_row(2, department=None),
+        *(daily_row(3, charge_amount_usd=charge) for charge in (None, 0.0, -5.0, float("nan"), float("inf"))),
+    ]
+    usable = [
+        daily_row(
+            number,
+            physician_id=number % 17 if number % 3 else 0,
+            department="Neurology" if number % 4 else "",
+            patient_id=number % 7 or None,
+            charge_amount_usd=1.5 + number % 23 * 10,
+        )
+        for number in range(n_usable)
+    ]
+    data_dir = write_tables(tmp_path, billing_records=[*unusable, *usable, *usable[::5]])
+    expected = duckdb_tables(data_dir).sql(statement("physician_billing_profile")).to_arrow_table().to_pylist()
+    assert_same_rows(rows_of(claims.physician_billing_profile(spark, data_dir)), expected)

@@ -3,10 +3,11 @@
 import re
 from datetime import date
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
 
-from claimsift.operators import validation
+from claimsift.operators import audits, validation
 from claimsift.operators.quantiles import grouped_quantiles
 from claimsift.plans import decisions, evaluation, ingestion, quality, reports, scoring, triage
 from claimsift.sources.tables import read_batches, read_table
@@ -19,6 +20,13 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def stages_of(frame) -> str:
+    """The outline of that plan, with the rows and bytes that each shuffle took."""
+    frame.collect()
+    outline = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return outline.partition("== Initial Plan ==")[0]
+
+
 def test_a_report_reads_only_its_columns(spark, small_data):
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(quality.date_sanity(spark, small_data)))
     assert re.sub(r"#\d+", "", columns) == "batch_date,visit_date,visit_type,admission_date,discharge_date"
@@ -73,3 +81,14 @@ def test_a_ranking_cuts_each_group_before_the_shuffle(spark, small_data):
 def test_grouped_quantiles_scan_once(spark, small_data):
     medians = grouped_quantiles(read_batches(spark, small_data), ["department"], "age", {"median": Fraction(1, 2)})
     assert plan_of(medians).count("FileScan") == 1
+
+
+def test_physician_profiles_shuffle_the_rows_once_for_patients_and_once_for_medians(spark, monkeypatch):
+    store = Mock(wraps=audits.materialize)
+    monkeypatch.setattr(audits, "materialize", store)
+    rows = spark.range(20_000, numPartitions=4).selectExpr(
+        "id % 100 AS physician_id", "'Neurology' AS department", "id AS patient_id", "id + 1D AS charge_amount_usd"
+    )
+    steps = [audits.physician_profiles(rows), *(call.args[0] for call in store.call_args_list)]
+    shuffled = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=(.*?)\)", "".join(map(stages_of, steps)))
+    assert 2 * 20_000 <= sum(map(float, shuffled)) < 2.2 * 20_000

@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from claimsift.functions.frames import small_table
-from claimsift.operators import lookups
+from claimsift.operators import lookups, quantiles
 from claimsift.operators.lookups import Lookup
 from claimsift.operators.ordering import running_total
 from claimsift.operators.quantiles import OrderStatistics, grouped_quantiles
@@ -67,6 +68,27 @@ def test_grouped_quantiles_are_exact(series, values):
         assert [row[column] for column in names] == pytest.approx(expected, rel=1e-12)
 
 
+@pytest.mark.parametrize("max_hot_keys", [lookups.MAX_HOT_KEYS, 1, 0])
+def test_sorted_groups_get_the_same_quantiles_as_searched_ones(values, monkeypatch, max_hot_keys):
+    monkeypatch.setattr(quantiles, "MAX_HOT_KEYS", max_hot_keys)
+    names = {f"q{number}": p for number, p in enumerate(PROBABILITIES)}
+    for null_key in ("single", "amounts"):
+        rows = values.replace(null_key, None)
+        sizes = rows.groupBy("series").count().withColumnRenamed("count", "n_rows")
+        expected = by(grouped_quantiles(rows, ["series"], "value", names), "series")
+        assert by(grouped_quantiles(rows, ["series"], "value", names, sizes), "series") == expected
+
+
+@pytest.mark.parametrize(("max_sorted_rows", "expected"), [(100_000, {"extremes", "single"}), (5, {"single"})])
+def test_large_groups_are_not_sorted_in_one_task(values, monkeypatch, max_sorted_rows, expected):
+    sort = Mock(wraps=quantiles._ranked_by_sorting)
+    monkeypatch.setattr(quantiles, "_ranked_by_sorting", sort)
+    monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", max_sorted_rows)
+    sizes = values.groupBy("series").count().withColumnRenamed("count", "n_rows")
+    grouped_quantiles(values, ["series"], "value", {"median": Fraction(1, 2)}, sizes)
+    assert {row["series"] for row in rows_of(sort.call_args.args[0])} == expected
+
+
 def test_running_totals_carry_over_from_slice_to_slice(spark, small_partitions_kept):
     rows = spark.range(3000).selectExpr("id", "nullif(IF(id % 3 = 0, 9, id % 5), 1) AS key", "id % 7 AS weight")
     in_one_window = rows.selectExpr(
