@@ -46,16 +46,28 @@ class Lookup:
         entries = narrow(self.entries)
         return replace(self, entries=entries) if self.is_small else Lookup.of(entries)
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "left", salt_by: str = "record_id") -> DataFrame:
+    def attach(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "left",
+        salt_by: str = "record_id",
+        sizes: DataFrame | None = None,
+    ) -> DataFrame:
         """Add the entries' columns to ``rows``. Null keys match each other.
 
-        ``salt_by`` is a column that differs among the rows of a key.
+        ``salt_by`` is a column that differs among the rows of a key. Given ``sizes``, a stored table of each key's
+        ``n_rows``, the hot keys are found without another pass over ``rows``.
         """
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.entries), keys, how)
         # Hot keys are known by their hash, so that their broadcast is bounded in bytes however long they are.
         key_hash = F.xxhash64(*keys).alias("key_hash")
-        hot_keys = self._hot_keys(rows.select(key_hash))
+        if sizes is None:
+            hot_keys = self._hot_keys(rows.select(key_hash), "count(*)")
+        else:
+            frequent = sizes.where(f"n_rows > {self.rows_per_salt}")
+            hot_keys = self._hot_keys(frequent.select(key_hash, "n_rows"), "sum(n_rows)")
 
         def with_salt(table: DataFrame, salt: str) -> DataFrame:
             counted = table.select("*", key_hash).join(hot_keys, "key_hash", "left").fillna({"n_salts": 1})
@@ -89,8 +101,8 @@ class Lookup:
         is_marked = (word_no == bitmap["word_no"]) & (F.bit_get(bitmap["word"], bit) == 1)
         return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
 
-    def _hot_keys(self, hashes: DataFrame) -> DataFrame:
-        n_salts = f"least(ceil(count(*) / {self.rows_per_salt}), {MAX_SALTS})"
+    def _hot_keys(self, hashes: DataFrame, size: str) -> DataFrame:
+        n_salts = f"least(ceil({size} / {self.rows_per_salt}), {MAX_SALTS})"
         sizes = hashes.groupBy("key_hash").agg(*named(n_salts=n_salts))
         return F.broadcast(materialize(sizes.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(MAX_HOT_KEYS)))
 

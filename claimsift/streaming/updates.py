@@ -70,7 +70,7 @@ def update_resubmissions(records: DataFrame, label: str, outputs: Outputs) -> No
     def where(condition: str) -> Lookup:
         return repeated.part(lambda entries: entries.where(condition).select(*CLAIM_KEY, "first"))
 
-    added = claims.resubmissions(new, where("known_first IS NULL OR first = known_first"))
+    added = claims.resubmissions(new, where("known_first IS NULL OR first = known_first"), sizes=repeated.entries)
     repointed = added.limit(0)
     if has_history and not (overtaken := where("first < known_first")).entries.isEmpty():
         repointed = materialize(claims.resubmissions(seen.read(), overtaken))

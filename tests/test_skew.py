@@ -112,6 +112,17 @@ def test_a_large_lookup_deals_a_hot_key_out_over_tasks(spark, small_partitions_k
     assert_same_rows(rows_of(joined), rows_of(small.attach(rows, ["key"])))
 
 
+def test_known_sizes_tell_a_large_lookup_its_hot_keys(spark, small_partitions_kept):
+    rows = spark.range(6000).selectExpr("id AS record_id", "IF(id % 3 = 0, NULL, id) AS key")
+    small = Lookup.of(spark.range(4000).selectExpr("nullif(id, 0) AS key", "id + 1 AS found"))
+    large = replace(small, entries=small.entries.hint("merge"), is_small=False, rows_per_salt=50)
+    joined = large.attach(rows, ["key"], sizes=rows.groupBy("key").count().withColumnRenamed("count", "n_rows"))
+    placed = rows_of(joined.selectExpr("key", "spark_partition_id() AS task"))
+    tasks = [row["task"] for row in placed if row["key"] is None]
+    assert np.bincount(tasks).max() < len(tasks) / 3
+    assert_same_rows(rows_of(joined), rows_of(small.attach(rows, ["key"])))
+
+
 def test_a_large_lookup_shuffles_little_more_of_a_history_than_its_matches(spark):
     history = spark.range(200_000).selectExpr("nullif(id, 0) AS key", "string(id % 7) AS kind")
     small = Lookup.of(history.where("coalesce(key, 0) % 100 = 0").selectExpr("int(key) AS key", "kind"))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from claimsift.operators import lookups
+from claimsift.operators import claims, lookups
 from claimsift.plans.claims import upsert_current_claims
 from claimsift.scratch import scratch_location, scratch_scope
 from claimsift.sources.outputs import MAX_LIVE_VERSIONS, Outputs
@@ -107,6 +107,24 @@ def test_a_large_micro_batch_does_not_copy_its_claims_for_every_step(spark, tmp_
     assert (len(saved("claim_firsts")), len(saved("resubmitted_claims"))) == (981, 19)
 
 
+def test_a_large_micro_batch_is_not_counted_again_for_its_join(spark, tmp_path, output_dir, saved, monkeypatch):
+    n_read, find = spark.sparkContext.accumulator(0), claims.resubmissions
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    def find_counting(rows, *args, **options):
+        return find(rows.mapInArrow(count, rows.schema), *args, **options)
+
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(claims, "resubmissions", find_counting)
+    data_dir = write_tables(tmp_path, billing_records=[daily_row(n, patient_id=n % 90) for n in range(100)])
+    update_resubmissions(read_batches(spark, data_dir), "first", Outputs(spark, output_dir))
+    assert (n_read.value, len(saved("resubmitted_claims"))) == (100, 10)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
 def test_resubmissions_among_null_keys_repeated_ids_and_empty_batches(
     spark, tmp_path, output_dir, monkeypatch, broadcast_bytes
